@@ -1,0 +1,69 @@
+"""One paragraph per hour that names the storylines behind its keywords."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledeline.functions.digests import keyword_list
+from ledeline.operators.keywords import hourly_keywords, hourly_titles, score_titles, with_prompts
+from ledeline.operators.summaries import finish_summaries
+from ledeline.operators.words import StopList
+from ledeline.primitives.ranking import top_k
+from ledeline.sources.scratch import materialize
+from ledeline.sources.text_service import TextService, call_service
+
+_OPENINGS = (
+    "The leading storyline turns on",
+    "A second one concerns",
+    "A third involves",
+    "Another is about",
+    "One more touches on",
+)
+
+
+def thematic_summaries(
+    headlines: DataFrame, stop: StopList, service: TextService | None = None
+) -> DataFrame:
+    """Per hour: its ``keywords`` and a ``summary`` of at most 80 words.
+
+    With ``origin`` ``reply``, the service's language model wrote it. Without a service, or
+    after the call's ``problem``, the origin is ``fallback`` and the paragraph is put together
+    from the keywords that occur in the same titles.
+    """
+    titles = materialize(hourly_titles(headlines))
+    lists = materialize(hourly_keywords(titles, stop))
+    hours = lists.join(_storyline_paragraphs(titles, lists), "hour_start")
+    if service is None:
+        written, problem = F.lit(None).cast("string"), F.lit(None).cast("string")
+    else:
+        hours = finish_summaries(call_service(with_prompts(hours), service))
+        written = F.when((F.col("origin") == "reply") & (F.col("summary") != ""), F.col("summary"))
+        problem = F.coalesce("problem", F.when(written.isNull(), "blank_reply"))
+    return hours.select(
+        "hour_start",
+        F.array_join("keywords.word", ", ").alias("keywords"),
+        F.coalesce(written, "paragraph").alias("summary"),
+        F.when(written.isNull(), "fallback").otherwise("reply").alias("origin"),
+        problem.alias("problem"),
+    )
+
+
+def _storyline_paragraphs(titles: DataFrame, lists: DataFrame) -> DataFrame:
+    """Keywords form one storyline if the same title is the best evidence for each of them."""
+    evidence = score_titles(titles, lists).select(
+        "hour_start", "title", "score", F.posexplode("held").alias("place", "keyword")
+    )
+    evidence = evidence.select("hour_start", "title", "score", "place", "keyword.*")
+    stories = (
+        top_k(evidence, 1, [F.desc("score"), "title"], ["hour_start", "word"])
+        .withColumn("rank", F.col("place"))
+        .groupBy("hour_start", "title")
+        .agg(F.sum("count").alias("weight"), keyword_list()["word"].alias("words"))
+    )
+    opening = F.element_at(F.lit(list(_OPENINGS)), F.col("rank"))
+    sentence = F.concat(opening, F.lit(" "), F.array_join("words", ", "), F.lit("."))
+    sentences = F.sort_array(F.collect_list(F.struct("rank", sentence.alias("text"))))["text"]
+    return (
+        top_k(stories, len(_OPENINGS), [F.desc("weight"), "title"], ["hour_start"])
+        .groupBy("hour_start")
+        .agg(F.array_join(sentences, " ").alias("paragraph"))
+    )

@@ -1,0 +1,28 @@
+"""Fetched feed documents that lie in a folder, one file per fetch."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_LATIN_1_PROLOG = r"""(?i)\A<\?xml[^>]*encoding\s*=\s*["'](?:iso-8859-1|latin-?1)["']"""
+
+
+def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read ``*.xml``, ``*.rss`` and ``*.atom`` files at any depth as polls.
+
+    The source is the file's name without its extension, and the fetch time its modification
+    time. So any tool that downloads feeds can supply the ingest job, and a file that it
+    overwrites counts as a new poll.
+    """
+    files = spark.read.load(
+        folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{xml,rss,atom}"
+    )
+    utf8 = F.make_valid_utf8(F.col("content").cast("string"))
+    payload = F.when(utf8.rlike(_LATIN_1_PROLOG), F.decode("content", "ISO-8859-1")).otherwise(utf8)
+    return files.select(
+        F.xxhash64("path", "modificationTime").alias("poll_id"),
+        F.unix_seconds("modificationTime").alias("round_id"),
+        F.regexp_extract("path", r"([^/]+)\.\w+\z", 1).alias("source"),
+        F.col("modificationTime").alias("fetched_at"),
+        F.lit(None).cast("string").alias("failure"),
+        payload.alias("payload"),
+    )
