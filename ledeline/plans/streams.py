@@ -1,7 +1,7 @@
 """The streaming jobs, run over the stored headlines until they have caught up.
 
-A replay stops and resumes its job after every micro-batch, and carries only the columns the job
-reads. Each query returns the job's lasting table.
+A replay stops and resumes its job half-way, and carries only the columns that the job reads.
+Each query returns the job's lasting table.
 """
 
 from functools import partial
@@ -16,7 +16,7 @@ from ledeline.plans.common import (
     read_stop_list,
 )
 from ledeline.plans.maintenance import TITLE_CHANGES_SQL, horizons_sql
-from ledeline.primitives.partitioning import spread
+from ledeline.primitives.partitioning import fitting_partitions, spread
 from ledeline.sources.inputs import read_input, stream_input
 from ledeline.sources.scratch import scratch_path, scratch_scope
 from ledeline.streaming import alerts, arrivals, totals, windows
@@ -26,14 +26,17 @@ from ledeline.streaming.runner import Run, await_all
 
 
 def _landings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return read_headlines(spark, data_dir).select("landed_at", *columns)
+    rows = read_headlines(spark, data_dir).select("landed_at", *columns)
+    return spread(rows) if "title" in columns else rows
 
 
 def _catch_up_at_once(spark: SparkSession, data_dir: str, start: StartJob) -> None:
     """Stream the table straight from its files in one micro-batch, so that no row is late."""
-    stream = spread(stream_input(spark, data_dir, "headlines"), read_headlines(spark, data_dir))
+    stored = read_headlines(spark, data_dir)
+    stream = spread(stream_input(spark, data_dir, "headlines", ["title", "ts"]), like=stored)
     with scratch_scope(spark) as folder:
-        await_all([start(stream.select("title", "ts"), Run(f"{folder}/checkpoint"))])
+        run = Run(f"{folder}/checkpoint", state_partitions=fitting_partitions(stored))
+        await_all([start(stream, run)])
 
 
 def stream_by_source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,16 +7,41 @@ from pyspark.sql import functions as F
 
 from ledeline.sources.scratch import materialize
 
+# Less compressed input than this is not worth a task of its own.
+_BYTES_PER_TASK = 192 * 1024
+
+# Spark does not cut files into splits smaller than this.
+_SMALLEST_SPLIT = 4 * 1024 * 1024
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fitting_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, or fewer if the rows are too few to fill them.
+
+    For the shuffles whose partitions adaptive execution cannot coalesce by itself.
+    """
+    return min(shuffle_partitions(rows), _estimated_bytes(rows) // _BYTES_PER_TASK + 1)
+
 
 def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Deal a scan's rows out to all cores if it has fewer partitions than that.
+    """Deal out the rows of a scan that is too small for Spark to give every core a split.
 
-    Meant for costly per-row work on input that comes in a few files; large input is never
-    shuffled. For a stream, ``like`` is a batch scan of the same files.
+    Meant for costly per-row work; large input is never shuffled. For a stream, ``like`` is a
+    batch scan of the same files.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    scan = rows if like is None else like
-    return rows.repartition(cores) if scan.rdd.getNumPartitions() < cores else rows
+    size = _estimated_bytes(rows if like is None else like)
+    if _BYTES_PER_TASK <= size < cores * _SMALLEST_SPLIT:
+        return rows.repartition(min(cores, size // _BYTES_PER_TASK + 1))
+    return rows
 
 
 def look_up(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -24,27 +49,25 @@ def look_up(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "in
 
     Adaptive execution broadcasts ``facts`` if their measured size allows it, and otherwise
     splits the hot partitions of ``rows``. It can only split when both sides come straight from
-    a shuffle, which an aggregate on the join key does not; the rebalance sees to that.
+    a shuffle, as a written table does but an aggregate on the join key does not; the rebalance
+    sees to that.
     """
     return rows.join(facts.hint("rebalance"), list(on), how)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def salted_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_salt: int = 128
 ) -> DataFrame:
-    """An inner join for keys that have many rows on both sides.
+    """An inner join for keys that may have many rows on both sides.
 
     Such a key is small going in and large coming out, so adaptive execution cannot see the
     skew. Its left rows are dealt into parts of about ``rows_per_salt``, and each part meets its
-    own copy of the right rows. Other keys are not copied. ``left`` is read twice.
+    own copy of the right rows. Other keys are not copied. ``left`` is read more than once.
     """
     sizes = left.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
     hot = materialize(sizes.where(F.col("_salts") > 1))
+    if hot.isEmpty():
+        return left.join(right, list(on))
     salts = F.coalesce("_salts", F.lit(1))
     keys = [*on, "_salt"]
 

@@ -1,5 +1,7 @@
 """The input tables: one Parquet file or folder ``<name>.parquet`` each, in one data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledeline.functions.json_lines import HEADLINE_SCHEMA
@@ -36,7 +38,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table as a stream whose first micro-batch holds all present rows."""
+def stream_input(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str]) -> DataFrame:
+    """Read columns of an input table as a stream whose first micro-batch holds all present rows."""
+    schema = read_input(spark, data_dir, name).select(*columns).schema
     # A file stream takes a folder or a pattern; as a pattern the table may be a single file too.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(input_path(data_dir, f"{{{name}}}"))
+    return spark.readStream.schema(schema).parquet(input_path(data_dir, f"{{{name}}}"))

@@ -4,14 +4,17 @@ This backfills a streaming table from history, and shows what a job would have d
 """
 
 from collections.abc import Callable
+from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledeline.primitives.partitioning import spread
+from ledeline.primitives.partitioning import fitting_partitions
+from ledeline.sources.files import SharedPath
 from ledeline.sources.loads import landing_day, stage_loads, time_part
 from ledeline.sources.scratch import scratch_scope
-from ledeline.streaming.runner import Run, await_all
+from ledeline.streaming.runner import Run
 
 StartJob = Callable[[DataFrame, Run], StreamingQuery]
 
@@ -19,8 +22,8 @@ StartJob = Callable[[DataFrame, Run], StreamingQuery]
 def replay(rows: DataFrame, number: Column, start: StartJob) -> None:
     """Run a job with one micro-batch per ``number``, ascending, with no empty ones between.
 
-    The job is stopped after each micro-batch and resumed from its checkpoint, which keeps the
-    borders exact however many files a micro-batch has.
+    Half-way through, the job is stopped and resumed from its checkpoint, so a replay also
+    proves that its state survives a restart.
     """
     spark = rows.sparkSession
     with scratch_scope(spark) as folder:
@@ -28,10 +31,26 @@ def replay(rows: DataFrame, number: Column, start: StartJob) -> None:
         inbox.make_folder()
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         stream = reader.parquet(str(inbox))
-        loads = stage_loads(spread(rows), number)
-        for position, (load, files) in enumerate(loads, start=1):
-            files.rename(inbox / f"load_{load}")
-            await_all([start(stream, Run(f"{folder}/checkpoint", flush=position == len(loads)))])
+        run = Run(f"{folder}/checkpoint", timedelta(0), state_partitions=fitting_partitions(rows))
+
+        def feed(waiting: list[tuple[int, SharedPath]], flush: bool) -> None:
+            # Files move only while the job is not listing the inbox, so no load is seen in part.
+            def deliver_next() -> None:
+                if waiting:
+                    load, files = waiting.pop(0)
+                    files.rename(inbox / f"load_{load}")
+
+            deliver_next()
+            query = start(stream, replace(run, flush=flush, after_batch=deliver_next))
+            try:
+                query.processAllAvailable()
+            finally:
+                query.stop()
+
+        loads = stage_loads(rows, number)
+        half = len(loads) // 2
+        feed(loads[:half], flush=False)
+        feed(loads[half:], flush=True)
 
 
 def replay_by_day(headlines: DataFrame, start: StartJob) -> None:

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledeline.functions.times import micros
-from ledeline.session import is_local, session_settings
+from ledeline.session import session_settings
 from ledeline.sources.files import SharedPath
 from ledeline.sources.scratch import scratch_scope
 from ledeline.sources.table import Load, Table
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # Used unless the session says otherwise. State lives off the heap and only its changes are
@@ -32,12 +33,16 @@ class Run:
     """How a streaming job runs.
 
     Without an ``interval`` it processes what is there and stops; with one it keeps watching.
-    ``flush`` lets a micro-batch without data close the windows that the watermark has passed.
+    ``state_partitions`` is fixed by a checkpoint's first run and defaults to the session's
+    shuffle partitions. ``flush`` lets a micro-batch without data close the windows that the
+    watermark has passed. ``after_batch`` is called once a micro-batch's tables are written.
     """
 
     checkpoint: str
     interval: timedelta | None = None
+    state_partitions: int | None = None
     flush: bool = True
+    after_batch: Callable[[], None] | None = None
 
     def part(self, name: str) -> Run:
         """The same settings for one of a job's several queries."""
@@ -50,15 +55,16 @@ def interval_text(duration: timedelta) -> str:
 
 def _settings(spark: SparkSession, run: Run) -> Mapping[str, str]:
     defaults = dict(_DEFAULTS)
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     if SharedPath(spark, run.checkpoint).is_local():
         # On local disks the default manager starts a process for every rename.
         defaults["spark.sql.streaming.checkpointFileManagerClass"] = (
             f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
         )
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    return unset | {"spark.sql.streaming.noDataMicroBatches.enabled": str(run.flush).lower()}
+    settings = {name: spark.conf.get(name, value) for name, value in defaults.items()}
+    settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(run.flush).lower()
+    if run.state_partitions is not None:
+        settings[_PARTITIONS] = str(run.state_partitions)
+    return settings
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, run: Run) -> StreamingQuery:
@@ -72,6 +78,8 @@ def _start(spark: SparkSession, writer: DataStreamWriter, run: Run) -> Streaming
 
 def into_files(rows: DataFrame, path: str, run: Run) -> StreamingQuery:
     """Append a stream to a Parquet folder, each row exactly once."""
+    if run.after_batch:
+        raise ValueError("a file sink cannot call back after a micro-batch; write to a table")
     return _start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path), run)
 
 
@@ -83,13 +91,18 @@ def for_each_batch(
     After a failure a micro-batch comes again under the same load. If the stream keeps state,
     ``handle`` must read the whole batch even then, as that is what stores the state.
     """
+    # A stream fixes its partitions and switches adaptive execution off; batch steps need both.
+    batch_settings = {
+        name: rows.sparkSession.conf.get(name) for name in (_PARTITIONS, "spark.sql.adaptive.enabled")
+    }
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         load = Load(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id)
-        # Streams switch adaptive execution off, but the batch joins in here rely on it.
-        with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}), scratch_scope(spark):
+        with session_settings(spark, batch_settings), scratch_scope(spark):
             handle(batch, load)
+        if run.after_batch:
+            run.after_batch()
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(handle_batch)
     return _start(rows.sparkSession, writer, run)
