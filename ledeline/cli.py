@@ -1,0 +1,74 @@
+"""The command line. Each command is a function, and its keyword arguments are its options."""
+
+import argparse
+import inspect
+import logging
+import re
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
+
+from pyspark.sql import SparkSession
+
+from ledeline import commands
+from ledeline.operators.words import STOP_LISTS
+from ledeline.plans.catalog import QUERIES
+from ledeline.session import build_session
+
+_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
+
+
+def duration(text: str) -> timedelta:
+    """Read a duration like ``45s``, ``2m``, ``6h`` or ``1d``."""
+    match = re.fullmatch(r"(\d+)([smhd])", text)
+    if match is None:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a duration like 45s, 2m, 6h or 1d")
+    return timedelta(**{_UNITS[match[2]]: int(match[1])})
+
+
+_OPTIONS = {
+    "query": {"choices": QUERIES, "metavar": "QUERY", "help": "a name that `queries` lists"},
+    "job": {"choices": commands.STREAM_JOBS, "help": "the streaming job"},
+    "kind": {"choices": commands.MERGES, "help": "the table to keep current"},
+    "data": {"help": "folder of the input tables"},
+    "landing": {"help": "landing folder of JSON-lines files"},
+    "files": {"help": "folder of fetched *.xml, *.rss and *.atom files"},
+    "output": {"help": "folder for the result"},
+    "table": {"help": "folder of a table that a job has written"},
+    "checkpoint": {"help": "folder in which the stream keeps its progress"},
+    "day": {"type": date.fromisoformat, "help": "a finished UTC landing date, like 2025-03-05"},
+    "every": {"type": duration, "help": "keep running at this interval, instead of stopping"},
+    "window": {"type": duration, "help": "width of an event-time window"},
+    "lateness": {"type": duration, "help": "how far behind the newest event a row may be"},
+    "max_files": {"type": int, "help": "most files in one micro-batch"},
+    "stop_list": {"choices": STOP_LISTS, "help": "which of the stop words to leave out"},
+    "rows": {"type": int, "help": "how many rows to print"},
+}
+
+
+def _add_command(parsers: argparse.Action, command: Callable) -> None:
+    about = inspect.getdoc(command)
+    name = command.__name__.replace("_", "-")
+    parser = parsers.add_parser(name, help=about.splitlines()[0], description=about)
+    parser.set_defaults(command=command)
+    for name, parameter in inspect.signature(command).parameters.items():
+        if parameter.kind is parameter.KEYWORD_ONLY:
+            required = parameter.default is parameter.empty
+            flag = f"--{name.replace('_', '-')}"
+            parser.add_argument(flag, required=required, default=parameter.default, **_OPTIONS[name])
+        elif name != "spark":
+            parser.add_argument(name, **_OPTIONS[name])
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or in the one that spark-submit describes."""
+    parser = argparse.ArgumentParser("ledeline", description="Analytics for news headlines.")
+    parsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    for command in commands.COMMANDS:
+        _add_command(parsers, command)
+    options = vars(parser.parse_args(arguments))
+    command = options.pop("command")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("ledeline").setLevel(logging.INFO)
+    if "spark" in inspect.signature(command).parameters:
+        options["spark"] = spark or build_session(f"ledeline {command.__name__}")
+    command(**options)

@@ -1,0 +1,230 @@
+"""The commands: jobs wired to lasting locations."""
+
+import inspect
+import logging
+from datetime import date, timedelta
+
+from pyspark.sql import SparkSession
+
+from ledeline.functions.times import MINUTE
+from ledeline.jobs import merges
+from ledeline.jobs.backfill import repair_windows
+from ledeline.jobs.compaction import CompactedLanding
+from ledeline.jobs.ingest import ingest_polls
+from ledeline.jobs.quarantine import LoadedLines, ValidatedHeadlines
+from ledeline.jobs.reporting import check_landing, refresh_dashboard, run_feed_report
+from ledeline.jobs.storyline_tracking import StorylineTracker
+from ledeline.jobs.summaries import PublishedSummaries
+from ledeline.operators.lateness import ALLOWED_LATENESS
+from ledeline.plans.catalog import QUERIES
+from ledeline.plans.common import read_headlines, read_stop_list
+from ledeline.sources.inputs import input_path, read_input, stream_input
+from ledeline.sources.landing import land_headlines, stream_landing
+from ledeline.sources.loads import on_day
+from ledeline.sources.polls import poll_feeds, read_feed_files
+from ledeline.sources.table import Load, Table
+from ledeline.streaming import alerts, arrivals, heavy_words, totals, windows
+from ledeline.streaming.live import LiveCounts
+from ledeline.streaming.runner import Run, await_all, into_files
+
+logger = logging.getLogger(__name__)
+
+_PRINTED_ROWS = 50
+
+# Each job's table, the function that starts it, and the stop list or input table it also needs.
+STREAM_JOBS = {
+    "source-counts": (totals.source_count_table, totals.start_source_counts, None),
+    "source-hours": (totals.source_hour_table, totals.start_source_hours, "feeds"),
+    "word-counts": (totals.word_count_table, totals.start_word_counts, "short"),
+    "word-board": (totals.word_board_table, totals.start_word_board, "short"),
+    "word-summary": (heavy_words.word_summary_table, heavy_words.start_word_summary, "short"),
+    "window-counts": (windows.window_count_table, windows.start_window_counts, None),
+    "window-words": (windows.window_word_table, windows.start_window_words, "short"),
+    "recent-keywords": (windows.recent_keyword_table, windows.start_recent_keywords, "long"),
+    "word-bursts": (windows.word_burst_table, windows.start_word_bursts, "long"),
+    "new-headlines": (arrivals.new_headline_table, arrivals.start_new_headlines, None),
+    "pickups": (arrivals.pickup_table, arrivals.start_pickups, None),
+    "breaking-words": (arrivals.breaking_word_table, arrivals.start_breaking_words, "long"),
+    "title-edits": (alerts.title_edit_table, alerts.start_title_edits, None),
+    "silent-feeds": (alerts.silence_table, alerts.start_silent_feeds, None),
+}
+
+MERGES = ("articles", "daily-words", "title-history")
+
+
+def poll(spark: SparkSession, *, data: str) -> None:
+    """Fetch every registered feed once and append the answers to the feed_polls table."""
+    polls = poll_feeds(read_input(spark, data, "feeds"))
+    polls.hint("rebalance").write.mode("append").parquet(input_path(data, "feed_polls"))
+
+
+def ingest(spark: SparkSession, *, data: str, landing: str) -> None:
+    """Land the entries of the polls that have not been landed yet."""
+    logger.info("landed %d polls", ingest_polls(read_input(spark, data, "feed_polls"), landing))
+
+
+def ingest_files(spark: SparkSession, *, files: str, landing: str) -> None:
+    """Land the entries of feed documents that another tool has fetched."""
+    logger.info("landed %d files", ingest_polls(read_feed_files(spark, files), landing))
+
+
+def live(
+    spark: SparkSession,
+    *,
+    data: str,
+    landing: str,
+    output: str,
+    checkpoint: str,
+    window: timedelta = MINUTE,
+    lateness: timedelta = ALLOWED_LATENESS,
+    stop_list: str = "short",
+    max_files: int | None = None,
+    every: timedelta | None = None,
+) -> None:
+    """Keep the tables by_source, by_window and top_words up to date with the landing folder."""
+    stop = read_stop_list(spark, data, stop_list)
+    LiveCounts(spark, output).run(landing, Run(checkpoint, every), stop, window, lateness, max_files)
+
+
+def check(spark: SparkSession, *, landing: str, rows: int = _PRINTED_ROWS) -> None:
+    """Read the landing folder once, to tell bad data from a broken stream."""
+    check_landing(spark, landing).orderBy("rank", "section").show(rows, truncate=False)
+
+
+def dashboard(
+    spark: SparkSession, *, data: str, landing: str, output: str, stop_list: str = "long"
+) -> None:
+    """Rebuild the dashboard's panels from the landed files."""
+    refresh_dashboard(spark, landing, output, read_stop_list(spark, data, stop_list))
+
+
+def report(spark: SparkSession, *, data: str, output: str, stop_list: str = "long") -> None:
+    """Land new polls, count them and publish the source and keyword report."""
+    polls, feeds = (read_input(spark, data, name) for name in ("feed_polls", "feeds"))
+    run_feed_report(polls, feeds, read_stop_list(spark, data, stop_list), output)
+
+
+def store(
+    spark: SparkSession,
+    *,
+    data: str,
+    landing: str,
+    checkpoint: str,
+    max_files: int | None = None,
+    every: timedelta | None = None,
+) -> None:
+    """Stream the landed files into the headlines table, each file exactly once."""
+    landed = stream_landing(spark, landing, max_files)
+    await_all([into_files(landed, input_path(data, "headlines"), Run(checkpoint, every))])
+
+
+def stream(
+    spark: SparkSession,
+    job: str,
+    *,
+    data: str,
+    output: str,
+    checkpoint: str,
+    every: timedelta | None = None,
+) -> None:
+    """Run one streaming job over the headlines table as it grows."""
+    open_table, start, needs = STREAM_JOBS[job]
+    arguments = [stream_input(spark, data, "headlines"), Run(checkpoint, every)]
+    arguments.append(open_table(spark, output))
+    if needs:
+        arguments.append((read_input if needs == "feeds" else read_stop_list)(spark, data, needs))
+    await_all([start(*arguments)])
+
+
+def merge(spark: SparkSession, kind: str, *, data: str, day: date, output: str) -> None:
+    """Merge one landing day's headlines into a stored table, unless that was done before."""
+    rows, load = on_day(read_headlines(spark, data), "landed_at", day), Load(day.isoformat())
+    if kind == "articles":
+        applied = merges.merge_articles(merges.article_table(spark, output), rows, load)
+    elif kind == "daily-words":
+        table, stop = merges.daily_word_table(spark, output), read_stop_list(spark, data)
+        applied = merges.merge_daily_words(table, rows, stop, load)
+    else:
+        applied = merges.extend_title_history(merges.title_history_table(spark, output), rows)
+    logger.info("merged %s" if applied else "%s brought nothing new", day)
+
+
+def backfill(
+    spark: SparkSession,
+    *,
+    data: str,
+    table: str,
+    window: timedelta = MINUTE,
+    lateness: timedelta = ALLOWED_LATENESS,
+) -> None:
+    """Repair the windows of a stopped stream's table that lost late rows."""
+    stored = windows.window_count_table(spark, table)
+    repairs = repair_windows(stored, read_headlines(spark, data), window, lateness)
+    logger.info("repaired %d windows", repairs.count())
+
+
+def validate(spark: SparkSession, *, data: str, day: date, output: str) -> None:
+    """Accept or quarantine one landing day's headlines."""
+    rows = on_day(read_headlines(spark, data), "landed_at", day)
+    ValidatedHeadlines(spark, output).load(rows, Load(day.isoformat()))
+
+
+def load(spark: SparkSession, *, data: str, day: date, output: str) -> None:
+    """Load one day's archived landing files, setting bad lines aside."""
+    files = on_day(read_input(spark, data, "landing_files"), "written_at", day)
+    LoadedLines(spark, output).load(files, Load(day.isoformat()))
+
+
+def compact(spark: SparkSession, *, data: str, output: str) -> None:
+    """Fold the archived landing files not compacted yet into large Parquet files."""
+    CompactedLanding(spark, output).compact(read_input(spark, data, "landing_files"))
+
+
+def export(spark: SparkSession, *, data: str, landing: str) -> None:
+    """Add all stored headlines to a landing folder, for replay or exchange."""
+    land_headlines(read_headlines(spark, data), landing)
+
+
+def publish(spark: SparkSession, *, data: str, output: str) -> None:
+    """Publish the summary of each recorded call to the text service."""
+    PublishedSummaries(spark, output).publish(read_input(spark, data, "summary_calls"))
+
+
+def track(spark: SparkSession, *, data: str, output: str) -> None:
+    """Follow the storylines through the finished landing days not tracked yet."""
+    tracker = StorylineTracker(spark, output)
+    tracker.advance(read_headlines(spark, data), read_stop_list(spark, data))
+
+
+def run(
+    spark: SparkSession,
+    query: str,
+    *,
+    data: str,
+    output: str | None = None,
+    rows: int = _PRINTED_ROWS,
+) -> None:
+    """Run a ready-made query, and print its result or write it to a new Parquet folder."""
+    result = QUERIES[query](spark, data)
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(rows, truncate=False)
+
+
+def queries() -> None:
+    """List the ready-made queries."""
+    for name, query in QUERIES.items():
+        print(f"{name:27}{inspect.getdoc(query).splitlines()[0]}")
+
+
+def show(spark: SparkSession, table: str, *, rows: int = _PRINTED_ROWS) -> None:
+    """Print rows of a table that a job has written."""
+    Table.open(spark, table).read().show(rows, truncate=False)
+
+
+COMMANDS = (
+    *(poll, ingest, ingest_files, live, check, dashboard, report, store, stream),
+    *(merge, backfill, validate, load, compact, export, publish, track),
+    *(run, queries, show),
+)

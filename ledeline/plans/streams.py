@@ -19,8 +19,7 @@ from ledeline.plans.maintenance import TITLE_CHANGES_SQL, horizons_sql
 from ledeline.primitives.partitioning import fitting_partitions, spread
 from ledeline.sources.inputs import read_input, stream_input
 from ledeline.sources.scratch import scratch_path, scratch_scope
-from ledeline.streaming import alerts, arrivals, totals, windows
-from ledeline.streaming.heavy_words import HeavyWords
+from ledeline.streaming import alerts, arrivals, heavy_words, totals, windows
 from ledeline.streaming.replay import StartJob, replay_by_day, replay_in_parts
 from ledeline.streaming.runner import Run, await_all
 
@@ -75,10 +74,11 @@ FROM judged WHERE NOT late AND minute + INTERVAL 3 MINUTE <= newest GROUP BY min
 
 def stream_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-time top words as they stood after each landing day."""
-    board = totals.WordBoard(spark, scratch_path(spark, "word-board"))
+    table = totals.word_board_table(spark, scratch_path(spark, "word-boards"))
     stop = read_stop_list(spark, data_dir, "short")
-    replay_by_day(_landings(spark, data_dir, "title"), partial(board.start, stop=stop))
-    return board.history.read()
+    job = partial(totals.start_word_board, table=table, stop=stop)
+    replay_by_day(_landings(spark, data_dir, "title"), job)
+    return table.read().drop("board")
 
 
 WORD_BOARDS_SQL = f"""
@@ -110,10 +110,11 @@ FROM landed LEFT JOIN feeds USING (source) WHERE ts IS NOT NULL GROUP BY ALL
 
 def stream_heavy_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words with at least a five-hundredth of all occurrences, from fixed-size state."""
-    heavy = HeavyWords(spark, scratch_path(spark, "heavy-words"))
+    table = heavy_words.word_summary_table(spark, scratch_path(spark, "heavy-words"))
     stop = read_stop_list(spark, data_dir, "short")
-    replay_in_parts(_landings(spark, data_dir, "title"), partial(heavy.start, stop=stop))
-    return heavy.report()
+    job = partial(heavy_words.start_word_summary, table=table, stop=stop)
+    replay_in_parts(_landings(spark, data_dir, "title"), job)
+    return heavy_words.heavy_words(table.read())
 
 
 def stream_windowed_words(spark: SparkSession, data_dir: str) -> DataFrame:

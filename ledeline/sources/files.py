@@ -28,6 +28,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self.exists() and self._fs.getFileStatus(self._path).isFile()
+
     def has_matches(self) -> bool:
         """Whether anything matches the path as a glob pattern."""
         return bool(self._fs.globStatus(self._path))
@@ -59,15 +62,15 @@ class SharedPath:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Add a small file to this folder, which readers see either whole or not at all."""
-        draft = self / f"_draft-{uuid4().hex}"
+    def publish_text(self, text: str) -> None:
+        """Create a small file, which readers see either whole or not at all."""
+        draft = SharedPath(self._spark, f"{self}.{uuid4().hex}.draft")
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.rename(self / name)
+        draft.rename(self)
 
     def remove(self) -> None:
         """Delete a file or folder that the caller itself made."""

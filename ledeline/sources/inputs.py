@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ledeline.functions.json_lines import HEADLINE_SCHEMA
+from ledeline.sources.files import SharedPath
 
 SCHEMAS = {
     "feeds": "source string, url string",
@@ -38,8 +39,13 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str]) -> DataFrame:
-    """Read columns of an input table as a stream whose first micro-batch holds all present rows."""
+def stream_input(
+    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """Read an input table as a stream: first all present rows, then those of each new file."""
     schema = read_input(spark, data_dir, name).select(*columns).schema
-    # A file stream takes a folder or a pattern; as a pattern the table may be a single file too.
-    return spark.readStream.schema(schema).parquet(input_path(data_dir, f"{{{name}}}"))
+    path = input_path(data_dir, name)
+    if SharedPath(spark, path).is_file():
+        # A file stream takes a folder or a pattern, so a single file is named by a pattern.
+        path = input_path(data_dir, f"{{{name}}}")
+    return spark.readStream.schema(schema).parquet(path)

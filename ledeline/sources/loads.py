@@ -1,12 +1,12 @@
 """Cutting stored rows into the consecutive loads in which they once arrived."""
 
 from collections.abc import Iterator
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledeline.functions.times import utc_date
+from ledeline.functions.times import DAY, utc_date
 from ledeline.sources.files import SharedPath
 from ledeline.sources.scratch import scratch_path
 
@@ -32,6 +32,12 @@ def time_part(rows: DataFrame, time: str, parts: int) -> Column:
     return sum((F.col(time) >= border).cast("int") for border in _borders(rows, time, parts))
 
 
+def on_day(rows: DataFrame, time: str, day: date) -> DataFrame:
+    """The rows of one UTC date of a time column, as a pushed-down filter."""
+    start = datetime(day.year, day.month, day.day, tzinfo=UTC)
+    return rows.where((F.col(time) >= start) & (F.col(time) < start + DAY))
+
+
 def landing_day() -> Column:
     """The number of a row's landing date, counted from 1970."""
     return F.unix_date(utc_date("landed_at"))

@@ -9,8 +9,7 @@ A table has one writer at a time and any number of readers.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +18,9 @@ from pyspark.sql.types import StructType
 
 from ledeline.sources.files import SharedPath
 
+# When this many folders of one generation have piled up, the next write takes them in.
+FOLD_AT = 10
+
 
 class Load(NamedTuple):
     """Identifies one write: a name alone, or a stream's name and its rising batch number."""
@@ -27,21 +29,29 @@ class Load(NamedTuple):
     number: int = 0
 
 
-@dataclass
-class _Commit:
-    versions: list[int] = field(default_factory=list)
-    loads: dict[str, int] = field(default_factory=dict)
+class _Commit(NamedTuple):
+    layout: dict
+    versions: list[int]
+    generations: list[int]
+    loads: dict[str, int]
 
     def has(self, load: Load | None) -> bool:
-        return load is not None and self.loads.get(load.name, -1) >= load.number
+        return load is not None and load.name in self.loads and self.loads[load.name] >= load.number
+
+
+def _last_commit(folder: SharedPath) -> _Commit | None:
+    commits = folder / "_commits"
+    names = [name for name in commits.names() if name.endswith(".json")]
+    return _Commit(**json.loads((commits / names[-1]).read_text())) if names else None
 
 
 class Table:
     """A stored table with a declared schema.
 
-    With a ``key``, added rows replace stored rows of the same key. Only the changed rows are
-    written and readers take the newest of each key, until ``max_versions`` folders have piled
-    up and the next write folds them into one.
+    With a ``key``, added rows (one per key) replace stored rows of the same key: only the
+    changes are written, and readers take the newest row of each key. Folders are folded in
+    generations, so their number and the times that a row is rewritten both grow only with the
+    logarithm of the number of writes.
     """
 
     def __init__(
@@ -51,98 +61,117 @@ class Table:
         schema: str,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
-        max_versions: int = 16,
+        fold_at: int = FOLD_AT,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
         self._partition_by = list(partition_by)
-        self._max_versions = max_versions
+        self._layout = {
+            "schema": self.schema.simpleString(),
+            "key": self.key,
+            "partition_by": self._partition_by,
+        }
+        self._fold_at = fold_at
         self._folder = SharedPath(spark, path)
-        self._commits = self._folder / "_commits"
-        self._written_here: set[int] = set()
+        self._own_versions: set[int] = set()
+        self._own_commits: list[SharedPath] = []
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Table:
+        """The table that some job has written under ``path``."""
+        commit = _last_commit(SharedPath(spark, path))
+        if commit is None:
+            raise FileNotFoundError(f"there is no table in {path}")
+        return cls(spark, path, **commit.layout)
 
     def loads(self) -> dict[str, int]:
         """The names of the loads applied so far, each with its highest number."""
-        return self._last_commit().loads
+        return self._state().loads
 
     def has(self, load: Load) -> bool:
         """Whether the load has been applied."""
-        return self._last_commit().has(load)
+        return self._state().has(load)
 
     def read(self) -> DataFrame:
         """The rows as of the last commit; none if nothing was written yet."""
-        versions = self._last_commit().versions
-        return self._newest(self._scan(versions), versions)
+        versions = self._state().versions
+        return self._newest(self._scan(versions), len(versions))
 
     def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows whose key, or its part ``on``, occurs in ``rows``."""
-        versions = self._last_commit().versions
+        """The stored rows whose key, or its part ``on``, is not null and occurs in ``rows``."""
+        versions = self._state().versions
         touched = self._scan(versions).join(rows, list(on or self.key), "left_semi")
-        return self._newest(touched, versions)
+        return self._newest(touched, len(versions))
 
     def add(self, rows: DataFrame, load: Load | None = None) -> bool:
         """Append rows, or upsert them if the table has a key. False if the load was known."""
-        commit = self._last_commit()
-        if self.key and len(commit.versions) >= self._max_versions:
-            versions = [*commit.versions, commit.versions[-1] + 1]
-            newer = rows.select(*self.schema.names, F.lit(versions[-1]).alias("version"))
-            folded = self._newest(self._scan(commit.versions).unionByName(newer), versions)
-            return self.replace(folded, load)
-        return self._write(rows, load, commit, commit.versions)
+        state = self._state()
+        kept, generation = state.generations, 0
+        while kept[-self._fold_at :] == [generation] * self._fold_at:
+            kept, generation = kept[: -self._fold_at], generation + 1
+        if folded := state.versions[len(kept) :]:
+            newer = self._typed(rows).withColumn("version", F.lit(folded[-1] + 1))
+            together = self._newest(self._scan(folded).unionByName(newer), len(folded) + 1)
+            rows = together.hint("rebalance", *self._partition_by)
+        return self._write(rows, load, state, [*kept, generation])
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> bool:
         """Make ``rows`` the whole table. False if the load was known."""
-        commit = self._last_commit()
-        if not self._write(rows, load, commit, []):
-            return False
-        # The versions just replaced stay for readers that are still on them.
-        self._remove_own_versions(before=min(commit.versions, default=0))
-        return True
+        return self._write(rows, load, self._state(), [0])
 
-    def _last_commit(self) -> _Commit:
-        names = [name for name in self._commits.names() if name.endswith(".json")]
-        if not names:
-            return _Commit()
-        return _Commit(**json.loads((self._commits / names[-1]).read_text()))
+    def _state(self) -> _Commit:
+        state = _last_commit(self._folder) or _Commit(self._layout, [], [], {})
+        if state.layout != self._layout:
+            raise ValueError(f"{self.path} holds {state.layout}, not {self._layout}")
+        return state
 
-    def _scan(self, versions: Collection[int]) -> DataFrame:
+    def _scan(self, versions: Sequence[int]) -> DataFrame:
         schema = StructType(self.schema.fields[:]).add("version", "long")
         if not versions:
             return self.spark.createDataFrame([], schema).limit(0)
         folders = [f"{self._folder}/version={version}" for version in versions]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
-    def _newest(self, rows: DataFrame, versions: Collection[int]) -> DataFrame:
-        if self.key and len(versions) > 1:
+    def _newest(self, rows: DataFrame, versions: int) -> DataFrame:
+        if self.key and versions > 1:
             values = [name for name in self.schema.names if name not in self.key]
             rows = rows.groupBy(*self.key).agg(
                 *[F.max_by(name, "version").alias(name) for name in values]
             )
         return rows.select(*self.schema.names)
 
-    def _write(self, rows: DataFrame, load: Load | None, commit: _Commit, keep: list[int]) -> bool:
-        if commit.has(load):
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
+
+    def _write(
+        self, rows: DataFrame, load: Load | None, state: _Commit, generations: list[int]
+    ) -> bool:
+        """Publish ``rows`` as the last of ``generations``, after that many older folders."""
+        if state.has(load):
             return False
-        version = max(commit.versions, default=0) + 1
+        version = max(state.versions, default=0) + 1
         # An interrupted write leaves a folder that no commit names; it is stepped over.
         while (self._folder / f"version={version}").exists():
             version += 1
-        typed = rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
-        typed.write.partitionBy(self._partition_by).parquet(f"{self._folder}/version={version}")
-        loads = commit.loads | ({load.name: load.number} if load else {})
-        record = json.dumps(asdict(_Commit([*keep, version], loads)))
-        self._commits.publish_text(_commit_name(version), record)
-        self._written_here.add(version)
+        writer = self._typed(rows).write.partitionBy(self._partition_by)
+        writer.parquet(f"{self._folder}/version={version}")
+        kept = state.versions[: len(generations) - 1]
+        loads = state.loads | ({load.name: load.number} if load else {})
+        commit = _Commit(self._layout, [*kept, version], generations, loads)
+        record = self._folder / f"_commits/{version:012d}.json"
+        record.publish_text(json.dumps(commit._asdict()))
+        self._tidy_up(still_read=state.versions if kept != state.versions else None)
+        self._own_versions.add(version)
+        self._own_commits.append(record)
         return True
 
-    def _remove_own_versions(self, before: int) -> None:
-        for version in [version for version in self._written_here if version < before]:
-            (self._commits / _commit_name(version)).remove()
-            (self._folder / f"version={version}").remove()
-            self._written_here.remove(version)
-
-
-def _commit_name(version: int) -> str:
-    return f"{version:012d}.json"
+    def _tidy_up(self, still_read: Sequence[int] | None) -> None:
+        """Remove what this writer made and has since replaced, except what it replaced last."""
+        while len(self._own_commits) > self._fold_at:
+            self._own_commits.pop(0).remove()
+        if still_read is not None:
+            for version in self._own_versions.difference(still_read):
+                (self._folder / f"version={version}").remove()
+            self._own_versions.intersection_update(still_read)

@@ -2,18 +2,15 @@
 
 import json
 import os
-import urllib.error
 import urllib.request
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
-from http.client import HTTPException
 from typing import Literal, Protocol
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledeline.sources.scratch import materialize
+from ledeline.sources.remote import call_each
 
 
 class TextService(Protocol):
@@ -58,28 +55,6 @@ def configured_service(spark: SparkSession) -> HttpTextService | None:
 
 
 def call_service(prompts: DataFrame, service: TextService, parallel_calls: int = 8) -> DataFrame:
-    """Send each row's ``prompt`` and add ``reply_shape``, ``reply`` and ``failure``.
-
-    A failed call is recorded, never raised. The replies are written down at once, so that
-    later steps cannot cause a second, billed, call.
-    """
-
-    def attempt(prompt: str) -> tuple[str | None, str | None]:
-        try:
-            return service.ask(prompt), None
-        except urllib.error.HTTPError as error:
-            return None, f"http_{error.code}"
-        except (OSError, HTTPException) as error:
-            timed_out = isinstance(getattr(error, "reason", error), TimeoutError)
-            return None, "timeout" if timed_out else "unreachable"
-
-    @F.pandas_udf("reply string, failure string")
-    def ask_all(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame(map(attempt, batch), columns=["reply", "failure"])
-
-    answered = prompts.repartition(parallel_calls).withColumn(
-        "call", ask_all.asNondeterministic()("prompt")
-    )
-    shape = F.lit(service.reply_shape).alias("reply_shape")
-    return materialize(answered.select(*prompts.columns, shape, "call.*"))
+    """Send each row's ``prompt`` and add ``reply_shape``, ``reply`` and ``failure``."""
+    answered = call_each(prompts, "prompt", service.ask, "string", parallel_calls)
+    return answered.withColumn("reply_shape", F.lit(service.reply_shape))

@@ -16,45 +16,50 @@ from ledeline.primitives.ranking import top_k
 from ledeline.sources.table import Load, Table
 from ledeline.streaming.runner import Run, for_each_batch
 
+COUNTERS = 2_000
 
-class HeavyWords:
-    """A stored summary: at most ``counters`` words, and the exact total under the null word."""
-
-    def __init__(self, spark: SparkSession, path: str, counters: int = 2_000):
-        self.summary = Table(spark, path, "word string, count bigint")
-        self._counters = counters
-
-    def start(self, headlines: DataFrame, run: Run, stop: StopList) -> StreamingQuery:
-        """Fold each micro-batch's exact word counts into the summary."""
-
-        def fold(batch: DataFrame, load: Load) -> None:
-            word_and_total = F.explode(F.array("word", F.lit(None))).alias("word")
-            counts = count_words(batch, stop).select(word_and_total, "count")
-            merged = counts.union(self.summary.read()).groupBy("word").agg(F.sum("count"))
-            self.summary.replace(self._shrink(merged.toDF("word", "count")), load)
-
-        return for_each_batch(headlines, fold, run)
-
-    def _shrink(self, counts: DataFrame) -> DataFrame:
-        """Take the count of the first word that does not fit off every word."""
-        is_word, first_out = F.col("word").isNotNull(), self._counters + 2
-        cut = F.sum(F.when(F.col("rank") == first_out, F.col("count")).otherwise(0))
-        return (
-            top_k(counts, first_out, [is_word, F.desc("count"), "word"])
-            .withColumn("cut", F.when(is_word, cut.over(Window.partitionBy())).otherwise(0))
-            .select("word", (F.col("count") - F.col("cut")).alias("count"))
-            .where(F.col("count") > 0)
-        )
-
-    def report(self, min_share: Fraction = Fraction(1, 500)) -> DataFrame:
-        """Every word with ``min_share`` of all occurrences, and perhaps some just below it."""
-        least = min_share - Fraction(1, self._counters)
-        if least < 0:
-            raise ValueError(f"{self._counters} counters cannot find a share of {min_share}")
-        summary = self.summary.read()
-        total = summary.where(F.col("word").isNull()).select("count").scalar()
-        return (
-            summary.where(F.col("word").isNotNull())
-            .select("word", F.col("count").alias("count_estimate"), total.alias("total"))
-            .where(F.col("count_estimate") * least.denominator >= F.col("total") * least.numerator)
-        )
+
+def word_summary_table(spark: SparkSession, path: str) -> Table:
+    """A summary: its counted words, and the exact total under the null word."""
+    return Table(spark, path, "word string, count bigint")
+
+
+def start_word_summary(
+    headlines: DataFrame, run: Run, table: Table, stop: StopList, counters: int = COUNTERS
+) -> StreamingQuery:
+    """Fold each micro-batch's exact word counts into a summary of at most ``counters`` words."""
+
+    def fold(batch: DataFrame, load: Load) -> None:
+        word_and_total = F.explode(F.array("word", F.lit(None))).alias("word")
+        counts = count_words(batch, stop).select(word_and_total, "count")
+        merged = counts.union(table.read()).groupBy("word").agg(F.sum("count").alias("count"))
+        table.replace(_shrink(merged, counters), load)
+
+    return for_each_batch(headlines, fold, run)
+
+
+def _shrink(counts: DataFrame, counters: int) -> DataFrame:
+    """Take the count of the first word that does not fit off every word."""
+    is_word, first_out = F.col("word").isNotNull(), counters + 2
+    cut = F.sum(F.when(F.col("rank") == first_out, F.col("count")).otherwise(0))
+    return (
+        top_k(counts, first_out, [is_word, F.desc("count"), "word"])
+        .withColumn("cut", F.when(is_word, cut.over(Window.partitionBy())).otherwise(0))
+        .select("word", (F.col("count") - F.col("cut")).alias("count"))
+        .where(F.col("count") > 0)
+    )
+
+
+def heavy_words(
+    summary: DataFrame, min_share: Fraction = Fraction(1, 500), counters: int = COUNTERS
+) -> DataFrame:
+    """Every word with ``min_share`` of all occurrences, and perhaps some just below it."""
+    least = min_share - Fraction(1, counters)
+    if least < 0:
+        raise ValueError(f"{counters} counters cannot find a share of {min_share}")
+    total = summary.where(F.col("word").isNull()).select("count").scalar()
+    return (
+        summary.where(F.col("word").isNotNull())
+        .select("word", F.col("count").alias("count_estimate"), total.alias("total"))
+        .where(F.col("count_estimate") * least.denominator >= F.col("total") * least.numerator)
+    )

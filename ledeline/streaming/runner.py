@@ -108,6 +108,11 @@ def for_each_batch(
     return _start(rows.sparkSession, writer, run)
 
 
+def drain(batch: DataFrame) -> None:
+    """Read a repeated micro-batch to its end, so that its state is stored, and write nothing."""
+    batch.write.format("noop").mode("append").save()
+
+
 def into_table(
     rows: DataFrame,
     table: Table,
@@ -119,7 +124,7 @@ def into_table(
 
     def add(batch: DataFrame, load: Load) -> None:
         if not table.add(finish(batch) if finish else batch, load):
-            batch.write.format("noop").mode("append").save()
+            drain(batch)
 
     return for_each_batch(rows, add, run, mode)
 

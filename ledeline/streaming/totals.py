@@ -4,7 +4,7 @@ The queries run in update mode into keyed tables. A micro-batch thus writes only
 changed, and yet the table always reads as the full totals.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,9 +13,8 @@ from ledeline.functions.text import tokens
 from ledeline.functions.times import HOUR, floor_time, utc_date
 from ledeline.operators.counts import count_by_source
 from ledeline.operators.words import StopList, count_words, leading
-from ledeline.sources.scratch import materialize
 from ledeline.sources.table import Load, Table
-from ledeline.streaming.runner import Run, for_each_batch, into_table
+from ledeline.streaming.runner import Run, drain, for_each_batch, into_table
 
 
 def source_count_table(spark: SparkSession, path: str) -> Table:
@@ -57,41 +56,42 @@ def start_source_hours(
     return into_table(hours, table, run, "update", lambda new: new.join(registry, "source", "left"))
 
 
-class WordBoard:
-    """The all-time top words: the ``current`` board, and a ``history`` of every board so far."""
+def word_board_table(spark: SparkSession, path: str) -> Table:
+    return Table(spark, path, "board bigint, as_of date, word string, count bigint, rank int")
 
-    _SCHEMA = "as_of date, word string, count bigint, rank int"
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.current = Table(spark, f"{path}/current", self._SCHEMA)
-        self.history = Table(spark, f"{path}/history", self._SCHEMA)
+def current_board(boards: DataFrame) -> DataFrame:
+    """The newest of the boards in a ``word_board_table``."""
+    return boards.where(F.col("board") == boards.agg(F.max("board")).scalar())
 
-    def start(
-        self, headlines: DataFrame, run: Run, stop: StopList, k: int = TOP_KEYWORDS
-    ) -> StreamingQuery:
-        """Publish the board after each micro-batch, as of that batch's last landing date.
 
-        Counts only grow, so the new board is among the old one and the words just changed; the
-        whole vocabulary is never ranked.
-        """
-        # Every row also counts as the empty word, which dates micro-batches without real words.
-        words = F.array_append(F.coalesce(tokens("title"), F.array()), "")
-        counts = (
-            stop.exclude(headlines.select("landed_at", F.explode(words).alias("word")))
+def start_word_board(
+    headlines: DataFrame, run: Run, table: Table, stop: StopList, k: int = TOP_KEYWORDS
+) -> StreamingQuery:
+    """After each micro-batch, append the all-time top ``k`` words as of its last landing date.
+
+    Counts only grow, so the new board is among the earlier ones and the words just changed; the
+    whole vocabulary is never ranked.
+    """
+    # Every row also counts as the empty word, which dates micro-batches without real words.
+    words = F.array_append(F.coalesce(tokens("title"), F.array()), "")
+    is_word = F.col("word") != ""
+    counts = (
+        stop.exclude(headlines.select("landed_at", F.explode(words).alias("word")))
+        .groupBy("word")
+        .agg(F.count("*").alias("count"), utc_date(F.max("landed_at")).alias("as_of"))
+    )
+
+    def publish(changed: DataFrame, load: Load) -> None:
+        contenders = (
+            changed.unionByName(table.read().select(*changed.columns))
             .groupBy("word")
-            .agg(F.count("*").alias("count"), F.max("landed_at").alias("landed_at"))
+            .agg(F.max("count").alias("count"), F.max("as_of").alias("as_of"))
         )
+        finalists = contenders.orderBy(is_word, F.desc("count"), "word").limit(k + 1)
+        dated = finalists.withColumn("as_of", F.max("as_of").over(Window.partitionBy()))
+        board = leading(dated.where(is_word), k).withColumn("board", F.lit(load.number))
+        if not table.add(board, load):
+            drain(changed)
 
-        def publish(batch: DataFrame, load: Load) -> None:
-            changed = materialize(batch)
-            contenders = (
-                changed.where(F.col("word") != "")
-                .unionByName(self.current.read(), allowMissingColumns=True)
-                .groupBy("word")
-                .agg(F.max("count").alias("count"))
-            )
-            as_of = changed.agg(utc_date(F.max("landed_at"))).scalar()
-            self.current.replace(leading(contenders, k).withColumn("as_of", as_of), load)
-            self.history.add(self.current.read(), load)
-
-        return for_each_batch(counts, publish, run, "update")
+    return for_each_batch(counts, publish, run, "update")
