@@ -1,6 +1,6 @@
 """Runs the command line, under ``python -m ledeline`` or ``spark-submit``."""
 
-from ledeline.cli import main
+from ledeline.cli.main import main
 
 if __name__ == "__main__":
     main()

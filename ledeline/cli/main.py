@@ -1,4 +1,4 @@
-"""The command line. Each command is a function, and its keyword arguments are its options."""
+"""Parsing the command line. A command is a function, and its keyword arguments are its options."""
 
 import argparse
 import inspect
@@ -9,11 +9,13 @@ from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
-from ledeline import commands
+from ledeline.cli import collect, reports, streams, tables
 from ledeline.operators.words import STOP_LISTS
 from ledeline.plans.catalog import QUERIES
 from ledeline.session import build_session
 
+COMMANDS = (*collect.COMMANDS, *streams.COMMANDS, *reports.COMMANDS, *tables.COMMANDS)
+
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
@@ -27,8 +29,9 @@ def duration(text: str) -> timedelta:
 
 _OPTIONS = {
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": "a name that `queries` lists"},
-    "job": {"choices": commands.STREAM_JOBS, "help": "the streaming job"},
-    "kind": {"choices": commands.MERGES, "help": "the table to keep current"},
+    "job": {"choices": streams.STREAM_JOBS, "help": "the streaming job"},
+    "name": {"help": "name of the topic"},
+    "brokers": {"help": "Kafka brokers as host:port, separated by commas"},
     "data": {"help": "folder of the input tables"},
     "landing": {"help": "landing folder of JSON-lines files"},
     "files": {"help": "folder of fetched *.xml, *.rss and *.atom files"},
@@ -47,14 +50,13 @@ _OPTIONS = {
 
 def _add_command(parsers: argparse.Action, command: Callable) -> None:
     about = inspect.getdoc(command)
-    name = command.__name__.replace("_", "-")
-    parser = parsers.add_parser(name, help=about.splitlines()[0], description=about)
+    title = command.__name__.replace("_", "-")
+    parser = parsers.add_parser(title, help=about.splitlines()[0], description=about)
     parser.set_defaults(command=command)
     for name, parameter in inspect.signature(command).parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY:
-            required = parameter.default is parameter.empty
-            flag = f"--{name.replace('_', '-')}"
-            parser.add_argument(flag, required=required, default=parameter.default, **_OPTIONS[name])
+            need = {"required": parameter.default is parameter.empty, "default": parameter.default}
+            parser.add_argument(f"--{name.replace('_', '-')}", **need, **_OPTIONS[name])
         elif name != "spark":
             parser.add_argument(name, **_OPTIONS[name])
 
@@ -63,7 +65,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command, in the given session or in the one that spark-submit describes."""
     parser = argparse.ArgumentParser("ledeline", description="Analytics for news headlines.")
     parsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in commands.COMMANDS:
+    for command in COMMANDS:
         _add_command(parsers, command)
     options = vars(parser.parse_args(arguments))
     command = options.pop("command")

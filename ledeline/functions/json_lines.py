@@ -1,5 +1,7 @@
 """The headline record and its form as one line of JSON."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ LINE_SCHEMA = "source string, title string, url string, ts string"
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_SEAL = uuid4().hex[:12]
+
 
 def headline_line() -> Column:
     """The four headline columns as one JSON object, nulls included."""
@@ -29,11 +33,11 @@ def typed_headline() -> list[Column]:
 def sole_object(text: Column, schema: str) -> Column:
     """Decode text that is exactly one JSON object into a one-element array; else no element.
 
-    ``from_json`` ignores whatever follows an object, so the text is parsed as the content of a
-    list, where leftovers are an error. Exploding the result parses each text only once, however
-    many later filters look at its fields.
+    ``from_json`` ignores whatever follows an object. So the text is parsed as the start of a list,
+    whose second element must then be a seal that no text can foresee. Exploding the result parses
+    each text only once, however many later filters look at its fields.
     """
-    listed = F.concat(F.lit("["), text, F.lit(",null]"))
-    parsed = F.from_json(listed, f"array<struct<{schema}>>", STRICT_JSON)
-    whole = F.filter(F.array(parsed), lambda got: (F.size(got) == 2) & F.get(got, 1).isNull())
-    return F.array_compact(F.flatten(whole))
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"_seal":"{_SEAL}"}}]'))
+    parsed = F.from_json(listed, f"array<struct<{schema}, _seal string>>", STRICT_JSON)
+    whole = F.filter(F.array(parsed), lambda elements: F.get(elements, 1)["_seal"] == _SEAL)
+    return F.array_compact(F.slice(F.flatten(whole), 1, 1))

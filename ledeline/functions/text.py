@@ -38,9 +38,11 @@ def tokens(title: Column | str) -> Column:
 
 def ngrams(words: Column, length: int) -> Column:
     """Every ``length`` neighbours of a word array, joined by single spaces."""
-    starts = F.sequence(F.lit(1), F.size(words) - length + 1)
-    phrases = F.transform(starts, lambda start: F.array_join(F.slice(words, start, length), " "))
-    return F.when(F.size(words) >= length, phrases).otherwise(F.array())
+
+    def phrase(word: Column, place: Column) -> Column:
+        return F.concat_ws(" ", word, *[words[place + step] for step in range(1, length)])
+
+    return F.transform(F.slice(words, 1, F.greatest(F.size(words) - length + 1, F.lit(0))), phrase)
 
 
 def pieces(text: Column | str) -> Column:

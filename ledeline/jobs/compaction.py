@@ -7,7 +7,8 @@ from ledeline.functions.json_lines import HEADLINE_SCHEMA
 from ledeline.functions.times import utc_date
 from ledeline.operators.landing_archive import RECORD, file_lines, is_batch_file
 from ledeline.primitives.partitioning import spread
-from ledeline.sources.scratch import materialize, scratch_scope
+from ledeline.sources.loads import unhandled
+from ledeline.sources.scratch import scratch_scope
 from ledeline.sources.table import Table
 
 _DONE = "done_file"
@@ -25,28 +26,25 @@ class CompactedLanding:
 
     def compact(self, files: DataFrame) -> bool:
         """Add the records of the files not compacted yet. False if there were no such files."""
-        batches, done = files.where(is_batch_file()), self.done_files()
-        first_new = batches.join(done, "file_id", "left_anti").agg(F.min("file_id")).head()[0]
-        if first_new is None:
-            return False
-        # Pushed into both scans, this spares reading the text of old files.
-        is_recent = F.col("file_id") >= first_new
+        batches = files.where(is_batch_file())
         with scratch_scope(files.sparkSession):
-            pending = (
-                spread(batches.where(is_recent))
-                .join(materialize(done.where(is_recent)), "file_id", "left_anti")
-                .select("file_id", utc_date("written_at").alias("landing_date"), "file_text")
-            )
-            records = file_lines(pending).where(F.col("kind") == RECORD)
-            receipts = pending.drop("file_text").withColumn("kind", F.lit(_DONE))
+            new = unhandled(batches, self.done_files(), "file_id", "written_at")
+            if new is None:
+                return False
+            pending = new.withColumn("landing_date", utc_date("written_at"))
+            records = file_lines(spread(pending)).where(F.col("kind") == RECORD)
+            receipts = pending.withColumns({"kind": F.lit(_DONE), "ts": F.col("written_at")})
             rows = records.unionByName(receipts, allowMissingColumns=True)
             # A rebalance gives a small date one file, and splits a large one into even ones.
             return self._table.add(rows.hint("rebalance", "kind", "landing_date"))
 
     def done_files(self) -> DataFrame:
-        return self._table.read().where(F.col("kind") == _DONE).select("file_id")
+        """The ``file_id`` and ``written_at`` of every file compacted so far."""
+        receipts = self._table.read().where(F.col("kind") == _DONE)
+        return receipts.select("file_id", F.col("ts").alias("written_at"))
 
     def records(self) -> DataFrame:
+        """The headline records, each with its ``landing_date`` and ``file_id``."""
         return self._table.read().where(F.col("kind") == RECORD).drop("kind")
 
     def inventory(self) -> DataFrame:

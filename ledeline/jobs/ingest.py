@@ -1,58 +1,61 @@
 """Landing the entries of fetched feed documents as JSON lines."""
 
 import logging
+import time
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledeline.functions.json_lines import headline_line
 from ledeline.operators.entries import clean_entries, unpack_polls
 from ledeline.primitives.partitioning import spread
 from ledeline.sources.files import SharedPath
-from ledeline.sources.landing import land_headlines, read_side_table
+from ledeline.sources.landing import Delivery
+from ledeline.sources.loads import unhandled
 from ledeline.sources.scratch import materialize, scratch_scope
+from ledeline.sources.table import Load, Table
 
 logger = logging.getLogger(__name__)
 
-POLL_LOG_SCHEMA = """poll_id bigint, round_id bigint, source string, fetched_at timestamp,
-                     entries bigint, problem string"""
+_DELIVERY = "delivery"
 
-_POLL_LOG = "polls"
 
-
-def read_poll_log(spark: SparkSession, landing: str) -> DataFrame:
+def poll_log(spark: SparkSession, landing: str) -> Table:
     """Every poll ingested into a landing folder; ``problem`` says why one had no entries."""
-    return read_side_table(spark, landing, _POLL_LOG, POLL_LOG_SCHEMA)
+    schema = """poll_id bigint, round_id bigint, source string, fetched_at timestamp,
+                entries bigint, problem string"""
+    return Table(spark, f"{landing}/_poll_log", schema)
 
 
 def ingest_polls(polls: DataFrame, landing: str) -> int:
     """Land the polls that are not in the folder's poll log yet, and return their number.
 
-    The headlines and their polls' log entries appear in the same atomic step. So the job can be
-    stopped anywhere and run again without landing a poll twice.
+    The files are written out of sight, then their polls are logged, and then the files are
+    published. Every run first publishes what the last one logged, so the job can be stopped
+    anywhere without losing a poll or landing it twice.
     """
     spark = polls.sparkSession
     SharedPath(spark, landing).make_folder()
-    done = read_poll_log(spark, landing).select("poll_id")
-    first_new = polls.join(done, "poll_id", "left_anti").agg(F.min("poll_id")).head()[0]
-    if first_new is None:
-        return 0
-    # Pushed into both scans, this spares reading the payloads of old polls.
-    is_recent = F.col("poll_id") >= first_new
+    log = poll_log(spark, landing)
+    last = log.loads().get(_DELIVERY, 0)
+    Delivery(spark, landing, last).publish()
+
+    delivery, outcome = Delivery(spark, landing, max(time.time_ns(), last + 1)), Observation()
     with scratch_scope(spark):
-        recently_done = materialize(done.where(is_recent))
-        pending = spread(polls.where(is_recent)).join(recently_done, "poll_id", "left_anti")
-        entries = materialize(unpack_polls(pending))
-        outcome = Observation()
-        log = _poll_log(entries).observe(
-            outcome, F.count("*").alias("polls"), F.count("problem").alias("dead")
-        )
-        land_headlines(clean_entries(entries), landing, {_POLL_LOG: log})
+        pending = unhandled(polls, log.read(), "poll_id", "fetched_at")
+        if pending is None:
+            return 0
+        entries = materialize(unpack_polls(spread(pending)))
+        delivery.write(clean_entries(entries).select(headline_line()))
+        tallies = F.count("*").alias("polls"), F.count("problem").alias("dead")
+        log.add(_log_entries(entries).observe(outcome, *tallies), Load(_DELIVERY, delivery.number))
+    delivery.publish()
     if outcome.get["dead"]:
         logger.warning("%(dead)d of %(polls)d polls had no entries; see the poll log", outcome.get)
     return outcome.get["polls"]
 
 
-def _poll_log(entries: DataFrame) -> DataFrame:
+def _log_entries(entries: DataFrame) -> DataFrame:
     poll = ["poll_id", "round_id", "source", "fetched_at"]
     emptiness = F.when(F.col("feed_format").isNull(), "not_a_feed").otherwise("no_entries")
     return (

@@ -1,80 +1,101 @@
-"""Tables that are kept current from new landings alone, load by load."""
+"""Tables that are kept current from new landings alone, load by load.
 
-from collections.abc import Callable
+Landed rows are first reduced to one row per key and landing day. Each day is then merged into
+its table as one atomic write, which records the day, so that merging it again changes nothing.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledeline.functions.times import utc_date
-from ledeline.operators.articles import BY_LANDING, landed_titles, title_changes
+from ledeline.operators.articles import by_landing, landed_articles, landed_titles, title_changes
 from ledeline.operators.sightings import ARTICLE_KEY, article_rows
-from ledeline.operators.words import StopList, each_word
-from ledeline.sources.scratch import materialize, scratch_scope
+from ledeline.operators.words import StopList, count_words
+from ledeline.primitives.ordered import min_after, sum_before
+from ledeline.sources.loads import daily_loads
 from ledeline.sources.table import Load, Table
 
 _LANDED_UNTIL = "landed_until_micros"
 
 
-def _merge(
-    table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: Load
-) -> bool:
-    """Upsert ``combine`` of the new rows and the stored rows with the same keys."""
-    if table.has(load):
-        return False
-    with scratch_scope(table.spark):
-        incoming = materialize(combine(rows))
-        return table.add(combine(incoming.unionByName(table.matching(incoming))), load)
-
-
 def article_table(spark: SparkSession, path: str) -> Table:
+    """One current row per article, which is a source's address."""
     schema = """source string, url string, title string, first_landed_at timestamp,
                 last_landed_at timestamp, first_ts timestamp, sightings bigint"""
     return Table(spark, path, schema, key=ARTICLE_KEY)
 
 
-def merge_articles(table: Table, headlines: DataFrame, load: Load) -> bool:
-    """Insert a load's new articles and update its known ones. Loads may come in any order."""
-
-    def combine(articles: DataFrame) -> DataFrame:
-        return articles.groupBy(*ARTICLE_KEY).agg(
-            F.max(F.struct("last_landed_at", "title"))["title"].alias("title"),
-            F.min("first_landed_at").alias("first_landed_at"),
-            F.max("last_landed_at").alias("last_landed_at"),
-            F.min("first_ts").alias("first_ts"),
-            F.sum("sightings").alias("sightings"),
-        )
-
-    sightings = article_rows(headlines).withColumns(
-        {
-            "first_landed_at": F.col("landed_at"),
-            "last_landed_at": F.col("landed_at"),
-            "first_ts": F.col("ts"),
-            "sightings": F.lit(1),
-        }
+def article_loads(headlines: DataFrame) -> list[tuple[DataFrame, Load]]:
+    """For each UTC landing date: one row per article that landed on it."""
+    tallies = [
+        F.min("first_landed_at").alias("first_landed_at"),
+        F.max("last_landed_at").alias("last_landed_at"),
+        F.min("first_ts").alias("first_ts"),
+        F.sum("sightings").alias("sightings"),
+    ]
+    one_sighting = {
+        "landing_date": utc_date("landed_at"),
+        "first_landed_at": F.col("landed_at"),
+        "last_landed_at": F.col("landed_at"),
+        "first_ts": F.col("ts"),
+        "sightings": F.lit(1),
+    }
+    # Picking a text takes a sort, so the repeats of each title are folded beforehand.
+    articles = (
+        article_rows(headlines)
+        .withColumns(one_sighting)
+        .groupBy(*ARTICLE_KEY, "landing_date", "title")
+        .agg(*tallies)
+        .groupBy(*ARTICLE_KEY, "landing_date")
+        .agg(F.max(F.struct("last_landed_at", "title"))["title"].alias("title"), *tallies)
     )
-    return _merge(table, sightings, combine, load)
+    return daily_loads(articles, "landing_date")
+
+
+def merge_articles(table: Table, articles: DataFrame, load: Load) -> bool:
+    """Insert the new articles of one of the ``article_loads`` and update the known ones.
+
+    Loads may come in any order. False if this one had been applied before.
+    """
+    old, new = (F.struct(f"{row}.last_landed_at", f"{row}.title") for row in ("old", "new"))
+    updates = {
+        "title": F.greatest(old, new)["title"],
+        "first_landed_at": F.least("old.first_landed_at", "new.first_landed_at"),
+        "last_landed_at": F.greatest("old.last_landed_at", "new.last_landed_at"),
+        "first_ts": F.least("old.first_ts", "new.first_ts"),
+        "sightings": F.col("old.sightings") + F.col("new.sightings"),
+    }
+    return table.merge(articles, load, when_matched=updates)
 
 
 def daily_word_table(spark: SparkSession, path: str) -> Table:
-    schema = "day date, word string, count bigint, last_load date"
-    return Table(spark, path, schema, key=["day", "word"])
+    """Word counts per event day. A load reads only the months that it touches."""
+    schema = "month date, day date, word string, count bigint, last_load date"
+    return Table(spark, path, schema, key=["month", "day", "word"], partition_by=["month"])
 
 
-def merge_daily_words(table: Table, headlines: DataFrame, stop: StopList, load: Load) -> bool:
-    """Add a load's words to the counts of their event days, however long ago those are."""
+def daily_word_loads(headlines: DataFrame, stop: StopList) -> list[tuple[DataFrame, Load]]:
+    """For each UTC landing date: the occurrences that it adds per event day and word."""
+    days = {"day": utc_date("ts"), "last_load": utc_date("landed_at")}
+    dated = headlines.where(F.col("ts").isNotNull()).withColumns(days)
+    counts = count_words(dated, stop, list(days)).withColumn("month", F.trunc("day", "month"))
+    return daily_loads(counts, "last_load")
 
-    def combine(counts: DataFrame, item: str = "word") -> DataFrame:
-        return counts.groupBy("day", item).agg(
-            F.sum("count").alias("count"), F.max("last_load").alias("last_load")
-        )
 
-    sightings = headlines.where(F.col("ts").isNotNull()).withColumns(
-        {"day": utc_date("ts"), "count": F.lit(1), "last_load": utc_date("landed_at")}
-    )
-    return _merge(table, each_word(combine(sightings, "title"), stop), combine, load)
+def merge_daily_words(table: Table, counts: DataFrame, load: Load) -> bool:
+    """Add one of the ``daily_word_loads`` to the counts of its event days, however old those are.
+
+    Loads may come in any order. False if this one had been applied before.
+    """
+    updates = {
+        "count": F.col("old.count") + F.col("new.count"),
+        "last_load": F.greatest("old.last_load", "new.last_load"),
+    }
+    return table.merge(counts, load, when_matched=updates)
 
 
 def title_history_table(spark: SparkSession, path: str) -> Table:
+    """Each article's titles as dated versions; the current one has no ``valid_to``."""
     schema = """source string, url string, version_no int, title string,
                 valid_from timestamp, valid_to timestamp"""
     return Table(spark, path, schema, key=[*ARTICLE_KEY, "version_no"])
@@ -93,22 +114,18 @@ def extend_title_history(table: Table, headlines: DataFrame) -> bool:
     newest = headlines.agg(F.unix_micros(F.max(landed))).head()[0]
     if newest is None:
         return False
-    with scratch_scope(table.spark):
-        new = materialize(landed_titles(headlines))
-        current = (
-            table.matching(new, ARTICLE_KEY)
-            .where(F.col("valid_to").isNull())
-            .select(*ARTICLE_KEY, F.col("valid_from").alias("landed_at"), "title", "version_no")
-        )
-        starts = materialize(title_changes(new.unionByName(current, allowMissingColumns=True)))
-        # A stored version stands for itself and all before it; a new one counts as one.
-        weight = F.coalesce("version_no", F.lit(1))
-        numbered = BY_LANDING.before(starts, earlier=(F.sum, weight))
-        versions = (
-            BY_LANDING.after(materialize(numbered), valid_to=(F.min, landed))
-            .where(F.col("version_no").isNull() | F.col("valid_to").isNotNull())
-            .withColumns(
-                {"version_no": F.coalesce("earlier", F.lit(0)) + weight, "valid_from": landed}
-            )
-        )
-        return table.add(versions, Load(_LANDED_UNTIL, newest))
+    current = (
+        table.matching(landed_articles(headlines), ARTICLE_KEY)
+        .where(F.col("valid_to").isNull())
+        .select(*ARTICLE_KEY, F.col("valid_from").alias("landed_at"), "title", "version_no")
+    )
+    starts = title_changes(landed_titles(headlines).unionByName(current, allowMissingColumns=True))
+    # A stored version stands for itself and all before it; a new one counts as one.
+    weight = F.coalesce("version_no", F.lit(1))
+    versions = (
+        by_landing()
+        .accumulate(starts, earlier=sum_before(weight), valid_to=min_after(landed))
+        .where(F.col("version_no").isNull() | F.col("valid_to").isNotNull())
+        .withColumns({"version_no": F.coalesce("earlier", F.lit(0)) + weight, "valid_from": landed})
+    )
+    return table.add(versions, Load(_LANDED_UNTIL, newest))

@@ -23,19 +23,24 @@ class LoadedLines:
         schema = f"kind string, file_id bigint, line_no int, line string, {HEADLINE_SCHEMA}"
         self._table = Table(spark, path, schema, partition_by=["kind"])
 
-    def load(self, files: DataFrame, load: Load | None = None) -> None:
+    def load(self, files: DataFrame, load: Load | None = None) -> bool:
+        """Add the lines of the batch files among ``files``. False if the load was known."""
         kind = F.col("kind")
         lines = archive.file_lines(files.where(archive.is_batch_file()))
         bad_text = F.when(kind == archive.BAD_LINE, F.col("line"))
-        self._table.add(lines.where(kind != archive.BLANK).withColumn("line", bad_text), load)
+        kept = lines.where(kind != archive.BLANK).withColumn("line", bad_text)
+        return self._table.add(kept, load)
 
     def records(self) -> DataFrame:
+        """The lines that are one JSON object each, decoded."""
         return self._of_kind(archive.RECORD).select("file_id", "line_no", *HEADLINE_COLUMNS)
 
     def bad_lines(self) -> DataFrame:
+        """The quarantine: all other lines that are not blank, as they were written."""
         return self._of_kind(archive.BAD_LINE).select("file_id", "line_no", "line")
 
     def unreadable_files(self) -> DataFrame:
+        """The files whose text could not be read."""
         return self._of_kind(archive.UNREADABLE).select("file_id")
 
     def _of_kind(self, kind: str) -> DataFrame:
@@ -51,27 +56,33 @@ class ValidatedHeadlines:
 
     def load(
         self, headlines: DataFrame, load: Load | None = None, clock_skew: timedelta = 2 * MINUTE
-    ) -> None:
-        """Reject rows without source, title or time, or dated over ``clock_skew`` after landing."""
+    ) -> bool:
+        """Add rows with their verdicts. False if the load was known.
+
+        A row is rejected if it lacks source, title or time, or is dated more than ``clock_skew``
+        after its landing.
+        """
         faults = {
             "no_source": F.col("source").isNull(),
             "no_title": is_blank("title"),
             "no_ts": F.col("ts").isNull(),
             "future_ts": F.col("ts") > shift("landed_at", clock_skew),
         }
-        reasons = F.array_compact(F.array(*[F.when(fault, name) for name, fault in faults.items()]))
+        reasons = F.array_compact(F.array(*[F.when(faults[name], name) for name in faults]))
         verdict = F.when(F.size("reasons") == 0, "accepted").otherwise("rejected")
         judged = headlines.withColumn("reasons", reasons).withColumn("verdict", verdict)
-        self._table.add(judged, load)
+        return self._table.add(judged, load)
 
     def accepted(self) -> DataFrame:
+        """The sound rows, with the columns of the ``headlines`` table."""
         return self._table.read().where(F.col("verdict") == "accepted").drop("verdict", "reasons")
 
     def rejected(self) -> DataFrame:
+        """The quarantine: each rejected row with all its ``reasons``."""
         return self._table.read().where(F.col("verdict") == "rejected").drop("verdict")
 
     def report(self) -> DataFrame:
-        """Per source: its rows by fault and by verdict. A missing address is counted but allowed."""
+        """Per source: its rows by fault and by verdict. A missing address alone is allowed."""
         tallies = {
             "no_title": F.array_contains("reasons", "no_title"),
             "no_url": F.coalesce("url", F.lit("")) == "",

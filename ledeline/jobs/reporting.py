@@ -45,13 +45,19 @@ def report_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, "section string, label string, count bigint, rank int")
 
 
-def run_feed_report(polls: DataFrame, feeds: DataFrame, stop: StopList, home: str) -> DataFrame:
+def run_feed_report(
+    polls: DataFrame,
+    feeds: DataFrame,
+    stop: StopList,
+    home: str,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Land new polls, stream the new files into the running counts, and publish the report.
 
     Everything is kept under ``home``, so a later run handles only what is new.
     """
     spark = polls.sparkSession
-    landing, run = f"{home}/landing", Run(f"{home}/checkpoints")
+    landing, run = f"{home}/landing", Run(f"{home}/checkpoints", state_partitions=state_partitions)
     by_source = totals.source_count_table(spark, f"{home}/by_source")
     by_word = totals.word_count_table(spark, f"{home}/by_word")
     report = report_table(spark, f"{home}/report")

@@ -96,7 +96,7 @@ class StorylineTracker:
             return self.words.add(words, Load(_LAST_PERIOD, last))
 
     def report(self) -> DataFrame:
-        """Each title with its storyline, if any, and what became of that storyline in its period."""
+        """Each title with its storyline, if any, and that storyline's event in the same period."""
         titles = look_up(self.assignments.read(), self.events.read(), self.events.key, "left")
         return titles.select("title", "first_at", "storyline_id", "event", "related_id", "keywords")
 

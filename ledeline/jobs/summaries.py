@@ -1,21 +1,39 @@
-"""Publishing summaries of keyword lists."""
+"""Asking for summaries of keyword lists, and publishing them."""
 
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledeline.operators.keywords import keyword_lists, with_prompts
 from ledeline.operators.summaries import finish_summaries
+from ledeline.sources.scratch import materialize
 from ledeline.sources.table import Table
+from ledeline.sources.text_service import TextService, call_service
 
 logger = logging.getLogger(__name__)
 
 
+def request_summary(word_counts: DataFrame, service: TextService | None) -> DataFrame:
+    """Ask the service about the top words, and return the call as a row of ``summary_calls``.
+
+    Without a service or without words nothing is asked, and the row has no reply.
+    """
+    now = F.current_timestamp()
+    call = materialize(
+        keyword_lists(word_counts).withColumns({"call_id": F.unix_micros(now), "called_at": now})
+    )
+    has_words = not call.where(F.size("keywords") > 0).isEmpty()
+    answered = call_service(with_prompts(call), service if has_words else None, parallel_calls=1)
+    return answered.select("call_id", "called_at", "keywords", "reply_shape", "failure", "reply")
+
+
 class PublishedSummaries:
     """One summary per call to the text service, and a log of the calls that went wrong."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "call_id bigint, called_at timestamp, origin string, summary string, problem string"
+        schema = """call_id bigint, called_at timestamp, origin string, summary string,
+                    problem string"""
         self._table = Table(spark, path, schema, key=["call_id"])
 
     def publish(self, calls: DataFrame) -> None:
@@ -27,6 +45,7 @@ class PublishedSummaries:
             logger.warning("%(failed)d of %(calls)d calls failed; see the failure log", outcome.get)
 
     def summaries(self) -> DataFrame:
+        """Each call's summary, and whether it is the ``reply``, a ``fallback`` or ``empty``."""
         return self._table.read().select("call_id", "origin", "summary")
 
     def failure_log(self) -> DataFrame:

@@ -1,97 +1,93 @@
 """Attributing a title to a source, by multinomial naive Bayes with add-one smoothing.
 
-The model is two tables and scoring is a join, so neither the vocabulary nor the number of
-sources has to fit on one machine, as they would for MLlib's dense matrix.
+The model is two tables and scoring is a join, so the vocabulary does not have to fit on one
+machine, as it would for MLlib's dense matrix.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledeline.functions.text import tokens
 from ledeline.functions.times import DAY, floor_time
 from ledeline.operators.sightings import distinct_headlines
-from ledeline.operators.words import StopList, each_word
-from ledeline.primitives.partitioning import spread
+from ledeline.operators.words import StopList
+from ledeline.primitives.partitioning import shuffle_partitions
 from ledeline.primitives.ranking import top_k
 from ledeline.sources.scratch import materialize, with_ids
 
+# Every title holds this word once. It counts a source's titles, and so carries its prior.
+_INTERCEPT = ""
+
+
+def _features(titled: DataFrame, stop: StopList) -> DataFrame:
+    words = F.explode(F.array_append(tokens("title"), _INTERCEPT))
+    return stop.exclude(titled.withColumn("word", words).drop("title"))
+
 
 @dataclass(frozen=True)
 class SourceClassifier:
-    """A title's log-probability is ``prior + length * unseen`` plus a ``boost`` for each word.
+    """A title's log-probability is ``length * unseen`` plus a ``boost`` for each of its words.
 
-    ``sources`` holds the first two terms, and ``boosts`` a row for each word a source has used.
+    ``sources`` holds each source's ``unseen``. ``words`` lists for each word the ``boosts`` of
+    the sources that have used it.
     """
 
     sources: DataFrame
-    boosts: DataFrame
+    words: DataFrame
 
     @classmethod
     def train(cls, examples: DataFrame, stop: StopList, path: str) -> SourceClassifier:
-        """Learn from rows of ``source`` and ``title`` and save the model in the new folder ``path``."""
-        uses = materialize(each_word(examples, stop).groupBy("source", "word").count())
-        vocabulary = uses.agg(F.greatest(F.count_distinct("word"), F.lit(1))).scalar()
-        volumes = uses.groupBy("source").agg(F.sum("count").alias("volume"))
+        """Learn from ``source`` and ``title``, and save the model in the new folder ``path``."""
+        is_word, count = F.col("word") != _INTERCEPT, F.col("count")
+        uses = materialize(_features(examples, stop).groupBy("source", "word").count())
+        vocabulary = uses.agg(F.greatest(F.count_distinct("word") - 1, F.lit(1))).scalar()
         sources = materialize(
-            examples.groupBy("source")
-            .count()
-            .join(volumes, "source", "left")
-            .orderBy("source")
+            uses.groupBy("source")
+            .agg(F.sum(F.when(is_word, count).otherwise(0)).alias("volume"))
             .select(
                 "source",
                 F.monotonically_increasing_id().alias("source_id"),
-                F.log("count").alias("prior"),
-                (-F.log(F.coalesce("volume", F.lit(0)) + vocabulary)).alias("unseen"),
+                (-F.log(F.col("volume") + vocabulary)).alias("unseen"),
             ),
             f"{path}/sources",
         )
-        boosts = uses.join(sources, "source").select(
-            "word", "source_id", F.log1p("count").alias("boost")
+        boost = F.when(is_word, F.log1p(count)).otherwise(F.log(count)).alias("boost")
+        words = (
+            uses.join(sources, "source")
+            .groupBy("word")
+            .agg(F.collect_list(F.struct("source_id", boost)).alias("boosts"))
         )
-        return cls(sources, materialize(boosts, f"{path}/boosts"))
+        return cls(sources, materialize(words, f"{path}/words"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SourceClassifier:
-        return cls(spark.read.parquet(f"{path}/sources"), spark.read.parquet(f"{path}/boosts"))
+        return cls(spark.read.parquet(f"{path}/sources"), spark.read.parquet(f"{path}/words"))
 
     def predict(self, rows: DataFrame, stop: StopList) -> DataFrame:
         """Add ``predicted_source`` to rows with a ``title``. Words new to the model are ignored."""
-        titles = with_ids(rows.select("title").distinct())
-        known = each_word(titles, stop).join(self.boosts.select("word").distinct(), "word", "left_semi")
-        known = materialize(known)
-        lengths = materialize(
-            titles.select("id")
-            .join(known.groupBy("id").agg(F.count("*").alias("length")), "id", "left")
-            .fillna({"length": 0})
+        numbered = with_ids(rows)
+        # With a title's words in one task, its scores for all sources never cross the network.
+        known = (
+            _features(numbered.select("id", "title"), stop)
+            .repartition(shuffle_partitions(rows), "id")
+            .join(self.words, "word")
+            .withColumn("length", F.count("*").over(Window.partitionBy("id")) - 1)
         )
-        plain_score = F.col("prior") + F.col("length") * F.col("unseen")
-        best_first = [F.round("score", 9).desc(), "source_id"]
-        boosted = (
-            spread(known)
-            .join(self.boosts, "word")
-            .groupBy("id", "source_id")
+        scores = (
+            known.select("id", "length", F.inline("boosts"))
+            .groupBy("id", "length", "source_id")
             .agg(F.sum("boost").alias("boost"))
-            .join(lengths, "id")
-            .join(self.sources, "source_id")
-            .select("id", "source_id", (plain_score + F.col("boost")).alias("score"))
-        )
-        # Of the sources that share no word with a title, only the best for its length can win.
-        occurring = lengths.agg(F.collect_set("length")).scalar()
-        by_length = self.sources.withColumn("lengths", occurring).withColumn(
-            "length", F.explode("lengths")
-        )
-        defaults = top_k(by_length.withColumn("score", plain_score), 1, best_first, ["length"])
-        unboosted = lengths.join(materialize(defaults), "length").select(*boosted.columns)
-        winners = (
-            top_k(boosted.union(unboosted), 1, best_first, ["id"])
-            .join(titles, "id")
             .join(self.sources, "source_id")
-            .select("title", F.col("source").alias("predicted_source"))
+            .withColumn("score", F.col("length") * F.col("unseen") + F.col("boost"))
         )
-        return rows.join(materialize(winners), "title", "left").select(*rows.columns, "predicted_source")
+        # Nine decimals hide the order of summation, so that ties break alike in every run.
+        best = top_k(scores, 1, [F.floor(F.col("score") * 1e9).desc(), "source"], ["id"])
+        winners = materialize(best.select("id", F.col("source").alias("predicted_source")))
+        return numbered.join(winners, "id", "left").drop("id")
 
 
 def attribute_sources(headlines: DataFrame, stop: StopList, output: str) -> DataFrame:
@@ -107,7 +103,6 @@ def attribute_sources(headlines: DataFrame, stop: StopList, output: str) -> Data
     model = SourceClassifier.train(examples.where(~F.col("held_out")), stop, f"{output}/model")
     orphans = headlines.where(F.col("source").isNull() & F.col("title").isNotNull())
     questions = examples.where("held_out").select("source", "title")
-    questions = materialize(questions.union(orphans.select("source", "title").distinct()))
-    answers = model.predict(questions, stop)
+    answers = model.predict(questions.union(orphans.select("source", "title").distinct()), stop)
     answers.where(F.col("source").isNull()).drop("source").write.parquet(f"{output}/attributed")
     return answers.where(F.col("source").isNotNull())

@@ -91,7 +91,9 @@ def backtest(
     The model sees only wordings whose outcome was settled before that day began.
     """
     test_day = headlines.agg(shift(floor_time(F.max("landed_at"), DAY), -DAY)).scalar()
-    outcomes = materialize(spread_outcomes(headlines, stop, within).withColumn("test_day", test_day))
-    model = SpreadModel.train(outcomes.where(shift("start", within) < F.col("test_day")), model_path)
+    outcomes = spread_outcomes(headlines, stop, within)
+    outcomes = materialize(outcomes.withColumn("test_day", test_day))
+    settled = outcomes.where(shift("start", within) < F.col("test_day"))
+    model = SpreadModel.train(settled, model_path)
     tested = outcomes.where(floor_time("start", DAY) == F.col("test_day"))
     return model.predict(tested.select("wording", "first_source", "spread"))

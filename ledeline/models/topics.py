@@ -2,26 +2,32 @@
 
 MLlib's k-means starts from single titles, which share no word with most others, so one cluster
 takes nearly everything. Here each topic starts from one of the commonest words and keeps only
-its heaviest words, which also fixes the model's size whatever the vocabulary.
+its heaviest words. That fixes the model's size whatever the vocabulary, so it travels with the
+tasks, and an iteration is one scan whose only shuffle holds partial sums per topic and word.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledeline.functions.digests import DIGEST_KEYWORDS, leading_words
 from ledeline.operators.keywords import keyword_lists
 from ledeline.operators.word_graph import count_set_words
 from ledeline.operators.words import StopList, leading
-from ledeline.primitives.partitioning import spread
-from ledeline.sources.scratch import materialize, scratch_scope
-from ledeline.sources.table import Table
+from ledeline.sources.scratch import materialize
 
+TOPICS = 12
 WORDS_PER_TOPIC = 200
 
+_MODEL_SCHEMA = pa.schema({"topic": pa.int32(), "word": pa.string(), "weight": pa.float64()})
+
 # Stands beside a topic's words for the number of its titles.
 _SIZE = ""
 
@@ -32,80 +38,81 @@ def title_word_sets(headlines: DataFrame, stop: StopList) -> DataFrame:
     return materialize(worded.withColumn("words", F.sort_array(F.array_distinct("words"))))
 
 
-def _model_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, "topic int, word string, weight double")
-
-
 @dataclass(frozen=True)
 class TopicModel:
-    """At most ``WORDS_PER_TOPIC`` weighted words for each of ``topics`` topics."""
+    """Rows of ``topic``, ``word`` and ``weight``: at most ``WORDS_PER_TOPIC`` for each topic."""
 
-    centres: DataFrame
-    topics: int
+    centres: pd.DataFrame
 
     @classmethod
-    def train(cls, titles: DataFrame, path: str, topics: int = 12, iterations: int = 5) -> TopicModel:
-        """Learn from ``title_word_sets`` and save the model under ``path``."""
-        table = _model_table(titles.sparkSession, path)
-        with scratch_scope(titles.sparkSession):
-            sets = spread(titles)
-            centres = leading(count_set_words(sets), topics).select(
-                (F.col("rank") - 1).alias("topic"), "word", F.lit(1.0).alias("weight")
-            )
-            for _ in range(iterations):
-                centres = _centres(cls(materialize(centres), topics).assign(sets))
-            table.replace(centres)
-        return cls.load(titles.sparkSession, path)
+    def train(
+        cls, titles: DataFrame, topics: int = TOPICS, tolerance: float = 0.05, iterations: int = 10
+    ) -> TopicModel:
+        """Learn from ``title_word_sets``, until cohesion grows by less than ``tolerance``."""
+        seeds = leading(count_set_words(titles), topics).toPandas()
+        model = cls(pd.DataFrame({"topic": seeds["rank"] - 1, "word": seeds.word, "weight": 1.0}))
+        best = 0.0
+        for _ in range(iterations):
+            centres, cohesion = _centres(_heaviest_words(model.assign(titles)).toPandas())
+            model = cls(centres)
+            if cohesion <= best * (1 + tolerance):
+                break
+            best = cohesion
+        return model
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to the new folder ``path``."""
+        centres = pa.Table.from_pandas(self.centres, _MODEL_SCHEMA)
+        spark.createDataFrame(centres).coalesce(1).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TopicModel:
-        centres = _model_table(spark, path).read()
-        return cls(centres, (centres.agg(F.max("topic")).head()[0] or 0) + 1)
+        return cls(spark.read.parquet(path).toPandas())
 
     def assign(self, titles: DataFrame) -> DataFrame:
-        """Add the nearest ``topic`` to ``title_word_sets``; titles near none are dealt out evenly."""
-        columns = [f"topic_{topic}" for topic in range(self.topics)]
-        weights = self.centres.groupBy("word").agg(
-            *[
-                F.sum(F.when(F.col("topic") == topic, F.col("weight"))).alias(name)
-                for topic, name in enumerate(columns)
-            ]
-        )
-        nearest = F.array_position("closeness", F.array_max("closeness")) - 1
-        dealt = F.pmod(F.xxhash64("words"), F.lit(self.topics))
-        return (
-            titles.withColumn("word", F.explode("words"))
-            .join(F.broadcast(weights), "word", "left")
-            .groupBy(*titles.columns)
-            .agg(F.array(*map(F.sum, columns)).alias("closeness"))
-            .select(*titles.columns, F.coalesce(nearest, dealt).cast("int").alias("topic"))
-        )
-
-
-def _centres(assigned: DataFrame) -> DataFrame:
-    """Each topic's summed title vectors, at unit length less a handicap for crowded topics."""
-    is_word, mass = F.col("word") != _SIZE, F.col("mass")
+        """Add the nearest ``topic`` to ``title_word_sets``; those near none are dealt out."""
+        topics = int(max(self.centres.topic, default=0)) + 1
+        places, vocabulary = pd.factorize(self.centres.word)
+        weights = np.zeros((len(vocabulary), topics))
+        weights[places, self.centres.topic] = self.centres.weight
+        known_words = pa.array(vocabulary, pa.string())
+
+        @F.arrow_udf("int")
+        def nearest(word_sets: pa.Array) -> pa.Array:
+            found = pc.index_in(word_sets.flatten(), known_words)
+            holders = pc.list_parent_indices(word_sets).filter(found.is_valid())
+            closeness = np.zeros((len(word_sets), topics))
+            np.add.at(closeness, holders.to_numpy(), weights[found.drop_null().to_numpy()])
+            return pa.array(closeness.argmax(axis=1), pa.int32(), mask=~closeness.any(axis=1))
+
+        dealt = F.pmod(F.hash("words"), F.lit(topics))
+        return titles.withColumn("topic", F.coalesce(nearest("words"), dealt))
+
+
+def _heaviest_words(assigned: DataFrame) -> DataFrame:
+    """The largest entries (``mass``) of each topic's summed title vectors, and its size."""
+    mass = F.when(F.col("word") == _SIZE, 1).otherwise(1 / F.sqrt(F.size("words")))
     sums = (
-        assigned.select("topic", "words", F.explode(F.array_append("words", _SIZE)).alias("word"))
+        assigned.withColumn("word", F.explode(F.array_append("words", _SIZE)))
         .groupBy("topic", "word")
-        .agg(F.sum(F.when(is_word, 1 / F.sqrt(F.size("words"))).otherwise(1)).alias("mass"))
         # Single precision hides the order of summation, so that ties break alike in every run.
-        .withColumn("mass", mass.cast("float"))
-    )
-    topic, model = Window.partitionBy("topic"), Window.partitionBy()
-    size = F.sum(F.when(~is_word, mass))
-    length = F.sqrt(F.sum(F.when(is_word, mass * mass)).over(topic))
-    crowding = size.over(topic) / size.over(model)
-    return (
-        leading(sums, WORDS_PER_TOPIC + 1, ["topic"], by="mass")
-        .select("topic", "word", (mass / length * (1 - crowding * crowding)).alias("weight"))
-        .where(is_word)
+        .agg(F.sum(mass).cast("float").cast("double").alias("mass"))
     )
+    return leading(sums, WORDS_PER_TOPIC + 1, ["topic"], by="mass")
+
+
+def _centres(heaviest: pd.DataFrame) -> tuple[pd.DataFrame, float]:
+    """Unit vectors, less a handicap for crowded topics, and the sum of their former lengths."""
+    sizes = heaviest[heaviest.word == _SIZE].set_index("topic").mass
+    words = heaviest[heaviest.word != _SIZE]
+    lengths = np.sqrt((words.mass**2).groupby(words.topic).sum())
+    scales = (1 - (sizes / sizes.sum()) ** 2) / lengths
+    centres = words[["topic", "word"]].assign(weight=words.mass * words.topic.map(scales))
+    return centres, lengths.sum()
 
 
 def describe_topics(assigned: DataFrame) -> DataFrame:
-    """Each title with its ``topic`` and, as ``keywords``, the words most of that topic's titles hold."""
-    titles = materialize(assigned)
-    lists = keyword_lists(count_set_words(titles, ["topic"]), ["topic"], DIGEST_KEYWORDS)
+    """Each title with its ``topic`` and, as ``keywords``, that topic's most widely held words."""
+    lists = keyword_lists(count_set_words(assigned, ["topic"]), ["topic"], DIGEST_KEYWORDS)
     one_per_topic = lists.withColumn("keywords", leading_words(F.col("keywords")))
-    return titles.join(F.broadcast(one_per_topic), "topic").select("title", "topic", "keywords")
+    return assigned.join(F.broadcast(one_per_topic), "topic", "left").drop("words")

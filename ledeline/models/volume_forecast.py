@@ -52,7 +52,8 @@ def forecast_day(history: DataFrame, days: Column) -> DataFrame:
     swing = shrunk(smooth - level, 1 / _SWING_HOURS - 1 / _HOURS)
     detail = shrunk(mean - smooth, 1 - 1 / _SWING_HOURS)
     return (
-        profiles.withColumns({"mean": mean_at(0), "smooth": sum(map(mean_at, around)) / len(around)})
+        profiles.withColumn("mean", mean_at(0))
+        .withColumn("smooth", sum(map(mean_at, around)) / len(around))
         .withColumn("level", F.avg(mean).over(whole_day))
         .select("source", "hour", F.greatest(level + swing + detail, F.lit(0)).alias("forecast"))
     )

@@ -19,34 +19,36 @@ from ledeline.sources.scratch import materialize
 _CONTEXT_SMOOTHING = 0.75
 
 
-def word_vectors(titles: DataFrame, vocabulary: DataFrame, stop: StopList, reach: int) -> DataFrame:
-    """Unit vectors of the ``vocabulary``'s words, as rows of ``word``, ``context`` and ``value``."""
-    counts = materialize(
-        neighbour_counts(titles, stop, reach)
-        .withColumnRenamed("neighbour", "context")
-        .join(vocabulary, "word", "left_semi")
-        .join(vocabulary.withColumnRenamed("word", "context"), "context", "left_semi")
-    )
+def word_vectors(
+    titles: DataFrame, stop: StopList, reach: int = 5, min_count: int = 2
+) -> DataFrame:
+    """Unit vectors, as rows of ``word``, ``context`` and ``value``.
+
+    A context is a word that stands at most ``reach`` places away ``min_count`` or more times;
+    a single meeting is mostly chance.
+    """
+    near = neighbour_counts(titles, stop, reach).withColumnRenamed("neighbour", "context")
+    counts = materialize(near.where(F.col("weight") >= min_count))
     totals = materialize(counts.groupBy("word").agg(F.sum("weight").alias("total")))
     smoothed = F.pow("total", _CONTEXT_SMOOTHING)
     chances = totals.select("word", smoothed / totals.agg(F.sum(smoothed)).scalar())
-    information = F.log(F.col("weight") / F.col("total") / F.col("chance"))
-    raw = materialize(
+    value = F.col("value")
+    entries = (
         counts.join(totals, "word")
         .join(chances.toDF("context", "chance"), "context")
-        .select("word", "context", information.alias("value"))
-        .where(F.col("value") > 0)
+        .withColumn("value", F.log(F.col("weight") / F.col("total") / F.col("chance")))
+        .where(value > 0)
     )
-    lengths = materialize(raw.groupBy("word").agg(F.sqrt(F.sum(F.pow("value", 2))).alias("length")))
-    unit = (F.col("value") / F.col("length")).alias("value")
-    return raw.join(lengths, "word").select("word", "context", unit)
+    lengths = materialize(entries.groupBy("word").agg(F.sqrt(F.sum(value * value)).alias("length")))
+    unit = (value / F.col("length")).alias("value")
+    return entries.join(lengths, "word").select("word", "context", unit)
 
 
 def nearest_words(vectors: DataFrame, keywords: DataFrame, k: int) -> DataFrame:
     """The ``k`` words with the greatest exact cosine to each of a few keywords."""
     queries = vectors.join(keywords, "word", "left_semi").toDF("keyword", "context", "query")
     cosines = (
-        spread(vectors)
+        spread(vectors, "word")
         .join(materialize(queries), "context")
         .where(F.col("word") != F.col("keyword"))
         .groupBy("keyword", "word")
@@ -56,20 +58,10 @@ def nearest_words(vectors: DataFrame, keywords: DataFrame, k: int) -> DataFrame:
 
 
 def related_words(
-    headlines: DataFrame,
-    stop: StopList,
-    vectors_path: str,
-    keywords: int = 50,
-    k: int = 10,
-    min_titles: int = 3,
-    reach: int = 5,
+    headlines: DataFrame, stop: StopList, vectors_path: str, keywords: int = 50, k: int = 10
 ) -> DataFrame:
-    """Learn vectors from all distinct titles, save them, and list the top keywords' neighbours.
-
-    A word in fewer than ``min_titles`` titles has too few contexts to be given a vector.
-    """
-    titles = spread(materialize(distinct_titles(headlines).select("title")))
-    counts = each_distinct_word(titles, stop).groupBy("word").count()
-    vocabulary = materialize(counts.where(F.col("count") >= min_titles))
-    vectors = materialize(word_vectors(titles, vocabulary, stop, reach), vectors_path)
-    return nearest_words(vectors, leading(vocabulary, keywords), k)
+    """Learn vectors from all distinct titles, save them, and list the top keywords' neighbours."""
+    titles = spread(materialize(distinct_titles(headlines).select("title")), "title")
+    vectors = materialize(word_vectors(titles, stop), vectors_path)
+    top = leading(each_distinct_word(titles, stop).groupBy("word").count(), keywords)
+    return nearest_words(vectors, top, k)

@@ -3,30 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledeline.functions.times import utc_date
+from ledeline.functions.times import HOUR, floor_time, utc_date
 from ledeline.operators.sightings import ARTICLE_KEY, article_rows
 from ledeline.primitives.components import connected_components
 from ledeline.primitives.ordered import Ordering
 from ledeline.primitives.partitioning import look_up
 from ledeline.sources.scratch import materialize, with_ids
 
-BY_LANDING = Ordering(ARTICLE_KEY, ["landed_at"])
+
+def by_landing() -> Ordering:
+    """Each article's landings in order. No task gets more than an hour of them."""
+    return Ordering(ARTICLE_KEY, ["landed_at"], floor_time("landed_at", HOUR))
 
 
 def landed_titles(headlines: DataFrame) -> DataFrame:
     """One title per article and ``landed_at``: the greatest, if it landed with several."""
-    landings = article_rows(headlines).groupBy(*ARTICLE_KEY, "landed_at")
+    landings = article_rows(headlines).groupBy("landed_at", *ARTICLE_KEY)
     return landings.agg(F.max("title").alias("title"))
 
 
+def landed_articles(headlines: DataFrame) -> DataFrame:
+    """The key of every article that has a row."""
+    return article_rows(headlines).select(*ARTICLE_KEY).distinct()
+
+
 def title_changes(landings: DataFrame) -> DataFrame:
     """The ``landed_titles`` that differ from the article's ``old_title``, null for its first."""
-    return (
-        BY_LANDING.before(landings, previous=(F.max, F.struct("landed_at", "title")))
-        .withColumn("old_title", F.col("previous.title"))
-        .drop("previous")
-        .where(~F.col("title").eqNullSafe(F.col("old_title")))
-    )
+    return by_landing().changes(landings, "title", previous="old_title")
 
 
 def article_identity(headlines: DataFrame) -> DataFrame:

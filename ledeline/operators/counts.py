@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledeline.functions.json_lines import HEADLINE_COLUMNS
+from ledeline.functions.text import strip
 from ledeline.functions.times import HOUR, MINUTE, floor_time, shift, utc_date
 from ledeline.primitives.ordered import with_position
 
@@ -20,7 +21,7 @@ def count_by_source(headlines: DataFrame) -> DataFrame:
 def rank_sources(source_counts: DataFrame) -> DataFrame:
     """Add ``rank`` by count descending, then by source, with the null source last."""
     keyed = source_counts.withColumns({"fewer": -F.col("count"), "unnamed": F.isnull("source")})
-    ranked = with_position(keyed, [], ["fewer", "unnamed", "source"])
+    ranked = with_position(keyed, ["fewer", "unnamed", "source"])
     return ranked.select("source", "count", F.col("position").cast("int").alias("rank"))
 
 
@@ -54,6 +55,22 @@ def feed_coverage(feeds: DataFrame, headlines: DataFrame) -> DataFrame:
     return feeds.select("source", "url").join(landed, "source", "left").fillna({"count": 0})
 
 
+def unregistered_sources(feeds: DataFrame, headlines: DataFrame) -> DataFrame:
+    """The sources that land rows without being registered, with their ``count``.
+
+    ``registered_as`` is the feed whose name differs only in case or surrounding white space.
+    """
+    spelling = F.lower(strip("source"))
+    known = feeds.groupBy(spelling.alias("spelling")).agg(F.min("source").alias("registered_as"))
+    return (
+        count_by_source(headlines.where(F.col("source").isNotNull()))
+        .join(feeds, "source", "left_anti")
+        .withColumn("spelling", spelling)
+        .join(known, "spelling", "left")
+        .drop("spelling")
+    )
+
+
 def volume_rollup(headlines: DataFrame) -> DataFrame:
     """Rows and distinct titles in all, by day and by hour, each also per source."""
     titles = (

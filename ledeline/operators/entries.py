@@ -8,6 +8,8 @@ from ledeline.functions.feed_xml import entry_elements, entry_fields, feed_forma
 from ledeline.functions.text import is_blank, strip
 from ledeline.functions.times import iso_text, parse_feed_time
 
+TIME_ORIGINS = ("published", "updated", "fetched")
+
 
 def unpack_polls(polls: DataFrame) -> DataFrame:
     """Replace each poll's ``payload`` by its entries, numbered from 1 in ``entry_no``.

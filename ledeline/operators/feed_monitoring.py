@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledeline.functions.feed_xml import entry_elements, is_well_formed
-from ledeline.functions.text import strip
-from ledeline.functions.times import DAY, seconds_between, shift
-from ledeline.primitives.ordered import Ordering, distribution, quantile
+from ledeline.functions.text import is_blank, strip
+from ledeline.functions.times import DAY, HOUR, floor_time, seconds_between, shift
+from ledeline.operators.entries import TIME_ORIGINS, clean_entries
+from ledeline.primitives.ordered import Ordering, min_after
+from ledeline.primitives.quantiles import exact_quantiles
 from ledeline.sources.scratch import materialize
 
 POLL_OUTCOMES = ("failed", "empty", "partial", "whole")
@@ -19,6 +21,11 @@ def _with_entry_counts(polls: DataFrame) -> DataFrame:
     return polls.withColumn("entries", F.size(entry_elements(F.col("payload"))))
 
 
+def _by_fetch_time(tie_break: str) -> Ordering:
+    """Each source's fetches in order. No task gets more than an hour of them."""
+    return Ordering(["source"], ["fetched_at", tie_break], floor_time("fetched_at", HOUR))
+
+
 def feed_health(polls: DataFrame, feeds: DataFrame) -> DataFrame:
     """Per registered or polled source: its polls by outcome, its entries and its last good poll."""
     payload, entries = F.col("payload"), F.col("entries")
@@ -52,8 +59,8 @@ def feed_outages(polls: DataFrame) -> DataFrame:
     judged = _with_entry_counts(polls).select("source", "fetched_at", "poll_id", "entries")
     poll, alive = F.struct("fetched_at", "poll_id"), F.col("entries") > 0
     return (
-        Ordering(["source"], ["fetched_at", "poll_id"])
-        .after(materialize(judged), recovery=(F.min, F.when(alive, poll)))
+        _by_fetch_time("poll_id")
+        .accumulate(judged, recovery=min_after(F.when(alive, poll)))
         .where(~alive)
         .groupBy("source", "recovery")
         .agg(F.min(poll).alias("first"), F.count("*").alias("dead_polls"))
@@ -76,8 +83,8 @@ def feed_churn(entries: DataFrame) -> DataFrame:
     fetch = ["source", "fetch_id"]
     times = entries.groupBy(*fetch).agg(F.min("fetched_at").alias("fetched_at"))
     fetches = materialize(
-        Ordering(["source"], ["fetched_at", "fetch_id"])
-        .after(times, following=(F.min, F.struct("fetched_at", "fetch_id")))
+        _by_fetch_time("fetch_id")
+        .accumulate(times, following=min_after(F.struct("fetched_at", "fetch_id")))
         .select(*fetch, "fetched_at", F.col("following.fetch_id").alias("next_id"))
     )
     both_fetches = F.array(
@@ -103,6 +110,45 @@ def feed_churn(entries: DataFrame) -> DataFrame:
     return report.fillna(0, ["added", "kept", "removed"])
 
 
+def poll_intervals(entries: DataFrame) -> DataFrame:
+    """Per source: how often it is fetched, what that yields, and how often would be enough.
+
+    An idle fetch changed no link. An overrun one found all earlier links replaced, so entries
+    may have come and gone unseen. ``suggested_seconds`` is the time in which half of the feed's
+    list turns over; it is null if no link ever left the list.
+    """
+    added, kept, removed = map(F.col, ["added", "kept", "removed"])
+    span = seconds_between(F.min("fetched_at"), F.max("fetched_at"))
+    return (
+        feed_churn(entries)
+        .groupBy("source")
+        .agg(
+            F.count("*").alias("fetches"),
+            F.count_if(added + removed == 0).alias("idle_fetches"),
+            F.count_if((kept == 0) & (added > 0) & (removed > 0)).alias("overrun_fetches"),
+            F.try_divide(span, F.count("*") - 1).alias("mean_seconds"),
+            F.try_divide(span * F.avg(added + kept), 2 * F.sum(removed)).alias("suggested_seconds"),
+        )
+    )
+
+
+def feed_date_quality(entries: DataFrame) -> DataFrame:
+    """Per source: its titled entries by the origin of their event time.
+
+    ``unreadable`` counts those that are timed by the fetch although they carry some date text.
+    """
+    origin = F.col("time_origin")
+    return (
+        clean_entries(entries.withColumn("undated", is_blank("published") & is_blank("updated")))
+        .groupBy("source")
+        .agg(
+            F.count("*").alias("entries"),
+            *[F.count_if(origin == name).alias(f"by_{name}") for name in TIME_ORIGINS],
+            F.count_if((origin == "fetched") & ~F.col("undated")).alias("unreadable"),
+        )
+    )
+
+
 def _per_headline(headlines: DataFrame) -> DataFrame:
     named = headlines.where(F.col("source").isNotNull() & F.col("title").isNotNull())
     return named.groupBy("source", "title").agg(
@@ -139,18 +185,16 @@ def feed_freshness(headlines: DataFrame, stale_after: timedelta = DAY) -> DataFr
 
 def pickup_delay(headlines: DataFrame) -> DataFrame:
     """Per source: exact median, 90th percentile and maximum of publication-to-landing time."""
+    delay = seconds_between("published_at", "first_at").alias("delay")
     delays = (
         _per_headline(headlines)
         .where(F.col("published_at").isNotNull())
-        .select("source", seconds_between("published_at", "first_at").alias("delay"))
-    )
-    return (
-        distribution(delays, ["source"], "delay")
-        .groupBy("source")
-        .agg(
-            F.sum("count").alias("headline_count"),
-            quantile("delay", Fraction(1, 2)).alias("median_seconds"),
-            quantile("delay", Fraction(9, 10)).alias("p90_seconds"),
-            F.max("delay").alias("max_seconds"),
-        )
+        .select("source", delay, F.hash("title").alias("tie_break"))
     )
+    shares = {
+        "median_seconds": Fraction(1, 2),
+        "p90_seconds": Fraction(9, 10),
+        "max_seconds": Fraction(1),
+    }
+    quantiles = exact_quantiles(delays, ["source"], "delay", shares)
+    return quantiles.withColumnRenamed("count", "headline_count")

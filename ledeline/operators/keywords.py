@@ -57,7 +57,7 @@ def source_digests(feeds: DataFrame, headlines: DataFrame, stop: StopList) -> Da
 
 
 def score_titles(title_counts: DataFrame, lists: DataFrame) -> DataFrame:
-    """The ``hourly_titles`` that hold keywords of their hour: those ``held``, and their ``score``."""
+    """The ``hourly_titles`` with keywords of their hour: those ``held``, and their ``score``."""
     held = F.filter("keywords", lambda keyword: F.array_contains("tokens", keyword["word"]))
     score = F.aggregate(F.col("held.count"), F.lit(0).cast("long"), lambda total, n: total + n)
     return (
@@ -65,7 +65,7 @@ def score_titles(title_counts: DataFrame, lists: DataFrame) -> DataFrame:
         .withColumn("tokens", once(tokens("title")))
         .withColumn("held", once(held))
         .where(F.size("held") > 0)
-        .select("hour_start", "title", "held", score.alias("score"))
+        .select("hour_start", "title", "count", "held", score.alias("score"))
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledeline.functions.json_lines import LINE_SCHEMA, sole_object, typed_headline
 from ledeline.functions.text import is_blank, strip
+from ledeline.primitives.partitioning import spread
 from ledeline.sources.scratch import materialize
 
 RECORD, BAD_LINE, BLANK, UNREADABLE = "record", "bad_line", "blank", "unreadable"
@@ -61,7 +62,7 @@ def landing_audit(files: DataFrame) -> DataFrame:
     """Per file: whether it is stray, overwritten or current, and its good and bad lines."""
     kind = F.col("kind")
     tallies = (
-        file_lines(files)
+        file_lines(spread(files))
         .groupBy("file_id", *_PATH)
         .agg(
             F.bool_and(kind != UNREADABLE).alias("readable"),
@@ -92,7 +93,7 @@ def stream_dashboard_gap(files: DataFrame) -> DataFrame:
     streamed = (F.col("file_id") == F.col("first_id")) & ~is_hidden()
     shown = (F.col("file_id") == F.col("last_id")) & is_batch_file() & F.col("source").isNotNull()
     return (
-        file_lines(files.where(~is_hidden()))
+        file_lines(spread(files.where(~is_hidden())))
         .where(F.col("kind").isin(RECORD, BAD_LINE))
         .groupBy("file_id", *_PATH, "source")
         .count()

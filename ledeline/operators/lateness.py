@@ -6,8 +6,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledeline.functions.times import MINUTE, floor_time, micros, shift
-from ledeline.primitives.ordered import Ordering
+from ledeline.functions.json_lines import HEADLINE_COLUMNS
+from ledeline.functions.times import MINUTE, floor_time, micros, seconds_between, shift, utc_date
+from ledeline.primitives.ordered import Ordering, max_before
 from ledeline.sources.scratch import materialize
 
 # How far behind the newest event time the windowed counts still accept rows.
@@ -22,22 +23,38 @@ def _horizons(rows: DataFrame) -> DataFrame:
     """
     batches = rows.groupBy("batch_id").agg(F.max("ts").alias("newest"))
     in_order = Ordering([], ["batch_id"])
-    seen = in_order.before(batches, seen=(F.max, F.col("newest")))
-    horizons = in_order.before(seen, horizon=(F.max, F.col("seen")))
+    seen = in_order.accumulate(batches, seen=max_before(F.col("newest")))
+    horizons = in_order.accumulate(seen, horizon=max_before(F.col("seen")))
     return materialize(horizons.select("batch_id", "newest", "horizon"))
 
 
+def _judged(headlines: DataFrame, width: timedelta, lateness: timedelta) -> DataFrame:
+    """The timed rows, with the ``watermark`` of their batch and whether each ``is_late``."""
+    return (
+        headlines.where(F.col("ts").isNotNull())
+        .join(_horizons(headlines), "batch_id")
+        .withColumn("watermark", shift("horizon", -lateness))
+        .withColumn("is_late", shift(floor_time("ts", width), width) <= F.col("watermark"))
+    )
+
+
+def late_rows(
+    headlines: DataFrame, width: timedelta = MINUTE, lateness: timedelta = ALLOWED_LATENESS
+) -> DataFrame:
+    """The rows that a windowed count would drop, each with the ``watermark`` that it missed."""
+    late = _judged(headlines, width, lateness).where("is_late")
+    return late.select("batch_id", *HEADLINE_COLUMNS, "watermark")
+
+
 def late_row_audit(
     headlines: DataFrame, width: timedelta = MINUTE, lateness: timedelta = ALLOWED_LATENESS
 ) -> DataFrame:
     """Per source: the rows a windowed count would drop, and the titles it would never count."""
-    late = shift(floor_time("ts", width), width + lateness) <= F.col("horizon")
     all_dropped = F.col("title").isNotNull() & (F.col("dropped") == F.col("timed"))
     return (
-        headlines.where(F.col("ts").isNotNull())
-        .join(_horizons(headlines), "batch_id")
+        _judged(headlines, width, lateness)
         .groupBy("source", "title")
-        .agg(F.count("*").alias("timed"), F.count_if(late).alias("dropped"))
+        .agg(F.count("*").alias("timed"), F.count_if("is_late").alias("dropped"))
         .groupBy("source")
         .agg(
             F.sum("timed").alias("timed_rows"),
@@ -88,3 +105,20 @@ def lateness_tradeoff(
     )
     settings = per_setting(headlines.sparkSession.range(1)).drop("id")
     return settings.join(totals, setting, "left").fillna(0)
+
+
+def fast_clocks(headlines: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
+    """Per source and landing day: its rows dated more than ``lateness`` after their landing.
+
+    Each such row moves the watermark past the present, so that punctual rows count as late.
+    """
+    return (
+        headlines.where(F.col("ts") > shift("landed_at", lateness))
+        .groupBy("source", utc_date("landed_at").alias("day"))
+        .agg(
+            F.count("*").alias("rows_ahead"),
+            F.min("landed_at").alias("first_landed_at"),
+            F.max("landed_at").alias("last_landed_at"),
+            F.max(seconds_between("landed_at", "ts")).alias("max_lead_seconds"),
+        )
+    )

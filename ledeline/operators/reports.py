@@ -1,4 +1,4 @@
-"""Reports that stack several small results into one table, each from a single pass over its input."""
+"""Reports that stack several small results into one table, each from one pass over its input."""
 
 from functools import reduce
 
@@ -19,8 +19,9 @@ def stack(heading: str, **parts: DataFrame) -> DataFrame:
 
     A ``source`` or ``word`` column becomes ``label``.
     """
+    labels = {"source": "label", "word": "label"}
     labelled = [
-        rows.withColumnsRenamed({"source": "label", "word": "label"}).withColumn(heading, F.lit(name))
+        rows.withColumnsRenamed(labels).withColumn(heading, F.lit(name))
         for name, rows in parts.items()
     ]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
@@ -61,7 +62,7 @@ def dashboard_panels(records: DataFrame, stop: StopList) -> DataFrame:
 
 
 def feed_report(sources: DataFrame, source_counts: DataFrame, word_counts: DataFrame) -> DataFrame:
-    """Every one of ``sources`` with its count, 0 if it is silent, the top words and their digest."""
+    """Each of ``sources`` with its count, 0 if it is silent, the top words and their digest."""
     silent = sources.select("source", F.lit(0).alias("count"))
     return stack(
         "section",

@@ -84,7 +84,7 @@ def _block_products(profiles: DataFrame, block_sources: int, block_words: int) -
     A join on the word would give a row for every two sources that use it. Instead the
     word-by-source matrix is cut into blocks of bounded size, which are multiplied as matrices.
     """
-    sources, words = profiles.agg(F.count_distinct("source"), F.approx_count_distinct("word")).head()
+    sources, words = profiles.agg(*map(F.approx_count_distinct, ["source", "word"])).head()
     source_blocks = max(math.ceil(sources / block_sources), 1)
     word_blocks = max(math.ceil(words / block_words), 1)
 

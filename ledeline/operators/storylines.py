@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledeline.functions.digests import DIGEST_KEYWORDS, leading_words
-from ledeline.functions.text import ngrams
 from ledeline.functions.times import HOUR, floor_time, shift
 from ledeline.operators.keywords import keyword_lists
 from ledeline.operators.sightings import distinct_titles
@@ -47,11 +46,13 @@ def _phrase_links(
     Time is cut into slots of ``max_gap``. All uses of a phrase in one slot are close, so each
     links to one of them, the hub. Two slots' hubs link if their nearest uses are close.
     """
-    uses = stop.with_words(titles).select(
-        "id",
-        "first_at",
-        floor_time("first_at", max_gap).alias("slot"),
-        F.explode(F.array_distinct(ngrams(F.col("words"), phrase_words))).alias("phrase"),
+    last_word = F.get("words", F.col("pos") + phrase_words - 1)
+    uses = (
+        stop.with_words(titles)
+        .select("id", "first_at", "words", F.posexplode("words"))
+        .where(last_word.isNotNull())
+        .withColumn("phrase", F.array_join(F.slice("words", F.col("pos") + 1, phrase_words), " "))
+        .withColumn("slot", floor_time("first_at", max_gap))
     )
     in_order = Window.partitionBy("phrase").orderBy("slot")
     follows_on = F.col("start") <= shift(F.lag("end").over(in_order), max_gap)
@@ -61,7 +62,7 @@ def _phrase_links(
             F.min("id").alias("hub"),
             F.min("first_at").alias("start"),
             F.max("first_at").alias("end"),
-            (F.count("*") > 1).alias("is_shared"),
+            (F.min("id") != F.max("id")).alias("is_shared"),
         )
         .withColumn("earlier_hub", F.when(follows_on, F.lag("hub").over(in_order)))
         .where(F.col("is_shared") | F.col("earlier_hub").isNotNull())

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledeline.functions.digests import TOP_KEYWORDS, keyword_digest, reply_text
 from ledeline.functions.evaluation import once
 from ledeline.functions.text import SUMMARY_WORDS, cap_words, pieces, strip
+from ledeline.functions.times import utc_date
 
 MIN_KEYWORDS_USED = 3
 
@@ -63,8 +64,29 @@ def summary_rule_check(calls: DataFrame) -> DataFrame:
     )
 
 
+def text_service_health(calls: DataFrame) -> DataFrame:
+    """Per day, reply shape and ``outcome``: the calls that had keywords and a service to go to.
+
+    The outcome is the kind of failure, or else ``unreadable``, ``blank``, ``too_long`` or ``good``.
+    """
+    length = F.col("length")
+    verdict = (
+        F.when(length.isNull(), "unreadable")
+        .when(length == 0, "blank")
+        .when(length > SUMMARY_WORDS, "too_long")
+        .otherwise("good")
+    )
+    return (
+        calls.where((F.size("keywords") > 0) & F.col("reply_shape").isNotNull())
+        .withColumn("length", F.array_size(pieces(_answer())))
+        .withColumns({"day": utc_date("called_at"), "outcome": F.coalesce("failure", verdict)})
+        .groupBy("day", "reply_shape", "outcome")
+        .agg(F.count("*").alias("calls"))
+    )
+
+
 def truncate_words(texts: DataFrame, limit: int = SUMMARY_WORDS) -> DataFrame:
-    """Replace ``text`` by its ``word_count``, whether it is ``truncated``, and its ``capped`` form."""
+    """Replace ``text`` by its ``word_count``, the flag ``truncated`` and its ``capped`` form."""
     word_count = F.array_size("pieces").cast("long")
     return (
         texts.withColumn("pieces", pieces("text"))

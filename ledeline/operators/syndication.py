@@ -5,15 +5,15 @@ Titles are compared by their wording: their words in order, without case or stop
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledeline.functions.times import seconds_between
 from ledeline.operators.sightings import distinct_headlines
 from ledeline.operators.words import StopList
-from ledeline.primitives.ordered import distribution, quantile
 from ledeline.primitives.partitioning import salted_join
-from ledeline.sources.scratch import materialize, with_ids
+from ledeline.primitives.quantiles import exact_quantiles
+from ledeline.sources.scratch import materialize
 
 
 def wording_arrivals(headlines: DataFrame, stop: StopList) -> DataFrame:
@@ -47,23 +47,20 @@ def source_lead_lag(headlines: DataFrame, stop: StopList) -> DataFrame:
     An exact median needs the lead of each common wording. They are taken only after repeats
     and unshared wordings are gone, and a wording with many sources is split over many tasks.
     """
-    arrivals = materialize(wording_arrivals(headlines, stop))
-    wordings = with_ids(arrivals.groupBy("wording").count().where(F.col("count") > 1))
-    shared = materialize(arrivals.join(wordings, "wording").select("id", "source", "arrived_at"))
-    pair, lead, count = ["source_a", "source_b"], F.col("lead"), F.col("count")
-    side_a, side_b = (shared.toDF("id", f"source_{side}", f"at_{side}") for side in "ab")
+    # A wording has at most one row per source here, however often it landed.
+    shared = materialize(
+        wording_arrivals(headlines, stop)
+        .withColumn("carriers", F.count("*").over(Window.partitionBy("wording")))
+        .where(F.col("carriers") > 1)
+    )
+    side_a, side_b = (shared.toDF("wording", f"source_{s}", f"at_{s}", "carriers") for s in "ab")
+    pair, lead = ["source_a", "source_b"], F.col("lead")
     leads = (
-        salted_join(side_a, side_b, ["id"])
+        salted_join(side_a, side_b, ["wording"], size="carriers")
         .where(F.col("source_a") < F.col("source_b"))
-        .select(*pair, seconds_between("at_a", "at_b").alias("lead"))
-    )
-    return (
-        distribution(leads, pair, "lead")
-        .groupBy(*pair)
-        .agg(
-            F.sum(count).alias("shared"),
-            F.sum(F.when(lead > 0, count).otherwise(0)).alias("a_first"),
-            F.sum(F.when(lead < 0, count).otherwise(0)).alias("b_first"),
-            quantile("lead", Fraction(1, 2)).alias("median_lead_seconds"),
-        )
+        .withColumns({"lead": seconds_between("at_a", "at_b"), "tie_break": F.hash("wording")})
+        .select(*pair, "lead", "tie_break")
     )
+    median = {"median_lead_seconds": Fraction(1, 2)}
+    summary = exact_quantiles(leads, pair, "lead", median, a_first=lead > 0, b_first=lead < 0)
+    return summary.withColumnRenamed("count", "shared")

@@ -48,13 +48,15 @@ def thematic_summaries(
 
 
 def _storyline_paragraphs(titles: DataFrame, lists: DataFrame) -> DataFrame:
-    """Keywords form one storyline if the same title is the best evidence for each of them."""
-    evidence = score_titles(titles, lists).select(
-        "hour_start", "title", "score", F.posexplode("held").alias("place", "keyword")
+    """Keywords form one storyline if the same title brought each of them the most mentions."""
+    evidence = (
+        score_titles(titles, lists)
+        .withColumnRenamed("count", "landings")
+        .select("*", F.posexplode("held").alias("place", "keyword"))
+        .select("hour_start", "title", "landings", "score", "place", "keyword.*")
     )
-    evidence = evidence.select("hour_start", "title", "score", "place", "keyword.*")
     stories = (
-        top_k(evidence, 1, [F.desc("score"), "title"], ["hour_start", "word"])
+        top_k(evidence, 1, [F.desc("landings"), F.desc("score"), "title"], ["hour_start", "word"])
         .withColumn("rank", F.col("place"))
         .groupBy("hour_start", "title")
         .agg(F.sum("count").alias("weight"), keyword_list()["word"].alias("words"))

@@ -45,19 +45,21 @@ def frequent_pairs(
     is_short = F.size("words") <= short_title_words
     later_words = F.slice("words", F.col("pos") + 2, short_title_words)
     short_pairs = (
-        spread(sets.where(is_short))
+        spread(sets.where(is_short), "id")
         .select(*per, "words", F.posexplode("words").alias("pos", "word_a"))
         .select(*per, "word_a", F.explode(later_words).alias("word_b"))
     )
     long_words = materialize(
         sets.where(~is_short)
-        .select("id", *per, F.explode("words").alias("word"))
+        .withColumn("length", F.size("words"))
+        .select("id", "length", *per, F.explode("words").alias("word"))
         .join(word_counts.where(F.col("count") >= min_count), [*per, "word"], "left_semi")
     )
     long_pairs = salted_join(
         long_words.withColumnRenamed("word", "word_a"),
-        long_words.select("id", F.col("word").alias("word_b")),
+        long_words.select("id", "length", F.col("word").alias("word_b")),
         ["id"],
+        size="length",
     ).where(F.col("word_a") < F.col("word_b"))
     return (
         short_pairs.unionByName(long_pairs.drop("id"))

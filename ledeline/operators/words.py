@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledeline.functions.digests import TOP_KEYWORDS
+from ledeline.functions.english import LONG_STOP_WORDS, SHORT_STOP_WORDS
 from ledeline.functions.evaluation import once
 from ledeline.functions.text import tokens
 from ledeline.primitives.partitioning import look_up
@@ -26,6 +27,11 @@ class StopList:
         self._table = words.select("word") if isinstance(words, DataFrame) else None
         self._inline = [] if isinstance(words, DataFrame) else sorted(words)
 
+    @classmethod
+    def english(cls, name: str = "long") -> StopList:
+        """The built-in ``long`` or ``short`` list, or ``none``."""
+        return cls({"long": LONG_STOP_WORDS, "short": SHORT_STOP_WORDS, "none": ()}[name])
+
     @classmethod
     def from_table(
         cls, stop_words: DataFrame, name: str = "long", max_inline: int = MAX_INLINE_WORDS

@@ -1,6 +1,23 @@
 """Ready-made queries over a folder of input tables.
 
 Each query takes ``(spark, data_dir)``, wires the tables to an operator or job and returns the
-result. Where SQL can state that result, a ``*_SQL`` constant beside the query does so for
-DuckDB, and the tests compare the two.
+result. Jobs write to scratch space here; the command line runs them on lasting locations. Where
+SQL can state a result, a ``*_SQL`` constant beside the query does so for DuckDB, and the tests
+compare the two.
+
+The descriptions share these terms:
+
+row
+    One landed record. Every poll lands a feed's current entries again, so rows repeat.
+headline
+    A source's title, counted once and timed by its first landing.
+article
+    A source's address, whose title may change.
+word
+    A run of three or more letters a-z in the lower-cased title that is not on the stop list.
+    The long list applies unless the short one is named.
+wording
+    A title's words in order, which survive changes of case, punctuation and stop words.
+
+Text is compared exactly, days and hours are in UTC, and ties go by code point.
 """

@@ -20,7 +20,18 @@ from ledeline.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (feeds, landing, counts, digests, streams, maintenance, trends, sources, graphs, estimates)
+_MODULES = (
+    feeds,
+    landing,
+    counts,
+    digests,
+    streams,
+    maintenance,
+    trends,
+    sources,
+    graphs,
+    estimates,
+)
 
 QUERIES: dict[str, Query] = {
     name: member

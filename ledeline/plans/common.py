@@ -7,10 +7,12 @@ from ledeline.sources.inputs import read_input
 
 
 def read_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed rows."""
     return read_input(spark, data_dir, "headlines")
 
 
 def read_stop_list(spark: SparkSession, data_dir: str, name: str = "long") -> StopList:
+    """The ``long`` or ``short`` list of the ``stop_words`` table, or ``none``."""
     return StopList.from_table(read_input(spark, data_dir, "stop_words"), name)
 
 
@@ -34,10 +36,12 @@ article_rows AS (
 
 
 def strip_sql(text: str) -> str:
+    """The text without surrounding Unicode white space."""
     return f"regexp_replace({text}, '^[{SPACE_SQL}]+|[{SPACE_SQL}]+$', '', 'g')"
 
 
 def pieces_sql(text: str) -> str:
+    """The list of the text's runs without white space."""
     return f"regexp_extract_all({text}, '[^{SPACE_SQL}]+')"
 
 
@@ -53,10 +57,12 @@ def with_words_sql(table: str, stop_list: str = "long") -> str:
 def each_word_sql(table: str, stop_list: str = "long", distinct: bool = False) -> str:
     """A subquery of the table's rows, once for each ``word`` of the title."""
     words = "list_distinct(words)" if distinct else "words"
-    return f"(SELECT * EXCLUDE words, unnest({words}) AS word FROM {with_words_sql(table, stop_list)})"
+    rows = with_words_sql(table, stop_list)
+    return f"(SELECT * EXCLUDE words, unnest({words}) AS word FROM {rows})"
 
 
 def rank_sql(order: str, per: str = "") -> str:
+    """A ``rank`` column that numbers each group's rows from 1."""
     partition = f"PARTITION BY {per} " if per else ""
     return f"(row_number() OVER ({partition}ORDER BY {order}))::INTEGER AS rank"
 
@@ -66,6 +72,7 @@ DIGEST_SQL = """coalesce('Leading keywords: '
 
 
 def iso_time_sql(text: str) -> str:
+    """An ISO 8601 text as a plain UTC time, or null."""
     clock = r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?)?"
     return rf"""CASE
         WHEN regexp_full_match({text}, '{clock}') THEN try_cast({text} AS TIMESTAMP)
@@ -74,7 +81,7 @@ def iso_time_sql(text: str) -> str:
 
 
 def components_sql(edges: str) -> str:
-    """Recursive CTEs that end in ``components(id, component)``, for a table of edges ``a``, ``b``."""
+    """Recursive CTEs that end in ``components(id, component)``, for edges from ``a`` to ``b``."""
     return f"""
 both_ways AS (SELECT a, b FROM {edges} UNION SELECT b, a FROM {edges}),
 components(id, component) USING KEY (id) AS (

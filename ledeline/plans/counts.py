@@ -10,13 +10,14 @@ from ledeline.plans.common import (
     rank_sql,
     read_headlines,
     read_stop_list,
+    strip_sql,
     with_words_sql,
 )
 from ledeline.sources.inputs import read_input
 
 
 def headline_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of stored headlines, also as text for display."""
+    """The number of stored rows, also as text with thousands commas for display."""
     return counts.grand_total(read_headlines(spark, data_dir).groupBy().count())
 
 
@@ -24,7 +25,7 @@ HEADLINE_TOTAL_SQL = "SELECT count(*) AS count, format('{:,}', count(*)) AS labe
 
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five newest records, to see what the data looks like."""
+    """The five rows with the newest event time, to see what the data looks like."""
     return counts.sample_rows(read_headlines(spark, data_dir))
 
 
@@ -35,7 +36,10 @@ SELECT source, title, url, ts FROM landed ORDER BY ts DESC NULLS LAST, source, t
 
 
 def by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sources ranked by their number of stored headlines."""
+    """Sources ranked by their number of stored rows.
+
+    Repeats count and the null source is listed too, so the counts add up to the table.
+    """
     return counts.rank_sources(counts.count_by_source(read_headlines(spark, data_dir)))
 
 
@@ -46,7 +50,10 @@ FROM headlines GROUP BY source
 
 
 def by_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored headlines per event-time minute."""
+    """Stored rows per event-time minute, for every minute that has any.
+
+    Unlike the streamed count, it includes late rows and the minutes that are still open.
+    """
     return counts.count_by_window(read_headlines(spark, data_dir))
 
 
@@ -61,7 +68,11 @@ FROM landed WHERE ts IS NOT NULL GROUP BY ALL
 def top_words(
     spark: SparkSession, data_dir: str, stop_list: str = "long", k: int = TOP_KEYWORDS
 ) -> DataFrame:
-    """The most frequent title words outside the ``long``, ``short`` or ``none`` stop list."""
+    """The most frequent title words, ranked.
+
+    Every occurrence in every row counts. ``stop_list`` is ``long``, ``short`` or ``none``, and
+    ``k`` is the number of words.
+    """
     stop = read_stop_list(spark, data_dir, stop_list)
     return words.top_words(read_headlines(spark, data_dir), stop, k)
 
@@ -96,7 +107,10 @@ SELECT word, count(*) AS count FROM {each_word_sql("headlines", "short")} GROUP
 
 
 def title_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct title's tokens, and what the two stop lists leave of them."""
+    """Each distinct title's tokens, and how many of them either stop list leaves.
+
+    It shows why a title does or does not count towards a word.
+    """
     short, long = (read_stop_list(spark, data_dir, name) for name in ("short", "long"))
     return words.title_tokens(read_headlines(spark, data_dir), short, long)
 
@@ -112,7 +126,10 @@ JOIN {with_words_sql("titles", "long")} long USING (title)
 
 
 def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every registered feed with its headline count; silent feeds show 0."""
+    """Every registered feed with its number of rows and its last landing.
+
+    A plain count by source leaves out the feeds that deliver nothing; here they show 0.
+    """
     feeds = read_input(spark, data_dir, "feeds")
     return counts.feed_coverage(feeds, read_headlines(spark, data_dir))
 
@@ -124,8 +141,32 @@ FROM feeds LEFT JOIN landed USING (source) GROUP BY ALL
 """
 
 
+def unregistered_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sources that land rows under a name that the feed registry lacks.
+
+    Their rows are missing from every report by feed. Where a registered name differs only in case
+    or padding, ``registered_as`` gives it.
+    """
+    feeds = read_input(spark, data_dir, "feeds")
+    return counts.unregistered_sources(feeds, read_headlines(spark, data_dir))
+
+
+UNREGISTERED_SOURCES_SQL = f"""
+WITH strays AS (
+    SELECT source AS stray, count(*) AS count FROM headlines ANTI JOIN feeds USING (source)
+    WHERE source IS NOT NULL GROUP BY source)
+SELECT stray AS source, count, min(feeds.source) AS registered_as
+FROM strays LEFT JOIN feeds ON lower({strip_sql("stray")}) = lower({strip_sql("feeds.source")})
+GROUP BY stray, count
+"""
+
+
 def volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drill-down totals by source, day and hour."""
+    """Rows and exact distinct titles in all, by event day and by hour, each also per source.
+
+    ``level`` names the grouping, so that one table serves every step of a drill-down. Rows without
+    source or event time are left out.
+    """
     return counts.volume_rollup(read_headlines(spark, data_dir))
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from ledeline.functions.digests import INSTRUCTION, keyword_digest
 from ledeline.jobs.summaries import PublishedSummaries
-from ledeline.jobs.thematic_summary import thematic_summaries
 from ledeline.operators import keywords, summaries
+from ledeline.operators.themes import thematic_summaries
 from ledeline.operators.words import count_words
 from ledeline.plans.common import (
     DIGEST_SQL,
@@ -58,7 +58,7 @@ def _all_time_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyword_block(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary request for the all-time top words, which the dashboard shows."""
+    """The all-time top words as lines of ``- word: count``, and the request to summarise them."""
     return keywords.with_prompts(_all_time_keywords(spark, data_dir)).select(*_PROMPT_COLUMNS)
 
 
@@ -66,7 +66,7 @@ KEYWORD_BLOCK_SQL = f"SELECT {_PROMPT_SQL} FROM ({TOP_WORDS_SQL})"
 
 
 def keyword_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyword-only digest of the all-time top words."""
+    """The sentence of all-time top words that is shown when no text service answers."""
     digest = keyword_digest(F.col("keywords")).alias("digest")
     return _all_time_keywords(spark, data_dir).select(digest)
 
@@ -75,7 +75,10 @@ KEYWORD_FALLBACK_SQL = f"SELECT {DIGEST_SQL} AS digest FROM ({TOP_WORDS_SQL})"
 
 
 def keyword_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour's keyword block and the summary request that carries it."""
+    """Each event hour's top 15 words as a block of lines, and the request that carries it.
+
+    The ``prompt`` column is ready to be sent to a text service.
+    """
     titles = keywords.hourly_titles(read_headlines(spark, data_dir))
     lists = keywords.hourly_keywords(titles, read_stop_list(spark, data_dir))
     return keywords.with_prompts(lists).select("hour_start", *_PROMPT_COLUMNS)
@@ -88,7 +91,11 @@ SELECT hour_start, {_PROMPT_SQL} FROM hourly_keywords GROUP BY hour_start
 
 
 def keyword_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three titles that best cover each hour's keywords."""
+    """The three titles that best cover each event hour's top 15 words.
+
+    A title scores the counts of the keywords that it holds. Readers thus see what the bare
+    keywords were about.
+    """
     stop = read_stop_list(spark, data_dir)
     return keywords.keyword_headlines(read_headlines(spark, data_dir), stop)
 
@@ -105,7 +112,10 @@ GROUP BY hour_start, title QUALIFY rank <= 3
 
 
 def source_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyword-only digest of every registered feed."""
+    """One sentence per registered feed that names its eight commonest words.
+
+    A feed without words gets a stock sentence, so none is missing from the list.
+    """
     feeds, stop = read_input(spark, data_dir, "feeds"), read_stop_list(spark, data_dir)
     return keywords.source_digests(feeds, read_headlines(spark, data_dir), stop)
 
@@ -120,13 +130,22 @@ FROM feeds LEFT JOIN top USING (source) GROUP BY source
 
 
 def thematic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A paragraph on each hour's storylines, by the session's text service if it names one."""
+    """A paragraph of at most 80 words on the storylines of each event hour.
+
+    The text service that the session names writes it from the hour's top 15 words. Without a
+    service, or when a call fails, it is put together from the keywords that share titles;
+    ``origin`` tells which happened.
+    """
     stop = read_stop_list(spark, data_dir)
     return thematic_summaries(read_headlines(spark, data_dir), stop, configured_service(spark))
 
 
 def finish_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published summary of each recorded call to the text service."""
+    """The published summary of each recorded call to the text service.
+
+    It is the reply's text, capped at 80 words, or else a sentence of the leading keywords, so a
+    failing service never leaves the page empty. Failed calls are stored with their reason.
+    """
     published = PublishedSummaries(spark, scratch_path(spark, "summaries"))
     published.publish(spread(read_input(spark, data_dir, "summary_calls")))
     return published.summaries()
@@ -145,7 +164,11 @@ FROM answers
 
 
 def summary_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each reply is what the request asked for."""
+    """Whether each reply of the text service is what was asked for.
+
+    A reply passes if it is one plain paragraph of at most 80 words, holds no digits, which could
+    only be invented, and uses at least three of its keywords.
+    """
     return summaries.summary_rule_check(spread(read_input(spark, data_dir, "summary_calls")))
 
 
@@ -161,8 +184,33 @@ FROM (SELECT call_id, words, {strip_sql("text")} AS text FROM answers) WHERE tex
 """
 
 
+def text_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls to the text service per day, reply shape and outcome.
+
+    It separates outages and rate limits from replies that are unreadable, blank or too long, since
+    each needs another remedy.
+    """
+    return summaries.text_service_health(spread(read_input(spark, data_dir, "summary_calls")))
+
+
+TEXT_SERVICE_HEALTH_SQL = f"""
+WITH {_ANSWERS_SQL}
+SELECT (called_at AT TIME ZONE 'UTC')::DATE AS day, reply_shape,
+       CASE WHEN failure IS NOT NULL THEN failure WHEN text IS NULL THEN 'unreadable'
+            WHEN {strip_sql("text")} = '' THEN 'blank'
+            WHEN len({pieces_sql("text")}) > 80 THEN 'too_long' ELSE 'good' END AS outcome,
+       count(*) AS calls
+FROM summary_calls JOIN answers USING (call_id)
+WHERE len(words) > 0 AND reply_shape IS NOT NULL GROUP BY ALL
+"""
+
+
 def truncate_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document capped at the length of a summary."""
+    """Each document with its word count, and capped at 80 words as summaries are.
+
+    A longer text loses its dangling punctuation and ends in a full stop; a shorter one is only
+    stripped.
+    """
     return summaries.truncate_words(spread(read_input(spark, data_dir, "documents")))
 
 

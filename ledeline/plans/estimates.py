@@ -12,47 +12,80 @@ from ledeline.sources.scratch import materialize, scratch_path
 
 
 def approx_distinct_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct addresses per source and day, rolled up from stored sketches."""
+    """Estimated distinct addresses per source and landing day, by either, and overall.
+
+    One small sketch is stored per source and day. All totals come from merging those, so an
+    address that lands on several days counts once and no row is read twice.
+    """
     stored = materialize(sketches.url_sketches(read_headlines(spark, data_dir)))
     return sketches.distinct_url_totals(stored)
 
 
 def approx_vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the vocabulary, and with it the running word count's state, grows hour by hour."""
+    """Estimated distinct words per landing hour, and up to that hour.
+
+    The live word count keeps one state row per word outside the short stop list, so this is the
+    curve by which its state grows.
+    """
     stop = read_stop_list(spark, data_dir, "short")
     return sketches.vocabulary_growth(read_headlines(spark, data_dir), stop)
 
 
 def approx_row_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How old each source's rows are when they land."""
+    """Estimated median, 90th and 99th percentile of how old each source's rows are on landing.
+
+    The allowed lateness of a windowed count has to cover these ages.
+    """
     return sketches.row_age_quantiles(read_headlines(spark, data_dir))
 
 
 def headline_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each title with the broad theme that it falls under."""
-    titles = topics.title_word_sets(read_headlines(spark, data_dir), read_stop_list(spark, data_dir))
-    model = topics.TopicModel.train(titles, scratch_path(spark, "topic-model"))
-    return topics.describe_topics(model.assign(titles))
+    """Each title with one of twelve broad themes, and that theme's leading words.
+
+    The themes are learnt without labels. The model is saved, so later titles can be assigned to
+    the same ones.
+    """
+    stop = read_stop_list(spark, data_dir)
+    titles = topics.title_word_sets(read_headlines(spark, data_dir), stop)
+    model = topics.TopicModel.train(titles)
+    model.save(spark, scratch_path(spark, "topic-model"))
+    return topics.describe_topics(model.assign(titles)).select("title", "topic", "keywords")
 
 
 def source_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The true and the predicted source of the newest day's headlines."""
+    """The true and the predicted source of the headlines of the last landing day.
+
+    The model learns each source's vocabulary from the earlier days. It is saved, along with a
+    predicted source for every title that landed without one; this result shows how far to trust
+    those.
+    """
     stop, output = read_stop_list(spark, data_dir), scratch_path(spark, "source-classifier")
     return attribute_sources(read_headlines(spark, data_dir), stop, output)
 
 
 def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's forecast and actual new headlines per hour of the newest day."""
+    """Each source's forecast and actual new headlines per hour of the last landing day.
+
+    The forecast sees only the earlier days. It is a baseline for capacity plans and for alerts on
+    missing traffic.
+    """
     return forecast_model.backtest(read_headlines(spark, data_dir))
 
 
 def spread_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predicted chance that a second source soon carries a headline, and whether one did."""
+    """The predicted chance that a second source carries a wording within six hours.
+
+    It is given for the wordings that began on the day before the last landing day, next to what
+    happened. The saved model knows only outcomes that were settled before that day.
+    """
     stop, model_path = read_stop_list(spark, data_dir), scratch_path(spark, "spread-model")
     return spread_model.backtest(read_headlines(spark, data_dir), stop, model_path)
 
 
 def related_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nearest words of each top keyword."""
+    """The ten nearest words of each of the 50 commonest, by word vectors learnt from all titles.
+
+    Words are near if they keep the same company, so a keyword's neighbours widen it into a theme.
+    """
     stop, vectors_path = read_stop_list(spark, data_dir), scratch_path(spark, "word-vectors")
     return word_vectors.related_words(read_headlines(spark, data_dir), stop, vectors_path)

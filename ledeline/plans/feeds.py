@@ -13,19 +13,27 @@ from ledeline.plans.common import (
     read_stop_list,
     strip_sql,
 )
-from ledeline.primitives.partitioning import spread
+from ledeline.primitives.partitioning import fitting_partitions, spread
 from ledeline.sources.inputs import read_input
 from ledeline.sources.landing import read_landing
 from ledeline.sources.scratch import scratch_path
 
 
 def feed_document_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries of all fetched RSS and Atom documents, before cleaning."""
+    """The entries of all fetched RSS and Atom documents, before cleaning.
+
+    Both formats give the same columns, with dates as the publisher wrote them. A document that
+    breaks off gives its complete entries, and anything that is no feed gives none.
+    """
     return entries.scan_documents(spread(read_input(spark, data_dir, "feed_polls")))
 
 
 def clean_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline records made from parsed feed entries."""
+    """Headline records made from parsed feed entries.
+
+    Text is stripped and untitled entries are dropped. The event time is the first readable of the
+    published and the updated date, or else the time of the fetch.
+    """
     return entries.clean_entries(spread(read_input(spark, data_dir, "feed_entries")))
 
 
@@ -38,8 +46,7 @@ def _feed_time_sql(text: str) -> str:
                      ['%d %b %Y %H:%M:%S %z', '%d %b %Y %H:%M %z']) AT TIME ZONE 'UTC'))"""
 
 
-CLEAN_ENTRIES_SQL = f"""
-WITH stripped AS (
+_DATED_SQL = f"""stripped AS (
     SELECT fetch_id, entry_no, source, fetched_at AT TIME ZONE 'UTC' AS fetched_at,
            {strip_sql("title")} AS title, coalesce({strip_sql("link")}, '') AS url,
            {strip_sql("published")} AS published, {strip_sql("updated")} AS updated
@@ -47,7 +54,10 @@ WITH stripped AS (
 dated AS (
     SELECT *, {_feed_time_sql("published")} AS published_at,
            {_feed_time_sql("updated")} AS updated_at
-    FROM stripped WHERE title <> '')
+    FROM stripped WHERE title <> '')"""
+
+CLEAN_ENTRIES_SQL = f"""
+WITH {_DATED_SQL}
 SELECT fetch_id, entry_no, source, title, url,
        coalesce(published_at, updated_at, fetched_at) AS ts,
        replace(strftime(ts, '%Y-%m-%dT%H:%M:%S.%f+00:00'), '.000000', '') AS ts_text,
@@ -58,32 +68,50 @@ FROM dated
 
 
 def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the entries of all polls as JSON lines, and read the landing folder back."""
+    """Land the entries of all polls as JSON lines, and read the landing folder back.
+
+    Dead or broken feeds are noted in the poll log and never fail the job. Readers see only whole
+    files, and a restart lands no poll twice.
+    """
     landing = scratch_path(spark, "landing")
     ingest_polls(read_input(spark, data_dir, "feed_polls"), landing)
     return read_landing(spark, landing)
 
 
 def feeds_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole chain: land the polls, stream the files into counts, and publish the report."""
+    """The whole chain: land the polls, stream the files into counts, and publish the report.
+
+    The report stacks every known feed with its count, the top 15 words and their digest. Run again
+    on the same location, the chain handles only new polls.
+    """
     polls, feeds = (read_input(spark, data_dir, name) for name in ("feed_polls", "feeds"))
-    stop = read_stop_list(spark, data_dir)
-    return run_feed_report(polls, feeds, stop, scratch_path(spark, "feed-report"))
+    stop, home = read_stop_list(spark, data_dir), scratch_path(spark, "feed-report")
+    return run_feed_report(polls, feeds, stop, home, fitting_partitions(polls))
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's failed, empty, cut-off and whole polls."""
+    """Each feed's failed, empty, cut-off and whole polls, its entries and its last good poll.
+
+    Feeds that are registered but never polled are listed too, as are polled ones that nobody
+    registered.
+    """
     polls, feeds = (read_input(spark, data_dir, name) for name in ("feed_polls", "feeds"))
     return feed_monitoring.feed_health(spread(polls), feeds)
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stretch in which a feed delivered nothing."""
+    """Each unbroken run of polls in which a feed delivered no entry.
+
+    ``recovered_at`` is the next poll with an entry, and null while the feed is still down.
+    """
     return feed_monitoring.feed_outages(spread(read_input(spark, data_dir, "feed_polls")))
 
 
 def feed_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each fetch differs from the feed's previous one."""
+    """The links that each fetch added, kept and removed, against the feed's previous fetch.
+
+    Fetches that add nothing are wasted, and fetches that keep nothing may have missed entries.
+    """
     return feed_monitoring.feed_churn(read_input(spark, data_dir, "feed_entries"))
 
 
@@ -101,8 +129,55 @@ FROM compared
 """
 
 
+def poll_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each feed is fetched, and how often would be enough.
+
+    The suggested interval is the time in which half of the feed's list turns over. Idle and
+    overrun fetches show what the present interval costs.
+    """
+    return feed_monitoring.poll_intervals(read_input(spark, data_dir, "feed_entries"))
+
+
+POLL_INTERVALS_SQL = f"""
+WITH totals AS (
+    SELECT source, count(*) AS fetches, count(*) FILTER (added = 0 AND removed = 0) AS idle,
+           count(*) FILTER (added > 0 AND removed > 0 AND kept = 0) AS overrun,
+           (max(epoch_us(fetched_at)) - min(epoch_us(fetched_at))) / 1e6 AS seconds,
+           avg(added + kept) AS listed, sum(removed) AS gone
+    FROM ({FEED_CHURN_SQL}) GROUP BY source)
+SELECT source, fetches, idle AS idle_fetches, overrun AS overrun_fetches,
+       seconds / nullif(fetches - 1, 0) AS mean_seconds,
+       listed / 2 * seconds / nullif(gone, 0) AS suggested_seconds
+FROM totals
+"""
+
+
+def feed_date_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each feed's event times come from: its published date, its updated date or the fetch.
+
+    An entry timed by the fetch moves to a new minute at every poll. Many ``unreadable`` dates
+    point to a format that the parser should learn.
+    """
+    return feed_monitoring.feed_date_quality(spread(read_input(spark, data_dir, "feed_entries")))
+
+
+FEED_DATE_QUALITY_SQL = f"""
+WITH {_DATED_SQL}
+SELECT source, count(*) AS entries, count(published_at) AS by_published,
+       count(updated_at) FILTER (published_at IS NULL) AS by_updated,
+       entries - by_published - by_updated AS by_fetched,
+       count(*) FILTER (coalesce(published_at, updated_at) IS NULL
+                        AND concat(published, updated) <> '') AS unreadable
+FROM dated GROUP BY source
+"""
+
+
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each feed is re-landed, and which feeds have gone stale."""
+    """The share of each source's rows that are repeats, and when it last brought a new headline.
+
+    A source is ``stale`` if it has gone on landing for more than a day since then, which the poll
+    log alone would not show.
+    """
     return feed_monitoring.feed_freshness(read_headlines(spark, data_dir))
 
 
@@ -120,7 +195,10 @@ FROM seen GROUP BY source
 
 
 def pickup_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each source's headlines take from publication to first landing."""
+    """How long each source's headlines take from publication to first landing.
+
+    Median, 90th percentile and maximum are exact values of the data, not estimates.
+    """
     return feed_monitoring.pickup_delay(read_headlines(spark, data_dir))
 
 
@@ -129,7 +207,8 @@ WITH delays AS (
     SELECT source, (epoch_us(min(landed_at)) - epoch_us(min(ts))) / 1e6 AS delay
     FROM headlines WHERE source IS NOT NULL AND title IS NOT NULL
     GROUP BY source, title HAVING count(ts) > 0),
-sorted AS (SELECT source, count(*) AS n, list(delay ORDER BY delay) AS delays FROM delays GROUP BY 1)
+sorted AS (
+    SELECT source, count(*) AS n, list(delay ORDER BY delay) AS delays FROM delays GROUP BY source)
 SELECT source, n AS headline_count, delays[(n + 1) // 2] AS median_seconds,
        delays[(9 * n + 9) // 10] AS p90_seconds, delays[n] AS max_seconds
 FROM sorted

@@ -26,7 +26,11 @@ titles AS (
 
 
 def word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that appear together in titles, and how much more often than by chance."""
+    """The pairs of words that share at least five distinct titles.
+
+    ``lift`` is how many times more often they meet than chance would have it, which tells names
+    and fixed phrases from words that are merely common.
+    """
     return word_graph.word_pairs(read_headlines(spark, data_dir), read_stop_list(spark, data_dir))
 
 
@@ -43,14 +47,19 @@ GROUP BY a.word, b.word, a.n, b.n HAVING count(*) >= 5
 
 
 def keyword_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words scored by how central they are among their neighbours."""
+    """Words scored by how central they are among their neighbours in distinct titles.
+
+    The scores are PageRank after 20 iterations and add up to 1. Unlike raw counts, they do not
+    grow when a title lands again.
+    """
     return word_graph.keyword_rank(read_headlines(spark, data_dir), read_stop_list(spark, data_dir))
 
 
 KEYWORD_RANK_SQL = f"""
 WITH RECURSIVE {_TITLES_SQL},
 neighbours AS (
-    SELECT * FROM (SELECT unnest(words) AS a, unnest(words[2:]) AS b FROM {with_words_sql("titles")})
+    SELECT *
+    FROM (SELECT unnest(words) AS a, unnest(words[2:]) AS b FROM {with_words_sql("titles")})
     WHERE a <> b),
 edges AS MATERIALIZED (
     SELECT a, b, count(*) AS weight
@@ -65,7 +74,11 @@ SELECT word, strength, score FROM scores WHERE step = 20
 
 
 def storylines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Titles grouped into storylines through shared phrases close in time."""
+    """Each distinct title with the storyline that it belongs to.
+
+    Titles are linked if they share three consecutive words and first landed within six hours of
+    each other. A storyline is a whole chain of such links, named by its earliest title.
+    """
     return stories.storylines(read_headlines(spark, data_dir), read_stop_list(spark, data_dir))
 
 
@@ -87,7 +100,11 @@ JOIN titles lead ON lead.id = coalesce(component, titles.id)
 
 
 def storyline_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three storylines a day, from groups of keywords that occur together."""
+    """Three storylines a day, named by groups of keywords that occur together.
+
+    Two words are linked if three or more of the day's headlines hold both, and those are at least
+    a quarter of the ones that hold either. It needs no language model.
+    """
     stop = read_stop_list(spark, data_dir)
     return stories.storyline_candidates(read_headlines(spark, data_dir), stop)
 
@@ -113,14 +130,23 @@ FROM word_groups QUALIFY rank <= 3
 
 
 def storyline_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each title with the evolving storyline that it joined on arrival."""
+    """Each title with the evolving storyline that it joined on arrival, if any.
+
+    A storyline keeps its id from day to day while its vocabulary drifts. ``event`` tells whether
+    it was born, continued or split off on the title's day; merges and fades are stored too.
+    """
     tracker = StorylineTracker(spark, scratch_path(spark, "storylines"))
-    tracker.advance(read_headlines(spark, data_dir), read_stop_list(spark, data_dir), close_last=True)
+    stop = read_stop_list(spark, data_dir)
+    tracker.advance(read_headlines(spark, data_dir), stop, close_last=True)
     return tracker.report()
 
 
 def article_identity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each address with the article that it belongs to, across edits and moves."""
+    """Each address with the story that it belongs to, across title edits and moves.
+
+    A source's addresses are joined if they carried the same title on the same landing day, also
+    through chains. Counting by ``first_url`` then counts each story once.
+    """
     return articles.article_identity(read_headlines(spark, data_dir))
 
 

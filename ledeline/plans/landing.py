@@ -21,7 +21,7 @@ from ledeline.plans.common import (
     read_stop_list,
     strip_sql,
 )
-from ledeline.primitives.partitioning import spread
+from ledeline.primitives.partitioning import fitting_partitions, spread
 from ledeline.sources.inputs import read_input
 from ledeline.sources.landing import land_headlines, read_landing, restore_files, stream_landing
 from ledeline.sources.loads import split_by_time
@@ -57,12 +57,20 @@ def _restore(spark: SparkSession, data_dir: str, wanted: Column) -> str:
 
 
 def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landing folder read once, as typed headline records."""
+    """The landing folder read once, as typed headline records.
+
+    It is the batch twin of the landing stream: a bad time is null, and an undecodable line is a
+    row of nulls.
+    """
     return read_landing(spark, _restore(spark, data_dir, archive.is_stream_file()))
 
 
 def stream_json_scan(spark: SparkSession, data_dir: str, max_files: int = 1_000) -> DataFrame:
-    """The landing folder streamed into a table, with a stop half-way through its history."""
+    """The landing folder streamed into a Parquet table, each file exactly once.
+
+    Hidden and temporary files are ignored, and a micro-batch takes at most ``max_files``. The
+    stream is stopped half-way through the folder's history and then resumed.
+    """
     table = scratch_path(spark, "headlines")
     files = _read_archive(spark, data_dir).where(archive.is_stream_file())
     with scratch_scope(spark) as folder:
@@ -77,11 +85,17 @@ LANDED_RECORDS_SQL = f"WITH {_LINES_SQL} SELECT source, title, url, ts FROM stre
 
 
 def live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three tables of the live job, once it has caught up with the landing folder."""
+    """The three tables of the live job, once it has caught up with the landing folder.
+
+    ``sink`` tells them apart: rows per source, rows per closed event-time minute, and occurrences
+    of every word outside the short stop list.
+    """
     job = LiveCounts(spark, scratch_path(spark, "live"))
     with scratch_scope(spark) as folder:
         landing = _restore(spark, data_dir, archive.is_stream_file())
-        job.run(landing, Run(f"{folder}/checkpoints"), read_stop_list(spark, data_dir, "short"))
+        partitions = fitting_partitions(_read_archive(spark, data_dir))
+        run = Run(f"{folder}/checkpoints", state_partitions=partitions)
+        job.run(landing, run, read_stop_list(spark, data_dir, "short"))
     return stack(
         "sink",
         by_source=job.by_source.read(),
@@ -103,7 +117,11 @@ SELECT 'top_words', word, NULL, count(*) FROM {each_word_sql("streamed", "short"
 
 
 def batch_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total, source counts and raw top words of the landing folder, read once."""
+    """Total, ranked source counts and top 15 raw tokens of the landing folder, read once.
+
+    It reads what the stream reads, but keeps no state. If these figures are right and the live
+    ones are not, the fault lies in the stream and not in the data.
+    """
     return check_landing(spark, _restore(spark, data_dir, archive.is_stream_file()))
 
 
@@ -122,7 +140,11 @@ GROUP BY word QUALIFY rank <= 15
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everything the dashboard shows, rebuilt from the landed files."""
+    """Everything the dashboard shows, rebuilt from the landed batch files.
+
+    The panels are the total, sources, minutes, top 15 words and their digest. Bad lines are
+    skipped, and all panels are replaced together.
+    """
     output = scratch_path(spark, "dashboard")
     with scratch_scope(spark):
         landing = _restore(spark, data_dir, archive.is_batch_file())
@@ -148,7 +170,11 @@ UNION ALL SELECT 'digest', {DIGEST_SQL}, NULL, NULL, NULL FROM top
 
 
 def tolerant_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the batch files with their origin; bad lines go to quarantine."""
+    """The records of the batch files, each with its file and line number.
+
+    Lines that are not one JSON object go to a quarantine and unreadable files are listed, so
+    nothing is lost silently and nothing fails the load.
+    """
     lines = LoadedLines(spark, scratch_path(spark, "lines"))
     lines.load(spread(_read_archive(spark, data_dir)))
     return lines.records()
@@ -158,9 +184,13 @@ TOLERANT_LOAD_SQL = f"WITH {_LINES_SQL} SELECT file_id, line_no, source, title,
 
 
 def export_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored headlines written out as landing files, and read back."""
+    """The stored rows written out as JSON-lines landing files, and read back.
+
+    Nulls, empty texts, odd characters and microseconds all survive, so the files can be replayed
+    or handed to others.
+    """
     landing = scratch_path(spark, "export")
-    land_headlines(spread(read_headlines(spark, data_dir)), landing)
+    land_headlines(spread(read_headlines(spark, data_dir), "batch_id"), landing)
     return read_landing(spark, landing)
 
 
@@ -168,7 +198,11 @@ HEADLINE_RECORDS_SQL = f"WITH {LANDED_SQL} SELECT source, title, url, ts FROM la
 
 
 def compact_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An inventory of the compacted files, after one run half-way through and one at the end."""
+    """The small batch files folded into large Parquet files, listed by landing date and source.
+
+    Listing and opening small files is what slows a landing folder down first. The job runs once
+    half-way through the history and once at its end, each time on the files not done yet.
+    """
     files = _read_archive(spark, data_dir)
     compacted = CompactedLanding(spark, scratch_path(spark, "compacted"))
     compacted.compact(split_by_time(files, "written_at", 2)[0])
@@ -186,8 +220,12 @@ FROM loaded JOIN landing_files USING (file_id) GROUP BY ALL
 
 
 def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each landed file's state and its good and bad lines."""
-    return archive.landing_audit(spread(_read_archive(spark, data_dir)))
+    """Each landed file's state, and its records, bad lines and records without a time.
+
+    A file is hidden, temporary, foreign, overwritten or current. Any state but the last is a sign
+    that readers of the folder may disagree.
+    """
+    return archive.landing_audit(_read_archive(spark, data_dir))
 
 
 _VERSIONS_SQL = """versions AS (
@@ -211,8 +249,12 @@ FROM versions LEFT JOIN lines USING (file_id) GROUP BY ALL
 
 
 def stream_dashboard_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why an unfiltered folder stream and the dashboard disagree, per source."""
-    return archive.stream_dashboard_gap(spread(_read_archive(spark, data_dir)))
+    """By how much an unfiltered folder stream and the dashboard disagree, per source.
+
+    Such a stream reads temporary files, counts bad lines and misses overwrites, while the
+    dashboard does the opposite.
+    """
+    return archive.stream_dashboard_gap(_read_archive(spark, data_dir))
 
 
 STREAM_DASHBOARD_GAP_SQL = f"""
@@ -225,9 +267,13 @@ FROM lines JOIN versions USING (file_id) GROUP BY source HAVING stream_count + d
 
 
 def validate_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accept or quarantine each stored headline, and report the faults per source."""
+    """Each source's rows by fault and by verdict.
+
+    Rows without source, title or time, or dated over two minutes after their landing, go to a
+    quarantine with all their reasons. The rest go to the accepted table.
+    """
     validated = ValidatedHeadlines(spark, scratch_path(spark, "validated"))
-    validated.load(spread(read_headlines(spark, data_dir)))
+    validated.load(spread(read_headlines(spark, data_dir), "source"))
     return validated.report()
 
 

@@ -14,19 +14,23 @@ from ledeline.plans.common import (
     read_headlines,
     read_stop_list,
 )
-from ledeline.sources.loads import daily_loads, split_by_time
+from ledeline.sources.loads import split_by_time
 from ledeline.sources.scratch import scratch_path, scratch_scope
-from ledeline.sources.table import Load
 from ledeline.streaming.replay import replay_by_day
 from ledeline.streaming.windows import start_window_counts, window_count_table
 
 
 def article_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per article, merged from one load per landing day."""
+    """One current row per article: its latest title, first and last landing, and sightings.
+
+    The table is merged from one load per landing day. The first load is then delivered again,
+    which must change nothing.
+    """
     table = merges.article_table(spark, scratch_path(spark, "articles"))
     with scratch_scope(spark):
-        for day, rows in daily_loads(read_headlines(spark, data_dir)):
-            merges.merge_articles(table, rows, Load(day.isoformat()))
+        loads = merges.article_loads(read_headlines(spark, data_dir))
+        for articles, load in loads + loads[:1]:
+            merges.merge_articles(table, articles, load)
     return table.read()
 
 
@@ -40,7 +44,11 @@ FROM article_rows GROUP BY source, url
 
 
 def title_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each article's titles as dated versions, from an initial load and a later one."""
+    """Each article's titles as numbered versions, with the time span in which each was current.
+
+    A title that comes back is a new version. The table is built from an initial load and a later
+    one, which closes the versions that it changes.
+    """
     table = merges.title_history_table(spark, scratch_path(spark, "title-history"))
     for rows in split_by_time(read_headlines(spark, data_dir), "landed_at", 2):
         merges.extend_title_history(table, rows)
@@ -63,13 +71,18 @@ FROM title_changes WINDOW in_order AS (PARTITION BY source, url ORDER BY landed_
 
 
 def merge_daily_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts per event day, merged from one load per landing day."""
+    """Word counts per event day, kept current from new landings alone.
+
+    The table is merged from one load per landing day, so late rows correct earlier days. The first
+    load is then delivered again, which must change nothing.
+    """
     table = merges.daily_word_table(spark, scratch_path(spark, "daily-words"))
     stop = read_stop_list(spark, data_dir)
     with scratch_scope(spark):
-        for day, rows in daily_loads(read_headlines(spark, data_dir)):
-            merges.merge_daily_words(table, rows, stop, Load(day.isoformat()))
-    return table.read()
+        loads = merges.daily_word_loads(read_headlines(spark, data_dir), stop)
+        for counts, load in loads + loads[:1]:
+            merges.merge_daily_words(table, counts, load)
+    return table.read().drop("month")
 
 
 DAILY_WORDS_SQL = f"""
@@ -93,7 +106,11 @@ judged AS (
 
 
 def window_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the minute counts day by day, then repair and list the minutes that lost rows."""
+    """The minutes that lost late rows in the stream, with their counts before and after repair.
+
+    The minute table is streamed day by day. A batch recount then inserts the missing minutes,
+    updates the short ones and checks the outcome.
+    """
     headlines = read_headlines(spark, data_dir)
     table = window_count_table(spark, scratch_path(spark, "minutes"))
     replay_by_day(headlines.select("landed_at", "ts"), partial(start_window_counts, table=table))
@@ -108,8 +125,27 @@ FROM judged WHERE minute + INTERVAL 3 MINUTE <= newest GROUP BY minute HAVING bo
 """
 
 
+def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the minute count drops if every landed batch is one micro-batch.
+
+    Spark reports only their number. Listed with the watermark that each one missed, they can be
+    inspected or landed again.
+    """
+    return lateness.late_rows(read_headlines(spark, data_dir))
+
+
+LATE_ROWS_SQL = f"""
+WITH {horizons_sql("batch_id")}
+SELECT batch_id, source, title, url, ts, horizon - INTERVAL 2 MINUTE AS watermark
+FROM judged WHERE late
+"""
+
+
 def late_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each source loses to the watermark if every landed batch is one micro-batch."""
+    """What each source loses to the watermark if every landed batch is one micro-batch.
+
+    Most dropped rows are mere repeats; ``lost_titles`` counts the titles that never get through.
+    """
     return lateness.late_row_audit(read_headlines(spark, data_dir))
 
 
@@ -122,7 +158,10 @@ FROM judged GROUP BY source
 
 
 def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that each of eight window and lateness settings would drop."""
+    """The rows that each of eight window and lateness settings would drop, emit or hold back.
+
+    It shows from stored rows what a setting costs, before a stream is started with it.
+    """
     return lateness.lateness_tradeoff(read_headlines(spark, data_dir))
 
 
@@ -143,3 +182,21 @@ SELECT window_minutes, delay_minutes, count(*) FILTER (fate = 'dropped') AS drop
        count(DISTINCT closes_at) FILTER (fate = 'emitted') AS emitted_windows
 FROM fates GROUP BY ALL
 """
+
+
+def fast_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sources that date rows ahead of their landing, per landing day.
+
+    One such source pushes the watermark into the future and makes the punctual rows of all others
+    late, so these are the feeds to fix first.
+    """
+    return lateness.fast_clocks(read_headlines(spark, data_dir))
+
+
+FAST_CLOCKS_SQL = f"""
+WITH {LANDED_SQL}
+SELECT source, landed_at::DATE AS day, count(*) AS rows_ahead, min(landed_at) AS first_landed_at,
+       max(landed_at) AS last_landed_at,
+       max(epoch_us(ts) - epoch_us(landed_at)) / 1e6 AS max_lead_seconds
+FROM landed WHERE ts > landed_at + INTERVAL 2 MINUTE GROUP BY ALL
+"""

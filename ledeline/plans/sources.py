@@ -23,7 +23,11 @@ arrivals AS (
 
 
 def source_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that set each source apart."""
+    """The 15 words that set each source apart.
+
+    A word scores by the source's headlines that hold it and by how few sources use it. Words that
+    all sources use are left out.
+    """
     stop = read_stop_list(spark, data_dir)
     return source_profiles.source_keywords(read_headlines(spark, data_dir), stop)
 
@@ -41,7 +45,10 @@ SELECT *, {rank_sql("round(score, 9) DESC, word", "source")} FROM scored QUALIFY
 
 
 def keyword_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The attention that each registered feed gives to each day's top words."""
+    """The share of each registered feed's headlines that holds each of the day's top 15 words.
+
+    A feed that was active that day but ignored a word shows 0, which makes blind spots visible.
+    """
     feeds, stop = read_input(spark, data_dir, "feeds"), read_stop_list(spark, data_dir)
     return source_profiles.keyword_coverage(read_headlines(spark, data_dir), feeds, stop)
 
@@ -62,7 +69,11 @@ GROUP BY day, word, source, source_headlines
 
 
 def source_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How alike the agendas of every two sources are."""
+    """How alike the agendas of every two sources are.
+
+    ``cosine`` compares how many headlines each devotes to each word. Sources without a common word
+    are not listed.
+    """
     stop = read_stop_list(spark, data_dir)
     return source_profiles.source_similarity(read_headlines(spark, data_dir), stop)
 
@@ -77,7 +88,10 @@ FROM units a JOIN units b ON a.word = b.word AND a.source < b.source GROUP BY AL
 
 
 def shared_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headlines carried by several sources, and who had them first."""
+    """The wordings that several sources carried, who had each first, and when the last followed.
+
+    It finds syndicated copy, which would otherwise pass for independent coverage.
+    """
     stop = read_stop_list(spark, data_dir)
     return syndication.shared_headlines(read_headlines(spark, data_dir), stop)
 
@@ -91,7 +105,10 @@ FROM arrivals GROUP BY wording HAVING count(*) > 1
 
 
 def source_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of every two sources usually carries a shared headline first, and by how much."""
+    """Which of every two sources usually carries a shared wording first, and by how much.
+
+    The median lead is exact, and positive if ``source_a`` is the earlier one.
+    """
     stop = read_stop_list(spark, data_dir)
     return syndication.source_lead_lag(read_headlines(spark, data_dir), stop)
 

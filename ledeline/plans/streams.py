@@ -25,21 +25,23 @@ from ledeline.streaming.runner import Run, await_all
 
 
 def _landings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    rows = read_headlines(spark, data_dir).select("landed_at", *columns)
-    return spread(rows) if "title" in columns else rows
+    return read_headlines(spark, data_dir).select("landed_at", *columns)
 
 
 def _catch_up_at_once(spark: SparkSession, data_dir: str, start: StartJob) -> None:
     """Stream the table straight from its files in one micro-batch, so that no row is late."""
     stored = read_headlines(spark, data_dir)
-    stream = spread(stream_input(spark, data_dir, "headlines", ["title", "ts"]), like=stored)
+    stream = stream_input(spark, data_dir, "headlines", ["title", "ts"])
     with scratch_scope(spark) as folder:
         run = Run(f"{folder}/checkpoint", state_partitions=fitting_partitions(stored))
-        await_all([start(stream, run)])
+        await_all([start(spread(stream, "title", like=stored), run)])
 
 
 def stream_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running headline count per source."""
+    """The running number of rows per source, null included.
+
+    The table reads as the full totals after every micro-batch.
+    """
     table = totals.source_count_table(spark, scratch_path(spark, "by-source"))
     job = partial(totals.start_source_counts, table=table)
     replay_in_parts(_landings(spark, data_dir, "source"), job)
@@ -50,7 +52,11 @@ SOURCE_COUNTS_SQL = "SELECT source, count(*) AS count FROM headlines GROUP BY so
 
 
 def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running count of every word outside the short stop list."""
+    """The running count of every word outside the short stop list.
+
+    A micro-batch writes only the words that it changed, yet the table always reads as the full
+    totals.
+    """
     table = totals.word_count_table(spark, scratch_path(spark, "by-word"))
     stop = read_stop_list(spark, data_dir, "short")
     job = partial(totals.start_word_counts, table=table, stop=stop)
@@ -59,9 +65,14 @@ def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headlines per closed event-time minute, with one micro-batch per landing day."""
+    """Rows per closed event-time minute, with one micro-batch per landing day.
+
+    A minute is appended once, when the two-minute watermark passes its end. Rows that come after
+    that are dropped, and open minutes are not shown.
+    """
     table = windows.window_count_table(spark, scratch_path(spark, "by-window"))
-    replay_by_day(_landings(spark, data_dir, "ts"), partial(windows.start_window_counts, table=table))
+    job = partial(windows.start_window_counts, table=table)
+    replay_by_day(_landings(spark, data_dir, "ts"), job)
     return table.read()
 
 
@@ -73,7 +84,10 @@ FROM judged WHERE NOT late AND minute + INTERVAL 3 MINUTE <= newest GROUP BY min
 
 
 def stream_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The all-time top words as they stood after each landing day."""
+    """The all-time top 15 words as they stood after each landing day.
+
+    It is the live board, by the short stop list, together with its history.
+    """
     table = totals.word_board_table(spark, scratch_path(spark, "word-boards"))
     stop = read_stop_list(spark, data_dir, "short")
     job = partial(totals.start_word_board, table=table, stop=stop)
@@ -93,9 +107,13 @@ FROM days JOIN daily ON day <= as_of GROUP BY as_of, word QUALIFY rank <= 15
 
 
 def stream_source_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly counts per feed, which late rows correct."""
+    """Rows per source and event-time hour, with the feed's registered address.
+
+    There is no watermark: however late a row comes, it corrects its hour in the serving table.
+    """
     table = totals.source_hour_table(spark, scratch_path(spark, "source-hours"))
-    job = partial(totals.start_source_hours, table=table, feeds=read_input(spark, data_dir, "feeds"))
+    feeds = read_input(spark, data_dir, "feeds")
+    job = partial(totals.start_source_hours, table=table, feeds=feeds)
     replay_in_parts(_landings(spark, data_dir, "source", "ts"), job)
     return table.read()
 
@@ -109,7 +127,11 @@ FROM landed LEFT JOIN feeds USING (source) WHERE ts IS NOT NULL GROUP BY ALL
 
 
 def stream_heavy_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words with at least a five-hundredth of all occurrences, from fixed-size state."""
+    """The words with at least a five-hundredth of all occurrences, from state of a fixed size.
+
+    The short stop list applies. An estimate is short by at most a two-thousandth of ``total``, so
+    a few words just below the limit may be listed too.
+    """
     table = heavy_words.word_summary_table(spark, scratch_path(spark, "heavy-words"))
     stop = read_stop_list(spark, data_dir, "short")
     job = partial(heavy_words.start_word_summary, table=table, stop=stop)
@@ -118,7 +140,10 @@ def stream_heavy_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_windowed_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts per closed ten-minute window."""
+    """Counts of the words outside the short stop list per closed ten-minute window.
+
+    Closed windows leave the state, so unlike the all-time count it does not grow for ever.
+    """
     table = windows.window_word_table(spark, scratch_path(spark, "window-words"))
     stop = read_stop_list(spark, data_dir, "short")
     _catch_up_at_once(spark, data_dir, partial(windows.start_window_words, table=table, stop=stop))
@@ -139,7 +164,10 @@ FROM {each_word_sql("windowed", "short")} WHERE window_end <= {_WATERMARK_SQL} G
 
 
 def stream_last_hour_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top words of the last hour, every quarter of an hour."""
+    """The top 15 words of the last hour of event time, every quarter of an hour.
+
+    These are the keywords for a summary of current news; all-time counts hardly move.
+    """
     table = windows.recent_keyword_table(spark, scratch_path(spark, "recent-keywords"))
     job = partial(windows.start_recent_keywords, table=table, stop=read_stop_list(spark, data_dir))
     _catch_up_at_once(spark, data_dir, job)
@@ -149,8 +177,8 @@ def stream_last_hour_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 LAST_HOUR_KEYWORDS_SQL = f"""
 WITH {LANDED_SQL},
 windowed AS (
-    SELECT time_bucket(INTERVAL 15 MINUTE, ts) - to_minutes(unnest([0, 15, 30, 45])) AS window_start,
-           title
+    SELECT time_bucket(INTERVAL 15 MINUTE, ts)
+           - to_minutes(unnest([0, 15, 30, 45])) AS window_start, title
     FROM landed)
 SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, word, count(*) AS count,
        {rank_sql("count(*) DESC, word", "window_start")}
@@ -160,7 +188,10 @@ GROUP BY window_start, word QUALIFY rank <= 15
 
 
 def stream_word_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each word's closed bursts of coverage, separated by quiet half hours."""
+    """Each word's closed bursts of coverage, with their first and last event time.
+
+    A burst ends when the word is not seen for more than half an hour.
+    """
     table = windows.word_burst_table(spark, scratch_path(spark, "word-bursts"))
     job = partial(windows.start_word_bursts, table=table, stop=read_stop_list(spark, data_dir))
     _catch_up_at_once(spark, data_dir, job)
@@ -182,7 +213,10 @@ FROM numbered GROUP BY word, burst HAVING max(ts) + INTERVAL 30 MINUTE <= {_WATE
 
 
 def stream_new_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each headline at its first landing only."""
+    """Each headline once, with the row of its first landing.
+
+    It turns the stream of repeats into a stream of news, however long after a title returns.
+    """
     table = arrivals.new_headline_table(spark, scratch_path(spark, "new-headlines"))
     job = partial(arrivals.start_new_headlines, table=table)
     replay_in_parts(_landings(spark, data_dir, "source", "title", "url", "ts"), job)
@@ -198,7 +232,10 @@ QUALIFY row_number() OVER (
 
 
 def stream_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Titles that one source repeats within an hour of another."""
+    """Each case of a source first landing a title within an hour after another source did.
+
+    Matches are appended as they happen, also across micro-batches.
+    """
     table = arrivals.pickup_table(spark, scratch_path(spark, "pickups"))
     job = partial(arrivals.start_pickups, table=table)
     replay_in_parts(_landings(spark, data_dir, "source", "title"), job)
@@ -218,7 +255,10 @@ WHERE b.arrived_at > a.arrived_at AND b.arrived_at <= a.arrived_at + INTERVAL 1
 
 
 def stream_breaking_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New words that reach three sources within an hour."""
+    """The words that reached three sources within an hour of being seen for the first time.
+
+    The alert is appended once, when the third source arrives, as an early sign of a new story.
+    """
     table = arrivals.breaking_word_table(spark, scratch_path(spark, "breaking-words"))
     job = partial(arrivals.start_breaking_words, table=table, stop=read_stop_list(spark, data_dir))
     replay_in_parts(_landings(spark, data_dir, "source", "title"), job)
@@ -237,7 +277,10 @@ FROM arrivals GROUP BY word HAVING confirmed_at <= first_at + INTERVAL 1 HOUR
 
 
 def stream_title_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rewrite of a published article's title."""
+    """Every rewrite of a published article's title, with the old and the new one.
+
+    A first sighting is no edit; a return to an earlier title is.
+    """
     table = alerts.title_edit_table(spark, scratch_path(spark, "title-edits"))
     job = partial(alerts.start_title_edits, table=table)
     replay_in_parts(_landings(spark, data_dir, "source", "title", "url"), job)
@@ -252,7 +295,11 @@ FROM title_changes WHERE old_title IS NOT NULL
 
 
 def stream_silent_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every silence of more than six hours of a feed that used to deliver."""
+    """Every silence of more than six hours of a source that used to deliver.
+
+    The alert is stored while the source is still silent, and gets its ``resumed_at`` when it
+    returns.
+    """
     table = alerts.silence_table(spark, scratch_path(spark, "silences"))
     job = partial(alerts.start_silent_feeds, table=table)
     replay_in_parts(_landings(spark, data_dir, "source"), job)

@@ -15,7 +15,10 @@ from ledeline.plans.common import (
 
 
 def distinct_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top words with each headline counted once, next to their raw counts."""
+    """The 15 words in the most headlines, next to their raw counts over all rows.
+
+    The gap between the two shows how far repeated landings inflate a word.
+    """
     stop = read_stop_list(spark, data_dir)
     return keywords.distinct_top_words(read_headlines(spark, data_dir), stop)
 
@@ -29,7 +32,11 @@ FROM headline_words JOIN raw USING (word) GROUP BY word, raw_count QUALIFY rank
 
 
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour's words that rise most above their level of the day before."""
+    """Each hour's 15 words that rise most above their level of the 24 hours before.
+
+    It brings out what is new, where plain counts show what is always there. A word needs three
+    headlines in the hour.
+    """
     return trends.trending_words(read_headlines(spark, data_dir), read_stop_list(spark, data_dir))
 
 
@@ -49,7 +56,10 @@ SELECT *, {rank_sql("score DESC, word", "hour_start")} FROM scored QUALIFY rank
 
 
 def keyword_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the daily top words change from one day to the next."""
+    """Each day's top 15 words by headlines, next to their ranks of the day before.
+
+    A null ``previous_rank`` marks a word that entered the list, a null ``rank`` one that left it.
+    """
     return trends.keyword_movers(read_headlines(spark, data_dir), read_stop_list(spark, data_dir))
 
 
@@ -65,7 +75,10 @@ FROM moves LEFT JOIN counts USING (day, word) WHERE day IN (SELECT day FROM dist
 
 
 def word_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When every word appeared, who ran it first, and when it peaked."""
+    """For every word: when and where it first appeared, when it peaked and when it was last new.
+
+    Few active hours mark the word of one story, many a word of the standing vocabulary.
+    """
     return trends.word_lifecycle(read_headlines(spark, data_dir), read_stop_list(spark, data_dir))
 
 
@@ -83,7 +96,10 @@ GROUP BY word
 
 
 def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's commonest two- and three-word phrases."""
+    """Each day's 15 phrases of two words, and of three, that are in the most headlines.
+
+    Phrases keep names and set expressions together. Stop words between their words are skipped.
+    """
     return trends.top_phrases(read_headlines(spark, data_dir), read_stop_list(spark, data_dir))
 
 
@@ -102,7 +118,10 @@ FROM phrases GROUP BY day, phrase_length, phrase QUALIFY rank <= 15
 
 
 def stop_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words spread most evenly over sources and hours, as additions to the stop list."""
+    """The 50 words spread over the most hours and sources, as additions to the stop list.
+
+    A word that is everywhere all the time belongs to no story.
+    """
     stop = read_stop_list(spark, data_dir)
     return trends.stop_word_candidates(read_headlines(spark, data_dir), stop)
 
@@ -111,14 +130,19 @@ STOP_WORD_CANDIDATES_SQL = f"""
 WITH {HEADLINE_WORDS_SQL}
 SELECT word, count(*) AS slot_count, count(DISTINCT hour_start) AS hour_count,
        count(DISTINCT source) AS source_count,
-       count(*) / (SELECT count(DISTINCT (source, hour_start)) FROM distinct_headlines) AS slot_share
+       count(*) / (SELECT count(DISTINCT (source, hour_start)) FROM distinct_headlines)
+           AS slot_share
 FROM (SELECT DISTINCT word, source, hour_start FROM headline_words)
 GROUP BY word ORDER BY hour_count DESC, slot_count DESC, word LIMIT 50
 """
 
 
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's hourly series of new headlines, with unusual surges flagged."""
+    """Each source's gap-free hourly series of new headlines, with unusual surges flagged.
+
+    A spike has five or more headlines and lies over three standard deviations above the mean of
+    the 24 hours before.
+    """
     return trends.volume_spikes(read_headlines(spark, data_dir))
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +64,7 @@ def _contract(graph: DataFrame, merge: DataFrame) -> DataFrame:
 
 
 def _finish(remainder: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parent: dict[int, int] = {}
 
         def root(node: int) -> int:
@@ -74,9 +74,9 @@ def _finish(remainder: DataFrame) -> DataFrame:
             return node
 
         for batch in batches:
-            for a, b in zip(batch["a"].tolist(), batch["b"].tolist()):
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
                 parent[root(a)] = root(b)
         nodes = list(parent)
-        yield pd.DataFrame({"id": nodes, "component": [root(node) for node in nodes]})
+        yield pa.record_batch({"id": nodes, "component": [root(node) for node in nodes]})
 
-    return remainder.coalesce(1).mapInPandas(union_find, "id bigint, component bigint")
+    return remainder.coalesce(1).mapInArrow(union_find, "id bigint, component bigint")

@@ -1,97 +1,102 @@
-"""Running aggregates and exact quantiles over ordered groups of any size.
+"""Window functions over ordered groups of any size.
 
-A window function gives each group to one task. Here the rows are first cut into slices of
-about equal size along their order, so a hot group spans many slices. Each slice is summed up,
-the few sums are accumulated per group, and every slice then runs its own window starting from
-the sum of the slices before it.
+A plain window gives each group to one task. Here a group is cut into slices along its order.
+Every slice runs its own window, and only the first row of each slice, its head, goes on to meet
+the rest of the group, carrying what the other slices need to know.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from fractions import Fraction
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledeline.primitives.partitioning import look_up
-from ledeline.sources.scratch import materialize
+_BEFORE = (Window.unboundedPreceding, -1)
+_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
-# An aggregate that can be applied to its own results (sum, min, max, sketch union), and its input.
-Running = tuple[Callable[[str], Column], Column]
+
+class Running(NamedTuple):
+    """An aggregate of ``value`` over the rows on one side of a row; null if there are none."""
+
+    value: Column
+    aggregate: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
+    direction: Callable[[str], Column]
+
+
+def sum_before(value: Column) -> Running:
+    return Running(value, F.sum, lambda a, b: F.coalesce(a + b, a, b), F.asc)
+
+
+def max_before(value: Column) -> Running:
+    return Running(value, F.max, F.greatest, F.asc)
+
+
+def min_after(value: Column) -> Running:
+    return Running(value, F.min, F.least, F.desc)
 
 
 class Ordering:
-    """Rows in ascending ``order`` within each ``group``."""
+    """Rows in ascending ``order`` within each ``group``. No two rows of a group may tie.
+
+    ``slices`` must never fall along the order, like the hour of a time. Without it, the rows are
+    cut into ranges of about equal size, which takes a sample and one more shuffle.
+    """
 
-    def __init__(self, group: Sequence[str], order: Sequence[str]):
+    def __init__(self, group: Sequence[str], order: Sequence[str], slices: Column | None = None):
         self._group = list(group)
         self._order = list(order)
-
-    def before(self, rows: DataFrame, **columns: Running) -> DataFrame:
-        """Add aggregates over each row's predecessors in its group; null for the first row.
-
-        The result keeps a ``_slice`` column, so that further calls need not cut it again.
-        """
-        return self._accumulate(rows, columns, F.asc)
-
-    def after(self, rows: DataFrame, **columns: Running) -> DataFrame:
-        """Add aggregates over each row's successors in its group; null for the last row."""
-        return self._accumulate(rows, columns, F.desc)
-
-    def cut(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``, unless the rows have it already."""
-        if "_slice" in rows.columns:
-            return rows
-        # Slice borders come from a sample, so they are written down before being used twice.
-        ranges = rows.repartitionByRange(*self._group, *self._order)
-        return materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-
-    def _accumulate(
-        self, rows: DataFrame, columns: Mapping[str, Running], direction: Callable[[str], Column]
-    ) -> DataFrame:
-        def accumulated(partition: list[str], order: list[Column]) -> dict[str, Column]:
-            frame = Window.partitionBy(*partition).orderBy(*order)
-            frame = frame.rowsBetween(Window.unboundedPreceding, -1)
-            return {name: merge(name).over(frame) for name, (merge, _) in columns.items()}
-
-        in_slice = [*self._group, "_slice"]
-        values = self.cut(rows).withColumns({name: v for name, (_, v) in columns.items()})
-        starts = (
-            values.groupBy(*in_slice)
-            .agg(*[merge(name).alias(name) for name, (merge, _) in columns.items()])
-            .withColumns(accumulated(self._group, [direction("_slice")]))
-            .withColumn("_is_start", F.lit(True))
-        )
-        start_first = [F.desc("_is_start"), *map(direction, self._order)]
+        self._slices = slices
+
+    def accumulate(self, rows: DataFrame, **columns: Running) -> DataFrame:
+        """Add running aggregates over each row's predecessors or successors in its group."""
+        totals, carries, results = {}, {}, {}
+        for name, (value, aggregate, combine, direction) in columns.items():
+            in_slice, among_heads = self._in_slice(direction), self._among_heads(direction)
+            totals[name] = aggregate(value).over(self._in_slice().rowsBetween(*_WHOLE))
+            carries[name] = aggregate(F.col(name)).over(among_heads.rowsBetween(*_BEFORE))
+            results[name] = combine(
+                F.max(F.when(F.col("_is_head"), F.col(name))).over(in_slice.rowsBetween(*_WHOLE)),
+                aggregate(value).over(in_slice.rowsBetween(*_BEFORE)),
+            )
+        carried = self._sliced(rows, totals).withColumns(carries)
+        return carried.withColumns(results).drop("_slice", "_is_head")
+
+    def changes(self, rows: DataFrame, value: str, previous: str) -> DataFrame:
+        """The rows whose never-null ``value`` differs from that of the row before, ``previous``."""
+        in_slice, is_head = self._in_slice(), F.col("_is_head")
+        neighbours = {
+            previous: F.lag(value).over(in_slice),
+            "_last": F.when(is_head, F.last(value).over(in_slice.rowsBetween(*_WHOLE))),
+        }
+        differs = ~F.col(value).eqNullSafe(F.col(previous))
         return (
-            values.withColumn("_is_start", F.lit(False))
-            .unionByName(starts, allowMissingColumns=True)
-            .withColumns(accumulated(in_slice, start_first))
-            .where(~F.col("_is_start"))
-            .drop("_is_start")
+            self._sliced(rows, neighbours)
+            .where(differs)
+            .withColumn(previous, F.coalesce(previous, F.lag("_last").over(self._among_heads())))
+            .where(differs)
+            .drop("_slice", "_is_head", "_last")
         )
 
+    def _sliced(self, rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+        if self._slices is None:
+            ranges = rows.repartitionByRange(*self._group, *self._order)
+            sliced = ranges.withColumn("_slice", F.spark_partition_id())
+        else:
+            sliced = rows.withColumn("_slice", self._slices)
+        is_head = F.row_number().over(self._in_slice()) == 1
+        return sliced.withColumn("_is_head", is_head).withColumns(dict(columns))
 
-def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number the rows of each group from 1 in ``position``."""
-    counted = Ordering(group, order).before(rows, position=(F.sum, F.lit(1)))
-    return counted.withColumn("position", F.coalesce("position", F.lit(0)) + 1).drop("_slice")
+    def _in_slice(self, direction: Callable[[str], Column] = F.asc) -> WindowSpec:
+        return Window.partitionBy("_slice", *self._group).orderBy(*map(direction, self._order))
 
+    def _among_heads(self, direction: Callable[[str], Column] = F.asc) -> WindowSpec:
+        """One partition for the heads of a group; all other rows stay with their slice."""
+        own_slice = F.when(~F.col("_is_head"), F.col("_slice"))
+        return Window.partitionBy(*self._group, own_slice).orderBy(direction("_slice"))
 
-def distribution(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct value, for use with ``quantile``.
 
-    ``count`` is the rows with that value, ``below`` those with a smaller one and ``total`` all
-    rows of the group. Groups with a null key are left out.
-    """
-    counts = rows.groupBy(*group, value).count()
-    ordering = Ordering(group, [value])
-    sliced = ordering.cut(counts)
-    totals = sliced.groupBy(*group).agg(F.sum("count").alias("total"))
-    placed = ordering.before(sliced, below=(F.sum, F.col("count"))).fillna({"below": 0})
-    return look_up(placed, totals, group).drop("_slice")
-
-
-def quantile(value: str, share: Fraction) -> Column:
-    """Aggregate a ``distribution`` to its value number ``ceil(share * total)``."""
-    reached = (F.col("below") + F.col("count")) * share.denominator
-    return F.min(F.when(reached >= F.col("total") * share.numerator, F.col(value)))
+def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Number all rows from 1 in ``position``, without sorting them in one task."""
+    counted = Ordering([], order).accumulate(rows, position=sum_before(F.lit(1)))
+    return counted.withColumn("position", F.coalesce("position", F.lit(0)) + 1)

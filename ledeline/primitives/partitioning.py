@@ -5,10 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledeline.sources.scratch import materialize
-
 # Less compressed input than this is not worth a task of its own.
-_BYTES_PER_TASK = 192 * 1024
+_BYTES_PER_TASK = 256 * 1024
 
 # Spark does not cut files into splits smaller than this.
 _SMALLEST_SPLIT = 4 * 1024 * 1024
@@ -28,19 +26,21 @@ def fitting_partitions(rows: DataFrame) -> int:
 
     For the shuffles whose partitions adaptive execution cannot coalesce by itself.
     """
-    return min(shuffle_partitions(rows), _estimated_bytes(rows) // _BYTES_PER_TASK + 1)
+    size, cores = _estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    useful = max(min(size // _BYTES_PER_TASK, cores), size // _SMALLEST_SPLIT, 1)
+    return min(shuffle_partitions(rows), useful)
 
 
-def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def spread(rows: DataFrame, *by: str, like: DataFrame | None = None) -> DataFrame:
     """Deal out the rows of a scan that is too small for Spark to give every core a split.
 
-    Meant for costly per-row work; large input is never shuffled. For a stream, ``like`` is a
-    batch scan of the same files.
+    Meant for costly per-row work; large input is never shuffled. Rows that are equal in ``by``
+    stay together. For a stream, ``like`` is a batch scan of the same files.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = _estimated_bytes(rows if like is None else like)
     if _BYTES_PER_TASK <= size < cores * _SMALLEST_SPLIT:
-        return rows.repartition(min(cores, size // _BYTES_PER_TASK + 1))
+        return rows.repartition(min(cores, size // _BYTES_PER_TASK + 1), *by)
     return rows
 
 
@@ -56,23 +56,19 @@ def look_up(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "in
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_salt: int = 128
+    left: DataFrame, right: DataFrame, on: Sequence[str], size: str, rows_per_salt: int = 64
 ) -> DataFrame:
     """An inner join for keys that may have many rows on both sides.
 
     Such a key is small going in and large coming out, so adaptive execution cannot see the
-    skew. Its left rows are dealt into parts of about ``rows_per_salt``, and each part meets its
-    own copy of the right rows. Other keys are not copied. ``left`` is read more than once.
+    skew. Both sides therefore give the key's number of rows in the column ``size``. Its left
+    rows are dealt into parts of about ``rows_per_salt``, and each part meets its own copy of the
+    right rows. Smaller keys are not copied.
     """
-    sizes = left.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-    hot = materialize(sizes.where(F.col("_salts") > 1))
-    if hot.isEmpty():
-        return left.join(right, list(on))
-    salts = F.coalesce("_salts", F.lit(1))
-    keys = [*on, "_salt"]
+    salts, keys = F.ceil(F.col(size) / rows_per_salt), [*on, "_salt"]
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        dealt = side.join(hot, list(on), "left").withColumn("_salt", salt).drop("_salts")
+        dealt = side.withColumn("_salt", salt).drop(size)
         return dealt.repartition(shuffle_partitions(side), *keys)
 
     parts = salted(left, F.pmod(F.xxhash64(*left.columns), salts))

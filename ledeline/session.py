@@ -5,16 +5,26 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike Spark's default form, these times carry the statistics that let scans skip data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording a call site for every column expression slows down each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "ledeline",
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Return a session that shows times in UTC. Without ``master``, spark-submit decides."""
-    builder = SparkSession.builder.appName(app_name).config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    """Return a session that shows times in UTC. Without ``master``, spark-submit decides.
+
+    The library gives the same results in any other session.
+    """
+    builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from functools import cached_property
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -12,10 +14,16 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._location = location.rstrip("/")
 
+    @cached_property
+    def _path(self) -> JavaObject:
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
+
+    @cached_property
+    def _fs(self) -> JavaObject:
+        return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
+
     def __str__(self) -> str:
         return self._location
 

@@ -31,9 +31,20 @@ SCHEMAS = {
 
 
 def input_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
     return f"{data_dir}/{name}.parquet"
 
 
+def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether an input table exists."""
+    return SharedPath(spark, input_path(data_dir, name)).exists()
+
+
+def append_input(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Add rows to an input table that is a folder, in as few files as their size allows."""
+    rows.hint("rebalance").write.mode("append").parquet(input_path(data_dir, name))
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))

@@ -1,14 +1,14 @@
-"""Cutting stored rows into the consecutive loads in which they once arrived."""
+"""Cutting stored rows into loads: by time, by day, or by what has not been handled yet."""
 
-from collections.abc import Iterator
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledeline.functions.times import DAY, utc_date
+from ledeline.functions.times import DAY
 from ledeline.sources.files import SharedPath
-from ledeline.sources.scratch import scratch_path
+from ledeline.sources.scratch import materialize, scratch_path
+from ledeline.sources.table import Load
 
 
 def _borders(rows: DataFrame, time: str, parts: int) -> list[Column]:
@@ -38,9 +38,20 @@ def on_day(rows: DataFrame, time: str, day: date) -> DataFrame:
     return rows.where((F.col(time) >= start) & (F.col(time) < start + DAY))
 
 
-def landing_day() -> Column:
-    """The number of a row's landing date, counted from 1970."""
-    return F.unix_date(utc_date("landed_at"))
+def unhandled(rows: DataFrame, handled: DataFrame, key: str, time: str) -> DataFrame | None:
+    """The rows whose unique ``key`` is not among the ``handled``; None if there are none.
+
+    The earliest ``time`` of a new row is found from these two columns alone and pushed into both
+    scans, so the wide columns of older rows are neither read nor shuffled.
+    """
+    first_new = rows.join(handled, key, "left_anti").agg(F.unix_micros(F.min(time))).head()[0]
+    if first_new is None:
+        return None
+    is_recent = F.col(time) >= F.timestamp_micros(F.lit(first_new))
+    out_of_turn = handled.where(is_recent).select(key)
+    if out_of_turn.isEmpty():
+        return rows.where(is_recent)
+    return rows.where(is_recent).join(materialize(out_of_turn), key, "left_anti")
 
 
 def stage_loads(rows: DataFrame, number: Column) -> list[tuple[int, SharedPath]]:
@@ -51,8 +62,10 @@ def stage_loads(rows: DataFrame, number: Column) -> list[tuple[int, SharedPath]]
     return [(load, staged / f"load={load}") for load in sorted(numbers)]
 
 
-def daily_loads(headlines: DataFrame) -> Iterator[tuple[date, DataFrame]]:
-    """The rows of each UTC landing date, in date order."""
-    reader = headlines.sparkSession.read.schema(headlines.schema)
-    for day, folder in stage_loads(headlines, landing_day()):
-        yield date.fromordinal(date(1970, 1, 1).toordinal() + day), reader.parquet(str(folder))
+def daily_loads(rows: DataFrame, day: str) -> list[tuple[DataFrame, Load]]:
+    """The rows of each value of the date column ``day``, in order, as a load named after it."""
+    reader = rows.sparkSession.read.schema(rows.schema)
+    return [
+        (reader.parquet(str(folder)), Load(str(date(1970, 1, 1) + number * DAY)))
+        for number, folder in stage_loads(rows, F.unix_date(day))
+    ]

@@ -43,7 +43,7 @@ def poll_feeds(
     poll_id = F.when(place < _POLLS_PER_ROUND, round_id * _POLLS_PER_ROUND + place).otherwise(
         F.raise_error("too many feeds for one polling round")
     )
-    numbered = with_position(feeds, [], ["source"]).select(poll_id.alias("poll_id"), "source", "url")
+    numbered = with_position(feeds, ["source"]).select(poll_id.alias("poll_id"), "source", "url")
     tasks = parallel_calls or feeds.sparkSession.sparkContext.defaultParallelism
     return call_each(numbered, "url", fetch, "binary", tasks).select(
         "poll_id",

@@ -46,7 +46,6 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def scratch_scope(spark: SparkSession) -> Iterator[SharedPath]:
     """A new folder that takes all scratch data of the block and is removed after it."""
     folder = SharedPath(spark, scratch_path(spark, "scope"))
-    folder.make_folder()
     outer = _scope.set(folder)
     try:
         yield folder
@@ -68,5 +67,8 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def with_ids(rows: DataFrame) -> DataFrame:
-    """Give each row a unique ``id``, written down so that a retried task cannot change it."""
+    """Give each row a unique ``id``, written down so that a retried task cannot change it.
+
+    The ids are consecutive within each partition of ``rows``.
+    """
     return materialize(rows.withColumn("id", F.monotonically_increasing_id()))

@@ -9,10 +9,10 @@ A table has one writer at a time and any number of readers.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -100,10 +100,16 @@ class Table:
         return self._newest(self._scan(versions), len(versions))
 
     def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows whose key, or its part ``on``, is not null and occurs in ``rows``."""
-        versions = self._state().versions
-        touched = self._scan(versions).join(rows, list(on or self.key), "left_semi")
-        return self._newest(touched, len(versions))
+        """The stored rows whose columns ``on``, by default the key, occur in ``rows``.
+
+        Nulls match nothing. Partitions that hold no such row are not read.
+        """
+        on, versions = list(on or self.key), self._state().versions
+        stored = self._scan(versions)
+        for name in set(on).intersection(self._partition_by):
+            touched = rows.agg(F.collect_set(name)).scalar()
+            stored = stored.where(F.array_contains(touched, F.col(name)))
+        return self._newest(stored.join(rows, on, "left_semi"), len(versions))
 
     def add(self, rows: DataFrame, load: Load | None = None) -> bool:
         """Append rows, or upsert them if the table has a key. False if the load was known."""
@@ -117,6 +123,19 @@ class Table:
             rows = together.hint("rebalance", *self._partition_by)
         return self._write(rows, load, state, [*kept, generation])
 
+    def merge(self, rows: DataFrame, load: Load, when_matched: Mapping[str, Column]) -> bool:
+        """Insert the rows of new keys and update the others. False if the load was known.
+
+        The updates can refer to the stored row as ``old`` and to the incoming one as ``new``.
+        """
+        stored = self.matching(rows).select(*self.key, F.struct("*").alias("old"))
+        both = rows.withColumn("new", F.struct("*")).join(stored, self.key, "left")
+        updates = {
+            name: F.when(F.col("old").isNull(), F.col(name)).otherwise(update)
+            for name, update in when_matched.items()
+        }
+        return self.add(both.withColumns(updates), load)
+
     def replace(self, rows: DataFrame, load: Load | None = None) -> bool:
         """Make ``rows`` the whole table. False if the load was known."""
         return self._write(rows, load, self._state(), [0])

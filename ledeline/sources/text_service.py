@@ -54,7 +54,15 @@ def configured_service(spark: SparkSession) -> HttpTextService | None:
     return HttpTextService(**json.loads(fields)) if fields else None
 
 
-def call_service(prompts: DataFrame, service: TextService, parallel_calls: int = 8) -> DataFrame:
-    """Send each row's ``prompt`` and add ``reply_shape``, ``reply`` and ``failure``."""
+def call_service(
+    prompts: DataFrame, service: TextService | None, parallel_calls: int = 8
+) -> DataFrame:
+    """Send each row's ``prompt`` and add ``reply_shape``, ``reply`` and ``failure``.
+
+    Without a service all three are null.
+    """
+    if service is None:
+        nothing = F.lit(None).cast("string")
+        return prompts.withColumns(dict.fromkeys(["reply", "failure", "reply_shape"], nothing))
     answered = call_each(prompts, "prompt", service.ask, "string", parallel_calls)
     return answered.withColumn("reply_shape", F.lit(service.reply_shape))

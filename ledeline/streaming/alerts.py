@@ -1,8 +1,8 @@
 """Alerts on rewritten titles and on silent feeds. Their input must come in landing order.
 
 Both remember their state in a table rather than in a per-key function, which would hand all
-rows of a hot key to one task. The alerts of a micro-batch are stored before its state, so a
-batch that is run again after a failure starts from the same state and stores neither twice.
+rows of a hot key to one task. A micro-batch first updates the state and then reads its alerts
+from it, so one that is run again after a failure finds the same alerts and stores nothing twice.
 """
 
 from datetime import timedelta
@@ -12,44 +12,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledeline.functions.times import HOUR, floor_time, shift
-from ledeline.operators.articles import landed_titles, title_changes
+from ledeline.operators.articles import landed_articles, landed_titles, title_changes
 from ledeline.operators.sightings import ARTICLE_KEY
-from ledeline.sources.scratch import materialize
 from ledeline.sources.table import Load, Table
 from ledeline.streaming.runner import Run, for_each_batch
 
 
 def title_edit_table(spark: SparkSession, path: str) -> Table:
+    """The table of ``start_title_edits``."""
     schema = "source string, url string, changed_at timestamp, old_title string, new_title string"
     return Table(spark, path, schema)
 
 
 def start_title_edits(headlines: DataFrame, run: Run, table: Table) -> StreamingQuery:
     """Append an event whenever an article lands with another title than it had."""
-    current = Table(
-        headlines.sparkSession,
-        f"{run.checkpoint}/current_titles",
-        "source string, url string, landed_at timestamp, title string",
-        key=ARTICLE_KEY,
-    )
+    schema = """source string, url string, landed_at timestamp, title string, old_title string,
+                batch bigint"""
+    versions = Table(headlines.sparkSession, f"{run.checkpoint}/title_versions", schema)
 
     def handle(batch: DataFrame, load: Load) -> None:
-        landed = materialize(landed_titles(batch))
-        history = landed.withColumn("is_new", F.lit(True)).unionByName(
-            current.matching(landed), allowMissingColumns=True
-        )
-        changes = materialize(title_changes(history).where("is_new"))
-        edits = changes.where(F.col("old_title").isNotNull())
+        is_new = F.col("batch") == load.number
+        known = versions.matching(landed_articles(batch), ARTICLE_KEY).drop("old_title")
+        landed = landed_titles(batch).withColumn("batch", F.lit(load.number))
+        versions.add(title_changes(landed.unionByName(known)).where(is_new), load)
+        edits = versions.read().where(is_new & F.col("old_title").isNotNull())
         table.add(edits.withColumnsRenamed({"landed_at": "changed_at", "title": "new_title"}), load)
-        latest = changes.groupBy(*ARTICLE_KEY).agg(
-            F.max("landed_at").alias("landed_at"), F.max_by("title", "landed_at").alias("title")
-        )
-        current.add(latest, load)
 
     return for_each_batch(headlines, handle, run)
 
 
 def silence_table(spark: SparkSession, path: str) -> Table:
+    """The table of ``start_silent_feeds``."""
     schema = "source string, silent_since timestamp, resumed_at timestamp"
     return Table(spark, path, schema, key=["source", "silent_since"])
 
@@ -62,24 +55,23 @@ def start_silent_feeds(
     Its ``resumed_at`` is null until the source returns. The clock is the newest landing of any
     source, so a replay gives the same alerts as the live run did.
     """
-    last_seen = Table(
-        headlines.sparkSession, f"{run.checkpoint}/last_seen", "source string, landed_at timestamp"
-    )
+    pauses = silence_table(headlines.sparkSession, f"{run.checkpoint}/pauses")
 
     def handle(batch: DataFrame, load: Load) -> None:
+        last_seen = pauses.read().where(F.col("resumed_at").isNull()).drop("resumed_at")
         # No gap inside a slot as long as the silence can exceed it, so only slot ends matter.
-        in_order = Window.partitionBy("source").orderBy("first_at")
-        pauses = materialize(
+        slots = (
             batch.select("source", "landed_at")
-            .unionByName(last_seen.read())
+            .union(last_seen)
             .groupBy("source", floor_time("landed_at", silence).alias("slot"))
             .agg(F.min("landed_at").alias("first_at"), F.max("landed_at").alias("silent_since"))
-            .withColumn("resumed_at", F.lead("first_at").over(in_order))
         )
-        until = F.coalesce("resumed_at", pauses.agg(F.max("silent_since")).scalar())
+        resumed_at = F.lead("first_at").over(Window.partitionBy("source").orderBy("slot"))
+        pauses.replace(slots.withColumn("resumed_at", resumed_at), load)
+
+        found = pauses.read()
+        until = F.coalesce("resumed_at", found.agg(F.max("silent_since")).scalar())
         too_long = until > shift("silent_since", silence)
-        table.add(pauses.where(F.col("source").isNotNull() & too_long), load)
-        ongoing = pauses.where(F.col("resumed_at").isNull())
-        last_seen.replace(ongoing.withColumnRenamed("silent_since", "landed_at"), load)
+        table.add(found.where(F.col("source").isNotNull() & too_long), load)
 
     return for_each_batch(headlines, handle, run)

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,9 +12,8 @@ from ledeline.operators.sightings import has_source_and_title
 from ledeline.operators.words import StopList, each_word
 from ledeline.primitives.partitioning import salted_join
 from ledeline.primitives.ranking import top_k
-from ledeline.sources.scratch import materialize
 from ledeline.sources.table import Load, Table
-from ledeline.streaming.runner import Run, for_each_batch, into_table
+from ledeline.streaming.runner import Run, drain, for_each_batch, into_table
 
 
 def first_sightings(rows: DataFrame, key: Sequence[str], earliest: Column) -> DataFrame:
@@ -34,6 +33,7 @@ def first_sightings(rows: DataFrame, key: Sequence[str], earliest: Column) -> Da
 
 
 def new_headline_table(spark: SparkSession, path: str) -> Table:
+    """The table of ``start_new_headlines``."""
     schema = "source string, title string, url string, ts timestamp, landed_at timestamp"
     return Table(spark, path, schema)
 
@@ -60,20 +60,21 @@ def _start_matching(
     which are carried from batch to batch in a small table beside the checkpoint.
     """
     arrivals = first_sightings(rows, [subject, "source"], F.min("landed_at").alias("at"))
-    schema = f"{subject} string, source string, at timestamp"
-    carried = Table(rows.sparkSession, f"{run.checkpoint}/recent_arrivals", schema)
+    schema = f"{subject} string, source string, at timestamp, is_new boolean"
+    recent = Table(rows.sparkSession, f"{run.checkpoint}/recent_arrivals", schema)
 
     def handle(batch: DataFrame, load: Load) -> None:
-        new = materialize(batch).withColumn("is_new", F.lit(True))
-        recent = new.unionByName(carried.read().withColumn("is_new", F.lit(False)))
-        table.add(match(recent), load)
-        in_reach = shift("at", horizon) >= recent.agg(F.max("at")).scalar()
-        carried.replace(recent.where(in_reach), load)
+        earlier = recent.read().withColumn("is_new", F.lit(False))
+        in_reach = earlier.where(shift("at", horizon) >= earlier.agg(F.max("at")).scalar())
+        if not recent.replace(batch.withColumn("is_new", F.lit(True)).unionByName(in_reach), load):
+            drain(batch)
+        table.add(match(recent.read()), load)
 
     return for_each_batch(arrivals, handle, run, "update")
 
 
 def pickup_table(spark: SparkSession, path: str) -> Table:
+    """The table of ``start_pickups``."""
     schema = "title string, leader string, follower string, led_at timestamp, followed_at timestamp"
     return Table(spark, path, schema)
 
@@ -84,14 +85,18 @@ def start_pickups(
     """Append a match whenever a source first lands a title ``within`` the time after another."""
 
     def match(recent: DataFrame) -> DataFrame:
+        # A title has at most one row per source here, however often it landed.
+        shared = recent.withColumn("carriers", F.count("*").over(Window.partitionBy("title")))
+        shared = shared.where(F.col("carriers") > 1)
         # A follower lies in its leader's time slot or the next, so only those slots meet.
         slot = floor_time("at", within)
-        followers = recent.where("is_new").select("title", "source", "at", slot)
-        leaders = recent.select("title", "source", "at", F.explode(F.array(slot, shift(slot, within))))
+        followers = shared.withColumn("slot", slot).where("is_new")
+        leaders = shared.withColumn("slot", F.explode(F.array(slot, shift(slot, within))))
         nearby = salted_join(
-            followers.toDF("title", "follower", "followed_at", "slot"),
-            leaders.toDF("title", "leader", "led_at", "slot"),
+            followers.withColumnsRenamed({"source": "follower", "at": "followed_at"}),
+            leaders.withColumnsRenamed({"source": "leader", "at": "led_at"}),
             ["title", "slot"],
+            size="carriers",
         )
         followed = F.col("followed_at")
         return nearby.where((followed > F.col("led_at")) & (followed <= shift("led_at", within)))
@@ -101,6 +106,7 @@ def start_pickups(
 
 
 def breaking_word_table(spark: SparkSession, path: str) -> Table:
+    """The table of ``start_breaking_words``."""
     schema = "word string, first_source string, first_at timestamp, confirmed_at timestamp"
     return Table(spark, path, schema)
 
@@ -113,7 +119,7 @@ def start_breaking_words(
     sources: int = 3,
     within: timedelta = HOUR,
 ) -> StreamingQuery:
-    """Append an alert when a word reaches ``sources`` sources ``within`` the time after its debut."""
+    """Append an alert when a word reaches enough ``sources`` ``within`` a time of its debut."""
     # Each word also arrives under the null source, whose first arrival is the word's debut.
     words = each_word(headlines.where(F.col("source").isNotNull()), stop).withColumn(
         "source", F.explode(F.array("source", F.lit(None)))

@@ -35,7 +35,7 @@ class LiveCounts:
         lateness: timedelta = ALLOWED_LATENESS,
         max_files: int | None = None,
     ) -> None:
-        """Count the landed files not counted yet. If one count fails, the job ends with its error."""
+        """Count the landed files not counted yet. If one count fails, the whole job does."""
         headlines = stream_landing(self._spark, landing, max_files)
 
         def queries() -> Iterator[StreamingQuery]:

@@ -8,11 +8,13 @@ from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledeline.primitives.partitioning import fitting_partitions
+from ledeline.functions.times import utc_date
+from ledeline.primitives.partitioning import fitting_partitions, spread
 from ledeline.sources.files import SharedPath
-from ledeline.sources.loads import landing_day, stage_loads, time_part
+from ledeline.sources.loads import stage_loads, time_part
 from ledeline.sources.scratch import scratch_scope
 from ledeline.streaming.runner import Run
 
@@ -55,9 +57,13 @@ def replay(rows: DataFrame, number: Column, start: StartJob) -> None:
 
 def replay_by_day(headlines: DataFrame, start: StartJob) -> None:
     """Run a job with one micro-batch per UTC landing date."""
-    replay(headlines, landing_day(), start)
+    replay(_spread_titles(headlines), F.unix_date(utc_date("landed_at")), start)
 
 
 def replay_in_parts(headlines: DataFrame, start: StartJob, parts: int = 3) -> None:
     """Run a job in landing order, with micro-batches of equal spans of landing time."""
-    replay(headlines, time_part(headlines, "landed_at", parts), start)
+    replay(_spread_titles(headlines), time_part(headlines, "landed_at", parts), start)
+
+
+def _spread_titles(headlines: DataFrame) -> DataFrame:
+    return spread(headlines, "title") if "title" in headlines.columns else headlines

@@ -17,6 +17,7 @@ from ledeline.sources.scratch import scratch_scope
 from ledeline.sources.table import Load, Table
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # Used unless the session says otherwise. State lives off the heap and only its changes are
@@ -50,6 +51,7 @@ class Run:
 
 
 def interval_text(duration: timedelta) -> str:
+    """A duration in the form that windows, watermarks and triggers take."""
     return f"{micros(duration)} microseconds"
 
 
@@ -92,9 +94,7 @@ def for_each_batch(
     ``handle`` must read the whole batch even then, as that is what stores the state.
     """
     # A stream fixes its partitions and switches adaptive execution off; batch steps need both.
-    batch_settings = {
-        name: rows.sparkSession.conf.get(name) for name in (_PARTITIONS, "spark.sql.adaptive.enabled")
-    }
+    batch_settings = {name: rows.sparkSession.conf.get(name) for name in (_PARTITIONS, _ADAPTIVE)}
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

@@ -19,6 +19,14 @@ from ledeline.sources.table import Load, Table
 from ledeline.streaming.runner import Run, for_each_batch
 
 
+def read_topic(spark: SparkSession, brokers: str, name: str) -> DataFrame:
+    """A Kafka topic as a stream, from its first message. Needs Spark's Kafka connector."""
+    options = {"kafka.bootstrap.servers": brokers, "subscribe": name, "startingOffsets": "earliest"}
+    # The partition of a busy source is then read by several tasks.
+    tasks = spark.sparkContext.defaultParallelism
+    return spark.readStream.format("kafka").options(minPartitions=tasks, **options).load()
+
+
 def with_message(headlines: DataFrame) -> DataFrame:
     """Add the ``key`` and ``value`` under which each headline is published."""
     return headlines.withColumns(
@@ -33,6 +41,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 
 def headline_table(spark: SparkSession, path: str) -> Table:
+    """The table of ``start_topic_ingest``."""
     return Table(spark, path, HEADLINE_SCHEMA)
 
 
@@ -51,7 +60,7 @@ def start_topic_ingest(messages: DataFrame, run: Run, table: Table) -> Streaming
             batch.join(marks, "partition", "left")
             .where(F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset")))
             .select("partition", "offset", "value")
-            .dropDuplicates(["partition", "offset"])
+            .dropDuplicates(["offset", "partition"])
         )
         table.add(decode_messages(fresh), load)
         offsets = batch.select("partition", "offset").union(marks).groupBy("partition")

@@ -18,6 +18,7 @@ from ledeline.streaming.runner import Run, drain, for_each_batch, into_table
 
 
 def source_count_table(spark: SparkSession, path: str) -> Table:
+    """The table of ``start_source_counts``."""
     return Table(spark, path, "source string, count bigint", key=["source"])
 
 
@@ -27,6 +28,7 @@ def start_source_counts(headlines: DataFrame, run: Run, table: Table) -> Streami
 
 
 def word_count_table(spark: SparkSession, path: str) -> Table:
+    """The table of ``start_word_counts``."""
     return Table(spark, path, "word string, count bigint", key=["word"])
 
 
@@ -38,6 +40,7 @@ def start_word_counts(
 
 
 def source_hour_table(spark: SparkSession, path: str) -> Table:
+    """The table of ``start_source_hours``."""
     schema = """source string, hour_start timestamp, feed_url string, count bigint,
                 last_landed_at timestamp"""
     return Table(spark, path, schema, key=["source", "hour_start"])
@@ -57,6 +60,7 @@ def start_source_hours(
 
 
 def word_board_table(spark: SparkSession, path: str) -> Table:
+    """The table of ``start_word_board``; ``board`` numbers the snapshots."""
     return Table(spark, path, "board bigint, as_of date, word string, count bigint, rank int")
 
 
@@ -70,8 +74,8 @@ def start_word_board(
 ) -> StreamingQuery:
     """After each micro-batch, append the all-time top ``k`` words as of its last landing date.
 
-    Counts only grow, so the new board is among the earlier ones and the words just changed; the
-    whole vocabulary is never ranked.
+    Counts only grow, so the new board is among the last one and the best of the words just
+    changed; the whole vocabulary is never ranked.
     """
     # Every row also counts as the empty word, which dates micro-batches without real words.
     words = F.array_append(F.coalesce(tokens("title"), F.array()), "")
@@ -83,14 +87,16 @@ def start_word_board(
     )
 
     def publish(changed: DataFrame, load: Load) -> None:
-        contenders = (
-            changed.unionByName(table.read().select(*changed.columns))
-            .groupBy("word")
-            .agg(F.max("count").alias("count"), F.max("as_of").alias("as_of"))
+        last_board = table.read().where(F.col("board") == load.number - 1)
+        finalists = (
+            changed.orderBy(is_word, F.desc("count"), "word")
+            .limit(k + 1)
+            .unionByName(last_board.select(*changed.columns))
+            .withColumn("as_of", F.max("as_of").over(Window.partitionBy()))
+            .groupBy("as_of", "word")
+            .agg(F.max("count").alias("count"))
         )
-        finalists = contenders.orderBy(is_word, F.desc("count"), "word").limit(k + 1)
-        dated = finalists.withColumn("as_of", F.max("as_of").over(Window.partitionBy()))
-        board = leading(dated.where(is_word), k).withColumn("board", F.lit(load.number))
+        board = leading(finalists.where(is_word), k).withColumn("board", F.lit(load.number))
         if not table.add(board, load):
             drain(changed)
 

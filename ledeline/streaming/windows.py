@@ -1,6 +1,7 @@
-"""Event-time windows under a watermark: each closed window is appended once, and its state freed."""
+"""Event-time windows under a watermark: a closed window is appended once, and its state freed."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,7 @@ def _count_per_window(rows: DataFrame, width: timedelta, slide: timedelta, *keys
 
 
 def window_count_table(spark: SparkSession, path: str) -> Table:
+    """The table of ``start_window_counts``. It has a key so that a backfill can repair it."""
     schema = "window_start timestamp, window_end timestamp, count bigint"
     return Table(spark, path, schema, key=["window_start"])
 
@@ -54,10 +56,12 @@ def start_window_counts(
     lateness: timedelta = ALLOWED_LATENESS,
 ) -> StreamingQuery:
     """Count rows per window, dropping those whose window has closed."""
-    return into_table(_count_per_window(_watermarked(headlines, lateness), width, width), table, run)
+    counts = _count_per_window(_watermarked(headlines, lateness), width, width)
+    return into_table(counts, table, run)
 
 
 def window_word_table(spark: SparkSession, path: str) -> Table:
+    """The table of ``start_window_words``."""
     schema = "window_start timestamp, window_end timestamp, word string, count bigint"
     return Table(spark, path, schema)
 
@@ -70,12 +74,13 @@ def start_window_words(
     width: timedelta = 10 * MINUTE,
     lateness: timedelta = ALLOWED_LATENESS,
 ) -> StreamingQuery:
-    """Count words per window. Unlike all-time counts, the state does not grow with the vocabulary."""
+    """Count words per window. The state holds only the words of the open windows."""
     words = each_word(_watermarked(headlines, lateness), stop)
     return into_table(_count_per_window(words, width, width, "word"), table, run)
 
 
 def recent_keyword_table(spark: SparkSession, path: str) -> Table:
+    """The table of ``start_recent_keywords``."""
     schema = "window_start timestamp, window_end timestamp, word string, count bigint, rank int"
     return Table(spark, path, schema)
 
@@ -96,10 +101,11 @@ def start_recent_keywords(
     """
     words = each_word(_watermarked(headlines, lateness), stop)
     counts = _count_per_window(words, width, slide, "word")
-    return into_table(counts, table, run, finish=lambda closed: leading(closed, k, ["window_start"]))
+    return into_table(counts, table, run, finish=partial(leading, k=k, per=["window_start"]))
 
 
 def word_burst_table(spark: SparkSession, path: str) -> Table:
+    """The table of ``start_word_bursts``."""
     return Table(spark, path, "word string, first_ts timestamp, last_ts timestamp, count bigint")
 
 

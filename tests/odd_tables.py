@@ -105,9 +105,15 @@ def _feed_polls(random: Random) -> list[tuple]:
     payloads += [None, "<html><body>Gone<br></body>", "<rss><channel/></rss>", RSS, ATOM] * 40
     random.shuffle(payloads)
     return [
-        (n, n // 9, random.choice(SOURCES[:6]), at(minutes=n // 9, microseconds=7), failure, payload)
-        for n, payload in enumerate(payloads)
-        for failure in ["timeout" if payload is None else None]
+        (
+            poll_id,
+            poll_id // 9,
+            random.choice(SOURCES[:6]),
+            at(minutes=poll_id // 9, microseconds=7),
+            "timeout" if payload is None else None,
+            payload,
+        )
+        for poll_id, payload in enumerate(payloads)
     ]
 
 

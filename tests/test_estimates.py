@@ -1,6 +1,7 @@
 """Sketches keep their error bounds, and models match or beat plain rules on held-out days."""
 
 import math
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
@@ -207,22 +208,28 @@ def test_spread_model_is_as_good_as_source_rates(result, rows, stop, data):
 def test_related_words_are_the_nearest_by_dense_cosine(result_of, rows, stop, query, data):
     titles = [words_of(title, stop) for title in {row.title for row in rows}]
     counts = Counter(word for words in titles for word in set(words))
-    vocabulary = sorted(word for word in counts if counts[word] >= 3)
+    meetings = Counter(
+        pair
+        for words in titles
+        for place, word in enumerate(words)
+        for other in words[place + 1 : place + 6]
+        for pair in [(word, other), (other, word)]
+        if word != other
+    )
+    keywords = sorted(counts, key=lambda word: (-counts[word], word))[:50]
+    contexts = {pair: count for pair, count in meetings.items() if count >= 2}
+    vocabulary = sorted({word for word, _ in contexts}.union(keywords))
     index = {word: place for place, word in enumerate(vocabulary)}
     near = np.zeros((len(index), len(index)))
-    for words in titles:
-        for place, word in enumerate(words):
-            for other in words[place + 1 : place + 6]:
-                if word != other and word in index and other in index:
-                    near[index[word], index[other]] += 1
-    near += near.T
+    for (word, context), count in contexts.items():
+        near[index[word], index[context]] = count
     totals = near.sum(axis=1)
     with np.errstate(divide="ignore", invalid="ignore"):
         chances = totals**0.75 / (totals**0.75).sum()
         vectors = np.fmax(np.log(near / totals[:, None] / chances), 0)
         vectors = np.nan_to_num(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
     expected = []
-    for keyword in sorted(vocabulary, key=lambda word: -counts[word])[:50]:
+    for keyword in keywords:
         cosines = np.round(vectors @ vectors[index[keyword]], 9)
         cosines[index[keyword]] = 0
         nearest = [place for place in np.argsort(-cosines, kind="stable")[:10] if cosines[place]]
@@ -231,3 +238,19 @@ def test_related_words_are_the_nearest_by_dense_cosine(result_of, rows, stop, qu
             for rank, place in enumerate(nearest, 1)
         ]
     assert_rows(result_of(query, data), expected)
+
+
+@pytest.mark.parametrize("query", ["thematic_summary"])
+def test_each_hour_has_a_short_paragraph_on_its_own_keywords(result, rows, stop):
+    hours = defaultdict(Counter)
+    for row in rows:
+        for word in words_of(row.title, stop) if row.ts else []:
+            hours[hour_of(row.ts)][word] += 1
+    assert sorted(hour.hour_start for hour in result) == sorted(hours)
+    for hour in result:
+        counts = hours[hour.hour_start]
+        keywords = sorted(counts, key=lambda word: (-counts[word], word))[:15]
+        named = re.findall("([a-z]+)[,.]", hour.summary)
+        assert hour.keywords == ", ".join(keywords)
+        assert named and Counter(named) <= Counter(keywords)
+        assert len(hour.summary.split()) <= 80 and "\n" not in hour.summary

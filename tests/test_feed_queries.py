@@ -69,9 +69,9 @@ def read_time(text: str | None) -> datetime | None:
 
 def landed_records(polls: list) -> list[tuple]:
     return [
-        (poll.source, title, link or "", read_time(published) or read_time(updated) or poll.fetched_at)
+        (poll.source, title, link or "", read_time(first) or read_time(second) or poll.fetched_at)
         for poll in polls
-        for _, title, link, published, updated in read_document(poll.payload)[0]
+        for _, title, link, first, second in read_document(poll.payload)[0]
         if title
     ]
 
@@ -120,7 +120,8 @@ def test_health_classes_every_poll(result_of, polls, registered, query, data):
     for poll in polls:
         entries, whole = read_document(poll.payload)
         if entries:
-            tallies[poll.source].update({"whole" if whole else "partial": 1, "entries": len(entries)})
+            tallies[poll.source]["whole" if whole else "partial"] += 1
+            tallies[poll.source]["entries"] += len(entries)
             good_times[poll.source].append(poll.fetched_at)
         else:
             tallies[poll.source]["failed" if poll.payload is None else "empty"] += 1

@@ -18,6 +18,8 @@ from tests.compare import assert_matches_sql
 STATEMENTS = {
     "clean_entries": feeds.CLEAN_ENTRIES_SQL,
     "feed_churn": feeds.FEED_CHURN_SQL,
+    "poll_intervals": feeds.POLL_INTERVALS_SQL,
+    "feed_date_quality": feeds.FEED_DATE_QUALITY_SQL,
     "feed_freshness": feeds.FEED_FRESHNESS_SQL,
     "pickup_delay": feeds.PICKUP_DELAY_SQL,
     "live_counts": landing.LIVE_COUNTS_SQL,
@@ -40,6 +42,7 @@ STATEMENTS = {
     "stop_filtered_words": counts.WORD_COUNTS_SQL,
     "title_tokens": counts.TITLE_TOKENS_SQL,
     "feed_coverage": counts.FEED_COVERAGE_SQL,
+    "unregistered_sources": counts.UNREGISTERED_SOURCES_SQL,
     "volume_rollup": counts.VOLUME_ROLLUP_SQL,
     "keyword_block": digests.KEYWORD_BLOCK_SQL,
     "keyword_fallback": digests.KEYWORD_FALLBACK_SQL,
@@ -48,6 +51,7 @@ STATEMENTS = {
     "source_digests": digests.SOURCE_DIGESTS_SQL,
     "finish_summaries": digests.FINISHED_SUMMARIES_SQL,
     "summary_rule_check": digests.SUMMARY_RULE_CHECK_SQL,
+    "text_service_health": digests.TEXT_SERVICE_HEALTH_SQL,
     "truncate_words": digests.TRUNCATE_WORDS_SQL,
     "stream_by_source": streams.SOURCE_COUNTS_SQL,
     "stream_by_window": streams.CLOSED_MINUTES_SQL,
@@ -67,7 +71,9 @@ STATEMENTS = {
     "merge_daily_words": maintenance.DAILY_WORDS_SQL,
     "window_backfill": maintenance.WINDOW_REPAIRS_SQL,
     "late_row_audit": maintenance.LATE_ROW_AUDIT_SQL,
+    "late_rows": maintenance.LATE_ROWS_SQL,
     "lateness_tradeoff": maintenance.LATENESS_TRADEOFF_SQL,
+    "fast_clocks": maintenance.FAST_CLOCKS_SQL,
     "distinct_top_words": trends.DISTINCT_TOP_WORDS_SQL,
     "trending_words": trends.TRENDING_WORDS_SQL,
     "keyword_movers": trends.KEYWORD_MOVERS_SQL,
