@@ -1,5 +1,6 @@
 """Building and reading input tables in tests."""
 
+import json
 import re
 from collections import namedtuple
 from collections.abc import Iterable
@@ -34,6 +35,23 @@ def headline(
     return int(landed_at.timestamp()), landed_at, source, title, url, ts
 
 
+def json_line(title: str, source: str = "alpha", ts: datetime = START) -> str:
+    """A record as a poller would land it."""
+    record = {"source": source, "title": title, "url": "", "ts": ts.isoformat()}
+    return json.dumps(record, ensure_ascii=False)
+
+
+def rss(*titles: str) -> str:
+    """A feed document with one undated item per title."""
+    items = "".join(f"<item><title>{title}</title></item>" for title in titles)
+    return f"<rss><channel>{items}</channel></rss>"
+
+
+def poll(poll_id: int, *titles: str) -> tuple:
+    """A row of the ``feed_polls`` table; later ids are fetched later."""
+    return poll_id, poll_id, "alpha", at(minutes=poll_id), None, rss(*titles)
+
+
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     """Rows with the given schema, or with that of the input table of this name."""
     columns = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
