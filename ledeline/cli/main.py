@@ -9,12 +9,14 @@ from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
-from ledeline.cli import collect, reports, streams, tables
+from ledeline.cli import collect, models, reports, streams, tables
 from ledeline.operators.words import STOP_LISTS
 from ledeline.plans.catalog import QUERIES
 from ledeline.session import build_session
 
-COMMANDS = (*collect.COMMANDS, *streams.COMMANDS, *reports.COMMANDS, *tables.COMMANDS)
+COMMANDS = [
+    command for group in (collect, streams, reports, tables, models) for command in group.COMMANDS
+]
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -37,6 +39,7 @@ _OPTIONS = {
     "files": {"help": "folder of fetched *.xml, *.rss and *.atom files"},
     "output": {"help": "folder for the result"},
     "table": {"help": "folder of a table that a job has written"},
+    "model": {"help": "folder of the model"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
     "day": {"type": date.fromisoformat, "help": "a finished UTC landing date, like 2025-03-05"},
     "every": {"type": duration, "help": "keep running at this interval, instead of stopping"},

@@ -1,9 +1,10 @@
 """Following storylines from period to period, and assigning arriving titles to them.
 
 Within a period, a storyline is a group of words that keep occurring together. A title joins
-the storyline whose vocabulary it uses most, so two titles can belong together without sharing
-a word. Across periods, groups are matched by their common words, as in "Tracking the Evolution
-of Communities in Dynamic Social Networks" (Greene, Doyle and Cunningham, 2010):
+the storyline whose vocabulary of this period and the last it uses most, so two titles can belong
+together without sharing a word. Across periods, groups are matched by their common words, as in
+"Tracking the Evolution of Communities in Dynamic Social Networks" (Greene, Doyle and
+Cunningham, 2010):
 
 * two groups that are each other's best match are one storyline, which is ``continued``;
 * any other new group is ``split`` off its best match, or ``born`` if it has none;
@@ -19,11 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledeline.functions.digests import DIGEST_KEYWORDS, leading_words
+from ledeline.functions.text import tokens
 from ledeline.functions.times import DAY, floor_time, iso_text, shift
 from ledeline.operators.keywords import keyword_lists
 from ledeline.operators.storylines import keyword_groups
 from ledeline.operators.word_graph import word_sets
-from ledeline.operators.words import StopList, each_distinct_word, leading
+from ledeline.operators.words import StopList, leading
 from ledeline.primitives.components import connected_components
 from ledeline.primitives.partitioning import look_up
 from ledeline.primitives.ranking import top_k
@@ -33,6 +35,9 @@ from ledeline.sources.table import Load, Table
 _PERIOD = "period_start"
 _LAST_PERIOD = "last_period_micros"
 
+# Unrelated stories often share one word, so it takes this many to join or to continue a storyline.
+MIN_COMMON_WORDS = 2
+
 
 class StorylineTracker:
     """Three tables: each period's storyline ``words``, their ``events``, and title ``assignments``.
@@ -46,7 +51,7 @@ class StorylineTracker:
         path: str,
         period: timedelta = DAY,
         min_titles: int = 3,
-        min_overlap: Fraction = Fraction(1, 8),
+        min_overlap: Fraction = Fraction(1, 4),
     ):
         self._spark = spark
         self._period = period
@@ -89,11 +94,11 @@ class StorylineTracker:
             groups = materialize(self._groups(titles, stop).union(carried))
             matches = materialize(self._matches(groups))
             ids = materialize(_storyline_ids(groups, matches))
-            words = materialize(groups.where(is_due).join(ids, "group"))
+            words = materialize(groups.join(ids, "group"))
             # The words come last: until they are stored, a new run does these periods again.
             self.assignments.add(self._assign(titles, words))
             self.events.add(self._events(groups, matches, ids).where(is_due))
-            return self.words.add(words, Load(_LAST_PERIOD, last))
+            return self.words.add(words.where(is_due), Load(_LAST_PERIOD, last))
 
     def report(self) -> DataFrame:
         """Each title with its storyline, if any, and that storyline's event in the same period."""
@@ -118,7 +123,9 @@ class StorylineTracker:
             .agg(
                 F.sum(F.least("old_count", "new_count")).alias("overlap"),
                 F.min("word").alias("first_word"),
+                F.count("*").alias("shared"),
             )
+            .where(F.col("shared") >= MIN_COMMON_WORDS)
         )
 
         def best(side: str) -> DataFrame:
@@ -150,12 +157,18 @@ class StorylineTracker:
             .agg(F.min(_PERIOD).alias(_PERIOD), F.min("first_at").alias("first_at"))
             .join(self.assignments.read(), "title", "left_anti")
         )
+        echoes = words.withColumns({_PERIOD: shift(_PERIOD, self._period), "count": F.lit(0)})
+        vocabulary = (
+            words.unionByName(echoes)
+            .groupBy(_PERIOD, "storyline_id", "word")
+            .agg(F.max("count").alias("count"))
+        )
         votes = (
-            each_distinct_word(arrivals.withColumn("text", F.col("title")), StopList())
-            .join(words, [_PERIOD, "word"])
-            .groupBy(F.col("text").alias("title"), "storyline_id")
+            arrivals.withColumn("word", F.explode(F.array_distinct(tokens("title"))))
+            .join(vocabulary, [_PERIOD, "word"])
+            .groupBy("title", "storyline_id")
             .agg(F.count("*").alias("shared"), F.sum("count").alias("weight"))
-            .where(F.col("shared") >= 2)
+            .where(F.col("shared") >= MIN_COMMON_WORDS)
         )
         winners = top_k(votes, 1, [F.desc("shared"), F.desc("weight"), "storyline_id"], ["title"])
         return arrivals.join(winners, "title", "left")

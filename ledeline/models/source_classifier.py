@@ -15,7 +15,7 @@ from ledeline.functions.text import tokens
 from ledeline.functions.times import DAY, floor_time
 from ledeline.operators.sightings import distinct_headlines
 from ledeline.operators.words import StopList
-from ledeline.primitives.partitioning import shuffle_partitions
+from ledeline.primitives.partitioning import busy_partitions
 from ledeline.primitives.ranking import top_k
 from ledeline.sources.scratch import materialize, with_ids
 
@@ -73,7 +73,7 @@ class SourceClassifier:
         # With a title's words in one task, its scores for all sources never cross the network.
         known = (
             _features(numbered.select("id", "title"), stop)
-            .repartition(shuffle_partitions(rows), "id")
+            .repartition(busy_partitions(rows), "id")
             .join(self.words, "word")
             .withColumn("length", F.count("*").over(Window.partitionBy("id")) - 1)
         )
@@ -85,7 +85,7 @@ class SourceClassifier:
             .withColumn("score", F.col("length") * F.col("unseen") + F.col("boost"))
         )
         # Nine decimals hide the order of summation, so that ties break alike in every run.
-        best = top_k(scores, 1, [F.floor(F.col("score") * 1e9).desc(), "source"], ["id"])
+        best = top_k(scores, 1, [F.rint(F.col("score") * 1e9).desc(), "source"], ["id"])
         winners = materialize(best.select("id", F.col("source").alias("predicted_source")))
         return numbered.join(winners, "id", "left").drop("id")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledeline.operators.sightings import distinct_titles
 from ledeline.operators.word_graph import neighbour_counts
 from ledeline.operators.words import StopList, each_distinct_word, leading
-from ledeline.primitives.partitioning import spread
+from ledeline.primitives.partitioning import busy_partitions, spread
 from ledeline.primitives.ranking import top_k
 from ledeline.sources.scratch import materialize
 
@@ -47,12 +47,14 @@ def word_vectors(
 def nearest_words(vectors: DataFrame, keywords: DataFrame, k: int) -> DataFrame:
     """The ``k`` words with the greatest exact cosine to each of a few keywords."""
     queries = vectors.join(keywords, "word", "left_semi").toDF("keyword", "context", "query")
+    # Nine decimals hide the order of summation, so that ties break alike in every run.
+    cosine = F.rint(F.sum(F.col("value") * F.col("query")) * 1e9) / 1e9
     cosines = (
-        spread(vectors, "word")
+        vectors.repartition(busy_partitions(vectors), "word")
         .join(materialize(queries), "context")
         .where(F.col("word") != F.col("keyword"))
         .groupBy("keyword", "word")
-        .agg(F.round(F.sum(F.col("value") * F.col("query")), 9).alias("similarity"))
+        .agg(cosine.alias("similarity"))
     )
     return top_k(cosines, k, [F.desc("similarity"), "word"], ["keyword"])
 

@@ -60,8 +60,11 @@ def score_titles(title_counts: DataFrame, lists: DataFrame) -> DataFrame:
     """The ``hourly_titles`` with keywords of their hour: those ``held``, and their ``score``."""
     held = F.filter("keywords", lambda keyword: F.array_contains("tokens", keyword["word"]))
     score = F.aggregate(F.col("held.count"), F.lit(0).cast("long"), lambda total, n: total + n)
+    # Joining on a derived key keeps later per-hour steps from relying on this join's partitions,
+    # which leaves adaptive execution free to split a hot hour.
+    hour = F.unix_micros("hour_start")
     return (
-        title_counts.join(lists, "hour_start")
+        title_counts.join(lists.select(hour.alias("hour"), "keywords"), hour == F.col("hour"))
         .withColumn("tokens", once(tokens("title")))
         .withColumn("held", once(held))
         .where(F.size("held") > 0)
@@ -79,19 +82,19 @@ def keyword_headlines(headlines: DataFrame, stop: StopList, k: int = 3) -> DataF
 
 def distinct_top_words(headlines: DataFrame, stop: StopList, k: int = TOP_KEYWORDS) -> DataFrame:
     """The words in the most distinct headlines, next to the counts that re-landing gives them."""
-    occurrences = (
+    # Each title lists its distinct words, for the one count, and then all of them, for the other.
+    listed = (
         headlines.groupBy("source", "title")
         .count()
         .withColumn("tokens", once(tokens("title")))
-        .select("source", "count", "tokens", F.posexplode("tokens").alias("pos", "word"))
+        .withColumn("distinct", F.array_distinct("tokens"))
+        .select("*", F.posexplode(F.concat("distinct", "tokens")).alias("pos", "word"))
     )
-    first_in_title = F.array_position("tokens", F.col("word")) == F.col("pos") + 1
-    counts = (
-        stop.exclude(occurrences)
-        .groupBy("word")
-        .agg(
-            F.count_if(F.col("source").isNotNull() & first_in_title).alias("headline_count"),
-            F.sum("count").alias("raw_count"),
+    is_distinct = F.col("pos") < F.size("distinct")
+    counts = stop.exclude(
+        listed.groupBy("word").agg(
+            F.count_if(F.col("source").isNotNull() & is_distinct).alias("headline_count"),
+            F.sum(F.when(~is_distinct, F.col("count"))).alias("raw_count"),
         )
     )
     return leading(counts.where(F.col("headline_count") > 0), k, by="headline_count")

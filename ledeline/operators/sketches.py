@@ -1,10 +1,12 @@
 """Estimates from small mergeable summaries, for questions whose exact answers need big shuffles."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledeline.functions.times import HOUR, floor_time, seconds_between, utc_date
 from ledeline.operators.words import StopList, each_word
+from ledeline.primitives.partitioning import spread
+from ledeline.sources.table import Table
 
 # 2**14 HyperLogLog buckets: at most 16 KB a sketch, and a standard error of 0.8 %.
 SKETCH_BITS = 14
@@ -13,6 +15,11 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 1_000
 
 
+def url_sketch_table(spark: SparkSession, path: str) -> Table:
+    """A table of ``url_sketches``."""
+    return Table(spark, path, "source string, day date, row_count bigint, sketch binary")
+
+
 def url_sketches(headlines: DataFrame) -> DataFrame:
     """Per source and landing day: the rows with an address, and a sketch of those addresses."""
     return (
@@ -35,12 +42,12 @@ def distinct_url_totals(sketches: DataFrame) -> DataFrame:
 
 def vocabulary_growth(headlines: DataFrame, stop: StopList) -> DataFrame:
     """Per landing hour: word occurrences, and estimated distinct words in it and up to it."""
-    titles = headlines.groupBy(floor_time("landed_at", HOUR).alias("hour_start"), "title").count()
+    titles = headlines.select(floor_time("landed_at", HOUR).alias("hour_start"), "title")
     hours = (
-        each_word(titles, stop)
+        each_word(spread(titles, "hour_start"), stop)
         .groupBy("hour_start")
         .agg(
-            F.sum("count").alias("occurrences"),
+            F.count("*").alias("occurrences"),
             F.hll_sketch_agg("word", SKETCH_BITS).alias("sketch"),
         )
     )

@@ -11,7 +11,7 @@ from ledeline.functions.digests import TOP_KEYWORDS
 from ledeline.operators.sightings import distinct_headlines
 from ledeline.operators.trends import by_day
 from ledeline.operators.words import StopList, each_distinct_word, leading
-from ledeline.primitives.partitioning import shuffle_partitions
+from ledeline.primitives.partitioning import busy_partitions
 from ledeline.primitives.ranking import top_k
 from ledeline.sources.scratch import materialize
 
@@ -37,7 +37,7 @@ def source_keywords(headlines: DataFrame, stop: StopList, k: int = TOP_KEYWORDS)
     scored = profiles.join(rarity, "word").select(
         "source", "word", "headline_count", score.alias("score")
     )
-    return top_k(scored, k, [F.round("score", 9).desc(), "word"], ["source"])
+    return top_k(scored, k, [F.rint(F.col("score") * 1e9).desc(), "word"], ["source"])
 
 
 def keyword_coverage(
@@ -117,7 +117,7 @@ def _block_products(profiles: DataFrame, block_sources: int, block_words: int) -
         profiles.withColumn("block", F.pmod(F.xxhash64("source"), F.lit(source_blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(source_blocks - 1))))
         .withColumns(tile)
-        .repartition(shuffle_partitions(profiles), *tile)
+        .repartition(busy_partitions(profiles), *tile)
         .groupBy(*tile)
         .applyInPandas(multiply, "x string, y string, shared bigint, product double")
     )

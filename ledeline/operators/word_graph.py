@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledeline.operators.sightings import distinct_titles
 from ledeline.operators.words import StopList
-from ledeline.primitives.partitioning import salted_join, shuffle_partitions, spread
+from ledeline.primitives.partitioning import busy_partitions, salted_join, spread
 from ledeline.sources.scratch import materialize, scratch_path, scratch_scope, with_ids
 
 # A title of up to this many different words is paired up in place, giving at most 496 rows.
@@ -125,7 +125,7 @@ def keyword_rank(
         fits = word_count <= broadcast_words
         if fits:
             # No word has more edges than there are words, and the sums then need no shuffle.
-            edges = edges.repartition(shuffle_partitions(edges), "id").persist()
+            edges = edges.repartition(busy_partitions(edges), "id").persist()
         scores = words.select("id", F.lit(1 / word_count).alias("score"))
         received = F.sum(F.col("score") * F.col("share"))
         try:

@@ -85,7 +85,8 @@ def _explode(rows: DataFrame, words: Column, stop: StopList) -> DataFrame:
 
 def sum_words(title_counts: DataFrame, stop: StopList, per: Sequence[str] = ()) -> DataFrame:
     """Word occurrences (``count``) of titles that each stand for ``count`` rows."""
-    return each_word(title_counts, stop).groupBy(*per, "word").agg(F.sum("count").alias("count"))
+    occurrences = title_counts.withColumn("word", F.explode(tokens("title")))
+    return stop.exclude(occurrences.groupBy(*per, "word").agg(F.sum("count").alias("count")))
 
 
 def count_words(headlines: DataFrame, stop: StopList, per: Sequence[str] = ()) -> DataFrame:

@@ -8,7 +8,7 @@ from ledeline.models import volume_forecast as forecast_model
 from ledeline.models.source_classifier import attribute_sources
 from ledeline.operators import sketches
 from ledeline.plans.common import read_headlines, read_stop_list
-from ledeline.sources.scratch import materialize, scratch_path
+from ledeline.sources.scratch import scratch_path
 
 
 def approx_distinct_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,8 +17,9 @@ def approx_distinct_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     One small sketch is stored per source and day. All totals come from merging those, so an
     address that lands on several days counts once and no row is read twice.
     """
-    stored = materialize(sketches.url_sketches(read_headlines(spark, data_dir)))
-    return sketches.distinct_url_totals(stored)
+    table = sketches.url_sketch_table(spark, scratch_path(spark, "url-sketches"))
+    table.add(sketches.url_sketches(read_headlines(spark, data_dir)))
+    return sketches.distinct_url_totals(table.read())
 
 
 def approx_vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,8 @@ def _finish(remainder: DataFrame) -> DataFrame:
 
         for batch in batches:
             for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(a)] = root(b)
+                least, other = sorted([root(a), root(b)])
+                parent[other] = least
         nodes = list(parent)
         yield pa.record_batch({"id": nodes, "component": [root(node) for node in nodes]})
 

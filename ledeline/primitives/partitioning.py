@@ -16,19 +16,20 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def busy_partitions(rows: DataFrame) -> int:
+    """Partitions for rows that are about to multiply: one per core, and more if they are many.
 
+    Adaptive execution would go by their present size. The session's shuffle partitions are the
+    upper limit.
+    """
+    spark = rows.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, _estimated_bytes(rows) // _SMALLEST_SPLIT)
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
-def fitting_partitions(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions, or fewer if the rows are too few to fill them.
 
-    For the shuffles whose partitions adaptive execution cannot coalesce by itself.
-    """
-    size, cores = _estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    useful = max(min(size // _BYTES_PER_TASK, cores), size // _SMALLEST_SPLIT, 1)
-    return min(shuffle_partitions(rows), useful)
+def fitting_partitions(rows: DataFrame) -> int:
+    """Partitions for the state of a stream over these rows: no more than they can fill."""
+    return min(busy_partitions(rows), _estimated_bytes(rows) // _BYTES_PER_TASK + 1)
 
 
 def spread(rows: DataFrame, *by: str, like: DataFrame | None = None) -> DataFrame:
@@ -66,10 +67,11 @@ def salted_join(
     right rows. Smaller keys are not copied.
     """
     salts, keys = F.ceil(F.col(size) / rows_per_salt), [*on, "_salt"]
+    partitions = busy_partitions(left)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         dealt = side.withColumn("_salt", salt).drop(size)
-        return dealt.repartition(shuffle_partitions(side), *keys)
+        return dealt.repartition(partitions, *keys)
 
     parts = salted(left, F.pmod(F.xxhash64(*left.columns), salts))
     copies = salted(right, F.explode(F.sequence(F.lit(0), salts - 1)))

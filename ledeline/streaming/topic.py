@@ -55,9 +55,10 @@ def start_topic_ingest(messages: DataFrame, run: Run, table: Table) -> Streaming
     )
 
     def handle(batch: DataFrame, load: Load) -> None:
+        # There is one mark for each partition of the topic, whatever the traffic.
         marks = consumed.read()
         fresh = (
-            batch.join(marks, "partition", "left")
+            batch.join(F.broadcast(marks), "partition", "left")
             .where(F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset")))
             .select("partition", "offset", "value")
             .dropDuplicates(["offset", "partition"])

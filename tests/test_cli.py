@@ -88,6 +88,18 @@ def test_daily_jobs_take_the_rows_of_their_day(command, table):
     assert_rows(table("titles", "version_no", "title"), [(1, "The storm")])
 
 
+def test_models_and_sketches_are_saved_for_later_use(spark, command, table, home):
+    command("learn-topics --data ~/data --model ~/topics")
+    command("assign-topics --data ~/data --day 2025-03-05 --model ~/topics --output ~/assigned")
+    assigned = spark.read.parquet(str(home / "assigned")).dropna()
+    assert_rows(assigned.select("title"), [("The storm",), ("Storm ends",)])
+    for name, saved in {"sources": "model", "spread": "model", "words": "vectors"}.items():
+        command(f"learn-{name} --data ~/data --output ~/{name}")
+        assert list((home / name / saved).rglob("*.parquet"))
+    command("sketch --data ~/data --day 2025-03-05 --output ~/sketches")
+    assert_rows(table("sketches", "source", "row_count"), [("alpha", 1)])
+
+
 def test_a_feed_that_cannot_be_polled_is_reported_as_silent(command, table):
     command("poll --data ~/data --landing ~/polled")
     assert_rows(table("polled/_poll_log", "source", "problem"), [("beta", "bad_request")])

@@ -13,19 +13,20 @@ from tests.tables import at, frame, headline
 # Per day: each story's words, its number of titles, and the storyline that it should belong to.
 DAYS = [
     [
-        ("coast flood storm wind", 5, "coast"),
+        ("coast flood storm wind gusts", 5, "coast"),
         ("bank rates", 4, "bank"),
         ("loans homes", 3, "homes"),
     ],
     [
-        ("coast flood storm rescue", 5, "coast"),
-        ("wind farms", 3, "farms"),
+        ("coast flood storm rescue boats", 5, "coast"),
+        ("wind gusts farms", 3, "farms"),
         ("bank rates loans homes", 4, "bank"),
     ],
     [
-        ("rescue boats", 3, "coast"),
-        ("cup final", 3, "cup"),
-        ("stray words", 1, None),
+        ("rescue boats return", 3, "coast"),
+        ("cup final wind", 3, "cup"),
+        ("last on bank rates", 1, "bank"),
+        ("stray loans", 1, None),
     ],
 ]
 FIRST_DAYS = {"coast": 0, "bank": 0, "homes": 0, "farms": 1, "cup": 2}
