@@ -31,10 +31,10 @@ def _landings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 def _catch_up_at_once(spark: SparkSession, data_dir: str, start: StartJob) -> None:
     """Stream the table straight from its files in one micro-batch, so that no row is late."""
     stored = read_headlines(spark, data_dir)
-    stream = stream_input(spark, data_dir, "headlines", ["title", "ts"])
+    stream = stream_input(spark, data_dir, "headlines", ["batch_id", "title", "ts"])
     with scratch_scope(spark) as folder:
         run = Run(f"{folder}/checkpoint", state_partitions=fitting_partitions(stored))
-        await_all([start(spread(stream, "title", like=stored), run)])
+        await_all([start(spread(stream, like=stored), run)])
 
 
 def stream_by_source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledeline.session import SHUFFLE_PARTITIONS
+
 # Less compressed input than this is not worth a task of its own.
 _BYTES_PER_TASK = 256 * 1024
 
@@ -24,7 +26,7 @@ def busy_partitions(rows: DataFrame) -> int:
     """
     spark = rows.sparkSession
     wanted = max(spark.sparkContext.defaultParallelism, _estimated_bytes(rows) // _SMALLEST_SPLIT)
-    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(wanted, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def fitting_partitions(rows: DataFrame) -> int:
@@ -32,16 +34,17 @@ def fitting_partitions(rows: DataFrame) -> int:
     return min(busy_partitions(rows), _estimated_bytes(rows) // _BYTES_PER_TASK + 1)
 
 
-def spread(rows: DataFrame, *by: str, like: DataFrame | None = None) -> DataFrame:
-    """Deal out the rows of a scan that is too small for Spark to give every core a split.
+def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Deal out the rows of a scan that is so small that Spark would leave most cores idle.
 
-    Meant for costly per-row work; large input is never shuffled. Rows that are equal in ``by``
-    stay together. For a stream, ``like`` is a batch scan of the same files.
+    Meant for costly per-row work; large input is never shuffled. For a stream, ``like`` is a
+    batch scan of the same files.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = _estimated_bytes(rows if like is None else like)
-    if _BYTES_PER_TASK <= size < cores * _SMALLEST_SPLIT:
-        return rows.repartition(min(cores, size // _BYTES_PER_TASK + 1), *by)
+    if _BYTES_PER_TASK <= size < cores * _SMALLEST_SPLIT // 2:
+        # Hashing whole rows spares the sort that dealing them in turn would take.
+        return rows.repartition(min(cores, size // _BYTES_PER_TASK + 1), *rows.columns)
     return rows
 
 

@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike Spark's default form, these times carry the statistics that let scans skip data.
@@ -22,10 +24,14 @@ def build_session(
 ) -> SparkSession:
     """Return a session that shows times in UTC. Without ``master``, spark-submit decides.
 
-    The library gives the same results in any other session.
+    On a single machine, shuffles get one partition per core unless that is configured. The
+    library gives the same results in any other session.
     """
     builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

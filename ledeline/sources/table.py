@@ -4,6 +4,10 @@ Plain Parquet folders cannot be updated in place without a moment in which reade
 table. So every write goes to a new ``version=N`` folder and counts only once a small commit
 file names it. The same file records the loads applied so far, which makes replays harmless.
 A table has one writer at a time and any number of readers.
+
+The three ways to write are those of any table format: ``add`` appends or upserts, ``merge`` is
+``MERGE INTO`` and ``replace`` overwrites. Jobs use nothing else, so this is the one module to
+change on a cluster that has such a format.
 """
 
 from __future__ import annotations
@@ -30,13 +34,15 @@ class Load(NamedTuple):
 
 
 class _Commit(NamedTuple):
+    """The table's folders, oldest first, how often each has been folded, and the applied loads."""
+
     layout: dict
     versions: list[int]
     generations: list[int]
     loads: dict[str, int]
 
-    def has(self, load: Load | None) -> bool:
-        return load is not None and load.name in self.loads and self.loads[load.name] >= load.number
+    def has(self, load: Load) -> bool:
+        return load.name in self.loads and self.loads[load.name] >= load.number
 
 
 def _last_commit(folder: SharedPath) -> _Commit | None:
@@ -88,15 +94,11 @@ class Table:
 
     def loads(self) -> dict[str, int]:
         """The names of the loads applied so far, each with its highest number."""
-        return self._state().loads
-
-    def has(self, load: Load) -> bool:
-        """Whether the load has been applied."""
-        return self._state().has(load)
+        return self._last().loads
 
     def read(self) -> DataFrame:
         """The rows as of the last commit; none if nothing was written yet."""
-        versions = self._state().versions
+        versions = self._last().versions
         return self._newest(self._scan(versions), len(versions))
 
     def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
@@ -104,7 +106,7 @@ class Table:
 
         Nulls match nothing. Partitions that hold no such row are not read.
         """
-        on, versions = list(on or self.key), self._state().versions
+        on, versions = list(on or self.key), self._last().versions
         stored = self._scan(versions)
         for name in set(on).intersection(self._partition_by):
             touched = rows.agg(F.collect_set(name)).scalar()
@@ -113,21 +115,23 @@ class Table:
 
     def add(self, rows: DataFrame, load: Load | None = None) -> bool:
         """Append rows, or upsert them if the table has a key. False if the load was known."""
-        state = self._state()
-        kept, generation = state.generations, 0
+        last = self._last()
+        kept, generation = last.generations, 0
         while kept[-self._fold_at :] == [generation] * self._fold_at:
             kept, generation = kept[: -self._fold_at], generation + 1
-        if folded := state.versions[len(kept) :]:
+        if folded := last.versions[len(kept) :]:
             newer = self._typed(rows).withColumn("version", F.lit(folded[-1] + 1))
             together = self._newest(self._scan(folded).unionByName(newer), len(folded) + 1)
             rows = together.hint("rebalance", *self._partition_by)
-        return self._write(rows, load, state, [*kept, generation])
+        return self._commit(rows, load, last, keep=len(kept), generation=generation)
 
     def merge(self, rows: DataFrame, load: Load, when_matched: Mapping[str, Column]) -> bool:
         """Insert the rows of new keys and update the others. False if the load was known.
 
         The updates can refer to the stored row as ``old`` and to the incoming one as ``new``.
         """
+        if self._last().has(load):
+            return False
         stored = self.matching(rows).select(*self.key, F.struct("*").alias("old"))
         both = rows.withColumn("new", F.struct("*")).join(stored, self.key, "left")
         updates = {
@@ -138,19 +142,22 @@ class Table:
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> bool:
         """Make ``rows`` the whole table. False if the load was known."""
-        return self._write(rows, load, self._state(), [0])
+        return self._commit(rows, load, self._last(), keep=0, generation=0)
 
-    def _state(self) -> _Commit:
-        state = _last_commit(self._folder) or _Commit(self._layout, [], [], {})
-        if state.layout != self._layout:
-            raise ValueError(f"{self.path} holds {state.layout}, not {self._layout}")
-        return state
+    def _last(self) -> _Commit:
+        commit = _last_commit(self._folder) or _Commit(self._layout, [], [], {})
+        if commit.layout != self._layout:
+            raise ValueError(f"{self.path} holds {commit.layout}, not {self._layout}")
+        return commit
+
+    def _version(self, number: int) -> SharedPath:
+        return self._folder / f"version={number}"
 
     def _scan(self, versions: Sequence[int]) -> DataFrame:
         schema = StructType(self.schema.fields[:]).add("version", "long")
         if not versions:
             return self.spark.createDataFrame([], schema).limit(0)
-        folders = [f"{self._folder}/version={version}" for version in versions]
+        folders = [str(self._version(number)) for number in versions]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def _newest(self, rows: DataFrame, versions: int) -> DataFrame:
@@ -164,33 +171,33 @@ class Table:
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
 
-    def _write(
-        self, rows: DataFrame, load: Load | None, state: _Commit, generations: list[int]
+    def _commit(
+        self, rows: DataFrame, load: Load | None, last: _Commit, keep: int, generation: int
     ) -> bool:
-        """Publish ``rows`` as the last of ``generations``, after that many older folders."""
-        if state.has(load):
+        """Make the table its ``keep`` oldest folders, followed by a new one of ``rows``."""
+        if load and last.has(load):
             return False
-        version = max(state.versions, default=0) + 1
+        number = max(last.versions, default=0) + 1
         # An interrupted write leaves a folder that no commit names; it is stepped over.
-        while (self._folder / f"version={version}").exists():
-            version += 1
-        writer = self._typed(rows).write.partitionBy(self._partition_by)
-        writer.parquet(f"{self._folder}/version={version}")
-        kept = state.versions[: len(generations) - 1]
-        loads = state.loads | ({load.name: load.number} if load else {})
-        commit = _Commit(self._layout, [*kept, version], generations, loads)
-        record = self._folder / f"_commits/{version:012d}.json"
+        while self._version(number).exists():
+            number += 1
+        self._typed(rows).write.partitionBy(self._partition_by).parquet(str(self._version(number)))
+        commit = last._replace(
+            versions=[*last.versions[:keep], number],
+            generations=[*last.generations[:keep], generation],
+            loads=last.loads | dict([load] if load else []),
+        )
+        record = self._folder / f"_commits/{number:012d}.json"
         record.publish_text(json.dumps(commit._asdict()))
-        self._tidy_up(still_read=state.versions if kept != state.versions else None)
-        self._own_versions.add(version)
-        self._own_commits.append(record)
-        return True
 
-    def _tidy_up(self, still_read: Sequence[int] | None) -> None:
-        """Remove what this writer made and has since replaced, except what it replaced last."""
-        while len(self._own_commits) > self._fold_at:
+        # A writer removes only what it made itself. The folders replaced just now stay until
+        # the next replacement, for the readers that are still at work on them.
+        if keep < len(last.versions):
+            for outdated in self._own_versions.difference(last.versions):
+                self._version(outdated).remove()
+                self._own_versions.remove(outdated)
+        if len(self._own_commits) > self._fold_at:
             self._own_commits.pop(0).remove()
-        if still_read is not None:
-            for version in self._own_versions.difference(still_read):
-                (self._folder / f"version={version}").remove()
-            self._own_versions.intersection_update(still_read)
+        self._own_versions.add(number)
+        self._own_commits.append(record)
+        return True

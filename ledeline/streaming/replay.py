@@ -66,4 +66,5 @@ def replay_in_parts(headlines: DataFrame, start: StartJob, parts: int = 3) -> No
 
 
 def _spread_titles(headlines: DataFrame) -> DataFrame:
-    return spread(headlines, "title") if "title" in headlines.columns else headlines
+    """Only jobs that read titles do enough work per row to gain from more files."""
+    return spread(headlines) if "title" in headlines.columns else headlines

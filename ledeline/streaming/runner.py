@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledeline.functions.times import micros
-from ledeline.session import session_settings
+from ledeline.session import SHUFFLE_PARTITIONS, session_settings
 from ledeline.sources.files import SharedPath
 from ledeline.sources.scratch import scratch_scope
 from ledeline.sources.table import Load, Table
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_ADAPTIVE = "spark.sql.adaptive.enabled"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # Used unless the session says otherwise. State lives off the heap and only its changes are
@@ -28,6 +28,9 @@ _DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# A query copies the session's settings as it starts, so queries start one at a time.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Run:
@@ -49,6 +52,11 @@ class Run:
         """The same settings for one of a job's several queries."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
+    def for_few_keys(self, spark: SparkSession) -> Run:
+        """The same settings with a quarter of the partitions, as each costs files per batch."""
+        partitions = self.state_partitions or int(spark.conf.get(SHUFFLE_PARTITIONS))
+        return replace(self, state_partitions=math.ceil(partitions / 4))
+
 
 def interval_text(duration: timedelta) -> str:
     """A duration in the form that windows, watermarks and triggers take."""
@@ -65,7 +73,7 @@ def _settings(spark: SparkSession, run: Run) -> Mapping[str, str]:
     settings = {name: spark.conf.get(name, value) for name, value in defaults.items()}
     settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(run.flush).lower()
     if run.state_partitions is not None:
-        settings[_PARTITIONS] = str(run.state_partitions)
+        settings[SHUFFLE_PARTITIONS] = str(run.state_partitions)
     return settings
 
 
@@ -74,7 +82,7 @@ def _start(spark: SparkSession, writer: DataStreamWriter, run: Run) -> Streaming
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval_text(run.interval))
-    with session_settings(spark, _settings(spark, run)):
+    with _STARTING, session_settings(spark, _settings(spark, run)):
         return writer.option("checkpointLocation", run.checkpoint).start()
 
 
@@ -94,7 +102,8 @@ def for_each_batch(
     ``handle`` must read the whole batch even then, as that is what stores the state.
     """
     # A stream fixes its partitions and switches adaptive execution off; batch steps need both.
-    batch_settings = {name: rows.sparkSession.conf.get(name) for name in (_PARTITIONS, _ADAPTIVE)}
+    overridden = (SHUFFLE_PARTITIONS, "spark.sql.adaptive.enabled")
+    batch_settings = {name: rows.sparkSession.conf.get(name) for name in overridden}
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

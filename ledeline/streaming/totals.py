@@ -24,7 +24,7 @@ def source_count_table(spark: SparkSession, path: str) -> Table:
 
 def start_source_counts(headlines: DataFrame, run: Run, table: Table) -> StreamingQuery:
     """Keep the number of rows per source."""
-    return into_table(count_by_source(headlines), table, run, "update")
+    return into_table(count_by_source(headlines), table, run.for_few_keys(table.spark), "update")
 
 
 def word_count_table(spark: SparkSession, path: str) -> Table:
@@ -55,8 +55,11 @@ def start_source_hours(
         .groupBy("source", floor_time("ts", HOUR).alias("hour_start"))
         .agg(F.count("*").alias("count"), F.max("landed_at").alias("last_landed_at"))
     )
-    registry = feeds.select("source", F.col("url").alias("feed_url"))
-    return into_table(hours, table, run, "update", lambda new: new.join(registry, "source", "left"))
+
+    def with_feed_url(changed: DataFrame) -> DataFrame:
+        return changed.join(feeds.withColumnRenamed("url", "feed_url"), "source", "left")
+
+    return into_table(hours, table, run.for_few_keys(table.spark), "update", with_feed_url)
 
 
 def word_board_table(spark: SparkSession, path: str) -> Table:

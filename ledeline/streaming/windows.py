@@ -57,7 +57,7 @@ def start_window_counts(
 ) -> StreamingQuery:
     """Count rows per window, dropping those whose window has closed."""
     counts = _count_per_window(_watermarked(headlines, lateness), width, width)
-    return into_table(counts, table, run)
+    return into_table(counts, table, run.for_few_keys(table.spark))
 
 
 def window_word_table(spark: SparkSession, path: str) -> Table:

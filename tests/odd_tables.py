@@ -159,8 +159,8 @@ def _summary_calls(random: Random) -> list[tuple]:
     ]
 
 
-def odd_tables() -> dict[str, list[tuple]]:
-    random = Random(7)
+def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
+    random = Random(seed)
     headlines = _headlines(random)
     return {
         "feeds": [(source, f"https://{source}.example") for source in [*SOURCES[1:], "silent"]],
