@@ -41,7 +41,7 @@ _OPTIONS = {
     "table": {"help": "folder of a table that a job has written"},
     "model": {"help": "folder of the model"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
-    "day": {"type": date.fromisoformat, "help": "a finished UTC landing date, like 2025-03-05"},
+    "day": {"type": date.fromisoformat, "help": "a finished UTC date, like 2025-03-05"},
     "every": {"type": duration, "help": "keep running at this interval, instead of stopping"},
     "window": {"type": duration, "help": "width of an event-time window"},
     "lateness": {"type": duration, "help": "how far behind the newest event a row may be"},

@@ -1,15 +1,16 @@
 """Commands that report on what has landed."""
 
 import inspect
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
 from ledeline.cli.common import PRINTED_ROWS, repeat, stop_words
 from ledeline.jobs.reporting import check_landing, refresh_dashboard, run_feed_report
-from ledeline.jobs.summaries import PublishedSummaries, request_summary
+from ledeline.jobs.summaries import PublishedSummaries, request_summary, summarise_hours
 from ledeline.plans.catalog import QUERIES
 from ledeline.sources.inputs import append_input, read_input
+from ledeline.sources.loads import on_day
 from ledeline.sources.table import Table
 from ledeline.sources.text_service import configured_service
 
@@ -58,6 +59,15 @@ def summarise(
     repeat(spark, every, ask_and_publish)
 
 
+def themes(
+    spark: SparkSession, *, data: str, day: date, output: str, stop_list: str = "long"
+) -> None:
+    """Store a paragraph on the storylines of each hour of one event day."""
+    headlines = on_day(read_input(spark, data, "headlines"), "ts", day)
+    stop = stop_words(spark, data, stop_list)
+    summarise_hours(headlines, stop, configured_service(spark), output)
+
+
 def report(spark: SparkSession, *, data: str, output: str, stop_list: str = "long") -> None:
     """Land new polls, count them and publish the source and keyword report."""
     polls, feeds = (read_input(spark, data, name) for name in ("feed_polls", "feeds"))
@@ -96,4 +106,4 @@ def show(spark: SparkSession, table: str, *, rows: int = PRINTED_ROWS) -> None:
     Table.open(spark, table).read().show(rows, truncate=False)
 
 
-COMMANDS = (check, dashboard, summarise, report, run, queries, describe, show)
+COMMANDS = (check, dashboard, summarise, themes, report, run, queries, describe, show)

@@ -42,6 +42,7 @@ def refresh_dashboard(spark: SparkSession, landing: str, output: str, stop: Stop
 
 
 def report_table(spark: SparkSession, path: str) -> Table:
+    """The table of ``run_feed_report``."""
     return Table(spark, path, "section string, label string, count bigint, rank int")
 
 

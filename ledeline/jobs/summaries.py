@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ledeline.operators.keywords import keyword_lists, with_prompts
 from ledeline.operators.summaries import finish_summaries
+from ledeline.operators.themes import thematic_summaries
+from ledeline.operators.words import StopList
 from ledeline.sources.scratch import materialize
 from ledeline.sources.table import Table
 from ledeline.sources.text_service import TextService, call_service
@@ -28,6 +30,15 @@ def request_summary(word_counts: DataFrame, service: TextService | None) -> Data
     return answered.select("call_id", "called_at", "keywords", "reply_shape", "failure", "reply")
 
 
+def summarise_hours(
+    headlines: DataFrame, stop: StopList, service: TextService | None, output: str
+) -> None:
+    """Store the summary of each event hour of the rows, in place of any earlier one."""
+    schema = "hour_start timestamp, keywords string, summary string, origin string, problem string"
+    table = Table(headlines.sparkSession, output, schema, key=["hour_start"])
+    table.add(thematic_summaries(headlines, stop, service))
+
+
 class PublishedSummaries:
     """One summary per call to the text service, and a log of the calls that went wrong."""
 

@@ -65,6 +65,7 @@ class SourceClassifier:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SourceClassifier:
+        """The model that was saved under ``path``."""
         return cls(spark.read.parquet(f"{path}/sources"), spark.read.parquet(f"{path}/words"))
 
     def predict(self, rows: DataFrame, stop: StopList) -> DataFrame:

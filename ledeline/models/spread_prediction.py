@@ -62,6 +62,7 @@ class SpreadModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SpreadModel:
+        """The model that was saved under ``path``."""
         return cls(spark.read.parquet(f"{path}/rates"), spark.read.parquet(f"{path}/effects"))
 
     def predict(self, wordings: DataFrame) -> DataFrame:

@@ -67,6 +67,7 @@ class TopicModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TopicModel:
+        """The model that was saved under ``path``."""
         return cls(spark.read.parquet(path).toPandas())
 
     def assign(self, titles: DataFrame) -> DataFrame:

@@ -7,17 +7,13 @@ from pyspark.sql import functions as F
 
 from ledeline.operators.sightings import distinct_titles
 from ledeline.operators.words import StopList
-from ledeline.primitives.partitioning import busy_partitions, salted_join, spread
-from ledeline.sources.scratch import materialize, scratch_path, scratch_scope, with_ids
+from ledeline.primitives.page_rank import page_rank
+from ledeline.primitives.partitioning import salted_join, spread
+from ledeline.sources.scratch import materialize, with_ids
 
 # A title of up to this many different words is paired up in place, giving at most 496 rows.
 SHORT_TITLE_WORDS = 32
 
-# Scores of up to this many words (16 bytes each) are broadcast instead of shuffling the edges.
-BROADCAST_WORDS = 2_000_000
-
-_ITERATIONS_PER_WRITE = 5
-
 
 def word_sets(titled: DataFrame, stop: StopList, per: Sequence[str] = ()) -> DataFrame:
     """Per row with any word: an ``id``, the ``per`` columns and its sorted distinct ``words``."""
@@ -103,41 +99,11 @@ def neighbour_counts(titled: DataFrame, stop: StopList, reach: int = 1) -> DataF
     )
 
 
-def keyword_rank(
-    headlines: DataFrame,
-    stop: StopList,
-    iterations: int = 20,
-    damping: float = 0.85,
-    broadcast_words: int = BROADCAST_WORDS,
-) -> DataFrame:
-    """Weighted PageRank over neighbouring words (TextRank; Mihalcea and Tarau, 2004)."""
-    spark = headlines.sparkSession
-    result = scratch_path(spark, "keyword-rank")
-    with scratch_scope(spark):
-        pairs = materialize(neighbour_counts(distinct_titles(headlines), stop))
-        words = with_ids(pairs.groupBy("word").agg(F.sum("weight").alias("strength")))
-        word_count = max(words.count(), 1)
-        edges = materialize(
-            pairs.join(words.select("word", "strength", F.col("id").alias("giver")), "word")
-            .join(words.select(F.col("word").alias("neighbour"), "id"), "neighbour")
-            .select("giver", "id", (F.col("weight") / F.col("strength")).alias("share"))
-        )
-        fits = word_count <= broadcast_words
-        if fits:
-            # No word has more edges than there are words, and the sums then need no shuffle.
-            edges = edges.repartition(busy_partitions(edges), "id").persist()
-        scores = words.select("id", F.lit(1 / word_count).alias("score"))
-        received = F.sum(F.col("score") * F.col("share"))
-        try:
-            for done in range(iterations):
-                if done and done % _ITERATIONS_PER_WRITE == 0:
-                    scores = materialize(scores)
-                givers = scores.toDF("giver", "score").hint("broadcast" if fits else "rebalance")
-                scores = (
-                    edges.join(givers, "giver")
-                    .groupBy("id")
-                    .agg(((1 - damping) / word_count + damping * received).alias("score"))
-                )
-            return materialize(words.join(scores, "id").drop("id"), result)
-        finally:
-            edges.unpersist()
+def keyword_rank(headlines: DataFrame, stop: StopList, **settings) -> DataFrame:
+    """Weighted PageRank over neighbouring words (TextRank; Mihalcea and Tarau, 2004).
+
+    ``strength`` is how often a word has a neighbour. ``settings`` are those of ``page_rank``.
+    """
+    pairs = materialize(neighbour_counts(distinct_titles(headlines), stop))
+    scores = page_rank(pairs.toDF("node", "neighbour", "weight"), **settings)
+    return scores.withColumnRenamed("node", "word")

@@ -25,14 +25,17 @@ class Running(NamedTuple):
 
 
 def sum_before(value: Column) -> Running:
+    """The sum over the earlier rows."""
     return Running(value, F.sum, lambda a, b: F.coalesce(a + b, a, b), F.asc)
 
 
 def max_before(value: Column) -> Running:
+    """The greatest value of the earlier rows."""
     return Running(value, F.max, F.greatest, F.asc)
 
 
 def min_after(value: Column) -> Running:
+    """The least value of the later rows."""
     return Running(value, F.min, F.least, F.desc)
 
 

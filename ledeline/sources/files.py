@@ -31,19 +31,19 @@ class SharedPath:
         return SharedPath(self._spark, f"{self._location}/{name}")
 
     def is_local(self) -> bool:
+        """Whether the path lies on this machine's own file system."""
         return self._fs.getUri().getScheme() == "file"
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._fs.exists(self._path)
 
     def is_file(self) -> bool:
+        """Whether there is a file at the path."""
         return self.exists() and self._fs.getFileStatus(self._path).isFile()
 
-    def has_matches(self) -> bool:
-        """Whether anything matches the path as a glob pattern."""
-        return bool(self._fs.globStatus(self._path))
-
     def size(self) -> int:
+        """The file's length in bytes."""
         return self._fs.getFileStatus(self._path).getLen()
 
     def names(self) -> list[str]:
@@ -53,6 +53,7 @@ class SharedPath:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
     def make_folder(self) -> None:
+        """Create the folder and its parents, unless it exists."""
         if not self._fs.mkdirs(self._path):
             raise OSError(f"could not create {self}")
 
@@ -64,6 +65,7 @@ class SharedPath:
             raise OSError(f"could not rename {self} to {target}")
 
     def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()

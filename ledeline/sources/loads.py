@@ -54,10 +54,16 @@ def unhandled(rows: DataFrame, handled: DataFrame, key: str, time: str) -> DataF
     return rows.where(is_recent).join(materialize(out_of_turn), key, "left_anti")
 
 
-def stage_loads(rows: DataFrame, number: Column) -> list[tuple[int, SharedPath]]:
-    """Write rows to one scratch folder per load ``number``, in one pass without a shuffle."""
+def stage_loads(
+    rows: DataFrame, number: Column, rows_per_file: int = 0
+) -> list[tuple[int, SharedPath]]:
+    """Write rows to one scratch folder per load ``number``, in one pass without a shuffle.
+
+    With ``rows_per_file``, a task starts a new file after that many rows.
+    """
     staged = SharedPath(rows.sparkSession, scratch_path(rows.sparkSession, "loads"))
-    rows.withColumn("load", number).write.partitionBy("load").parquet(str(staged))
+    writer = rows.withColumn("load", number).write.option("maxRecordsPerFile", rows_per_file)
+    writer.partitionBy("load").parquet(str(staged))
     numbers = [int(name.removeprefix("load=")) for name in staged.names() if "load=" in name]
     return [(load, staged / f"load={load}") for load in sorted(numbers)]
 

@@ -18,7 +18,8 @@ class TextService(Protocol):
 
     reply_shape: Literal["blocks", "choices"]
 
-    def ask(self, prompt: str) -> str: ...
+    def ask(self, prompt: str) -> str:
+        """The raw reply to a prompt. A failed call raises ``OSError``."""
 
 
 @dataclass(frozen=True)
@@ -37,6 +38,7 @@ class HttpTextService:
     timeout_seconds: float = 20
 
     def request(self, prompt: str) -> urllib.request.Request:
+        """The HTTP request that carries a prompt."""
         message = {"role": "user", "content": prompt}
         body = {"model": self.model, "max_tokens": self.max_tokens, "messages": [message]}
         headers = {name: os.path.expandvars(value) for name, value in self.headers.items()}
@@ -44,6 +46,7 @@ class HttpTextService:
         return urllib.request.Request(self.url, json.dumps(body).encode(), headers)
 
     def ask(self, prompt: str) -> str:
+        """The raw reply to a prompt. A failed call raises ``OSError``."""
         with urllib.request.urlopen(self.request(prompt), timeout=self.timeout_seconds) as response:
             return response.read().decode(errors="replace")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledeline.functions.times import utc_date
-from ledeline.primitives.partitioning import fitting_partitions, spread
+from ledeline.primitives.partitioning import fitting_partitions
 from ledeline.sources.files import SharedPath
 from ledeline.sources.loads import stage_loads, time_part
 from ledeline.sources.scratch import scratch_scope
@@ -20,8 +20,11 @@ from ledeline.streaming.runner import Run
 
 StartJob = Callable[[DataFrame, Run], StreamingQuery]
 
+_MIN_ROWS_PER_FILE = 40_000
+_FILES_PER_CORE = 8
 
-def replay(rows: DataFrame, number: Column, start: StartJob) -> None:
+
+def replay(rows: DataFrame, number: Column, start: StartJob, rows_per_file: int = 0) -> None:
     """Run a job with one micro-batch per ``number``, ascending, with no empty ones between.
 
     Half-way through, the job is stopped and resumed from its checkpoint, so a replay also
@@ -39,8 +42,8 @@ def replay(rows: DataFrame, number: Column, start: StartJob) -> None:
             # Files move only while the job is not listing the inbox, so no load is seen in part.
             def deliver_next() -> None:
                 if waiting:
-                    load, files = waiting.pop(0)
-                    files.rename(inbox / f"load_{load}")
+                    load, staged = waiting.pop(0)
+                    staged.rename(inbox / f"load_{load}")
 
             deliver_next()
             query = start(stream, replace(run, flush=flush, after_batch=deliver_next))
@@ -49,22 +52,29 @@ def replay(rows: DataFrame, number: Column, start: StartJob) -> None:
             finally:
                 query.stop()
 
-        loads = stage_loads(rows, number)
+        loads = stage_loads(rows, number, rows_per_file)
         half = len(loads) // 2
         feed(loads[:half], flush=False)
         feed(loads[half:], flush=True)
 
 
+def file_rows(headlines: DataFrame) -> int:
+    """The rows per file that give every core work in each micro-batch; 0 for no limit.
+
+    Stored rows are mostly in landing order, so a micro-batch would get the files of only a few
+    tasks. That is enough unless the job works on titles.
+    """
+    if "title" not in headlines.columns:
+        return 0
+    files = _FILES_PER_CORE * headlines.sparkSession.sparkContext.defaultParallelism
+    return max(headlines.count() // files, _MIN_ROWS_PER_FILE)
+
+
 def replay_by_day(headlines: DataFrame, start: StartJob) -> None:
     """Run a job with one micro-batch per UTC landing date."""
-    replay(_spread_titles(headlines), F.unix_date(utc_date("landed_at")), start)
+    replay(headlines, F.unix_date(utc_date("landed_at")), start, file_rows(headlines))
 
 
 def replay_in_parts(headlines: DataFrame, start: StartJob, parts: int = 3) -> None:
     """Run a job in landing order, with micro-batches of equal spans of landing time."""
-    replay(_spread_titles(headlines), time_part(headlines, "landed_at", parts), start)
-
-
-def _spread_titles(headlines: DataFrame) -> DataFrame:
-    """Only jobs that read titles do enough work per row to gain from more files."""
-    return spread(headlines) if "title" in headlines.columns else headlines
+    replay(headlines, time_part(headlines, "landed_at", parts), start, file_rows(headlines))

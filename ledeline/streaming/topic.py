@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ledeline.functions.json_lines import (
     HEADLINE_SCHEMA,
     LINE_SCHEMA,
+    STRICT_JSON,
     headline_line,
-    sole_object,
     typed_headline,
 )
 from ledeline.sources.table import Load, Table
@@ -36,8 +36,8 @@ def with_message(headlines: DataFrame) -> DataFrame:
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """One headline record per message; an undecodable value gives four nulls."""
-    record = sole_object(F.col("value").cast("string"), LINE_SCHEMA)
-    return messages.select(F.inline_outer(record)).select(*typed_headline())
+    record = F.from_json(F.col("value").cast("string"), LINE_SCHEMA, STRICT_JSON)
+    return messages.select(F.inline(F.array(record))).select(*typed_headline())
 
 
 def headline_table(spark: SparkSession, path: str) -> Table:
@@ -50,22 +50,28 @@ def start_topic_ingest(messages: DataFrame, run: Run, table: Table) -> Streaming
 
     A partition delivers in offset order, so its highest offset is all there is to remember.
     """
-    consumed = Table(
-        messages.sparkSession, f"{run.checkpoint}/consumed", "partition int, last_offset bigint"
-    )
+    schema = "partition int, done_offset bigint, last_offset bigint, has_repeats boolean"
+    progress = Table(messages.sparkSession, f"{run.checkpoint}/progress", schema)
 
     def handle(batch: DataFrame, load: Load) -> None:
+        done = progress.read().select("partition", F.col("last_offset").alias("done_offset"))
+        offsets = batch.select("partition", "offset").unionByName(done, allowMissingColumns=True)
+        reached = offsets.groupBy("partition").agg(
+            F.max("done_offset").alias("done_offset"),
+            F.max(F.coalesce("offset", "done_offset")).alias("last_offset"),
+            (F.count("offset") > F.count_distinct("offset")).alias("has_repeats"),
+        )
+        progress.replace(reached, load)
+
         # There is one mark for each partition of the topic, whatever the traffic.
-        marks = consumed.read()
-        fresh = (
-            batch.join(F.broadcast(marks), "partition", "left")
-            .where(F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset")))
-            .select("partition", "offset", "value")
-            .dropDuplicates(["offset", "partition"])
+        marks = progress.read()
+        fresh = batch.join(F.broadcast(marks), "partition").where(
+            F.col("done_offset").isNull() | (F.col("offset") > F.col("done_offset"))
         )
+        # The values are shuffled only if a message came twice within this micro-batch.
+        if not marks.where("has_repeats").isEmpty():
+            fresh = fresh.dropDuplicates(["offset", "partition"])
         table.add(decode_messages(fresh), load)
-        offsets = batch.select("partition", "offset").union(marks).groupBy("partition")
-        consumed.replace(offsets.agg(F.max("offset").alias("last_offset")), load)
 
     return for_each_batch(messages, handle, run)
 

@@ -78,13 +78,14 @@ def test_files_are_archived_compacted_and_loaded_once(command, table):
 
 
 def test_daily_jobs_take_the_rows_of_their_day(command, table):
-    for job in ("validate", "merge-articles", "merge-words"):
+    for job in ("validate", "merge-articles", "merge-words", "themes"):
         for day in ("2025-03-04", "2025-03-05"):
             command(f"{job} --data ~/data --day {day} --output ~/{job}")
     command("merge-titles --data ~/data --output ~/titles")
     assert_rows(table("validate", "verdict"), [("accepted",)] * 3)
     assert_rows(table("merge-articles", "url", "title"), [("u", "The storm")])
     assert_rows(table("merge-words", "word", "count"), [("storm", 2), ("ends", 1)])
+    assert_rows(table("themes", "hour_start", "keywords"), [(at(), "storm, ends")])
     assert_rows(table("titles", "version_no", "title"), [(1, "The storm")])
 
 

@@ -53,7 +53,7 @@ def test_similarities_add_up_over_many_blocks(session, odd):
 
 def test_scores_too_many_to_broadcast_are_shuffled(session, odd):
     headlines, stop = read_headlines(session, odd), read_stop_list(session, odd)
-    result = word_graph.keyword_rank(headlines, stop, broadcast_words=0)
+    result = word_graph.keyword_rank(headlines, stop, broadcast_nodes=0, edges_per_part=4)
     assert_matches_sql(result.toArrow(), graphs.KEYWORD_RANK_SQL, odd)
 
 
