@@ -39,6 +39,7 @@ _OPTIONS = {
     "files": {"help": "folder of fetched *.xml, *.rss and *.atom files"},
     "output": {"help": "folder for the result"},
     "table": {"help": "folder of a table that a job has written"},
+    "live": {"help": "output folder of the live job"},
     "model": {"help": "folder of the model"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
     "day": {"type": date.fromisoformat, "help": "a finished UTC date, like 2025-03-05"},

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import SparkSession
 
 from ledeline.cli.common import PRINTED_ROWS, repeat, stop_words
-from ledeline.jobs.reporting import check_landing, refresh_dashboard, run_feed_report
+from ledeline.jobs import reporting
 from ledeline.jobs.summaries import PublishedSummaries, request_summary, summarise_hours
 from ledeline.plans.catalog import QUERIES
 from ledeline.sources.inputs import append_input, read_input
@@ -17,7 +17,7 @@ from ledeline.sources.text_service import configured_service
 
 def check(spark: SparkSession, *, landing: str, rows: int = PRINTED_ROWS) -> None:
     """Read the landing folder once, to tell bad data from a broken stream."""
-    check_landing(spark, landing).orderBy("rank", "section").show(rows, truncate=False)
+    reporting.check_landing(spark, landing).orderBy("rank", "section").show(rows, truncate=False)
 
 
 def dashboard(
@@ -31,7 +31,21 @@ def dashboard(
 ) -> None:
     """Rebuild the dashboard's panels from the landed files."""
     stop = stop_words(spark, data, stop_list)
-    repeat(spark, every, lambda: refresh_dashboard(spark, landing, output, stop))
+    repeat(spark, every, lambda: reporting.refresh_dashboard(spark, landing, output, stop))
+
+
+def live_dashboard(
+    spark: SparkSession,
+    *,
+    live: str,
+    output: str,
+    data: str | None = None,
+    stop_list: str = "long",
+    every: timedelta | None = None,
+) -> None:
+    """Rebuild the dashboard's panels from the live job's tables, however many files have landed."""
+    stop = stop_words(spark, data, stop_list)
+    repeat(spark, every, lambda: reporting.refresh_live_dashboard(spark, live, output, stop))
 
 
 def summarise(
@@ -71,7 +85,7 @@ def themes(
 def report(spark: SparkSession, *, data: str, output: str, stop_list: str = "long") -> None:
     """Land new polls, count them and publish the source and keyword report."""
     polls, feeds = (read_input(spark, data, name) for name in ("feed_polls", "feeds"))
-    run_feed_report(polls, feeds, stop_words(spark, data, stop_list), output)
+    reporting.run_feed_report(polls, feeds, stop_words(spark, data, stop_list), output)
 
 
 def run(
@@ -106,4 +120,15 @@ def show(spark: SparkSession, table: str, *, rows: int = PRINTED_ROWS) -> None:
     Table.open(spark, table).read().show(rows, truncate=False)
 
 
-COMMANDS = (check, dashboard, summarise, themes, report, run, queries, describe, show)
+COMMANDS = (
+    check,
+    dashboard,
+    live_dashboard,
+    summarise,
+    themes,
+    report,
+    run,
+    queries,
+    describe,
+    show,
+)

@@ -8,12 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledeline.jobs.ingest import ingest_polls
 from ledeline.operators.counts import SAMPLE_ROWS
-from ledeline.operators.reports import batch_report, dashboard_panels, feed_report
+from ledeline.operators.reports import batch_report, dashboard_panels, feed_report, panels
 from ledeline.operators.words import StopList
 from ledeline.sources.landing import read_landing, read_landing_tolerantly, stream_landing
 from ledeline.sources.scratch import scratch_scope
 from ledeline.sources.table import Table
 from ledeline.streaming import totals
+from ledeline.streaming.live import LiveCounts
 from ledeline.streaming.runner import Run, await_all
 
 logger = logging.getLogger(__name__)
@@ -35,10 +36,22 @@ def panel_table(spark: SparkSession, path: str) -> Table:
 
 def refresh_dashboard(spark: SparkSession, landing: str, output: str, stop: StopList) -> DataFrame:
     """Rebuild all panels from the same files, and replace the previous ones in one step."""
-    panels = panel_table(spark, output)
+    table = panel_table(spark, output)
     with scratch_scope(spark):
-        panels.replace(dashboard_panels(read_landing_tolerantly(spark, landing), stop))
-    return panels.read()
+        table.replace(dashboard_panels(read_landing_tolerantly(spark, landing), stop))
+    return table.read()
+
+
+def refresh_live_dashboard(spark: SparkSession, live: str, output: str, stop: StopList) -> None:
+    """Replace the panels by what the live job has counted, without reading any landed file.
+
+    They then follow the stream's rules: undecodable lines count in the total, and only closed
+    minutes are shown.
+    """
+    job, table = LiveCounts(spark, live), panel_table(spark, output)
+    with scratch_scope(spark):
+        words = stop.exclude(job.top_words.read())
+        table.replace(panels(job.by_source.read(), job.by_window.read(), words))
 
 
 def report_table(spark: SparkSession, path: str) -> Table:

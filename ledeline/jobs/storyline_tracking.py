@@ -90,6 +90,8 @@ class StorylineTracker:
                 .groupBy(_PERIOD, "title")
                 .agg(F.min("landed_at").alias("first_at"))
             )
+            if titles.isEmpty():
+                return False
             carried = self.words.read().where(period == _instant(tracked))
             groups = materialize(self._groups(titles, stop).union(carried))
             matches = materialize(self._matches(groups))

@@ -48,19 +48,25 @@ def batch_report(records: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_panels(records: DataFrame, stop: StopList) -> DataFrame:
+def panels(source_counts: DataFrame, minute_counts: DataFrame, word_counts: DataFrame) -> DataFrame:
     """All that the dashboard shows: the total, sources, minutes, top words and their digest."""
-    minute = floor_time("ts", MINUTE).alias("window_start")
-    counts = materialize(records.groupBy("source", minute, "title").count())
     return stack(
         "panel",
-        total=grand_total(counts),
-        source=_sum_by(counts, "source").dropna(),
-        minute=_sum_by(counts, "window_start").dropna(),
-        **_words_and_digest(sum_words(counts, stop)),
+        total=grand_total(source_counts),
+        source=source_counts.dropna(),
+        minute=minute_counts.dropna(),
+        **_words_and_digest(word_counts),
     )
 
 
+def dashboard_panels(records: DataFrame, stop: StopList) -> DataFrame:
+    """The ``panels`` of a set of records."""
+    minute = floor_time("ts", MINUTE).alias("window_start")
+    counts = materialize(records.groupBy("source", minute, "title").count())
+    by_source, by_minute = (_sum_by(counts, key) for key in ("source", "window_start"))
+    return panels(by_source, by_minute, sum_words(counts, stop))
+
+
 def feed_report(sources: DataFrame, source_counts: DataFrame, word_counts: DataFrame) -> DataFrame:
     """Each of ``sources`` with its count, 0 if it is silent, the top words and their digest."""
     silent = sources.select("source", F.lit(0).alias("count"))

@@ -65,9 +65,9 @@ def salted_join(
     """An inner join for keys that may have many rows on both sides.
 
     Such a key is small going in and large coming out, so adaptive execution cannot see the
-    skew. Both sides therefore give the key's number of rows in the column ``size``. Its left
-    rows are dealt into parts of about ``rows_per_salt``, and each part meets its own copy of the
-    right rows. Smaller keys are not copied.
+    skew. Both sides therefore carry the same estimate of the key's rows in the column ``size``.
+    Its left rows are dealt into parts of about ``rows_per_salt``, and each part meets its own copy
+    of the right rows. Smaller keys are not copied.
     """
     salts, keys = F.ceil(F.col(size) / rows_per_salt), [*on, "_salt"]
     partitions = busy_partitions(left)

@@ -28,7 +28,7 @@ def split_by_time(rows: DataFrame, time: str, parts: int) -> list[DataFrame]:
 
 
 def time_part(rows: DataFrame, time: str, parts: int) -> Column:
-    """The number of the range of ``split_by_time`` that a row falls in."""
+    """The range of ``split_by_time`` that a row falls in, counted from 1."""
     return sum((F.col(time) >= border).cast("int") for border in _borders(rows, time, parts))
 
 

@@ -55,8 +55,11 @@ def test_landed_headlines_are_counted_shown_and_summarised(command, table, capsy
     command("publish --data ~/data --output ~/summaries")
     assert_rows(table("summaries", "summary"), [("Leading keywords: storm, ends.",)])
     command("dashboard --landing ~/landing --output ~/panels")
-    command("show ~/panels")
-    assert "Leading keywords: storm, calm, ends." in capsys.readouterr().out
+    command("live-dashboard --live ~/live --output ~/live-panels")
+    for panels in ("panels", "live-panels"):
+        assert_rows(table(panels, "count").where("panel IN ('total', 'source')"), [(3,), (3,)])
+        command(f"show ~/{panels}")
+        assert "Leading keywords: storm, calm, ends." in capsys.readouterr().out
     command("check --landing ~/landing")
     assert "|total  |NULL |3 " in capsys.readouterr().out
 
@@ -89,6 +92,12 @@ def test_daily_jobs_take_the_rows_of_their_day(command, table):
     assert_rows(table("titles", "version_no", "title"), [(1, "The storm")])
 
 
+def test_open_minutes_and_unfinished_days_are_left_alone(command, caplog):
+    command("backfill ~/minutes --data ~/data")
+    command("track --data ~/data --output ~/storylines")
+    assert caplog.messages == ["repaired 0 windows", "there was nothing new"]
+
+
 def test_models_and_sketches_are_saved_for_later_use(spark, command, table, home):
     command("learn-topics --data ~/data --model ~/topics")
     command("assign-topics --data ~/data --day 2025-03-05 --model ~/topics --output ~/assigned")

@@ -1,6 +1,8 @@
 """Storylines keep their identity as they drift, split, merge and fade. The titles are made up."""
 
-from itertools import count
+from collections import Counter, defaultdict
+from datetime import datetime, timedelta
+from itertools import combinations, count
 
 import pytest
 
@@ -8,7 +10,7 @@ from ledeline.jobs.storyline_tracking import StorylineTracker
 from ledeline.operators.words import StopList
 from tests.compare import assert_rows, rows_of
 from tests.faults import crash_at_commit
-from tests.tables import at, frame, headline
+from tests.tables import at, frame, headline, read_table, stop_words, words_of
 
 # Per day: each story's words, its number of titles, and the storyline that it should belong to.
 DAYS = [
@@ -75,3 +77,59 @@ def test_planted_storylines_are_followed_however_the_input_is_cut(spark, tmp_pat
         for day, name, event, related in EVENTS
     ]
     assert_rows(tracker.events.read().drop("keywords"), expected)
+
+
+def word_groups(word_sets: list[set[str]]) -> list[Counter]:
+    """The connected groups of words that mostly occur together, with their counts."""
+    counts = Counter(word for words in word_sets for word in words)
+    pairs = Counter(pair for words in word_sets for pair in combinations(sorted(words), 2))
+    groups: list[set[str]] = []
+    for (a, b), both in pairs.items():
+        if both >= 3 and 4 * both >= counts[a] + counts[b] - both:
+            joined = {a, b}.union(*[group for group in groups if group & {a, b}])
+            groups = [group for group in groups if not group & joined] + [joined]
+    return [Counter({word: counts[word] for word in group}) for group in groups]
+
+
+def best_match(group: Counter, others: dict[str, Counter]) -> str | None:
+    common = {name: group & other for name, other in others.items() if len(group & other) >= 2}
+    return min(common, key=lambda name: (-common[name].total(), min(common[name])), default=None)
+
+
+def named_groups(day: datetime, groups: list[Counter], before: dict) -> dict[str, Counter]:
+    """The groups by storyline id, given those of the day before."""
+    new = {f"{day.isoformat()}/{max(sorted(group), key=group.get)}": group for group in groups}
+    heirs = {}
+    for old, group in before.items():
+        if (name := best_match(group, new)) and best_match(new[name], before) == old:
+            heirs[name] = old
+    return {heirs.get(name, name): group for name, group in new.items()}
+
+
+def best_storyline(words: set[str], today: dict, before: dict) -> str | None:
+    bids = []
+    for name in today.keys() | before.keys():
+        current = today.get(name, Counter())
+        shared = words & {*current, *before.get(name, ())}
+        if len(shared) >= 2:
+            bids.append((-len(shared), -sum(current[word] for word in shared), name))
+    return min(bids)[-1] if bids else None
+
+
+@pytest.mark.parametrize("query", ["storyline_tracking"])
+@pytest.mark.parametrize("data", ["odd", "sample", "empty"])
+def test_tracking_agrees_with_a_plain_day_by_day_version(result_of, folders, query, data):
+    stop, days = stop_words(folders[data]), defaultdict(dict)
+    for row in sorted(read_table(folders[data], "headlines"), key=lambda row: row.landed_at):
+        if row.title is not None:
+            day = row.landed_at.replace(hour=0, minute=0, second=0, microsecond=0)
+            days[day].setdefault(row.title, (row.landed_at, set(words_of(row.title, stop))))
+    storylines, expected = defaultdict(dict), {}
+    for day, titles in days.items():
+        before = storylines[day - timedelta(days=1)]
+        groups = word_groups([words for _, words in titles.values()])
+        today = storylines[day] = named_groups(day, groups, before)
+        for title, (first_at, words) in titles.items():
+            expected.setdefault(title, (title, first_at, best_storyline(words, today, before)))
+    result = result_of(query, data).select(["title", "first_at", "storyline_id"])
+    assert_rows(result, expected.values())
