@@ -20,6 +20,14 @@ from tests.tables import frame
 SCHEMA = "key string, step int, value bigint"
 
 
+@pytest.fixture(scope="module")
+def spark(spark):
+    """A session that keeps small shuffles in several partitions, as large ones would be."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 def series(values: list) -> dict[str | None, list]:
     random = Random(3)
     return {key: random.choices(values, k=n) for key, n in {"hot": 400, None: 25, "": 1}.items()}
@@ -73,6 +81,22 @@ def test_positions_run_through_all_partitions(spark):
     assert_rows(with_position(numbers, ["n"]), [(n, n + 1) for n in range(1_000)])
 
 
+def test_positions_survive_the_loss_of_shuffle_output(spark):
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker = environment.mapOutputTracker()
+
+    def shuffles() -> set[str]:
+        return set(tracker.shuffleStatuses().keySet().mkString(" ").split())
+
+    earlier = shuffles()
+    numbered = with_position(spark.range(5_000).select(F.hash("id").alias("n"), "id"), ["n", "id"])
+    first = sorted(numbered.collect())
+    for shuffle in map(int, shuffles() - earlier):
+        tracker.unregisterMapOutput(shuffle, 0, environment.blockManager().shuffleServerId())
+        assert not tracker.findMissingPartitions(shuffle).get().isEmpty()
+    assert sorted(numbered.collect()) == first
+
+
 @pytest.mark.parametrize("adaptive", ["true", "false"])
 def test_quantiles_are_exact_with_a_hot_group_and_a_hot_value(spark, adaptive):
     session = spark.newSession()
