@@ -81,3 +81,7 @@ def test_core_queries_scan_their_own_columns_once_and_stay_in_the_jvm(session, o
 def test_rankings_are_cut_before_they_are_shuffled(session, odd):
     assert "TakeOrderedAndProject" in plan_of(QUERIES["top_words"](session, odd))
     assert "15, Partial" in plan_of(QUERIES["keyword_prompts"](session, odd))
+
+
+def test_inline_stop_words_are_dropped_before_they_are_counted(session, odd):
+    assert re.search(r"Filter \(\d+\)\s+\+- Generate", plan_of(QUERIES["top_words"](session, odd)))
