@@ -1,37 +1,28 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledeline.sources.scratch import materialize, scratch_path, scratch_scope
 
-# A contracted graph with at most this many edges (4 MB) is finished in a single step.
-REMAINDER_EDGES = 250_000
-
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of ``edges`` (bigint ``a``, ``b``): one row of ``id``, ``component`` each.
 
     A component is named by one of its ids. In every pass each node joins the neighbour with
-    the least hash, which shrinks the graph by a constant share on average, so the passes grow
-    with the logarithm of its size, however long its chains. Hubs are safe: the passes consist of
-    partial aggregates and of joins to written tables.
+    the least hash, until no edge is left. That shrinks the graph by a constant share on average,
+    so the passes grow with the logarithm of its size, however long its chains. Hubs are safe: the
+    passes consist of partial aggregates and of joins to written tables.
     """
     spark = edges.sparkSession
     result = scratch_path(spark, "components")
     with scratch_scope(spark):
         graph = materialize(edges.select("a", "b"))
         merges = []
-        while True:
+        while not merges or not graph.isEmpty():
             merges.append(materialize(_pick_neighbours(graph, seed=len(merges))))
             graph = materialize(_contract(graph, merges[-1]))
-            remaining = graph.count()
-            if remaining <= remainder_edges:
-                break
-        labels = _finish(graph) if remaining else merges.pop()
+        labels = merges.pop()
         for merge in reversed(merges):
             later = labels.toDF("component", "final")
             labels = merge.join(later, "component", "left").select(
@@ -61,23 +52,3 @@ def _contract(graph: DataFrame, merge: DataFrame) -> DataFrame:
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         .distinct()
     )
-
-
-def _finish(remainder: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                least, other = sorted([root(a), root(b)])
-                parent[other] = least
-        nodes = list(parent)
-        yield pa.record_batch({"id": nodes, "component": [root(node) for node in nodes]})
-
-    return remainder.coalesce(1).mapInArrow(union_find, "id bigint, component bigint")

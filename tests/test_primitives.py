@@ -116,14 +116,13 @@ def test_quantiles_are_exact_with_a_hot_group_and_a_hot_value(spark, adaptive):
     assert_rows(exact_quantiles(rows, ["key"], "value", shares, below=F.col("value") < 0), expected)
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 1_000_000])
-def test_components_follow_long_chains_and_hubs(spark, remainder_edges):
+def test_components_follow_long_chains_and_hubs(spark):
     nodes = Random(1).sample(range(-(2**40), 2**40), 420)
     chain, star, ring, lonely = nodes[:150], nodes[150:410], nodes[410:419], nodes[419:]
     edges = [*pairwise(chain), *pairwise(ring + ring), *pairwise(lonely * 2)]
     edges += [(spoke, star[0]) for spoke in star[1:]]
     members = defaultdict(list)
-    labels = connected_components(frame(spark, edges, "a bigint, b bigint"), remainder_edges)
+    labels = connected_components(frame(spark, edges, "a bigint, b bigint"))
     for node, component in rows_of(labels):
         members[component].append(node)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, [chain, star, ring, lonely]))
