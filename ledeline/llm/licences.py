@@ -14,6 +14,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledeline.functions.english import LONG_STOP_WORDS
 from ledeline.llm.expressions import constant, let, neighbours
 from ledeline.llm.licence_texts import TEMPLATES
 
@@ -91,10 +92,11 @@ def _describe(licence: str, text: str, least_share: Fraction) -> dict:
 
 
 def _anchors(bigrams: list[str], fewest_shared: int) -> list[str]:
-    """Long words of a template, without all of which a passage cannot share enough bigrams."""
+    """Unusual words of a template, without all of which a passage cannot share enough bigrams."""
     left, anchors = [bigram.split() for bigram in bigrams], []
     while len(left) >= fewest_shared:
-        anchors.append(max((word for pair in left for word in pair), key=len))
+        words = (word for pair in left for word in pair)
+        anchors.append(max(words, key=lambda word: (word not in LONG_STOP_WORDS, len(word))))
         left = [pair for pair in left if anchors[-1] not in pair]
     return anchors
 
