@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding, with the merging done by Spark's higher-order functions.
 
-A task splits a batch of texts into words and lists the distinct ones as byte arrays. Spark folds
-the ranked merges over each of those once and strings the ids together for every text. Words are
-made distinct within a batch rather than across the corpus, so nothing is shuffled.
+A first pass lists the distinct words of the corpus as byte arrays. Spark folds the ranked merges
+over those that recur, and the outcome goes to all tasks. In the second pass a text takes the ids of
+its words from there, and the few other words are folded where they stand. No text is shuffled.
 """
 
 from base64 import b64decode, b64encode
@@ -19,12 +19,16 @@ from pyspark.sql import functions as F
 from ledeline.llm.arrays import bounds_of, lists, structs
 from ledeline.llm.expressions import constant, let, neighbours
 from ledeline.llm.merging import merge_pairs
+from ledeline.llm.rows import store
 from ledeline.llm.words import as_bytes, chunks, slices
 
 # The split pattern of GPT-2 and the vocabularies that follow it.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BATCH_BYTES = 20 << 20
+BATCH_BYTES = 4 << 20
+
+# The most frequent words, up to so many bytes of them, are sent to all tasks with their ids.
+COMMON_WORD_BYTES = 16 << 20
 
 # Folding takes time in the square of a word's length, so a longer word is first cut where its
 # tokens will end.
@@ -33,13 +37,12 @@ LONGEST_FOLDED_WORD = 256
 # The first bytes that white space can have in UTF-8.
 _MAY_BE_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r\xc2\xe1\xe2\xe3"))
 
+_IS_ALPHANUMERIC = bytes(bytes([byte]).isalnum() for byte in range(256))
+
 # Spark searches a map from end to end, so the rank map is a prime number of small ones.
 _RANK_MAPS = 32749
 
-_BATCH = (
-    "words array<array<tinyint>>, whole array<int>, "
-    "texts array<struct<doc_id: bigint, words: array<int>>>"
-)
+_STRETCHES = "doc_id bigint, known array<array<int>>, unknown array<array<tinyint>>"
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -48,34 +51,35 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {b64decode(token): int(rank) for token, rank in lines}
 
 
-def encode(docs: DataFrame, ranks: Mapping[bytes, int], batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame, ranks: Mapping[bytes, int], batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The ``doc_id`` and the token ``ids`` of every row, as tiktoken's ``encode_ordinary`` gives.
 
     A null or empty text has no ids, and the strings of special tokens are ordinary text.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for every byte")
+    rank_maps = _rank_maps(ranks)
+    common = _common_words(docs, ranks, batch_bytes).withColumn(
+        "ids", let(rank_maps, lambda maps: _fold(F.col("word"), ranks, maps))
+    )
+    known = docs.sparkSession.sparkContext.broadcast(_known_words(ranks, common.toArrow()))
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch["text"], batch_bytes):
-                yield _distinct_words(batch[part], ranks)
-
-    def encode_words(rank_maps: Column) -> Column:
-        def encode_word(word: Column, whole: Column) -> Column:
-            return F.when(whole.isNull(), _fold(word, ranks, rank_maps)).otherwise(F.array(whole))
-
-        return F.zip_with("words", "whole", encode_word)
-
-    def encode_texts(encoded: Column) -> Column:
-        def encode_text(text: Column) -> Column:
-            ids = F.flatten(F.transform(text["words"], lambda word: encoded[word]))
-            return F.struct(text["doc_id"].alias("doc_id"), ids.alias("ids"))
+                yield _stretches(batch[part], ranks, known.value)
 
-        return F.transform("texts", encode_text)
+    def complete(maps: Column) -> Column:
+        return F.zip_with(
+            "known",
+            "unknown",
+            lambda ids, word: F.when(F.size(word) > 0, _fold(word, ranks, maps)).otherwise(ids),
+        )
 
-    batches = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(split, _BATCH)
-    return batches.select(F.inline(let(let(_rank_maps(ranks), encode_words), encode_texts)))
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(look_up, _STRETCHES)
+    return texts.select("doc_id", F.flatten(let(rank_maps, complete)).alias("ids"))
 
 
 def decode(ids: Column, ranks: Mapping[bytes, int]) -> Column:
@@ -103,6 +107,11 @@ def _rank_maps(ranks: Mapping[bytes, int]) -> Column:
     return constant(maps, "array<map<string, int>>").cast("array<map<bigint, int>>")
 
 
+def _chain(*arrays: Column) -> Column:
+    """``concat`` of arrays, which inside a lambda is several times slower than this."""
+    return F.flatten(F.array(*arrays))
+
+
 def _fold(word: Column, ranks: Mapping[bytes, int], rank_maps: Column) -> Column:
     """The ids of a word, by merging its leftmost pair of lowest rank for as long as there is one.
 
@@ -112,7 +121,8 @@ def _fold(word: Column, ranks: Mapping[bytes, int], rank_maps: Column) -> Column
     """
     none = _no_rank(ranks)
     edge = F.array(F.lit(2 * none))
-    of_byte = constant([ranks[bytes([byte % 256])] + none for byte in range(-128, 128)], "array<int>")
+    signed_bytes = [bytes([byte % 256]) for byte in range(-128, 128)]
+    of_byte = constant([ranks[byte] + none for byte in signed_bytes], "array<int>")
 
     def rank_of(left: Column, right: Column) -> Column:
         key = F.shiftleft(left.cast("bigint"), 32) + right
@@ -120,12 +130,12 @@ def _fold(word: Column, ranks: Mapping[bytes, int], rank_maps: Column) -> Column
 
     def start(tokens: Column) -> Column:
         pairs = neighbours(tokens, lambda left, right: F.array(rank_of(left, right), right))
-        return F.concat(edge, F.flatten(pairs))
+        return _chain(edge, F.flatten(pairs))
 
     def merge_at(state: Column, at: Column) -> Column:
         joined = state[at - 1] + none
         middle = F.array(rank_of(state[at - 4], joined), joined, rank_of(joined, state[at + 2]))
-        merged = F.concat(F.slice(state, 1, at - 3), middle, F.slice(state, at + 3, F.size(state)))
+        merged = _chain(F.slice(state, 1, at - 3), middle, F.slice(state, at + 3, F.size(state)))
         return F.when(state[at - 1] < none, merged).otherwise(state)
 
     def step(state: Column, _: Column) -> Column:
@@ -136,42 +146,99 @@ def _fold(word: Column, ranks: Mapping[bytes, int], rank_maps: Column) -> Column
         places = F.sequence(F.lit(2), F.size(state) - 3, F.lit(2))
         return F.transform(places, lambda at: state[at] - none)
 
-    tokens = F.concat(edge, F.transform(word, lambda byte: of_byte[byte + 128]), edge)
+    tokens = _chain(edge, F.transform(word, lambda byte: of_byte[byte + 128]), edge)
     return F.aggregate(word, let(tokens, start), step, finish)
 
 
-def _distinct_words(docs: pa.RecordBatch, ranks: Mapping[bytes, int]) -> pa.RecordBatch:
-    """One row: the distinct words, the id of each that is a token, and the words of each text."""
-    runs, run_bounds = _runs(docs["text"])
-    parts = [_split_runs(runs.dictionary[part], ranks) for part in chunks(runs.dictionary)]
-    in_run = pa.chunked_array(parts, pa.list_(pa.binary())).combine_chunks()
+def _common_words(docs: DataFrame, ranks: Mapping[bytes, int], batch_bytes: int) -> DataFrame:
+    """Each ``word`` that recurs, or that recurs so often that ``COMMON_WORD_BYTES`` are enough."""
+
+    def count_in(texts: pa.Array) -> pa.Table:
+        words, numbers, _ = _split(texts, ranks)
+        return pa.table({"word": words, "count": np.bincount(numbers)})
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (batch["text"] for batch in batches):
+            parts = pa.concat_tables(count_in(texts[part]) for part in chunks(texts, batch_bytes))
+            words = parts["word"].combine_chunks().dictionary_encode()
+            counts = np.bincount(words.indices, parts["count"]).astype(np.int64)
+            yield pa.record_batch({"word": _byte_arrays(words.dictionary), "count": counts})
+
+    by_batch = docs.select("text").mapInArrow(count_words, "word array<tinyint>, count bigint")
+    counted = store(by_batch.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1"))
+    tier = F.floor(8 * F.log2("count"))
+    sizes = counted.groupBy(tier.alias("tier")).agg(F.sum(F.size("word")).alias("size")).toArrow()
+    sizes = sizes.sort_by([("tier", "descending")])
+    too_rare = sizes["tier"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > COMMON_WORD_BYTES]
+    common = counted.where(tier > int(too_rare.max(initial=0))).select("word")
+    return common.repartition(docs.sparkSession.sparkContext.defaultParallelism)
+
+
+def _known_words(ranks: Mapping[bytes, int], folded: pa.Table) -> pa.Table:
+    """The ``ids`` of each ``word`` that needs no folding: those given, and all tokens."""
+    tokens = pa.array(ranks, pa.large_binary())
+    own_ids = lists(np.arange(len(ranks) + 1), pa.array(ranks.values(), pa.int32()))
+    byte_arrays = folded["word"].combine_chunks()
+    words = slices(byte_arrays.values.to_numpy().tobytes(), byte_arrays.offsets.to_numpy())
+    others = pa.table({"word": words, "ids": folded["ids"].cast(own_ids.type)})
+    others = others.filter(pc.invert(pc.is_in(words, tokens)))
+    return pa.concat_tables([pa.table({"word": tokens, "ids": own_ids}), others]).combine_chunks()
+
+
+def _stretches(docs: pa.RecordBatch, ranks: Mapping[bytes, int], known: pa.Table) -> pa.RecordBatch:
+    """Each text as stretches, which hold either the ids of known words or one unknown word."""
+    words, numbers, text_bounds = _split(docs["text"], ranks)
+    in_batch = pc.index_in(known["word"], words).combine_chunks()
+    in_known = pc.inverse_permutation(in_batch, max_index=len(words))[:-1]
+    is_unknown = in_known.is_null().to_numpy(zero_copy_only=False)
+    ids = known["ids"].take(in_known).combine_chunks().take(numbers)
+    unknown = np.flatnonzero(is_unknown[numbers])
+    edges = np.unique(np.concatenate([text_bounds, unknown, unknown + 1]))
+    to_fold = _byte_arrays(pc.if_else(is_unknown, words, b"").take(numbers[edges[:-1]]))
+    by_text = np.searchsorted(edges, text_bounds)
+    return pa.record_batch(
+        {
+            "doc_id": docs["doc_id"],
+            "known": lists(by_text, lists(ids.offsets.take(edges), ids.values)),
+            "unknown": lists(by_text, to_fold),
+        }
+    )
+
+
+def _byte_arrays(words: pa.Array) -> pa.ListArray:
+    bounds = bounds_of(pc.binary_length(words).to_numpy())
+    return lists(bounds, np.frombuffer(words.buffers()[2] or b"", np.int8, bounds[-1]))
+
+
+def _split(texts: pa.Array, ranks: Mapping[bytes, int]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words, the number of every word among them, and where each text begins."""
+    runs, run_bounds = _runs(texts)
+    distinct, places = runs.dictionary, np.arange(len(runs.dictionary) + 1)
+    is_one_word = pc.match_substring_regex(distinct.view(pa.large_string()), r"^ ?\pL+$")
+    is_long = pc.binary_length(distinct).to_numpy() > LONGEST_FOLDED_WORD
+    others = np.flatnonzero(is_long | ~is_one_word.to_numpy(zero_copy_only=False))
+    in_run = pa.concat_arrays([lists(places, distinct), _split_runs(distinct.take(others), ranks)])
+    places[others] = len(distinct) + np.arange(len(others))
+    in_run = in_run.take(places[:-1])
     words = in_run.values.dictionary_encode()
-    in_order = pa.ListArray.from_arrays(in_run.offsets, words.indices).take(runs.indices)
-    in_text = pa.ListArray.from_arrays(in_order.offsets.take(run_bounds), in_order.values)
-
-    distinct = words.dictionary
-    word_bounds = bounds_of(pc.binary_length(distinct).to_numpy())
-    word_bytes = np.frombuffer(distinct.buffers()[2] or b"", np.int8, word_bounds[-1])
-    columns = {
-        "words": lists(word_bounds, word_bytes),
-        "whole": pa.array(ranks.values(), pa.int32()).take(pc.index_in(distinct, pa.array(ranks))),
-        "texts": structs({"doc_id": docs["doc_id"], "words": in_text}),
-    }
-    return pa.record_batch({name: lists([0, len(all_)], all_) for name, all_ in columns.items()})
+    in_order = lists(in_run.offsets, words.indices).take(runs.indices)
+    return words.dictionary, in_order.values.to_numpy(), in_order.offsets.to_numpy()[run_bounds]
 
 
 def _runs(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut the texts before each last space of a gap, and tell at which run each text begins.
+    """Cut the texts where a word is sure to begin, and tell at which run each text does.
 
-    A word always begins there, so the pattern need only be tried on the distinct runs.
+    That is before the last space of a gap, and at any ASCII character that ends a run of ASCII
+    letters and digits. The pattern then need only be tried on the distinct runs.
     """
     encoded = as_bytes(texts)
     data, offsets = b"".join(encoded), bounds_of(np.fromiter(map(len, encoded), np.int64))
     values = np.frombuffer(data, np.uint8)
-    spaces = np.flatnonzero(values[:-1] == ord(" "))
+    is_alphanumeric = np.frombuffer(data.translate(_IS_ALPHANUMERIC), bool)
     is_edge = np.zeros(len(data) + 1, bool)
-    is_edge[spaces] = ~_MAY_BE_SPACE[values[1:][spaces]]
-    is_edge[offsets] = True
+    is_edge[1:-1] = is_alphanumeric[:-1] & ~is_alphanumeric[1:] & (values[1:] < 0x80)
+    spaces = np.flatnonzero(values[:-1] == ord(" "))
+    is_edge[spaces[~_MAY_BE_SPACE[values[1:][spaces]]]] = is_edge[offsets] = True
     edges = np.flatnonzero(is_edge)
     return slices(data, edges).dictionary_encode(), np.searchsorted(edges, offsets)
 
@@ -192,4 +259,4 @@ def _split_runs(runs: pa.Array, ranks: Mapping[bytes, int]) -> pa.ListArray:
             words += cut_long(word) if is_long else [word]
         return words
 
-    return pa.array(map(split, runs.to_pylist()), pa.list_(pa.binary()))
+    return pa.array(map(split, runs.to_pylist()), pa.list_(pa.large_binary()))

@@ -14,9 +14,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once.
 
     Spark shares no work inside a lambda: it would compute the value anew for every mention and
-    every array element.
+    every array element. A fold over nothing hands its start value straight to its last step.
     """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def constant(value: list | dict, data_type: str) -> Column:

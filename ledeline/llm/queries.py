@@ -26,10 +26,6 @@ N_SHARDS = 16
 CONTEXT_TOKENS = 2048
 
 
-def _list_digest(values: Column) -> Column:
-    return F.sha2(F.array_join(values.cast("array<string>"), ","), 256)
-
-
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle the corpus into 16 shards, and list where each document was written.
 
@@ -132,7 +128,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return byte_bpe.encode(read_documents(spark, data_dir), ranks).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        _list_digest(F.col("ids")).alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
     )
 
@@ -217,7 +213,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_words",
         matched_words(F.col("matches")).alias("n_hit"),
         F.size(item_ids).cast("bigint").alias("n_items"),
-        _list_digest(F.sort_array(item_ids)).alias("items_sha256"),
+        F.sha2(F.array_join(F.sort_array(item_ids), ","), 256).alias("items_sha256"),
         (F.size("matches") > 0).alias("contaminated"),
         F.coalesce(F.array_max("matches.length"), F.lit(0)).alias("longest_match"),
     )
