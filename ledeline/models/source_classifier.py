@@ -11,29 +11,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledeline.functions.text import tokens
 from ledeline.functions.times import DAY, floor_time
 from ledeline.operators.sightings import distinct_headlines
-from ledeline.operators.words import StopList
-from ledeline.primitives.partitioning import busy_partitions
+from ledeline.operators.words import StopList, each_word
 from ledeline.primitives.ranking import top_k
 from ledeline.sources.scratch import materialize, with_ids
 
-# Every title holds this word once. It counts a source's titles, and so carries its prior.
-_INTERCEPT = ""
-
-
-def _features(titled: DataFrame, stop: StopList) -> DataFrame:
-    words = F.explode(F.array_append(tokens("title"), _INTERCEPT))
-    return stop.exclude(titled.withColumn("word", words).drop("title"))
-
 
 @dataclass(frozen=True)
 class SourceClassifier:
-    """A title's log-probability is ``length * unseen`` plus a ``boost`` for each of its words.
+    """A title's log-probability is ``prior + length * unseen`` plus a ``boost`` for each word.
 
-    ``sources`` holds each source's ``unseen``. ``words`` lists for each word the ``boosts`` of
-    the sources that have used it.
+    ``sources`` holds each source's ``prior`` and ``unseen``. ``words`` repeats them with the
+    ``boost`` of every word that the source has used.
     """
 
     sources: DataFrame
@@ -42,25 +32,18 @@ class SourceClassifier:
     @classmethod
     def train(cls, examples: DataFrame, stop: StopList, path: str) -> SourceClassifier:
         """Learn from ``source`` and ``title``, and save the model in the new folder ``path``."""
-        is_word, count = F.col("word") != _INTERCEPT, F.col("count")
-        uses = materialize(_features(examples, stop).groupBy("source", "word").count())
-        vocabulary = uses.agg(F.greatest(F.count_distinct("word") - 1, F.lit(1))).scalar()
+        uses = materialize(each_word(examples, stop).groupBy("source", "word").count())
+        vocabulary = uses.agg(F.greatest(F.count_distinct("word"), F.lit(1))).scalar()
+        volumes = uses.groupBy("source").agg(F.sum("count").alias("volume"))
         sources = materialize(
-            uses.groupBy("source")
-            .agg(F.sum(F.when(is_word, count).otherwise(0)).alias("volume"))
-            .select(
-                "source",
-                F.monotonically_increasing_id().alias("source_id"),
-                (-F.log(F.col("volume") + vocabulary)).alias("unseen"),
-            ),
+            examples.groupBy("source")
+            .agg(F.log(F.count("*")).alias("prior"))
+            .join(volumes, "source", "left")
+            .fillna({"volume": 0})
+            .select("source", "prior", (-F.log(F.col("volume") + vocabulary)).alias("unseen")),
             f"{path}/sources",
         )
-        boost = F.when(is_word, F.log1p(count)).otherwise(F.log(count)).alias("boost")
-        words = (
-            uses.join(sources, "source")
-            .groupBy("word")
-            .agg(F.collect_list(F.struct("source_id", boost)).alias("boosts"))
-        )
+        words = uses.join(sources, "source").withColumn("boost", F.log1p("count")).drop("count")
         return cls(sources, materialize(words, f"{path}/words"))
 
     @classmethod
@@ -69,28 +52,42 @@ class SourceClassifier:
         return cls(spark.read.parquet(f"{path}/sources"), spark.read.parquet(f"{path}/words"))
 
     def predict(self, rows: DataFrame, stop: StopList) -> DataFrame:
-        """Add ``predicted_source`` to rows with a ``title``. Words new to the model are ignored."""
+        """Add ``predicted_source`` to rows with a ``title``. Words new to the model are ignored.
+
+        Only the sources that have used one of a title's words are scored for it. Of all others,
+        only the one that is likeliest for its length can win.
+        """
         numbered = with_ids(rows)
-        # With a title's words in one task, its scores for all sources never cross the network.
-        known = (
-            _features(numbered.select("id", "title"), stop)
-            .repartition(busy_partitions(rows), "id")
-            .join(self.words, "word")
-            .withColumn("length", F.count("*").over(Window.partitionBy("id")) - 1)
+        titles = numbered.select("id", "title").dropna()
+        known = materialize(
+            each_word(titles, stop)
+            .join(self.words, "word", "left_semi")
+            .withColumn("length", F.count("*").over(Window.partitionBy("id")))
+        )
+        unboosted = F.col("prior") + F.col("length") * F.col("unseen")
+        sharing = (
+            known.join(self.words, "word")
+            .groupBy("id", "source")
+            .agg((F.max(unboosted) + F.sum("boost")).alias("score"))
         )
-        scores = (
-            known.select("id", "length", F.inline("boosts"))
-            .groupBy("id", "length", "source_id")
-            .agg(F.sum("boost").alias("boost"))
-            .join(self.sources, "source_id")
-            .withColumn("score", F.col("length") * F.col("unseen") + F.col("boost"))
+        lengths = known.agg(F.array_append(F.collect_set("length"), F.lit(0).cast("long"))).scalar()
+        by_length = self.sources.withColumn("length", F.explode(lengths))
+        defaults = materialize(_best(by_length.withColumn("score", unboosted), "length"))
+        others = (
+            titles.join(known.select("id", "length").distinct(), "id", "left")
+            .fillna({"length": 0})
+            .join(defaults, "length")
         )
-        # Nine decimals hide the order of summation, so that ties break alike in every run.
-        best = top_k(scores, 1, [F.rint(F.col("score") * 1e9).desc(), "source"], ["id"])
+        best = _best(sharing.union(others.select(sharing.columns)), "id")
         winners = materialize(best.select("id", F.col("source").alias("predicted_source")))
         return numbered.join(winners, "id", "left").drop("id")
 
 
+def _best(scores: DataFrame, per: str) -> DataFrame:
+    # Nine decimals hide the order of summation, so that ties break alike in every run.
+    return top_k(scores, 1, [F.rint(F.col("score") * 1e9).desc(), "source"], [per])
+
+
 def attribute_sources(headlines: DataFrame, stop: StopList, output: str) -> DataFrame:
     """Train on all landing days but the last, and return predictions for that day's headlines.
 

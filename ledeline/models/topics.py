@@ -1,19 +1,15 @@
 """Broad themes of titles, by spherical k-means (Dhillon and Modha, 2001).
 
 MLlib's k-means starts from single titles, which share no word with most others, so one cluster
-takes nearly everything. Here each topic starts from one of the commonest words and keeps only
-its heaviest words. That fixes the model's size whatever the vocabulary, so it travels with the
-tasks, and an iteration is one scan whose only shuffle holds partial sums per topic and word.
+takes nearly everything. Here each topic starts from one of the commonest words and spreads through
+the titles that share words with it. The centres are a table over the whole vocabulary, and titles
+are assigned by a join with it.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +20,9 @@ from ledeline.operators.words import StopList, leading
 from ledeline.sources.scratch import materialize
 
 TOPICS = 12
-WORDS_PER_TOPIC = 200
 
-_MODEL_SCHEMA = pa.schema({"topic": pa.int32(), "word": pa.string(), "weight": pa.float64()})
-
-# Stands beside a topic's words for the number of its titles.
-_SIZE = ""
+# Weights are whole numbers of this many to the unit, so that no sum depends on its order.
+_UNIT = 10**6
 
 
 def title_word_sets(headlines: DataFrame, stop: StopList) -> DataFrame:
@@ -40,76 +33,72 @@ def title_word_sets(headlines: DataFrame, stop: StopList) -> DataFrame:
 
 @dataclass(frozen=True)
 class TopicModel:
-    """Rows of ``topic``, ``word`` and ``weight``: at most ``WORDS_PER_TOPIC`` for each topic."""
+    """Rows of ``topic``, ``word`` and ``weight``, for every word of a topic's titles."""
 
-    centres: pd.DataFrame
+    centres: DataFrame
 
     @classmethod
     def train(
-        cls, titles: DataFrame, topics: int = TOPICS, tolerance: float = 0.05, iterations: int = 10
+        cls, titles: DataFrame, topics: int = TOPICS, tolerance: float = 0.03, iterations: int = 10
     ) -> TopicModel:
-        """Learn from ``title_word_sets``, until cohesion grows by less than ``tolerance``."""
-        seeds = leading(count_set_words(titles), topics).toPandas()
-        model = cls(pd.DataFrame({"topic": seeds["rank"] - 1, "word": seeds.word, "weight": 1.0}))
-        best = 0.0
+        """Learn from ``title_word_sets``, until cohesion grows by less than ``tolerance``.
+
+        Titles that are near no topic by then join the smallest, whose centre takes in their words.
+        """
+        seeds = leading(count_set_words(titles), topics)
+        seeded = seeds.select((F.col("rank") - 1).alias("topic"), "word", F.lit(1).alias("weight"))
+        assigned, best = materialize(cls(materialize(seeded)).assign(titles)), 0.0
         for _ in range(iterations):
-            centres, cohesion = _centres(_heaviest_words(model.assign(titles)).toPandas())
-            model = cls(centres)
+            centres, cohesion = _centres(assigned.dropna(subset="topic"))
+            assigned = materialize(cls(centres).assign(titles))
             if cohesion <= best * (1 + tolerance):
                 break
             best = cohesion
-        return model
+        sizes = assigned.dropna(subset="topic").groupBy("topic").count()
+        smallest = sizes.agg(F.min(F.struct("count", "topic"))["topic"]).head()[0] or 0
+        return cls(_centres(assigned.fillna({"topic": smallest}))[0])
 
-    def save(self, spark: SparkSession, path: str) -> None:
+    def save(self, path: str) -> None:
         """Write the model to the new folder ``path``."""
-        centres = pa.Table.from_pandas(self.centres, _MODEL_SCHEMA)
-        spark.createDataFrame(centres).coalesce(1).write.parquet(path)
+        self.centres.write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TopicModel:
         """The model that was saved under ``path``."""
-        return cls(spark.read.parquet(path).toPandas())
+        return cls(spark.read.parquet(path))
 
     def assign(self, titles: DataFrame) -> DataFrame:
-        """Add the nearest ``topic`` to ``title_word_sets``; those near none are dealt out."""
-        topics = int(max(self.centres.topic, default=0)) + 1
-        places, vocabulary = pd.factorize(self.centres.word)
-        weights = np.zeros((len(vocabulary), topics))
-        weights[places, self.centres.topic] = self.centres.weight
-        known_words = pa.array(vocabulary, pa.string())
-
-        @F.arrow_udf("int")
-        def nearest(word_sets: pa.Array) -> pa.Array:
-            found = pc.index_in(word_sets.flatten(), known_words)
-            holders = pc.list_parent_indices(word_sets).filter(found.is_valid())
-            closeness = np.zeros((len(word_sets), topics))
-            np.add.at(closeness, holders.to_numpy(), weights[found.drop_null().to_numpy()])
-            return pa.array(closeness.argmax(axis=1), pa.int32(), mask=~closeness.any(axis=1))
-
-        dealt = F.pmod(F.hash("words"), F.lit(topics))
-        return titles.withColumn("topic", F.coalesce(nearest("words"), dealt))
-
-
-def _heaviest_words(assigned: DataFrame) -> DataFrame:
-    """The largest entries (``mass``) of each topic's summed title vectors, and its size."""
-    mass = F.when(F.col("word") == _SIZE, 1).otherwise(1 / F.sqrt(F.size("words")))
-    sums = (
-        assigned.withColumn("word", F.explode(F.array_append("words", _SIZE)))
+        """Add the nearest ``topic`` to ``title_word_sets``; null if the model knows no word."""
+        nearest = (
+            titles.select("title", F.explode("words").alias("word"))
+            .join(self.centres, "word")
+            .groupBy("title", "topic")
+            .agg((-F.sum("weight")).alias("distance"))
+            .groupBy("title")
+            .agg(F.min(F.struct("distance", "topic"))["topic"].alias("topic"))
+        )
+        return titles.join(nearest, "title", "left")
+
+
+def _centres(assigned: DataFrame) -> tuple[DataFrame, float]:
+    """Unit vectors, less a handicap for crowded topics, and the sum of their former lengths."""
+    n_words, mass = F.size("words"), F.col("mass").cast("double")
+    sums = materialize(
+        assigned.withColumn("word", F.explode("words"))
         .groupBy("topic", "word")
-        # Single precision hides the order of summation, so that ties break alike in every run.
-        .agg(F.sum(mass).cast("float").cast("double").alias("mass"))
+        .agg(
+            F.sum(F.ceil(_UNIT / F.sqrt(n_words))).alias("mass"),
+            F.count_if(F.col("word") == F.get("words", 0)).alias("titles"),
+        )
     )
-    return leading(sums, WORDS_PER_TOPIC + 1, ["topic"], by="mass")
-
-
-def _centres(heaviest: pd.DataFrame) -> tuple[pd.DataFrame, float]:
-    """Unit vectors, less a handicap for crowded topics, and the sum of their former lengths."""
-    sizes = heaviest[heaviest.word == _SIZE].set_index("topic").mass
-    words = heaviest[heaviest.word != _SIZE]
-    lengths = np.sqrt((words.mass**2).groupby(words.topic).sum())
-    scales = (1 - (sizes / sizes.sum()) ** 2) / lengths
-    centres = words[["topic", "word"]].assign(weight=words.mass * words.topic.map(scales))
-    return centres, lengths.sum()
+    totals = sums.groupBy("topic").agg(F.sqrt(F.sum(mass * mass)), F.sum("titles"))
+    topics = totals.toDF("topic", "length", "titles").toPandas()
+    scales = (1 - (topics.titles / topics.titles.sum()) ** 2) / topics.length
+    scale = F.lit(0.0)
+    for topic, factor in zip(topics.topic.tolist(), scales.tolist()):
+        scale = F.when(F.col("topic") == topic, factor).otherwise(scale)
+    weight = F.ceil(_UNIT * mass * scale).alias("weight")
+    return sums.select("topic", "word", weight), topics.length.sum() / _UNIT
 
 
 def describe_topics(assigned: DataFrame) -> DataFrame:

@@ -19,16 +19,14 @@ from ledeline.sources.scratch import materialize
 _CONTEXT_SMOOTHING = 0.75
 
 
-def word_vectors(
-    titles: DataFrame, stop: StopList, reach: int = 5, min_count: int = 2
-) -> DataFrame:
+def word_vectors(titles: DataFrame, stop: StopList, reach: int = 5) -> DataFrame:
     """Unit vectors, as rows of ``word``, ``context`` and ``value``.
 
-    A context is a word that stands at most ``reach`` places away ``min_count`` or more times;
-    a single meeting is mostly chance.
+    A context is any word that stands at most ``reach`` places away. Rare meetings are largely
+    chance, so the information of ``n`` meetings is damped by ``n / (n + 1)``.
     """
-    near = neighbour_counts(titles, stop, reach).withColumnRenamed("neighbour", "context")
-    counts = materialize(near.where(F.col("weight") >= min_count))
+    near = neighbour_counts(titles, stop, reach)
+    counts = materialize(near.withColumnRenamed("neighbour", "context"))
     totals = materialize(counts.groupBy("word").agg(F.sum("weight").alias("total")))
     smoothed = F.pow("total", _CONTEXT_SMOOTHING)
     chances = totals.select("word", smoothed / totals.agg(F.sum(smoothed)).scalar())
@@ -38,6 +36,7 @@ def word_vectors(
         .join(chances.toDF("context", "chance"), "context")
         .withColumn("value", F.log(F.col("weight") / F.col("total") / F.col("chance")))
         .where(value > 0)
+        .withColumn("value", value * F.col("weight") / (F.col("weight") + 1))
     )
     lengths = materialize(entries.groupBy("word").agg(F.sqrt(F.sum(value * value)).alias("length")))
     unit = (value / F.col("length")).alias("value")

@@ -3,16 +3,14 @@
 Titles are compared by their wording: their words in order, without case or stop words.
 """
 
-from fractions import Fraction
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledeline.functions.times import seconds_between
 from ledeline.operators.sightings import distinct_headlines
 from ledeline.operators.words import StopList
+from ledeline.primitives.ordered import Ordering, sum_before
 from ledeline.primitives.partitioning import salted_join
-from ledeline.primitives.quantiles import exact_quantiles
 from ledeline.sources.scratch import materialize
 
 
@@ -44,8 +42,9 @@ def shared_headlines(headlines: DataFrame, stop: StopList) -> DataFrame:
 def source_lead_lag(headlines: DataFrame, stop: StopList) -> DataFrame:
     """For every two sources with common wordings: who is first how often, and the median lead.
 
-    An exact median needs the lead of each common wording. They are taken only after repeats
-    and unshared wordings are gone, and a wording with many sources is split over many tasks.
+    Leads are taken only after repeats and unshared wordings are gone, and a wording with many
+    sources is split over many tasks. They are never stored: a first pass counts them into
+    logarithmic buckets, and a second one orders only the bucket that holds the exact median.
     """
     # A wording has at most one row per source here, however often it landed.
     shared = materialize(
@@ -58,9 +57,22 @@ def source_lead_lag(headlines: DataFrame, stop: StopList) -> DataFrame:
     leads = (
         salted_join(side_a, side_b, ["wording"], size="carriers")
         .where(F.col("source_a") < F.col("source_b"))
-        .withColumns({"lead": seconds_between("at_a", "at_b"), "tie_break": F.hash("wording")})
-        .select(*pair, "lead", "tie_break")
+        .select(*pair, seconds_between("at_a", "at_b").alias("lead"))
+        .withColumn("bucket", F.signum(lead).cast("int") * F.ceil(4 * F.log1p(F.abs(lead))))
+    )
+    count, bucket, of_pair = F.col("count"), F.col("bucket"), Window.partitionBy(*pair)
+    tallies = {"shared": F.lit(True), "a_first": bucket > 0, "b_first": bucket < 0}
+    totals = {name: F.sum(count * held.cast("int")).over(of_pair) for name, held in tallies.items()}
+    below = F.sum(count).over(of_pair.orderBy(bucket)) - count
+    middle = materialize(
+        leads.groupBy(*pair, bucket)
+        .count()
+        .withColumns(totals)
+        .withColumn("place", F.ceil(F.col("shared") / 2) - below)
+        .where(F.col("place").between(1, count))
+        .drop("count")
     )
-    median = {"median_lead_seconds": Fraction(1, 2)}
-    summary = exact_quantiles(leads, pair, "lead", median, a_first=lead > 0, b_first=lead < 0)
-    return summary.withColumnRenamed("count", "shared")
+    near = leads.join(middle, [*pair, "bucket"]).groupBy(*pair, *tallies, "place", lead).count()
+    ranked = Ordering(pair, ["lead"]).accumulate(materialize(near), below=sum_before(count))
+    is_median = (F.col("place") - F.coalesce("below", F.lit(0))).between(1, count)
+    return ranked.where(is_median).select(*pair, *tallies, lead.alias("median_lead_seconds"))

@@ -49,7 +49,7 @@ def headline_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     stop = read_stop_list(spark, data_dir)
     titles = topics.title_word_sets(read_headlines(spark, data_dir), stop)
     model = topics.TopicModel.train(titles)
-    model.save(spark, scratch_path(spark, "topic-model"))
+    model.save(scratch_path(spark, "topic-model"))
     return topics.describe_topics(model.assign(titles)).select("title", "topic", "keywords")
 
 
@@ -83,10 +83,10 @@ def spread_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_model.backtest(read_headlines(spark, data_dir), stop, model_path)
 
 
-def related_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten nearest words of each of the 50 commonest, by word vectors learnt from all titles.
+def related_words(spark: SparkSession, data_dir: str, keywords: int = 50) -> DataFrame:
+    """The ten nearest words of the commonest ``keywords``, by word vectors learnt from all titles.
 
     Words are near if they keep the same company, so a keyword's neighbours widen it into a theme.
     """
     stop, vectors_path = read_stop_list(spark, data_dir), scratch_path(spark, "word-vectors")
-    return word_vectors.related_words(read_headlines(spark, data_dir), stop, vectors_path)
+    return word_vectors.related_words(read_headlines(spark, data_dir), stop, vectors_path, keywords)

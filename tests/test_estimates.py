@@ -217,16 +217,15 @@ def test_related_words_are_the_nearest_by_dense_cosine(result_of, rows, stop, qu
         if word != other
     )
     keywords = sorted(counts, key=lambda word: (-counts[word], word))[:50]
-    contexts = {pair: count for pair, count in meetings.items() if count >= 2}
-    vocabulary = sorted({word for word, _ in contexts}.union(keywords))
+    vocabulary = sorted({word for word, _ in meetings}.union(keywords))
     index = {word: place for place, word in enumerate(vocabulary)}
     near = np.zeros((len(index), len(index)))
-    for (word, context), count in contexts.items():
+    for (word, context), count in meetings.items():
         near[index[word], index[context]] = count
     totals = near.sum(axis=1)
     with np.errstate(divide="ignore", invalid="ignore"):
         chances = totals**0.75 / (totals**0.75).sum()
-        vectors = np.fmax(np.log(near / totals[:, None] / chances), 0)
+        vectors = np.fmax(np.log(near / totals[:, None] / chances), 0) * near / (near + 1)
         vectors = np.nan_to_num(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
     expected = []
     for keyword in keywords:

@@ -26,13 +26,21 @@ ROWS = [
 
 def test_a_saved_topic_model_assigns_later_titles(spark, tmp_path):
     trained = TopicModel.train(title_word_sets(frame(spark, ROWS), StopList()), topics=2)
-    trained.save(spark, str(tmp_path / "model"))
+    trained.save(str(tmp_path / "model"))
     later = frame(spark, map(headline, ["Frost tonight", "debt, bonds and rain", "42"]))
     model = TopicModel.load(spark, str(tmp_path / "model"))
     assigned = model.assign(title_word_sets(later, StopList()))
     assert_rows(assigned.drop("words"), [("debt, bonds and rain", 0), ("Frost tonight", 1)])
 
 
+def test_every_training_word_is_in_the_topic_model_and_no_topic_is_guessed(spark):
+    titles = title_word_sets(frame(spark, [*ROWS[1:], headline("lonely remark")]), StopList())
+    model = TopicModel.train(titles, topics=2)
+    assert model.centres.count() == 14
+    later = title_word_sets(frame(spark, map(headline, ["remark", "unheard"])), StopList())
+    assert_rows(model.assign(later).drop("words"), [("remark", 1), ("unheard", None)])
+
+
 def test_titles_without_a_source_are_attributed_by_the_saved_classifier(spark, tmp_path):
     newest = headline("unheard of debt", "newcomer", landed_at=at(days=1))
     rows = frame(spark, [*ROWS, newest, headline("frost", None), headline("frost", None)])
