@@ -16,10 +16,17 @@ logger = logging.getLogger(__name__)
 
 def poll(spark: SparkSession, *, data: str, landing: str, every: timedelta | None = None) -> None:
     """Fetch every registered feed, record the answers in feed_polls and land their entries."""
+    caught_up = False
 
+    # Earlier polls are looked at only on starting and after a failure.
     def fetch_and_land() -> None:
-        append_input(poll_feeds(read_input(spark, data, "feeds")), data, "feed_polls")
-        ingest(spark, data=data, landing=landing)
+        nonlocal caught_up
+        only_new, caught_up = caught_up, False
+        polls = poll_feeds(read_input(spark, data, "feeds"))
+        append_input(polls, data, "feed_polls")
+        pending = polls if only_new else read_input(spark, data, "feed_polls")
+        logger.info("landed %d polls", ingest_polls(pending, landing))
+        caught_up = True
 
     repeat(spark, every, fetch_and_land)
 

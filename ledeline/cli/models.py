@@ -7,14 +7,14 @@ from pyspark.sql import SparkSession
 from ledeline.models import source_classifier, spread_prediction, topics, word_vectors
 from ledeline.operators import sketches
 from ledeline.plans.common import read_headlines, read_stop_list
-from ledeline.sources.loads import on_day
+from ledeline.sources.loads import on_day, on_finished_day
 from ledeline.sources.table import Load
 
 
 def learn_topics(spark: SparkSession, *, data: str, model: str) -> None:
     """Learn broad themes from all titles."""
     titles = topics.title_word_sets(read_headlines(spark, data), read_stop_list(spark, data))
-    topics.TopicModel.train(titles).save(spark, model)
+    topics.TopicModel.train(titles).save(model)
 
 
 def assign_topics(spark: SparkSession, *, data: str, day: date, model: str, output: str) -> None:
@@ -56,7 +56,7 @@ def learn_words(spark: SparkSession, *, data: str, output: str) -> None:
 
 def sketch(spark: SparkSession, *, data: str, day: date, output: str) -> None:
     """Store a sketch of each source's addresses of one landing day, unless that was done."""
-    headlines = on_day(read_headlines(spark, data), "landed_at", day)
+    headlines = on_finished_day(read_headlines(spark, data), "landed_at", day)
     sketches.url_sketch_table(spark, output).add(sketches.url_sketches(headlines), Load(str(day)))
 
 

@@ -2,6 +2,7 @@
 
 import inspect
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +13,12 @@ from ledeline.plans.catalog import QUERIES
 from ledeline.sources.inputs import append_input, read_input
 from ledeline.sources.loads import on_day
 from ledeline.sources.table import Table
-from ledeline.sources.text_service import configured_service
+from ledeline.sources.text_service import Ask, call_service, configured_service
+
+
+def _text_service(spark: SparkSession) -> Ask | None:
+    service = configured_service(spark)
+    return service and partial(call_service, service=service, parallel_calls=1)
 
 
 def check(spark: SparkSession, *, landing: str, rows: int = PRINTED_ROWS) -> None:
@@ -29,9 +35,12 @@ def dashboard(
     stop_list: str = "long",
     every: timedelta | None = None,
 ) -> None:
-    """Rebuild the dashboard's panels from the landed files."""
-    stop = stop_words(spark, data, stop_list)
-    repeat(spark, every, lambda: reporting.refresh_dashboard(spark, landing, output, stop))
+    """Rebuild the dashboard's panels from the landed files.
+
+    If the session names a text service, its summary is one of the panels.
+    """
+    stop, ask = stop_words(spark, data, stop_list), _text_service(spark)
+    repeat(spark, every, lambda: reporting.refresh_dashboard(spark, landing, output, stop, ask))
 
 
 def live_dashboard(
@@ -44,8 +53,8 @@ def live_dashboard(
     every: timedelta | None = None,
 ) -> None:
     """Rebuild the dashboard's panels from the live job's tables, however many files have landed."""
-    stop = stop_words(spark, data, stop_list)
-    repeat(spark, every, lambda: reporting.refresh_live_dashboard(spark, live, output, stop))
+    stop, ask = stop_words(spark, data, stop_list), _text_service(spark)
+    repeat(spark, every, lambda: reporting.refresh_live_dashboard(spark, live, output, stop, ask))
 
 
 def summarise(
@@ -116,8 +125,10 @@ def describe(query: str) -> None:
 
 
 def show(spark: SparkSession, table: str, *, rows: int = PRINTED_ROWS) -> None:
-    """Print rows of a table that a job has written."""
-    Table.open(spark, table).read().show(rows, truncate=False)
+    """Print rows of a table that a job has written, by time and rank if it has them."""
+    stored = Table.open(spark, table).read()
+    order = [name for name in ("window_start", "panel", "rank") if name in stored.columns]
+    (stored.orderBy(order) if order else stored).show(rows, truncate=False)
 
 
 COMMANDS = (

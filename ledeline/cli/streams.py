@@ -2,6 +2,7 @@
 
 import inspect
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +11,9 @@ from ledeline.functions.times import MINUTE
 from ledeline.operators.lateness import ALLOWED_LATENESS
 from ledeline.sources.inputs import input_path, read_input, stream_input
 from ledeline.sources.landing import stream_landing
+from ledeline.sources.text_service import call_service, configured_service
 from ledeline.streaming import alerts, arrivals, heavy_words, topic, totals, windows
+from ledeline.streaming.dashboard import LiveDashboard
 from ledeline.streaming.live import LiveCounts
 from ledeline.streaming.runner import Run, await_all, into_files
 
@@ -91,6 +94,22 @@ def stream(
     await_all([start(headlines, Run(checkpoint, every), open_table(spark, output), **settings)])
 
 
+def serve(
+    spark: SparkSession,
+    *,
+    landing: str,
+    output: str,
+    checkpoint: str,
+    data: str | None = None,
+    stop_list: str = "long",
+    every: timedelta | None = None,
+) -> None:
+    """Count the landing folder, and publish panels and a summary after every micro-batch."""
+    ask = partial(call_service, service=configured_service(spark), parallel_calls=1)
+    job, stop = LiveDashboard(spark, output), stop_words(spark, data, stop_list)
+    await_all([job.start(stream_landing(spark, landing), Run(checkpoint, every), stop, ask)])
+
+
 def consume(
     spark: SparkSession,
     name: str,
@@ -105,4 +124,4 @@ def consume(
     await_all([topic.start_topic_ingest(messages, Run(checkpoint, every), table)])
 
 
-COMMANDS = (live, store, stream, consume)
+COMMANDS = (live, serve, store, stream, consume)

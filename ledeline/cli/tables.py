@@ -1,23 +1,25 @@
 """Commands that keep stored tables current. All are safe to run again."""
 
 import logging
-from datetime import date, timedelta
+import math
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
-from ledeline.functions.times import MINUTE
+from ledeline.functions.times import DAY, MINUTE
 from ledeline.jobs import merges
 from ledeline.jobs.backfill import repair_windows
 from ledeline.jobs.compaction import CompactedLanding
 from ledeline.jobs.quarantine import LoadedLines, ValidatedHeadlines
+from ledeline.jobs.retirement import retire_files, stream_checkpoints
 from ledeline.jobs.storyline_tracking import StorylineTracker
 from ledeline.jobs.summaries import PublishedSummaries
 from ledeline.operators.lateness import ALLOWED_LATENESS
 from ledeline.plans.common import read_headlines, read_stop_list
 from ledeline.sources.inputs import append_input, has_input, read_input
 from ledeline.sources.landing import read_landing_files
-from ledeline.sources.loads import on_day, unhandled
-from ledeline.sources.table import Load
+from ledeline.sources.loads import on_finished_day, unhandled
+from ledeline.sources.table import Load, Table
 from ledeline.streaming.windows import window_count_table
 
 logger = logging.getLogger(__name__)
@@ -39,34 +41,50 @@ def compact(spark: SparkSession, *, data: str, output: str) -> None:
 
 def load(spark: SparkSession, *, data: str, day: date, output: str) -> None:
     """Load one day's archived landing files, setting bad lines aside."""
-    files = on_day(read_input(spark, data, "landing_files"), "written_at", day)
+    files = on_finished_day(read_input(spark, data, "landing_files"), "written_at", day)
     _tell(LoadedLines(spark, output).load(files, Load(str(day))))
 
 
 def validate(spark: SparkSession, *, data: str, day: date, output: str) -> None:
     """Accept or quarantine one landing day's headlines."""
-    headlines = on_day(read_headlines(spark, data), "landed_at", day)
+    headlines = on_finished_day(read_headlines(spark, data), "landed_at", day)
     _tell(ValidatedHeadlines(spark, output).load(headlines, Load(str(day))))
 
 
 def merge_articles(spark: SparkSession, *, data: str, day: date, output: str) -> None:
     """Merge one landing day's headlines into the table of current articles."""
-    headlines = on_day(read_headlines(spark, data), "landed_at", day)
+    headlines = on_finished_day(read_headlines(spark, data), "landed_at", day)
     for articles, day_load in merges.article_loads(headlines):
         _tell(merges.merge_articles(merges.article_table(spark, output), articles, day_load))
 
 
 def merge_words(spark: SparkSession, *, data: str, day: date, output: str) -> None:
     """Add one landing day's headlines to the table of word counts per event day."""
-    headlines = on_day(read_headlines(spark, data), "landed_at", day)
+    headlines = on_finished_day(read_headlines(spark, data), "landed_at", day)
     for counts, day_load in merges.daily_word_loads(headlines, read_stop_list(spark, data)):
         _tell(merges.merge_daily_words(merges.daily_word_table(spark, output), counts, day_load))
 
 
-def merge_titles(spark: SparkSession, *, data: str, output: str) -> None:
-    """Extend the history of article titles by all that has landed since the last run."""
-    history = merges.title_history_table(spark, output)
-    _tell(merges.extend_title_history(history, read_headlines(spark, data)))
+def merge_titles(spark: SparkSession, *, data: str, day: date, output: str) -> None:
+    """Extend the history of article titles by one landing day. Days must come in order."""
+    headlines = on_finished_day(read_headlines(spark, data), "landed_at", day)
+    _tell(merges.extend_title_history(merges.title_history_table(spark, output), headlines))
+
+
+def retire(
+    spark: SparkSession, *, landing: str, checkpoint: str, output: str, keep: timedelta = DAY
+) -> None:
+    """Move old files out of a landing folder: consumed ones to an archive, strays aside.
+
+    A file is consumed once every stream with a checkpoint at or below --checkpoint has it.
+    """
+    readers = stream_checkpoints(spark, checkpoint)
+    retire_files(spark, landing, readers, output, before=datetime.now(UTC) - keep)
+
+
+def fold(spark: SparkSession, table: str) -> None:
+    """Rewrite a table that no job is writing into one folder, without its replaced rows."""
+    _tell(Table.open(spark, table).compact(fold_at=2, small_bytes=math.inf))
 
 
 def backfill(
@@ -106,6 +124,8 @@ COMMANDS = (
     merge_articles,
     merge_words,
     merge_titles,
+    retire,
+    fold,
     backfill,
     publish,
     track,

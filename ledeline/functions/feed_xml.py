@@ -4,6 +4,8 @@ Spark's XML parser gives nothing for a document that breaks off. So each complet
 cut out of the document and then parsed alone, and damage costs only the entry it is in.
 """
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ _ASIDE = r"\s++|<\?.*?\?>|<!--.*?-->"
 _ROOT = rf"(?s)\A\uFEFF?(?:{_ASIDE}|<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*)?>)*+<([\w:]++)[\s>]"
 _ENDS_AT_ROOT = rf"(?s)</(?:rss|feed|rdf:RDF)\s*>(?:{_ASIDE})*+\z"
 
+# An ampersand that begins nothing that XML knows.
+_STRAY_AMPERSAND = r"&(?!(?:amp|lt|gt|quot|apos|#\d++|#x\p{XDigit}++);)"
+_PIECE = r"(?s)<!\[CDATA\[.*?\]\]>|&#?\w++;|[^&<]++|."
+_HTML_ENTITIES = ",".join(f"&{name};:&#{code};" for name, code in name2codepoint.items())
+
 
 def _element_pattern(name: str) -> str:
     """Match comments and CDATA, to step over them, or a complete element as group 1."""
@@ -48,10 +55,28 @@ def entry_elements(document: Column) -> Column:
     )
 
 
+def _repair(element: Column) -> Column:
+    """Outside CDATA, turn HTML's entities into numeric ones and escape other stray ampersands."""
+    numeric = F.str_to_map(F.lit(_HTML_ENTITIES))
+
+    def mend(piece: Column) -> Column:
+        mended = F.coalesce(numeric[piece], F.replace(piece, F.lit("&"), F.lit("&amp;")))
+        return F.when(piece.rlike(rf"\A{_STRAY_AMPERSAND}"), mended).otherwise(piece)
+
+    pieces = F.transform(F.regexp_extract_all(element, F.lit(_PIECE), 0), mend)
+    return F.when(element.rlike(_STRAY_AMPERSAND), F.array_join(pieces, "")).otherwise(element)
+
+
 def parse_entry(element: Column) -> Column:
-    """One entry's declared fields; ``_corrupt_record`` is set if it is not valid XML."""
+    """One entry's declared fields. Null, never a part of them, if it is beyond repair."""
     schema = f"{ENTRY_SCHEMA}, _corrupt_record string"
-    return F.from_xml(element, schema, {"ignoreSurroundingSpaces": "false"})
+    parsed = F.from_xml(_repair(element), schema, {"ignoreSurroundingSpaces": "false"})
+    return F.get(F.filter(F.array(parsed), lambda entry: entry["_corrupt_record"].isNull()), 0)
+
+
+def is_readable(element: Column) -> Column:
+    """Whether one of the ``entry_elements`` counts as an entry, or else as lost."""
+    return parse_entry(element).isNotNull()
 
 
 def entry_fields(entry: Column, is_rss: Column) -> list[Column]:

@@ -41,3 +41,12 @@ def sole_object(text: Column, schema: str) -> Column:
     parsed = F.from_json(listed, f"array<struct<{schema}, _seal string>>", STRICT_JSON)
     whole = F.filter(F.array(parsed), lambda elements: F.get(elements, 1)["_seal"] == _SEAL)
     return F.array_compact(F.slice(F.flatten(whole), 1, 1))
+
+
+def sole_objects(text: Column, schema: str) -> Column:
+    """Like ``sole_object``, but a text that is exactly one array of objects gives all of them."""
+    listed = F.concat(F.lit("["), text, F.lit(f',[{{"_seal":"{_SEAL}"}}]]'))
+    parsed = F.from_json(listed, f"array<array<struct<{schema}, _seal string>>>", STRICT_JSON)
+    whole = F.filter(F.array(parsed), lambda lists: F.get(F.get(lists, 1), 0)["_seal"] == _SEAL)
+    elements = F.get(F.flatten(whole), 0)
+    return F.when(text.startswith("["), elements).otherwise(sole_object(text, schema))

@@ -83,13 +83,14 @@ def parse_iso(text: Column) -> Column:
 def parse_rfc822(text: Column) -> Column:
     """Read an RFC 822 time, with or without weekday and seconds; the rest is null.
 
-    Two-digit years lie in this century.
+    Two-digit years mean 1950 to 2049, as RFC 2822 has it.
     """
     plain = F.regexp_replace(F.upper(text), r"\s\s+|[\t\r\n]", " ")
     clock = F.regexp_extract(plain, _RFC_822, 1)
     zone = F.substring_index(plain, " ", -1)
     offsets = F.create_map(*[F.lit(part) for pair in ZONE_OFFSETS.items() for part in pair])
-    numeric = F.concat(clock, F.coalesce(F.try_element_at(offsets, zone), zone))
+    in_century = F.regexp_replace(clock, r"(?<=[A-Z] )(?=[5-9]\d )", "19")
+    numeric = F.concat(in_century, F.coalesce(F.try_element_at(offsets, zone), zone))
     return F.when(clock != "", F.try_to_timestamp(numeric, F.lit("d MMM [yyyy][yy] HH:mm[:ss] Z")))
 
 

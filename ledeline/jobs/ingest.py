@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledeline.functions.json_lines import headline_line
-from ledeline.operators.entries import clean_entries, unpack_polls
+from ledeline.operators.entries import clean_entries, poll_outcomes, unpack_polls
 from ledeline.primitives.partitioning import spread
 from ledeline.sources.files import SharedPath
 from ledeline.sources.landing import Delivery
@@ -21,9 +21,9 @@ _DELIVERY = "delivery"
 
 
 def poll_log(spark: SparkSession, landing: str) -> Table:
-    """Every poll ingested into a landing folder; ``problem`` says why one had no entries."""
+    """Every poll of a landing folder; ``problem`` says why one gave no entries, or not all."""
     schema = """poll_id bigint, round_id bigint, source string, fetched_at timestamp,
-                entries bigint, problem string"""
+                entries bigint, lost_entries bigint, problem string"""
     return Table(spark, f"{landing}/_poll_log", schema)
 
 
@@ -50,16 +50,12 @@ def ingest_polls(polls: DataFrame, landing: str) -> int:
         tallies = F.count("*").alias("polls"), F.count("problem").alias("dead")
         log.add(_log_entries(entries).observe(outcome, *tallies), Load(_DELIVERY, delivery.number))
     delivery.publish()
+    log.compact()
     if outcome.get["dead"]:
-        logger.warning("%(dead)d of %(polls)d polls had no entries; see the poll log", outcome.get)
+        logger.warning("%(dead)d of %(polls)d polls had a problem; see the poll log", outcome.get)
     return outcome.get["polls"]
 
 
 def _log_entries(entries: DataFrame) -> DataFrame:
-    poll = ["poll_id", "round_id", "source", "fetched_at"]
-    emptiness = F.when(F.col("feed_format").isNull(), "not_a_feed").otherwise("no_entries")
-    return (
-        entries.groupBy(*poll, F.coalesce("failure", emptiness).alias("reason"))
-        .agg(F.count("entry_no").alias("entries"))
-        .select(*poll, "entries", F.when(F.col("entries") == 0, F.col("reason")).alias("problem"))
-    )
+    polls = poll_outcomes(entries, ["poll_id", "round_id", "source", "fetched_at", "failure"])
+    return polls.withColumn("problem", F.coalesce("failure", "problem"))

@@ -2,17 +2,19 @@
 
 Landed rows are first reduced to one row per key and landing day. Each day is then merged into
 its table as one atomic write, which records the day, so that merging it again changes nothing.
+A day that comes again with more or fewer rows is refused, because it was merged unfinished.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledeline.functions.times import utc_date
-from ledeline.operators.articles import by_landing, landed_articles, landed_titles, title_changes
+from ledeline.operators.articles import by_landing, landed_titles, title_changes
 from ledeline.operators.sightings import ARTICLE_KEY, article_rows
 from ledeline.operators.words import StopList, count_words
 from ledeline.primitives.ordered import min_after, sum_before
 from ledeline.sources.loads import daily_loads
+from ledeline.sources.scratch import materialize
 from ledeline.sources.table import Load, Table
 
 _LANDED_UNTIL = "landed_until_micros"
@@ -49,7 +51,7 @@ def article_loads(headlines: DataFrame) -> list[tuple[DataFrame, Load]]:
         .groupBy(*ARTICLE_KEY, "landing_date")
         .agg(F.max(F.struct("last_landed_at", "title"))["title"].alias("title"), *tallies)
     )
-    return daily_loads(articles, "landing_date")
+    return daily_loads(articles, "landing_date", "sightings")
 
 
 def merge_articles(table: Table, articles: DataFrame, load: Load) -> bool:
@@ -65,7 +67,7 @@ def merge_articles(table: Table, articles: DataFrame, load: Load) -> bool:
         "first_ts": F.least("old.first_ts", "new.first_ts"),
         "sightings": F.col("old.sightings") + F.col("new.sightings"),
     }
-    return table.merge(articles, load, when_matched=updates)
+    return _merge_day(table, articles, load, updates)
 
 
 def daily_word_table(spark: SparkSession, path: str) -> Table:
@@ -79,7 +81,7 @@ def daily_word_loads(headlines: DataFrame, stop: StopList) -> list[tuple[DataFra
     days = {"day": utc_date("ts"), "last_load": utc_date("landed_at")}
     dated = headlines.where(F.col("ts").isNotNull()).withColumns(days)
     counts = count_words(dated, stop, list(days)).withColumn("month", F.trunc("day", "month"))
-    return daily_loads(counts, "last_load")
+    return daily_loads(counts, "last_load", "count")
 
 
 def merge_daily_words(table: Table, counts: DataFrame, load: Load) -> bool:
@@ -91,7 +93,7 @@ def merge_daily_words(table: Table, counts: DataFrame, load: Load) -> bool:
         "count": F.col("old.count") + F.col("new.count"),
         "last_load": F.greatest("old.last_load", "new.last_load"),
     }
-    return table.merge(counts, load, when_matched=updates)
+    return _merge_day(table, counts, load, updates)
 
 
 def title_history_table(spark: SparkSession, path: str) -> Table:
@@ -104,22 +106,25 @@ def title_history_table(spark: SparkSession, path: str) -> Table:
 def extend_title_history(table: Table, headlines: DataFrame) -> bool:
     """Close the versions whose title has changed and add the new ones.
 
-    The table remembers the last landing time it has seen and takes only later rows, so loads
-    must come in landing order and may overlap. False if there was no later row.
+    Loads come in landing order and may overlap. Rows that landed no later than the last one seen
+    must agree with the stored versions, or else the load is refused. False if there was no later
+    row.
     """
-    landed = F.col("landed_at")
+    landed, titles = F.col("landed_at"), materialize(landed_titles(headlines))
     seen_until = table.loads().get(_LANDED_UNTIL)
     if seen_until is not None:
-        headlines = headlines.where(landed > F.timestamp_micros(F.lit(seen_until)))
-    newest = headlines.agg(F.unix_micros(F.max(landed))).head()[0]
+        is_later = landed > F.timestamp_micros(F.lit(seen_until))
+        _require_known(table, titles.where(~is_later))
+        titles = titles.where(is_later)
+    newest = titles.agg(F.unix_micros(F.max(landed))).head()[0]
     if newest is None:
         return False
     current = (
-        table.matching(landed_articles(headlines), ARTICLE_KEY)
+        table.matching(titles, ARTICLE_KEY)
         .where(F.col("valid_to").isNull())
         .select(*ARTICLE_KEY, F.col("valid_from").alias("landed_at"), "title", "version_no")
     )
-    starts = title_changes(landed_titles(headlines).unionByName(current, allowMissingColumns=True))
+    starts = title_changes(titles.unionByName(current, allowMissingColumns=True))
     # A stored version stands for itself and all before it; a new one counts as one.
     weight = F.coalesce("version_no", F.lit(1))
     versions = (
@@ -129,3 +134,20 @@ def extend_title_history(table: Table, headlines: DataFrame) -> bool:
         .withColumns({"version_no": F.coalesce("earlier", F.lit(0)) + weight, "valid_from": landed})
     )
     return table.add(versions, Load(_LANDED_UNTIL, newest))
+
+
+def _require_known(table: Table, titles: DataFrame) -> None:
+    if titles.isEmpty():
+        return
+    landed, until = F.col("landed_at"), F.col("valid_to")
+    covered = titles.join(table.matching(titles, ARTICLE_KEY), [*ARTICLE_KEY, "title"]).where(
+        (F.col("valid_from") <= landed) & (until.isNull() | (landed < until))
+    )
+    if missed := titles.count() - covered.count():
+        raise ValueError(f"{missed} landings are too early for {table.path}; build it anew")
+
+
+def _merge_day(table: Table, rows: DataFrame, load: Load, updates: dict[str, Column]) -> bool:
+    if table.loads().get(load.name, load.number) != load.number:
+        raise ValueError(f"{load.name} was merged into {table.path} with other rows")
+    return table.merge(rows, load, when_matched=updates)

@@ -1,18 +1,18 @@
 """The batch check, the dashboard's tables, and the whole chain from feeds to report."""
 
 import logging
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from ledeline.jobs.ingest import ingest_polls
+from ledeline.jobs.summaries import with_summary_panel
 from ledeline.operators.counts import SAMPLE_ROWS
 from ledeline.operators.reports import batch_report, dashboard_panels, feed_report, panels
 from ledeline.operators.words import StopList
 from ledeline.sources.landing import read_landing, read_landing_tolerantly, stream_landing
 from ledeline.sources.scratch import scratch_scope
 from ledeline.sources.table import Table
+from ledeline.sources.text_service import Ask
 from ledeline.streaming import totals
 from ledeline.streaming.live import LiveCounts
 from ledeline.streaming.runner import Run, await_all
@@ -34,15 +34,23 @@ def panel_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schema, partition_by=["panel"])
 
 
-def refresh_dashboard(spark: SparkSession, landing: str, output: str, stop: StopList) -> DataFrame:
-    """Rebuild all panels from the same files, and replace the previous ones in one step."""
+def refresh_dashboard(
+    spark: SparkSession, landing: str, output: str, stop: StopList, ask: Ask | None = None
+) -> DataFrame:
+    """Rebuild all panels from the same files, and replace the previous ones in one step.
+
+    With a text service to ``ask``, its summary is one of them.
+    """
     table = panel_table(spark, output)
     with scratch_scope(spark):
-        table.replace(dashboard_panels(read_landing_tolerantly(spark, landing), stop))
+        counted = dashboard_panels(read_landing_tolerantly(spark, landing), stop)
+        table.replace(with_summary_panel(counted, ask) if ask else counted)
     return table.read()
 
 
-def refresh_live_dashboard(spark: SparkSession, live: str, output: str, stop: StopList) -> None:
+def refresh_live_dashboard(
+    spark: SparkSession, live: str, output: str, stop: StopList, ask: Ask | None = None
+) -> None:
     """Replace the panels by what the live job has counted, without reading any landed file.
 
     They then follow the stream's rules: undecodable lines count in the total, and only closed
@@ -51,7 +59,8 @@ def refresh_live_dashboard(spark: SparkSession, live: str, output: str, stop: St
     job, table = LiveCounts(spark, live), panel_table(spark, output)
     with scratch_scope(spark):
         words = stop.exclude(job.top_words.read())
-        table.replace(panels(job.by_source.read(), job.by_window.read(), words))
+        counted = panels(job.by_source.read(), job.by_window.read(), words)
+        table.replace(with_summary_panel(counted, ask) if ask else counted)
 
 
 def report_table(spark: SparkSession, path: str) -> Table:
@@ -76,13 +85,9 @@ def run_feed_report(
     by_word = totals.word_count_table(spark, f"{home}/by_word")
     report = report_table(spark, f"{home}/report")
 
-    def counts() -> Iterator[StreamingQuery]:
-        headlines = stream_landing(spark, landing)
-        yield totals.start_source_counts(headlines, run.part("by_source"), by_source)
-        yield totals.start_word_counts(headlines, run.part("by_word"), by_word, stop)
-
     ingest_polls(polls, landing)
-    await_all(counts())
+    headlines = stream_landing(spark, landing)
+    await_all([totals.start_source_and_word_counts(headlines, run, by_source, by_word, stop)])
     sources = feeds.select("source").union(polls.select("source"))
     with scratch_scope(spark):
         report.replace(feed_report(sources, by_source.read(), by_word.read()))

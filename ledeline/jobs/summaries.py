@@ -11,7 +11,7 @@ from ledeline.operators.themes import thematic_summaries
 from ledeline.operators.words import StopList
 from ledeline.sources.scratch import materialize
 from ledeline.sources.table import Table
-from ledeline.sources.text_service import TextService, call_service
+from ledeline.sources.text_service import Ask, TextService, call_service
 
 logger = logging.getLogger(__name__)
 
@@ -30,6 +30,21 @@ def request_summary(word_counts: DataFrame, service: TextService | None) -> Data
     return answered.select("call_id", "called_at", "keywords", "reply_shape", "failure", "reply")
 
 
+def with_summary_panel(panels: DataFrame, ask: Ask) -> DataFrame:
+    """Add the panel ``summary`` to a dashboard's panels, from one request about their words.
+
+    Without words nothing is asked. A failed call is logged, and the digest stands in.
+    """
+    words = panels.where(F.col("panel") == "word").withColumnRenamed("label", "word")
+    request = materialize(with_prompts(keyword_lists(words)))
+    answered = ask(request) if request.head().keywords else call_service(request, None)
+    outcome = finish_summaries(answered).head()
+    if outcome.problem:
+        logger.warning("the text service gave no summary: %s", outcome.problem)
+    summary = request.select(F.lit("summary").alias("panel"), F.lit(outcome.summary).alias("label"))
+    return panels.unionByName(summary, allowMissingColumns=True)
+
+
 def summarise_hours(
     headlines: DataFrame, stop: StopList, service: TextService | None, output: str
 ) -> None:
@@ -52,6 +67,7 @@ class PublishedSummaries:
         outcome = Observation()
         tallies = F.count("*").alias("calls"), F.count("problem").alias("failed")
         self._table.add(finish_summaries(calls).observe(outcome, *tallies))
+        self._table.compact()
         if outcome.get["failed"]:
             logger.warning("%(failed)d of %(calls)d calls failed; see the failure log", outcome.get)
 

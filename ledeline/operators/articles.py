@@ -22,11 +22,6 @@ def landed_titles(headlines: DataFrame) -> DataFrame:
     return landings.agg(F.max("title").alias("title"))
 
 
-def landed_articles(headlines: DataFrame) -> DataFrame:
-    """The key of every article that has a row."""
-    return article_rows(headlines).select(*ARTICLE_KEY).distinct()
-
-
 def title_changes(landings: DataFrame) -> DataFrame:
     """The ``landed_titles`` that differ from the article's ``old_title``, null for its first."""
     return by_landing().changes(landings, "title", previous="old_title")

@@ -14,8 +14,8 @@ TIME_ORIGINS = ("published", "updated", "fetched")
 def unpack_polls(polls: DataFrame) -> DataFrame:
     """Replace each poll's ``payload`` by its entries, numbered from 1 in ``entry_no``.
 
-    A poll without entries keeps one row, and so does an entry that is not valid XML; both have
-    a null ``entry_no``. Nothing in a payload can fail the job.
+    A poll without entries keeps one row, and so does an entry that ``is_lost`` because it cannot
+    be repaired. Both have no ``entry_no`` and no fields. Nothing in a payload can fail the job.
     """
     poll = [name for name in polls.columns if name != "payload"]
     payload, entry = F.col("payload"), F.col("entry")
@@ -25,13 +25,28 @@ def unpack_polls(polls: DataFrame) -> DataFrame:
         .withColumn("entry", once(parse_entry(F.col("col"))))
         .select(
             *poll,
-            F.when(entry["_corrupt_record"].isNull(), F.col("pos") + 1).alias("entry_no"),
+            F.when(entry.isNotNull(), F.col("pos") + 1).alias("entry_no"),
+            (entry.isNull() & F.col("pos").isNotNull()).alias("is_lost"),
             "feed_format",
             *entry_fields(entry, F.col("feed_format") == "rss"),
         )
     )
 
 
+def poll_outcomes(unpacked: DataFrame, poll: list[str]) -> DataFrame:
+    """Per ``poll`` of ``unpack_polls``: its ``entries``, ``lost_entries`` and any ``problem``."""
+    problem = (
+        F.when(F.col("feed_format").isNull(), "not_a_feed")
+        .when(F.col("lost_entries") > 0, "lost_entries")
+        .when(F.col("entries") == 0, "no_entries")
+    )
+    return (
+        unpacked.groupBy(*poll, "feed_format")
+        .agg(F.count("entry_no").alias("entries"), F.count_if("is_lost").alias("lost_entries"))
+        .select(*poll, "entries", "lost_entries", problem.alias("problem"))
+    )
+
+
 def scan_documents(polls: DataFrame) -> DataFrame:
     """One row per complete entry of each payload, with its dates as the publisher wrote them."""
     entries = unpack_polls(polls).where(F.col("entry_no").isNotNull())

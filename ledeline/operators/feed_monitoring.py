@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledeline.functions.feed_xml import entry_elements, is_well_formed
+from ledeline.functions.feed_xml import entry_elements, is_readable, is_well_formed
 from ledeline.functions.text import is_blank, strip
 from ledeline.functions.times import DAY, HOUR, floor_time, seconds_between, shift
 from ledeline.operators.entries import TIME_ORIGINS, clean_entries
@@ -18,7 +18,8 @@ POLL_OUTCOMES = ("failed", "empty", "partial", "whole")
 
 
 def _with_entry_counts(polls: DataFrame) -> DataFrame:
-    return polls.withColumn("entries", F.size(entry_elements(F.col("payload"))))
+    entries = F.filter(entry_elements(F.col("payload")), is_readable)
+    return polls.withColumn("entries", F.size(entries))
 
 
 def _by_fetch_time(tie_break: str) -> Ordering:
@@ -56,8 +57,9 @@ def feed_outages(polls: DataFrame) -> DataFrame:
 
     The dead polls of one run are those that have the same next live poll.
     """
-    judged = _with_entry_counts(polls).select("source", "fetched_at", "poll_id", "entries")
-    poll, alive = F.struct("fetched_at", "poll_id"), F.col("entries") > 0
+    has_entry = F.exists(entry_elements(F.col("payload")), is_readable)
+    judged = polls.select("source", "fetched_at", "poll_id", has_entry.alias("alive"))
+    poll, alive = F.struct("fetched_at", "poll_id"), F.col("alive")
     return (
         _by_fetch_time("poll_id")
         .accumulate(judged, recovery=min_after(F.when(alive, poll)))

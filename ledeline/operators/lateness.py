@@ -6,7 +6,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledeline.functions.json_lines import HEADLINE_COLUMNS
 from ledeline.functions.times import MINUTE, floor_time, micros, seconds_between, shift, utc_date
 from ledeline.primitives.ordered import Ordering, max_before
 from ledeline.sources.scratch import materialize
@@ -38,14 +37,6 @@ def _judged(headlines: DataFrame, width: timedelta, lateness: timedelta) -> Data
     )
 
 
-def late_rows(
-    headlines: DataFrame, width: timedelta = MINUTE, lateness: timedelta = ALLOWED_LATENESS
-) -> DataFrame:
-    """The rows that a windowed count would drop, each with the ``watermark`` that it missed."""
-    late = _judged(headlines, width, lateness).where("is_late")
-    return late.select("batch_id", *HEADLINE_COLUMNS, "watermark")
-
-
 def late_row_audit(
     headlines: DataFrame, width: timedelta = MINUTE, lateness: timedelta = ALLOWED_LATENESS
 ) -> DataFrame:

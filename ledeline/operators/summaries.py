@@ -39,31 +39,36 @@ def finish_summaries(calls: DataFrame) -> DataFrame:
     )
 
 
-def summary_rule_check(calls: DataFrame) -> DataFrame:
-    """Per reply with text: is it one short plain paragraph, without figures, on the keywords?"""
-    text = F.col("text")
+def _rule_measures(text: Column) -> dict[str, Column]:
     asked = F.array_compact(F.slice("keywords.word", 1, TOP_KEYWORDS))
     used = F.array_intersect(asked, F.regexp_extract_all(F.lower(text), F.lit("[a-z]+"), 0))
-    checks = (
-        calls.withColumn("text", once(strip(_answer())))
-        .where(text != "")
-        .select(
-            "call_id",
-            F.size(pieces(text)).alias("word_count"),
-            (~text.rlike(r"\A[-*#]|\n")).alias("plain_paragraph"),
-            text.rlike("[0-9]").alias("has_digits"),
-            F.coalesce(F.array_size(used), F.lit(0)).alias("keywords_used"),
-        )
-    )
-    return checks.withColumn(
-        "passes",
-        (F.col("word_count") <= SUMMARY_WORDS)
-        & F.col("plain_paragraph")
-        & ~F.col("has_digits")
-        & (F.col("keywords_used") >= MIN_KEYWORDS_USED),
+    return {
+        "word_count": F.size(pieces(text)),
+        "plain_paragraph": ~text.rlike(r"\A[-*#]|\n"),
+        "has_digits": text.rlike("[0-9]"),
+        "keywords_used": F.coalesce(F.array_size(used), F.lit(0)),
+    }
+
+
+def follows_rules(text: Column, min_keywords: Column | int = MIN_KEYWORDS_USED) -> Column:
+    """Whether a text is one short plain paragraph, without figures, on the row's ``keywords``."""
+    found = _rule_measures(text)
+    return (
+        (found["word_count"] <= SUMMARY_WORDS)
+        & found["plain_paragraph"]
+        & ~found["has_digits"]
+        & (found["keywords_used"] >= min_keywords)
     )
 
 
+def summary_rule_check(calls: DataFrame) -> DataFrame:
+    """Per reply with text: what the rules measure, and whether it ``passes`` them."""
+    text = F.col("text")
+    checks = _rule_measures(text) | {"passes": follows_rules(text)}
+    answered = calls.withColumn("text", once(strip(_answer()))).where(text != "")
+    return answered.withColumns(checks).select("call_id", *checks)
+
+
 def text_service_health(calls: DataFrame) -> DataFrame:
     """Per day, reply shape and ``outcome``: the calls that had keywords and a service to go to.
 

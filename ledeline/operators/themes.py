@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledeline.functions.digests import keyword_list
 from ledeline.operators.keywords import hourly_keywords, hourly_titles, score_titles, with_prompts
-from ledeline.operators.summaries import finish_summaries
+from ledeline.operators.summaries import MIN_KEYWORDS_USED, finish_summaries, follows_rules
 from ledeline.operators.words import StopList
 from ledeline.primitives.ranking import top_k
 from ledeline.sources.scratch import materialize
@@ -25,9 +25,9 @@ def thematic_summaries(
 ) -> DataFrame:
     """Per hour: its ``keywords`` and a ``summary`` of at most 80 words.
 
-    With ``origin`` ``reply``, the service's language model wrote it. Without a service, or
-    after the call's ``problem``, the origin is ``fallback`` and the paragraph is put together
-    from the keywords that occur in the same titles.
+    With ``origin`` ``reply``, the service's language model wrote it and it follows the rules of
+    the request. Without a service, or after the call's ``problem``, the origin is ``fallback``
+    and the paragraph is put together from the keywords that occur in the same titles.
     """
     titles = materialize(hourly_titles(headlines))
     lists = materialize(hourly_keywords(titles, stop))
@@ -36,8 +36,13 @@ def thematic_summaries(
         written, problem = F.lit(None).cast("string"), F.lit(None).cast("string")
     else:
         hours = finish_summaries(call_service(with_prompts(hours), service))
-        written = F.when((F.col("origin") == "reply") & (F.col("summary") != ""), F.col("summary"))
-        problem = F.coalesce("problem", F.when(written.isNull(), "blank_reply"))
+        summary, enough = F.col("summary"), F.least("keyword_count", F.lit(MIN_KEYWORDS_USED))
+        problem = F.coalesce(
+            "problem",
+            F.when(summary == "", "blank_reply"),
+            F.when(~follows_rules(summary, enough), "broke_rules"),
+        )
+        written = F.when(problem.isNull(), summary)
     return hours.select(
         "hour_start",
         F.array_join("keywords.word", ", ").alias("keywords"),

@@ -49,7 +49,7 @@ class StopList:
         """Drop the rows, of a batch or a stream, whose ``word`` is listed."""
         if self._table is not None:
             return rows.join(self._table, "word", "left_anti")
-        return rows.where(~F.col("word").isin(self._inline))
+        return rows.where(F.col("word").isNull() | ~F.col("word").isin(self._inline))
 
     def with_words(self, rows: DataFrame, name: str = "words") -> DataFrame:
         """Add an array of the unlisted tokens of each row's ``title``, in order."""

@@ -1,5 +1,7 @@
 """Keyword blocks, digests and summaries."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,9 @@ from ledeline.plans.counts import TOP_WORDS_SQL
 from ledeline.primitives.partitioning import spread
 from ledeline.sources.inputs import read_input
 from ledeline.sources.scratch import scratch_path
-from ledeline.sources.text_service import configured_service
+from ledeline.sources.text_service import configured_service, recorded_replies
+from ledeline.streaming.dashboard import LiveDashboard
+from ledeline.streaming.replay import replay_by_day
 
 _PROMPT_COLUMNS = ("keyword_count", "keyword_block", "prompt")
 
@@ -163,6 +167,45 @@ FROM answers
 """
 
 
+def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the stream's dashboard showed after each landing day: totals, keywords and summary.
+
+    The stream keeps its counts under SQL names, and each refresh reads only those. The day's last
+    recorded call stands in for the text service.
+    """
+    dashboard = LiveDashboard(spark, scratch_path(spark, "live-dashboard"))
+    ask = recorded_replies(read_input(spark, data_dir, "summary_calls"))
+    job = partial(dashboard.start, stop=read_stop_list(spark, data_dir), ask=ask)
+    replay_by_day(read_headlines(spark, data_dir).drop("batch_id", "url"), job)
+    return dashboard.refreshes.read()
+
+
+LIVE_DASHBOARD_SQL = f"""
+WITH {LANDED_SQL}, {_ANSWERS_SQL},
+so_far AS (
+    SELECT * FROM (SELECT DISTINCT landed_at::DATE AS as_of FROM landed)
+    JOIN landed ON landed_at::DATE <= as_of),
+totals AS (
+    SELECT as_of, count(*) AS total, count(DISTINCT source) AS sources,
+           count(DISTINCT date_trunc('minute', ts)) AS minutes
+    FROM so_far GROUP BY as_of),
+ranked AS (
+    SELECT as_of, word, {rank_sql("count(*) DESC, word", "as_of")}
+    FROM {each_word_sql("so_far")} GROUP BY as_of, word QUALIFY rank <= 15),
+lists AS (
+    SELECT as_of, string_agg(word, ', ' ORDER BY rank) AS listed, {DIGEST_SQL} AS digest
+    FROM ranked GROUP BY as_of),
+last_calls AS (
+    SELECT (called_at AT TIME ZONE 'UTC')::DATE AS as_of, max(call_id) AS call_id
+    FROM summary_calls GROUP BY ALL)
+SELECT as_of, total, sources, minutes, coalesce(listed, '') AS keywords,
+       CASE WHEN listed IS NULL THEN 'No keywords yet.'
+            ELSE coalesce({_CAPPED_SQL}, digest) END AS summary
+FROM totals LEFT JOIN lists USING (as_of) LEFT JOIN last_calls USING (as_of)
+LEFT JOIN answers USING (call_id)
+"""
+
+
 def summary_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each reply of the text service is what was asked for.
 

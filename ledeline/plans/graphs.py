@@ -16,6 +16,7 @@ from ledeline.plans.common import (
     read_stop_list,
     with_words_sql,
 )
+from ledeline.sources.loads import split_by_time
 from ledeline.sources.scratch import scratch_path
 
 _TITLES_SQL = f"""{LANDED_SQL},
@@ -130,14 +131,16 @@ FROM word_groups QUALIFY rank <= 3
 
 
 def storyline_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each title with the evolving storyline that it joined on arrival, if any.
+    """Each title with the storyline that it joined when its landing day closed, if any.
 
     A storyline keeps its id from day to day while its vocabulary drifts. ``event`` tells whether
     it was born, continued or split off on the title's day; merges and fades are stored too.
+    The tracker runs half-way through the history and again at its end, and never looks ahead.
     """
     tracker = StorylineTracker(spark, scratch_path(spark, "storylines"))
-    stop = read_stop_list(spark, data_dir)
-    tracker.advance(read_headlines(spark, data_dir), stop, close_last=True)
+    headlines, stop = read_headlines(spark, data_dir), read_stop_list(spark, data_dir)
+    tracker.advance(split_by_time(headlines, "landed_at", 2)[0], stop)
+    tracker.advance(headlines, stop, close_last=True)
     return tracker.report()
 
 

@@ -125,22 +125,6 @@ FROM judged WHERE minute + INTERVAL 3 MINUTE <= newest GROUP BY minute HAVING bo
 """
 
 
-def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that the minute count drops if every landed batch is one micro-batch.
-
-    Spark reports only their number. Listed with the watermark that each one missed, they can be
-    inspected or landed again.
-    """
-    return lateness.late_rows(read_headlines(spark, data_dir))
-
-
-LATE_ROWS_SQL = f"""
-WITH {horizons_sql("batch_id")}
-SELECT batch_id, source, title, url, ts, horizon - INTERVAL 2 MINUTE AS watermark
-FROM judged WHERE late
-"""
-
-
 def late_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each source loses to the watermark if every landed batch is one micro-batch.
 

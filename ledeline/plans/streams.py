@@ -34,7 +34,7 @@ def _catch_up_at_once(spark: SparkSession, data_dir: str, start: StartJob) -> No
     stream = stream_input(spark, data_dir, "headlines", ["batch_id", "title", "ts"])
     with scratch_scope(spark) as folder:
         run = Run(f"{folder}/checkpoint", state_partitions=fitting_partitions(stored))
-        await_all([start(spread(stream, like=stored), run)])
+        await_all([start(spread(stream), run)])
 
 
 def stream_by_source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ledeline.session import SHUFFLE_PARTITIONS
 
+SCAN_TASKS = "spark.ledeline.scanTasks"
+
 # Less compressed input than this is not worth a task of its own.
 _BYTES_PER_TASK = 256 * 1024
 
@@ -34,18 +36,14 @@ def fitting_partitions(rows: DataFrame) -> int:
     return min(busy_partitions(rows), _estimated_bytes(rows) // _BYTES_PER_TASK + 1)
 
 
-def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Deal out the rows of a scan that is so small that Spark would leave most cores idle.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to as many tasks as the session's ``SCAN_TASKS`` asks for, if it is set.
 
-    Meant for costly per-row work; large input is never shuffled. For a stream, ``like`` is a
-    batch scan of the same files.
+    That is for costly per-row work on files that Spark cannot split, such as a single row group.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = _estimated_bytes(rows if like is None else like)
-    if _BYTES_PER_TASK <= size < cores * _SMALLEST_SPLIT // 2:
-        # Hashing whole rows spares the sort that dealing them in turn would take.
-        return rows.repartition(min(cores, size // _BYTES_PER_TASK + 1), *rows.columns)
-    return rows
+    tasks = rows.sparkSession.conf.get(SCAN_TASKS, None)
+    # Hashing whole rows spares the sort that dealing them in turn would take.
+    return rows.repartition(int(tasks), *rows.columns) if tasks else rows
 
 
 def look_up(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

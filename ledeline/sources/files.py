@@ -3,11 +3,24 @@
 from __future__ import annotations
 
 from functools import cached_property
+from typing import NamedTuple
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# By default a file stream silently skips files dated a week or more before the newest one.
+FILES_OF_ANY_AGE = {"maxFileAge": "365000d"}
+
+
+class Child(NamedTuple):
+    """An entry of a folder, with the ``uri`` under which Spark knows it."""
+
+    name: str
+    uri: str
+    is_folder: bool
+    modified_millis: int
+
 
 class SharedPath:
     """The few folder operations that jobs need and the DataFrame API lacks."""
@@ -43,8 +56,20 @@ class SharedPath:
         return self.exists() and self._fs.getFileStatus(self._path).isFile()
 
     def size(self) -> int:
-        """The file's length in bytes."""
-        return self._fs.getFileStatus(self._path).getLen()
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def children(self) -> list[Child]:
+        """The folder's files and folders, hidden ones too."""
+        return [
+            Child(path.getName(), str(path.toUri()), one.isDirectory(), one.getModificationTime())
+            for one in self._fs.listStatus(self._path)
+            for path in [one.getPath()]
+        ]
+
+    def set_modified(self, millis: int) -> None:
+        """Change the file's modification time."""
+        self._fs.setTimes(self._path, millis, -1)
 
     def names(self) -> list[str]:
         """The sorted names of the folder's children; none if there is no such folder."""

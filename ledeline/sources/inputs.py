@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ledeline.functions.json_lines import HEADLINE_SCHEMA
-from ledeline.sources.files import SharedPath
+from ledeline.sources.files import FILES_OF_ANY_AGE, SharedPath
 
 SCHEMAS = {
     "feeds": "source string, url string",
@@ -59,4 +59,4 @@ def stream_input(
     if SharedPath(spark, path).is_file():
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         path = input_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(schema).parquet(path)
+    return spark.readStream.schema(schema).options(**FILES_OF_ANY_AGE).parquet(path)

@@ -38,12 +38,21 @@ def on_day(rows: DataFrame, time: str, day: date) -> DataFrame:
     return rows.where((F.col(time) >= start) & (F.col(time) < start + DAY))
 
 
+def on_finished_day(rows: DataFrame, time: str, day: date) -> DataFrame:
+    """``on_day`` for jobs that take a day only once, and so must not take it before its end."""
+    if day >= datetime.now(UTC).date():
+        raise ValueError(f"{day} is not over yet")
+    return on_day(rows, time, day)
+
+
 def unhandled(rows: DataFrame, handled: DataFrame, key: str, time: str) -> DataFrame | None:
     """The rows whose unique ``key`` is not among the ``handled``; None if there are none.
 
     The earliest ``time`` of a new row is found from these two columns alone and pushed into both
-    scans, so the wide columns of older rows are neither read nor shuffled.
+    scans, so the wide columns of older rows are neither read nor shuffled. Nor is anything that
+    was handled before the first of the ``rows``.
     """
+    handled = handled.where(F.col(time) >= rows.agg(F.min(time)).scalar())
     first_new = rows.join(handled, key, "left_anti").agg(F.unix_micros(F.min(time))).head()[0]
     if first_new is None:
         return None
@@ -68,10 +77,13 @@ def stage_loads(
     return [(load, staged / f"load={load}") for load in sorted(numbers)]
 
 
-def daily_loads(rows: DataFrame, day: str) -> list[tuple[DataFrame, Load]]:
-    """The rows of each value of the date column ``day``, in order, as a load named after it."""
-    reader = rows.sparkSession.read.schema(rows.schema)
-    return [
-        (reader.parquet(str(folder)), Load(str(date(1970, 1, 1) + number * DAY)))
-        for number, folder in stage_loads(rows, F.unix_date(day))
-    ]
+def daily_loads(rows: DataFrame, day: str, size: str) -> list[tuple[DataFrame, Load]]:
+    """The rows of each value of the date column ``day``, in order, as a load named after it.
+
+    The load's number is the sum of ``size``, which tells a replay from a day that has grown.
+    """
+    reader, loads = rows.sparkSession.read.schema(rows.schema), []
+    for number, folder in stage_loads(rows, F.unix_date(day)):
+        own, name = reader.parquet(str(folder)), str(date(1970, 1, 1) + number * DAY)
+        loads.append((own, Load(name, own.agg(F.sum(size)).head()[0])))
+    return loads

@@ -4,9 +4,10 @@ import time
 import urllib.request
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledeline.functions.encodings import document_text
 from ledeline.primitives.ordered import with_position
 from ledeline.sources.remote import call_each
 
@@ -15,13 +16,6 @@ FETCH_TIMEOUT_SECONDS = 8
 # A poll's id is its round's number followed by six digits for its place in the round.
 _POLLS_PER_ROUND = 1_000_000
 
-_LATIN_1_PROLOG = r"""(?i)\A<\?xml[^>]*encoding\s*=\s*["'](?:iso-8859-1|latin-?1)["']"""
-
-
-def _document_text(content: str) -> Column:
-    utf8 = F.make_valid_utf8(F.col(content).cast("string"))
-    return F.when(utf8.rlike(_LATIN_1_PROLOG), F.decode(content, "ISO-8859-1")).otherwise(utf8)
-
 
 def download(url: str) -> bytes:
     """The document at a web address."""
@@ -51,7 +45,7 @@ def poll_feeds(
         "source",
         F.timestamp_millis(round_id).alias("fetched_at"),
         "failure",
-        _document_text("reply").alias("payload"),
+        document_text(F.col("reply")).alias("payload"),
     )
 
 
@@ -71,5 +65,5 @@ def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
         F.regexp_extract("path", r"([^/]+)\.\w+\z", 1).alias("source"),
         F.col("modificationTime").alias("fetched_at"),
         F.lit(None).cast("string").alias("failure"),
-        _document_text("content").alias("payload"),
+        document_text(F.col("content")).alias("payload"),
     )

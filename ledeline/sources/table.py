@@ -3,7 +3,7 @@
 Plain Parquet folders cannot be updated in place without a moment in which readers see half a
 table. So every write goes to a new ``version=N`` folder and counts only once a small commit
 file names it. The same file records the loads applied so far, which makes replays harmless.
-A table has one writer at a time and any number of readers.
+A commit file is named after the one before it, so of two writers at once the second fails.
 
 The three ways to write are those of any table format: ``add`` appends or upserts, ``merge`` is
 ``MERGE INTO`` and ``replace`` overwrites. Jobs use nothing else, so this is the one module to
@@ -13,7 +13,9 @@ change on a cluster that has such a format.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,8 +24,15 @@ from pyspark.sql.types import StructType
 
 from ledeline.sources.files import SharedPath
 
-# When this many folders of one generation have piled up, the next write takes them in.
+# ``compact`` folds the newest folders once so many of them are smaller than so many bytes.
 FOLD_AT = 10
+SMALL_FOLDER_BYTES = 32 << 20
+
+_COMMITS_KEPT = 100
+
+# What this process has written, by table path. It removes nothing else.
+_own_versions: defaultdict[str, set[int]] = defaultdict(set)
+_own_commits: defaultdict[str, list[int]] = defaultdict(list)
 
 
 class Load(NamedTuple):
@@ -34,11 +43,11 @@ class Load(NamedTuple):
 
 
 class _Commit(NamedTuple):
-    """The table's folders, oldest first, how often each has been folded, and the applied loads."""
+    """One state of a table: its folders, oldest first, and the applied loads."""
 
+    number: int
     layout: dict
     versions: list[int]
-    generations: list[int]
     loads: dict[str, int]
 
     def has(self, load: Load) -> bool:
@@ -48,16 +57,18 @@ class _Commit(NamedTuple):
 def _last_commit(folder: SharedPath) -> _Commit | None:
     commits = folder / "_commits"
     names = [name for name in commits.names() if name.endswith(".json")]
-    return _Commit(**json.loads((commits / names[-1]).read_text())) if names else None
+    if not names:
+        return None
+    state, number = json.loads((commits / names[-1]).read_text()), names[-1].removesuffix(".json")
+    return _Commit(int(number), state["layout"], state["versions"], state["loads"])
 
 
 class Table:
     """A stored table with a declared schema.
 
     With a ``key``, added rows (one per key) replace stored rows of the same key: only the
-    changes are written, and readers take the newest row of each key. Folders are folded in
-    generations, so their number and the times that a row is rewritten both grow only with the
-    logarithm of the number of writes.
+    changes are written, and readers take the newest row of each key. Adding never rewrites
+    stored files; ``compact`` does, as a step of its own.
     """
 
     def __init__(
@@ -67,7 +78,6 @@ class Table:
         schema: str,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
-        fold_at: int = FOLD_AT,
     ):
         self.spark = spark
         self.path = path
@@ -79,10 +89,7 @@ class Table:
             "key": self.key,
             "partition_by": self._partition_by,
         }
-        self._fold_at = fold_at
         self._folder = SharedPath(spark, path)
-        self._own_versions: set[int] = set()
-        self._own_commits: list[SharedPath] = []
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Table:
@@ -96,6 +103,10 @@ class Table:
         """The names of the loads applied so far, each with its highest number."""
         return self._last().loads
 
+    def has(self, load: Load) -> bool:
+        """Whether a load has been applied."""
+        return self._last().has(load)
+
     def read(self) -> DataFrame:
         """The rows as of the last commit; none if nothing was written yet."""
         versions = self._last().versions
@@ -116,21 +127,15 @@ class Table:
     def add(self, rows: DataFrame, load: Load | None = None) -> bool:
         """Append rows, or upsert them if the table has a key. False if the load was known."""
         last = self._last()
-        kept, generation = last.generations, 0
-        while kept[-self._fold_at :] == [generation] * self._fold_at:
-            kept, generation = kept[: -self._fold_at], generation + 1
-        if folded := last.versions[len(kept) :]:
-            newer = self._typed(rows).withColumn("version", F.lit(folded[-1] + 1))
-            together = self._newest(self._scan(folded).unionByName(newer), len(folded) + 1)
-            rows = together.hint("rebalance", *self._partition_by)
-        return self._commit(rows, load, last, keep=len(kept), generation=generation)
+        return self._commit(rows, load, last, keep=len(last.versions))
 
     def merge(self, rows: DataFrame, load: Load, when_matched: Mapping[str, Column]) -> bool:
         """Insert the rows of new keys and update the others. False if the load was known.
 
         The updates can refer to the stored row as ``old`` and to the incoming one as ``new``.
         """
-        if self._last().has(load):
+        last = self._last()
+        if last.has(load):
             return False
         stored = self.matching(rows).select(*self.key, F.struct("*").alias("old"))
         both = rows.withColumn("new", F.struct("*")).join(stored, self.key, "left")
@@ -138,14 +143,29 @@ class Table:
             name: F.when(F.col("old").isNull(), F.col(name)).otherwise(update)
             for name, update in when_matched.items()
         }
-        return self.add(both.withColumns(updates), load)
+        return self._commit(both.withColumns(updates), load, last, keep=len(last.versions))
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> bool:
         """Make ``rows`` the whole table. False if the load was known."""
-        return self._commit(rows, load, self._last(), keep=0, generation=0)
+        return self._commit(rows, load, self._last(), keep=0)
+
+    def compact(self, fold_at: int = FOLD_AT, small_bytes: float = SMALL_FOLDER_BYTES) -> bool:
+        """Fold the newest small folders into one if there are ``fold_at`` of them, else give False.
+
+        Larger folders are left alone, so the work does not grow with the table.
+        """
+        last = self._last()
+        if len(last.versions) < fold_at:
+            return False
+        newest_first = reversed(last.versions)
+        small = list(takewhile(lambda n: self._version(n).size() < small_bytes, newest_first))
+        if len(small) < fold_at:
+            return False
+        rows = self._newest(self._scan(small), len(small)).hint("rebalance", *self._partition_by)
+        return self._commit(rows, None, last, keep=len(last.versions) - len(small))
 
     def _last(self) -> _Commit:
-        commit = _last_commit(self._folder) or _Commit(self._layout, [], [], {})
+        commit = _last_commit(self._folder) or _Commit(0, self._layout, [], {})
         if commit.layout != self._layout:
             raise ValueError(f"{self.path} holds {commit.layout}, not {self._layout}")
         return commit
@@ -153,6 +173,9 @@ class Table:
     def _version(self, number: int) -> SharedPath:
         return self._folder / f"version={number}"
 
+    def _record(self, number: int) -> SharedPath:
+        return self._folder / f"_commits/{number:012d}.json"
+
     def _scan(self, versions: Sequence[int]) -> DataFrame:
         schema = StructType(self.schema.fields[:]).add("version", "long")
         if not versions:
@@ -171,9 +194,7 @@ class Table:
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
 
-    def _commit(
-        self, rows: DataFrame, load: Load | None, last: _Commit, keep: int, generation: int
-    ) -> bool:
+    def _commit(self, rows: DataFrame, load: Load | None, last: _Commit, keep: int) -> bool:
         """Make the table its ``keep`` oldest folders, followed by a new one of ``rows``."""
         if load and last.has(load):
             return False
@@ -182,22 +203,24 @@ class Table:
         while self._version(number).exists():
             number += 1
         self._typed(rows).write.partitionBy(self._partition_by).parquet(str(self._version(number)))
-        commit = last._replace(
-            versions=[*last.versions[:keep], number],
-            generations=[*last.generations[:keep], generation],
-            loads=last.loads | dict([load] if load else []),
-        )
-        record = self._folder / f"_commits/{number:012d}.json"
-        record.publish_text(json.dumps(commit._asdict()))
-
-        # A writer removes only what it made itself. The folders replaced just now stay until
-        # the next replacement, for the readers that are still at work on them.
+        state = {
+            "layout": self._layout,
+            "versions": [*last.versions[:keep], number],
+            "loads": last.loads | dict([load] if load else []),
+        }
+        if self._last().number != last.number:
+            raise FileExistsError(f"another writer has changed {self.path}")
+        self._record(last.number + 1).publish_text(json.dumps(state))
+
+        # The folders replaced just now stay until the next replacement, for the readers that are
+        # still at work on them.
+        versions, commits = _own_versions[self.path], _own_commits[self.path]
         if keep < len(last.versions):
-            for outdated in self._own_versions.difference(last.versions):
+            for outdated in versions.difference(last.versions, [number]):
                 self._version(outdated).remove()
-                self._own_versions.remove(outdated)
-        if len(self._own_commits) > self._fold_at:
-            self._own_commits.pop(0).remove()
-        self._own_versions.add(number)
-        self._own_commits.append(record)
+                versions.remove(outdated)
+        if len(commits) > _COMMITS_KEPT and commits[0] < last.number:
+            self._record(commits.pop(0)).remove()
+        versions.add(number)
+        commits.append(last.number + 1)
         return True

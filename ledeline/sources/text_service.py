@@ -3,14 +3,20 @@
 import json
 import os
 import urllib.request
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledeline.functions.times import utc_date
+from ledeline.primitives.ranking import top_k
 from ledeline.sources.remote import call_each
+from ledeline.sources.scratch import materialize
+
+# Adds ``reply_shape``, ``reply`` and ``failure`` to rows with a ``prompt``, like ``call_service``.
+Ask = Callable[[DataFrame], DataFrame]
 
 
 class TextService(Protocol):
@@ -69,3 +75,11 @@ def call_service(
         return prompts.withColumns(dict.fromkeys(["reply", "failure", "reply_shape"], nothing))
     answered = call_each(prompts, "prompt", service.ask, "string", parallel_calls)
     return answered.withColumn("reply_shape", F.lit(service.reply_shape))
+
+
+def recorded_replies(calls: DataFrame) -> Ask:
+    """For replays: answers a request with the last of the ``summary_calls`` on its ``as_of``."""
+    dated = calls.withColumn("as_of", utc_date("called_at"))
+    last = top_k(dated, 1, [F.desc("call_id")], ["as_of"])
+    replies = materialize(last.select("as_of", "reply_shape", "reply", "failure"))
+    return lambda prompts: prompts.join(replies, "as_of", "left")

@@ -1,8 +1,8 @@
 """Alerts on rewritten titles and on silent feeds. Their input must come in landing order.
 
 Both remember their state in a table rather than in a per-key function, which would hand all
-rows of a hot key to one task. A micro-batch first updates the state and then reads its alerts
-from it, so one that is run again after a failure finds the same alerts and stores nothing twice.
+rows of a hot key to one task. State and alerts are written in such an order that a micro-batch
+that is run again after a failure finds the same alerts and stores nothing twice.
 """
 
 from datetime import timedelta
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledeline.functions.times import HOUR, floor_time, shift
-from ledeline.operators.articles import landed_articles, landed_titles, title_changes
+from ledeline.operators.articles import landed_titles, title_changes
 from ledeline.operators.sightings import ARTICLE_KEY
+from ledeline.sources.scratch import materialize
 from ledeline.sources.table import Load, Table
 from ledeline.streaming.runner import Run, for_each_batch
 
@@ -25,20 +26,25 @@ def title_edit_table(spark: SparkSession, path: str) -> Table:
 
 
 def start_title_edits(headlines: DataFrame, run: Run, table: Table) -> StreamingQuery:
-    """Append an event whenever an article lands with another title than it had."""
-    schema = """source string, url string, landed_at timestamp, title string, old_title string,
-                batch bigint"""
-    versions = Table(headlines.sparkSession, f"{run.checkpoint}/title_versions", schema)
+    """Append an event whenever an article lands with another title than it had.
+
+    The state is one row for each article, with its current title.
+    """
+    schema = "source string, url string, landed_at timestamp, title string"
+    current = Table(headlines.sparkSession, f"{run.checkpoint}/titles", schema, key=ARTICLE_KEY)
 
     def handle(batch: DataFrame, load: Load) -> None:
-        is_new = F.col("batch") == load.number
-        known = versions.matching(landed_articles(batch), ARTICLE_KEY).drop("old_title")
-        landed = landed_titles(batch).withColumn("batch", F.lit(load.number))
-        versions.add(title_changes(landed.unionByName(known)).where(is_new), load)
-        edits = versions.read().where(is_new & F.col("old_title").isNotNull())
+        if current.has(load):
+            return
+        landed = materialize(landed_titles(batch)).withColumn("is_new", F.lit(True))
+        known = current.matching(landed).withColumn("is_new", F.lit(False))
+        changes = materialize(title_changes(landed.unionByName(known)).where("is_new"))
+        edits = changes.where(F.col("old_title").isNotNull())
         table.add(edits.withColumnsRenamed({"landed_at": "changed_at", "title": "new_title"}), load)
+        latest = F.max(F.struct("landed_at", "title")).alias("latest")
+        current.add(changes.groupBy(*ARTICLE_KEY).agg(latest).select("*", "latest.*"), load)
 
-    return for_each_batch(headlines, handle, run)
+    return for_each_batch(headlines, handle, run, adds_to=[table, current])
 
 
 def silence_table(spark: SparkSession, path: str) -> Table:
@@ -74,4 +80,4 @@ def start_silent_feeds(
         too_long = until > shift("silent_since", silence)
         table.add(found.where(F.col("source").isNotNull() & too_long), load)
 
-    return for_each_batch(headlines, handle, run)
+    return for_each_batch(headlines, handle, run, adds_to=[table])

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledeline.functions.times import HOUR, floor_time, shift
-from ledeline.operators.sightings import has_source_and_title
+from ledeline.operators.sightings import distinct_headlines, has_source_and_title
 from ledeline.operators.words import StopList, each_word
 from ledeline.primitives.partitioning import salted_join
 from ledeline.primitives.ranking import top_k
+from ledeline.sources.scratch import materialize
 from ledeline.sources.table import Load, Table
 from ledeline.streaming.runner import Run, drain, for_each_batch, into_table
 
@@ -70,7 +71,7 @@ def _start_matching(
             drain(batch)
         table.add(match(recent.read()), load)
 
-    return for_each_batch(arrivals, handle, run, "update")
+    return for_each_batch(arrivals, handle, run, "update", [table])
 
 
 def pickup_table(spark: SparkSession, path: str) -> Table:
@@ -119,25 +120,38 @@ def start_breaking_words(
     sources: int = 3,
     within: timedelta = HOUR,
 ) -> StreamingQuery:
-    """Append an alert when a word reaches enough ``sources`` ``within`` a time of its debut."""
-    # Each word also arrives under the null source, whose first arrival is the word's debut.
-    words = each_word(headlines.where(F.col("source").isNotNull()), stop).withColumn(
-        "source", F.explode(F.array("source", F.lit(None)))
-    )
+    """Append an alert when a word reaches enough ``sources`` ``within`` a time of its debut.
 
-    def match(recent: DataFrame) -> DataFrame:
-        is_debut = F.col("source").isNull()
-        young = recent.where(~is_debut).join(recent.where(is_debut), "word", "left_semi")
-        confirms = (F.col("rank") == sources) & F.col("is_new")
-        return (
-            top_k(young, sources, ["at", "source"], ["word"])
+    The state is one row for each word, with its first arrivals at that many sources.
+    """
+    schema = "word string, arrivals array<struct<first_at: timestamp, source: string>>"
+    seen = Table(headlines.sparkSession, f"{run.checkpoint}/words", schema, key=["word"])
+
+    def handle(batch: DataFrame, load: Load) -> None:
+        if seen.has(load):
+            return
+        by_source = each_word(distinct_headlines(batch), stop).groupBy("word", "source")
+        order = ["first_at", "source"]
+        landed = materialize(
+            top_k(by_source.agg(F.min("first_at").alias("first_at")), sources, order, ["word"])
             .groupBy("word")
-            .agg(
-                F.min_by("source", "rank").alias("first_source"),
-                F.min("at").alias("first_at"),
-                F.max(F.when(confirms, F.col("at"))).alias("confirmed_at"),
-            )
-            .where(F.col("confirmed_at") <= shift("first_at", within))
+            .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("landed"))
+        )
+        known = F.coalesce("arrivals", F.slice("landed", 1, 0))
+        further = F.filter("landed", lambda one: ~F.array_contains(known["source"], one["source"]))
+        grown = materialize(
+            landed.join(seen.matching(landed), "word", "left")
+            .where((F.size(known) < sources) & (F.size(further) > 0))
+            .select("word", F.slice(F.concat(known, further), 1, sources).alias("arrivals"))
+        )
+        debut, last = F.get("arrivals", 0), F.get("arrivals", sources - 1)
+        alerts = grown.select(
+            "word",
+            debut["source"].alias("first_source"),
+            debut["first_at"].alias("first_at"),
+            last["first_at"].alias("confirmed_at"),
         )
+        table.add(alerts.where(F.col("confirmed_at") <= shift("first_at", within)), load)
+        seen.add(grown, load)
 
-    return _start_matching(words, "word", within, match, table, run)
+    return for_each_batch(headlines, handle, run, adds_to=[table, seen])

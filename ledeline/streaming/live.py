@@ -1,7 +1,9 @@
 """The live job: source, minute and word counts over one landing folder."""
 
 from collections.abc import Iterator
+from dataclasses import replace
 from datetime import timedelta
+from threading import Lock
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +24,7 @@ class LiveCounts:
 
     def __init__(self, spark: SparkSession, output: str):
         self._spark = spark
+        self._viewing = Lock()
         self.by_source = totals.source_count_table(spark, f"{output}/by_source")
         self.by_window = windows.window_count_table(spark, f"{output}/by_window")
         self.top_words = totals.word_count_table(spark, f"{output}/top_words")
@@ -35,12 +38,24 @@ class LiveCounts:
         lateness: timedelta = ALLOWED_LATENESS,
         max_files: int | None = None,
     ) -> None:
-        """Count the landed files not counted yet. If one count fails, the whole job does."""
-        headlines = stream_landing(self._spark, landing, max_files)
+        """Count the landed files not counted yet. If one count fails, the whole job does.
+
+        In this session, SQL finds the latest totals under the tables' names meanwhile.
+        """
+        headlines, then = stream_landing(self._spark, landing, max_files), run.after_batch
+
+        def refresh_views() -> None:
+            self.create_views()
+            if then:
+                then()
+
+        self.create_views()
+        run = replace(run, after_batch=refresh_views)
 
         def queries() -> Iterator[StreamingQuery]:
-            yield totals.start_source_counts(headlines, run.part("by_source"), self.by_source)
-            yield totals.start_word_counts(headlines, run.part("top_words"), self.top_words, stop)
+            yield totals.start_source_and_word_counts(
+                headlines, run.part("totals"), self.by_source, self.top_words, stop
+            )
             yield windows.start_window_counts(
                 headlines, run.part("by_window"), self.by_window, width, lateness
             )
@@ -49,6 +64,7 @@ class LiveCounts:
 
     def create_views(self) -> None:
         """Make the three tables, as they are now, available to SQL under their names."""
-        self.by_source.read().createOrReplaceTempView("by_source")
-        self.by_window.read().createOrReplaceTempView("by_window")
-        self.top_words.read().createOrReplaceTempView("top_words")
+        with self._viewing:
+            self.by_source.read().createOrReplaceTempView("by_source")
+            self.by_window.read().createOrReplaceTempView("by_window")
+            self.top_words.read().createOrReplaceTempView("top_words")

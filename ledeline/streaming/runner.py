@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from datetime import timedelta
@@ -94,12 +94,17 @@ def into_files(rows: DataFrame, path: str, run: Run) -> StreamingQuery:
 
 
 def for_each_batch(
-    rows: DataFrame, handle: Callable[[DataFrame, Load], None], run: Run, mode: str = "append"
+    rows: DataFrame,
+    handle: Callable[[DataFrame, Load], None],
+    run: Run,
+    mode: str = "append",
+    adds_to: Sequence[Table] = (),
 ) -> StreamingQuery:
     """Hand each micro-batch to ``handle``, with the load that its table writes must name.
 
     After a failure a micro-batch comes again under the same load. If the stream keeps state,
-    ``handle`` must read the whole batch even then, as that is what stores the state.
+    ``handle`` must read the whole batch even then, as that is what stores the state. The small
+    folders that pile up in the tables that it ``adds_to`` are folded between micro-batches.
     """
     # A stream fixes its partitions and switches adaptive execution off; batch steps need both.
     overridden = (SHUFFLE_PARTITIONS, "spark.sql.adaptive.enabled")
@@ -110,6 +115,8 @@ def for_each_batch(
         load = Load(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id)
         with session_settings(spark, batch_settings), scratch_scope(spark):
             handle(batch, load)
+        for table in adds_to:
+            table.compact()
         if run.after_batch:
             run.after_batch()
 
@@ -135,7 +142,7 @@ def into_table(
         if not table.add(finish(batch) if finish else batch, load):
             drain(batch)
 
-    return for_each_batch(rows, add, run, mode)
+    return for_each_batch(rows, add, run, mode, [table])
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:

@@ -73,7 +73,7 @@ def start_topic_ingest(messages: DataFrame, run: Run, table: Table) -> Streaming
             fresh = fresh.dropDuplicates(["offset", "partition"])
         table.add(decode_messages(fresh), load)
 
-    return for_each_batch(messages, handle, run)
+    return for_each_batch(messages, handle, run, adds_to=[table])
 
 
 def delivery_report(headlines: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ The queries run in update mode into keyed tables. A micro-batch thus writes only
 changed, and yet the table always reads as the full totals.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +13,7 @@ from ledeline.functions.text import tokens
 from ledeline.functions.times import HOUR, floor_time, utc_date
 from ledeline.operators.counts import count_by_source
 from ledeline.operators.words import StopList, count_words, leading
+from ledeline.sources.scratch import materialize
 from ledeline.sources.table import Load, Table
 from ledeline.streaming.runner import Run, drain, for_each_batch, into_table
 
@@ -39,6 +40,34 @@ def start_word_counts(
     return into_table(count_words(headlines, stop), table, run, "update")
 
 
+def each_subject(headlines: DataFrame, stop: StopList, **subjects: Column) -> DataFrame:
+    """Repeat each row for all its ``subjects`` and words, so that one aggregate can count them all.
+
+    ``kind`` names the column, ``word`` or a subject, that a repeat stands for. The others are null.
+    """
+    blanks = F.array_repeat(F.lit(None).cast("string"), len(subjects))
+    slots = F.concat(blanks, F.coalesce(tokens("title"), F.array()))
+    repeats = headlines.select("*", F.posexplode(slots).alias("slot", "word"))
+    kind = F.coalesce(F.get(F.lit(list(subjects)), "slot"), F.lit("word"))
+    own = {name: F.when(F.col("kind") == name, value) for name, value in subjects.items()}
+    return stop.exclude(repeats).withColumn("kind", kind).withColumns(own)
+
+
+def start_source_and_word_counts(
+    headlines: DataFrame, run: Run, by_source: Table, by_word: Table, stop: StopList
+) -> StreamingQuery:
+    """Keep the tables of ``start_source_counts`` and ``start_word_counts`` from a single read."""
+    subjects = each_subject(headlines, stop, source=F.col("source"))
+
+    def handle(batch: DataFrame, load: Load) -> None:
+        changed = materialize(batch)
+        by_source.add(changed.where("kind = 'source'"), load)
+        by_word.add(changed.where("kind = 'word'"), load)
+
+    counts = subjects.groupBy("kind", "source", "word").count()
+    return for_each_batch(counts, handle, run, "update", [by_source, by_word])
+
+
 def source_hour_table(spark: SparkSession, path: str) -> Table:
     """The table of ``start_source_hours``."""
     schema = """source string, hour_start timestamp, feed_url string, count bigint,
@@ -103,4 +132,4 @@ def start_word_board(
         if not table.add(board, load):
             drain(changed)
 
-    return for_each_batch(counts, publish, run, "update")
+    return for_each_batch(counts, publish, run, "update", [table])

@@ -1,5 +1,6 @@
 """Event-time windows under a watermark: a closed window is appended once, and its state freed."""
 
+import math
 from datetime import timedelta
 from functools import partial
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledeline.functions.digests import TOP_KEYWORDS
-from ledeline.functions.times import HOUR, MINUTE, shift
+from ledeline.functions.times import HOUR, MINUTE, micros, shift
 from ledeline.operators.lateness import ALLOWED_LATENESS
 from ledeline.operators.words import StopList, each_word, leading
 from ledeline.sources.table import Table
@@ -28,17 +29,22 @@ def _true_time(time: Column | str) -> Column:
     return shift(time, -_HEAD_START)
 
 
+def _window(time: str, width: timedelta, slide: timedelta) -> Column:
+    return F.window(time, *map(interval_text, [width, slide, _HEAD_START % slide]))
+
+
 def _count_per_window(rows: DataFrame, width: timedelta, slide: timedelta, *keys: str) -> DataFrame:
-    window = F.window("ts", *map(interval_text, [width, slide, _HEAD_START % slide]))
-    return (
-        rows.groupBy(window, *keys)
-        .count()
-        .select(
-            _true_time("window.start").alias("window_start"),
-            _true_time("window.end").alias("window_end"),
-            *keys,
-            "count",
-        )
+    """Windows that overlap are added up from panes that do not, so no row is counted twice."""
+    pane = timedelta(microseconds=math.gcd(micros(width), micros(slide)))
+    counts = rows.groupBy(_window("ts", pane, pane), *keys).count()
+    if slide != width:
+        windows = counts.groupBy(_window("window", width, slide), *keys)
+        counts = windows.agg(F.sum("count").alias("count"))
+    return counts.select(
+        _true_time("window.start").alias("window_start"),
+        _true_time("window.end").alias("window_end"),
+        *keys,
+        "count",
     )
 
 

@@ -22,6 +22,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "America/St_Johns",
 }
 
+_SAMPLES = {"small": "sf0.001", "sample": "sf0.01"}
+
 _QUERIES_AT_ONCE = 4
 
 
@@ -34,15 +36,20 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
+class _Folders(dict):
+    """Looks up the sample data only when it is asked for, so that other tests run without it."""
+
+    def __missing__(self, name: str) -> str:
+        return os.path.join(os.environ["TEST_DATA_DIR"], _SAMPLES[name])
+
+
 @pytest.fixture(scope="session")
 def folders(spark, tmp_path_factory) -> dict[str, str]:
     """The data folders by name: two sizes of sample data, awkward rows, and no rows at all."""
-    return {
-        "small": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"),
-        "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
-        "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd_tables()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+    return _Folders(
+        odd=write_tables(tmp_path_factory.mktemp("odd"), **odd_tables()),
+        empty=write_tables(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture(scope="module")

@@ -84,7 +84,8 @@ def test_daily_jobs_take_the_rows_of_their_day(command, table):
     for job in ("validate", "merge-articles", "merge-words", "themes"):
         for day in ("2025-03-04", "2025-03-05"):
             command(f"{job} --data ~/data --day {day} --output ~/{job}")
-    command("merge-titles --data ~/data --output ~/titles")
+    command("merge-titles --data ~/data --day 2025-03-05 --output ~/titles")
+    command("fold ~/validate")
     assert_rows(table("validate", "verdict"), [("accepted",)] * 3)
     assert_rows(table("merge-articles", "url", "title"), [("u", "The storm")])
     assert_rows(table("merge-words", "word", "count"), [("storm", 2), ("ends", 1)])
@@ -124,6 +125,16 @@ def test_results_and_headlines_can_be_written_out(spark, command, home):
     assert read_landing(spark, str(home / "exported")).count() == 3
 
 
+def test_retired_files_stay_in_the_served_totals(command, table, home):
+    command("export --data ~/data --landing ~/served")
+    for _ in range(2):
+        command("serve --landing ~/served --output ~/board --checkpoint ~/serving/board")
+        command("retire --landing ~/served --checkpoint ~/serving --output ~/retired --keep 0s")
+        assert not list((home / "served").iterdir())
+        command("export --data ~/data --landing ~/served")
+    assert_rows(table("board/refreshes", "total"), [(3,), (6,)])
+
+
 def test_every_command_and_query_explains_itself(capsys):
     for name in [command.__name__.replace("_", "-") for command in COMMANDS]:
         with pytest.raises(SystemExit, match="0"):

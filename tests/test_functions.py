@@ -76,6 +76,9 @@ def test_feed_times_use_fixed_offsets_and_whole_seconds(check):
     cases = {
         "Mon, 10 Mar 2025 09:30:00 EST": at(days=5, hours=14.5),
         "　wed, 5 mar 25 00:00 PDT\n": at(hours=7),
+        "Fri, 05 Mar 99 09:30:00 GMT": datetime(1999, 3, 5, 9, 30, tzinfo=UTC),
+        "1 Jan 50 00:55 GMT": datetime(1950, 1, 1, 0, 55, tzinfo=UTC),
+        "1 Jan 49 00:00 GMT": datetime(2049, 1, 1, tzinfo=UTC),
         "05 Mar 2025 05:30:01 +0530": at(seconds=1),
         " 2025-03-05T00:00:00.999Z": at(),
         "1969-12-31T23:59:59.5Z": datetime(1969, 12, 31, 23, 59, 59, tzinfo=UTC),

@@ -9,6 +9,7 @@ from ledeline.jobs.backfill import repair_windows
 from ledeline.jobs.compaction import CompactedLanding
 from ledeline.jobs.quarantine import LoadedLines, ValidatedHeadlines
 from ledeline.operators.words import StopList
+from ledeline.sources.loads import on_finished_day
 from ledeline.sources.table import Load
 from ledeline.streaming.windows import window_count_table
 from tests.compare import assert_rows
@@ -48,6 +49,17 @@ def test_late_rows_correct_earlier_days_once(spark, tmp_path):
     assert_rows(table.read().drop("month"), expected)
 
 
+def test_a_day_that_is_not_over_or_has_grown_is_refused(spark, tmp_path):
+    rows = [headline("storm"), headline("flood", landed_at=at(hours=20))]
+    table = merges.daily_word_table(spark, str(tmp_path))
+    [early], [whole] = (merges.daily_word_loads(frame(spark, rows[:n]), StopList()) for n in (1, 2))
+    merges.merge_daily_words(table, *early)
+    with pytest.raises(ValueError, match="with other rows"):
+        merges.merge_daily_words(table, *whole)
+    with pytest.raises(ValueError, match="not over yet"):
+        on_finished_day(frame(spark, rows), "landed_at", date(9999, 1, 1))
+
+
 def test_overlapping_loads_close_and_add_title_versions(spark, tmp_path):
     rows = [headline(title, landed_at=at(minutes=40 * n)) for n, title in enumerate("aabba")]
     table = merges.title_history_table(spark, str(tmp_path))
@@ -59,6 +71,9 @@ def test_overlapping_loads_close_and_add_title_versions(spark, tmp_path):
         (3, "a", at(minutes=160), None),
     ]
     assert_rows(table.read().drop("source", "url"), expected)
+    for missed in (headline(url="new", landed_at=at(minutes=160)), headline("b")):
+        with pytest.raises(ValueError, match="too early"):
+            merges.extend_title_history(table, frame(spark, [missed]))
 
 
 def test_compaction_gives_one_file_a_day_and_takes_no_input_twice(spark, tmp_path):

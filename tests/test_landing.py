@@ -2,20 +2,25 @@
 
 import json
 import logging
+import os
 import shutil
+import time
 from pathlib import Path
 
 import pytest
 
 from ledeline.jobs.ingest import ingest_polls, poll_log
 from ledeline.jobs.reporting import check_landing, panel_table, refresh_dashboard, run_feed_report
+from ledeline.operators.landing_archive import stream_dashboard_gap
 from ledeline.operators.words import StopList
 from ledeline.sources.landing import (
     land_headlines,
     read_landing,
+    read_landing_files,
     read_landing_tolerantly,
     stream_landing,
 )
+from ledeline.streaming.live import LiveCounts
 from ledeline.streaming.runner import Run, await_all, into_files
 from tests.compare import assert_rows, rows_of
 from tests.faults import crash_at_commit
@@ -48,6 +53,19 @@ def test_the_two_readers_differ_on_bad_lines_and_foreign_files(spark, landing):
     assert_rows(read_landing_tolerantly(spark, str(landing)), RECORDS)
 
 
+def test_all_readers_take_an_object_with_more_text_after_it_as_undecodable(spark, tmp_path):
+    sound, folder = json_line("one"), tmp_path / "landing"
+    folder.mkdir()
+    lines = [sound, sound + '{"source":"b","tit', sound * 2, f"{sound},", f"[{sound}] x", "5"]
+    (folder / "batch_0.json").write_text("\n".join(lines))
+    expected, job = [("alpha", 1), (None, 5)], LiveCounts(spark, str(tmp_path / "live"))
+    job.run(str(folder), Run(str(tmp_path / "checkpoint"), state_partitions=1), StopList())
+    assert_rows(job.by_source.read(), expected)
+    assert_rows(read_landing(spark, str(folder)).groupBy("source").count(), expected)
+    gap = stream_dashboard_gap(read_landing_files(spark, str(folder)))
+    assert_rows(gap.select("source", "stream_count"), expected)
+
+
 def test_the_tolerant_reader_skips_a_file_that_fails_its_checksum(spark, landing):
     land_headlines(frame(spark, [headline("sound")]), str(landing))
     ((path, text),) = landed_files(landing).items()
@@ -55,15 +73,16 @@ def test_the_tolerant_reader_skips_a_file_that_fails_its_checksum(spark, landing
     assert_rows(read_landing_tolerantly(spark, str(landing)), RECORDS)
 
 
-def test_the_stream_takes_each_file_once_even_if_it_was_temporary(spark, landing, tmp_path):
+def test_the_stream_takes_each_file_once_even_if_temporary_or_old(spark, landing, tmp_path):
     def catch_up() -> list[int]:
         rows = stream_landing(spark, str(landing), max_files=1).drop("batch_id", "landed_at")
         query = into_files(rows, str(tmp_path / "table"), Run(str(tmp_path / "checkpoint")))
         await_all([query])
         return sorted(batch.numInputRows for batch in query.recentProgress if batch.numInputRows)
 
-    assert catch_up() == [2, 3]
+    assert catch_up() == [1, 4]
     (landing / "batch_2.json.tmp").rename(landing / "batch_2.json")
+    os.utime(landing / "batch_2.json", (0, time.time() - 30 * 86400))
     assert catch_up() == [1]
     expected = [*RECORDS, NULLS, *BACKFILLED, ("alpha", "never read", "", at())]
     assert_rows(spark.read.parquet(str(tmp_path / "table")), expected)

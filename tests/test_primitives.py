@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledeline.primitives.components import connected_components
 from ledeline.primitives.ordered import Ordering, max_before, min_after, sum_before, with_position
-from ledeline.primitives.partitioning import salted_join, spread
+from ledeline.primitives.partitioning import SCAN_TASKS, salted_join, spread
 from ledeline.primitives.quantiles import exact_quantiles
 from ledeline.primitives.ranking import top_k
 from tests.compare import assert_rows, rows_of
@@ -146,7 +146,9 @@ def test_top_k_ranks_overall_and_per_group(spark):
     assert_rows(top_k(rows, 2, order, ["key"]).select("step", "rank"), [(2, 1), (0, 2), (3, 1)])
 
 
-def test_spread_leaves_tiny_and_large_input_alone(spark):
-    for size, is_dealt_out in [(10, False), (10**6, True), (10**12, False)]:
-        rows = spark.range(size)
-        assert (spread(rows) is not rows) == is_dealt_out
+def test_rows_are_spread_only_if_the_session_asks_for_it(spark):
+    session = spark.newSession()
+    rows = session.range(0, 1000, numPartitions=1)
+    assert spread(rows) is rows
+    session.conf.set(SCAN_TASKS, "3")
+    assert_rows(spread(rows).select(F.spark_partition_id()).distinct(), zip(range(3)))

@@ -71,7 +71,7 @@ STATEMENTS = {
     "merge_daily_words": maintenance.DAILY_WORDS_SQL,
     "window_backfill": maintenance.WINDOW_REPAIRS_SQL,
     "late_row_audit": maintenance.LATE_ROW_AUDIT_SQL,
-    "late_rows": maintenance.LATE_ROWS_SQL,
+    "live_dashboard": digests.LIVE_DASHBOARD_SQL,
     "lateness_tradeoff": maintenance.LATENESS_TRADEOFF_SQL,
     "fast_clocks": maintenance.FAST_CLOCKS_SQL,
     "distinct_top_words": trends.DISTINCT_TOP_WORDS_SQL,

@@ -5,17 +5,19 @@ The stand-ins are defined inside functions, so that they travel to the tasks by
 
 import json
 import socket
+from functools import partial
 from urllib.error import HTTPError, URLError
 
 import pytest
 
+from ledeline.jobs.reporting import refresh_dashboard
 from ledeline.jobs.summaries import PublishedSummaries, request_summary
 from ledeline.operators.themes import thematic_summaries
 from ledeline.operators.words import StopList
 from ledeline.sources.polls import download, poll_feeds
-from ledeline.sources.text_service import configured_service
+from ledeline.sources.text_service import call_service, configured_service
 from tests.compare import assert_rows
-from tests.tables import at, frame, headline, records_of, rss
+from tests.tables import at, frame, headline, json_line, records_of, rss
 
 
 @pytest.fixture
@@ -27,8 +29,8 @@ def service():
             word = prompt.split("\n- ")[1].partition(":")[0]
             if word == "outage":
                 raise HTTPError("https://text.example", 429, "slow down", {}, None)
-            text = {"endless": "and on, " * 100, "silence": " "}.get(word, f"All about {word}.")
-            return json.dumps({"content": [{"text": text}]})
+            odd = {"endless": "endless on, " * 100, "silence": " ", "toll": "A toll of 12."}
+            return json.dumps({"content": [{"text": odd.get(word, f"All about {word}.")}]})
 
     return Service()
 
@@ -71,13 +73,14 @@ def test_the_service_key_comes_from_the_environment_at_call_time(spark, monkeypa
 
 
 def test_each_hour_gets_a_capped_reply_or_a_fallback(spark, service):
-    titles = ["storm", "endless", "outage", "silence"]
+    titles = ["storm", "endless", "outage", "silence", "toll"]
     rows = frame(spark, [headline(title, ts=at(hours=n)) for n, title in enumerate(titles)])
     expected = [
         ("storm", "All about storm.", "reply", None),
-        ("endless", "and on, " * 39 + "and on.", "reply", None),
+        ("endless", "endless on, " * 39 + "endless on.", "reply", None),
         ("outage", "The leading storyline turns on outage.", "fallback", "http_429"),
         ("silence", "The leading storyline turns on silence.", "fallback", "blank_reply"),
+        ("toll", "The leading storyline turns on toll.", "fallback", "broke_rules"),
     ]
     assert_rows(thematic_summaries(rows, StopList(), service).drop("hour_start"), expected)
 
@@ -105,3 +108,10 @@ def test_requested_summaries_are_published_and_failures_logged(spark, tmp_path,
     ]
     assert_rows(published.summaries().drop("call_id"), expected)
     assert_rows(published.failure_log().select("problem"), [("http_429",)])
+
+
+def test_the_dashboard_can_carry_the_summary_of_the_service(spark, tmp_path, service):
+    (tmp_path / "batch_0.json").write_text(json_line("storm"))
+    ask = partial(call_service, service=service)
+    panels = refresh_dashboard(spark, str(tmp_path), str(tmp_path / "panels"), StopList(), ask)
+    assert_rows(panels.where("panel = 'summary'").select("label"), [("All about storm.",)])

@@ -45,27 +45,47 @@ def test_an_interrupted_write_is_invisible_and_can_be_repeated(spark, tmp_path,
 
 
 @pytest.mark.parametrize("key", [[], ["key"]])
-def test_folding_keeps_all_rows_in_few_folders(spark, tmp_path, rows, key):
-    table = Table(spark, str(tmp_path), SCHEMA, key, fold_at=2)
-    added = [(f"k{n % 4}", n) for n in range(12)]
-    for pair in added:
+def test_adding_rewrites_nothing_and_compacting_only_small_folders(spark, tmp_path, rows, key):
+    table = Table(spark, str(tmp_path), SCHEMA, key)
+    large = [(f"k{n}", n * 7919 % 10007) for n in range(9000)]
+    small = [(f"k{n % 4}", n) for n in range(14)]
+    table.add(rows(*large))
+    large_files = set(table.read().inputFiles())
+    for pair in small:
         table.add(rows(pair))
-    assert_rows(table.read(), dict(added).items() if key else added)
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
-
-
-def test_a_writer_removes_only_its_own_files_and_spares_open_readers(spark, tmp_path, rows):
-    (tmp_path / "notes.txt").write_text("not the table's")
-    Table(spark, str(tmp_path), SCHEMA).replace(rows(("earlier run", 0)))
-    foreign = set(tmp_path.rglob("*"))
-    table = Table.open(spark, str(tmp_path))
-    for count in range(3):
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 15
+    assert [table.compact(small_bytes=20_000) for _ in range(2)] == [True, False]
+    assert len(set(table.read().inputFiles()) ^ large_files) == 1
+    assert_rows(table.read(), dict(large + small).items() if key else large + small)
+
+
+def test_a_run_removes_only_its_own_files_and_spares_open_readers(spark, tmp_path, rows):
+    Table(spark, str(tmp_path / "earlier"), SCHEMA).replace(rows(("earlier run", 0)))
+    folder = shutil.copytree(tmp_path / "earlier", tmp_path / "table")
+    (folder / "notes.txt").write_text("not the table's")
+    foreign = set(folder.rglob("*"))
+    for count in range(30):
+        table = Table.open(spark, str(folder))
         table.replace(rows(("a", count)))
     reader = table.read()
-    table.replace(rows(("a", 3)))
-    assert_rows(reader, [("a", 2)])
-    assert foreign <= set(tmp_path.rglob("*"))
-    assert len(list(tmp_path.glob("version=*"))) == 3
+    table.replace(rows(("a", 30)))
+    assert_rows(reader, [("a", 29)])
+    assert foreign <= set(folder.rglob("*"))
+    assert len(list(folder.glob("version=*"))) == 3
+
+
+def test_the_second_of_two_writers_fails_and_erases_nothing(spark, tmp_path, rows, monkeypatch):
+    slow, quick = (Table(spark, str(tmp_path), SCHEMA, key=["key"]) for _ in range(2))
+
+    def overtaken(wanted):
+        quick.add(rows(("quick", 1)), Load("quick"))
+        return quick.matching(wanted)
+
+    monkeypatch.setattr(slow, "matching", overtaken)
+    with pytest.raises(FileExistsError, match="another writer"):
+        slow.merge(rows(("slow", 1)), Load("slow"), when_matched={})
+    assert_rows(quick.read(), [("quick", 1)])
+    assert quick.loads() == {"quick": 0}
 
 
 def test_a_merge_reads_only_the_partitions_that_it_touches(spark, tmp_path, rows):

@@ -2,7 +2,8 @@
 
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
-from itertools import combinations, count
+from itertools import combinations, count, product
+from random import Random
 
 import pytest
 
@@ -79,6 +80,24 @@ def test_planted_storylines_are_followed_however_the_input_is_cut(spark, tmp_pat
     assert_rows(tracker.events.read().drop("keywords"), expected)
 
 
+def test_drifting_stories_in_noise_reach_a_pairwise_f1_of_90_percent(spark, tmp_path):
+    draw, vocabulary = Random(0), ["".join(word) for word in product("abcdefghij", repeat=3)]
+    story_of, rows = {}, []
+    for day, story, _ in product(range(3), range(8), range(25)):
+        own = vocabulary[20 * story + 2 * day :][:7]
+        title = " ".join(draw.sample(own, 4) + draw.sample(vocabulary, 3))
+        story_of[title] = story
+        rows.append(headline(title, landed_at=at(days=day)))
+    tracker = StorylineTracker(spark, str(tmp_path))
+    tracker.advance(frame(spark, rows), StopList(), close_last=True)
+    assigned = rows_of(tracker.report().select("title", "storyline_id"))
+    labels = [(story_of[title], found or title) for title, found in assigned]
+    both, planted, found = (
+        sum(n * (n - 1) for n in Counter(keys).values()) for keys in (labels, *zip(*labels))
+    )
+    assert 2 * both / (planted + found) >= 0.9
+
+
 def word_groups(word_sets: list[set[str]]) -> list[Counter]:
     """The connected groups of words that mostly occur together, with their counts."""
     counts = Counter(word for words in word_sets for word in words)

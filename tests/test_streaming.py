@@ -13,7 +13,10 @@ import pytest
 from ledeline.functions.times import HOUR, MINUTE
 from ledeline.operators.words import StopList
 from ledeline.sources.inputs import stream_input
+from ledeline.sources.table import Table
+from ledeline.sources.text_service import call_service
 from ledeline.streaming import alerts, arrivals, heavy_words, topic, totals, windows
+from ledeline.streaming.dashboard import LiveDashboard
 from ledeline.streaming.live import LiveCounts
 from ledeline.streaming.runner import Run, await_all
 from tests.compare import assert_rows, rows_of
@@ -61,10 +64,10 @@ def test_the_live_job_drops_only_rows_of_closed_minutes_and_resumes(spark, tmp_p
     land(2, 0.5, 3.5, 6.2)
     job.run(str(landing), run, StopList.english(), max_files=1)
     assert_rows(job.by_window.read(), [(at(minutes=3), at(minutes=4), 1)])
+    assert_rows(spark.table("by_source"), [("alpha", 5)])
     land(3, 9)
     job.run(str(landing), run, StopList.english(), max_files=1)
 
-    job.create_views()
     closed = [(at(minutes=3), 1), (at(minutes=5), 1), (at(minutes=6), 2)]
     assert_rows(spark.sql("SELECT window_start, count FROM by_window"), closed)
     assert_rows(spark.table("by_source"), [("alpha", 6)])
@@ -97,9 +100,9 @@ def test_closed_windows_are_written_once_and_leave_the_state(
     job = partial(start, table=table, lateness=2 * HOUR)
     with crash_at_commit(2, committed=True):
         feed(job, *[headline("storm", ts=at(hours=hour)) for hour in (0, 2, 4)])
-    (state,) = feed(job).lastProgress.stateOperators
+    states = feed(job).lastProgress.stateOperators
     assert table.read().count() == closed
-    assert state.numRowsTotal == 2 * closed
+    assert sum(state.numRowsTotal for state in states) == 2
 
 
 SEQUEL = [
@@ -160,6 +163,37 @@ def test_a_micro_batch_that_crashed_after_a_write_counts_once(
     assert_rows(table.read(), expected)
 
 
+def test_alerts_keep_one_state_row_per_word_or_article(spark, tmp_path, feed, run):
+    jobs = {"words": OUTCOMES["breaking words"], "titles": OUTCOMES["title edits"]}
+    for rows in ([headline("storm")], [*SEQUEL, headline("storm", "delta", landed_at=at(days=1))]):
+        for name, (open_table, start, _) in jobs.items():
+            job = partial(start, table=open_table(spark, str(tmp_path / name)))
+            feed(lambda stream, run: job(stream, run.part(name)), *rows * (name == "words"))
+    words, titles = (Table.open(spark, f"{run.checkpoint}/{name}/{name}").read() for name in jobs)
+    assert_rows(words.selectExpr("word", "size(arrivals)"), [("storm", 3), ("calm", 1)])
+    current = {"alpha": "calm", "beta": "storm", "gamma": "storm", "delta": "storm"}
+    assert_rows(titles.select("source", "title"), current.items())
+
+
+def test_a_refresh_that_crashed_after_its_panels_is_not_asked_again(spark, feed, output):
+    dashboard, asked = LiveDashboard(spark, output), []
+
+    def ask(requests):
+        asked.append(requests.head().keyword_block)
+        return call_service(requests, None)
+
+    job = partial(dashboard.start, stop=StopList(), ask=ask)
+    feed(job, headline("42"))
+    assert_rows(spark.table("by_source"), [("alpha", 1)])
+    with crash_at_commit(4, committed=True):
+        feed(job, *SEQUEL)
+    feed(job)
+    assert asked == ["- storm: 3\n- calm: 1"]
+    assert_rows(spark.table("by_source"), [("alpha", 3), ("beta", 1), ("gamma", 1)])
+    expected = [(1, 1, "No keywords yet."), (5, 3, "Leading keywords: storm, calm.")]
+    assert_rows(dashboard.refreshes.read().select("total", "sources", "summary"), expected)
+
+
 def test_a_silence_is_reported_at_once_and_completed_on_return(spark, feed, output):
     table = alerts.silence_table(spark, output)
     job = partial(alerts.start_silent_feeds, table=table)
