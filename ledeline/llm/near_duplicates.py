@@ -41,8 +41,9 @@ def group_near_duplicates(
     index of their sets is ``threshold`` or more. Texts that are null or have no words link with
     nothing, not even with each other, and sharing an id is no link.
 
-    Returns a row for each input row: ``doc_id`` and ``copy`` (see ``number_copies``), ``n_shingles``,
-    ``component_id``, the least id of its group, and ``is_first``, true for one row with that id.
+    Returns a row for each input row: ``doc_id`` and ``copy`` (see ``number_copies``), the set's
+    ``n_shingles``, the group's least id as ``component_id``, and ``is_first``, which is true for
+    one row with that id.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
@@ -92,8 +93,16 @@ def _circles(texts: DataFrame, similarity: Similarity, block_bytes: int) -> Data
     schema = "list bigint, id bigint, probes boolean"
     index = store(compare_blocks(rows, ["id"], block, LIST_LENGTHS, schema, block_bytes))
     first_probers = index.where("probes").groupBy("list").agg(F.min("id").alias("circle"))
-    members = look_up(index, first_probers, ["list"]).groupBy("circle", "id")
-    return store(members.agg(F.max("probes").alias("probes")).join(texts["id", "size"], "id"))
+    small = store(_members(look_up(index, first_probers, ["list"])))
+    # Near copies form many circles with almost the same members. So each circle moves into the
+    # first one that its own first prober is in, and those texts are compared only once.
+    hosts = small.groupBy("id").agg(F.min("circle").alias("host")).withColumnRenamed("id", "circle")
+    moved = look_up(small, hosts, ["circle"]).withColumn("circle", F.col("host"))
+    return store(_members(moved).join(texts["id", "size"], "id"))
+
+
+def _members(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("circle", "id").agg(F.max("probes").alias("probes"))
 
 
 def _connect(
@@ -157,7 +166,9 @@ def _all_of(parts: str) -> Column:
     return F.sequence(F.lit(0), F.col(parts) - 1)
 
 
-def _links(tiles: DataFrame, tile: list[str], texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(
+    tiles: DataFrame, tile: list[str], texts: DataFrame, similarity: Similarity
+) -> DataFrame:
     """Verify each tile's left texts against its right ones: fewer links than texts come out."""
 
     def spanning_links(members: pa.Table) -> pa.Table:
