@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledeline.llm.arrays import bounds_of, lists, structs
+from ledeline.llm.arrays import bounds_of, lists
 from ledeline.llm.expressions import constant, let, neighbours
 from ledeline.llm.merging import merge_pairs
 from ledeline.llm.rows import store
@@ -28,7 +28,7 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 BATCH_BYTES = 4 << 20
 
 # The most frequent words, up to so many bytes of them, are sent to all tasks with their ids.
-COMMON_WORD_BYTES = 16 << 20
+COMMON_WORD_BYTES = 10 << 20
 
 # Folding takes time in the square of a word's length, so a longer word is first cut where its
 # tokens will end.
@@ -151,7 +151,8 @@ def _fold(word: Column, ranks: Mapping[bytes, int], rank_maps: Column) -> Column
 
 
 def _common_words(docs: DataFrame, ranks: Mapping[bytes, int], batch_bytes: int) -> DataFrame:
-    """Each ``word`` that recurs, or that recurs so often that ``COMMON_WORD_BYTES`` are enough."""
+    """Each recurring ``word`` that is no token, commonest first up to ``COMMON_WORD_BYTES``."""
+    tokens = pa.array(ranks, pa.large_binary())
 
     def count_in(texts: pa.Array) -> pa.Table:
         words, numbers, _ = _split(texts, ranks)
@@ -162,7 +163,8 @@ def _common_words(docs: DataFrame, ranks: Mapping[bytes, int], batch_bytes: int)
             parts = pa.concat_tables(count_in(texts[part]) for part in chunks(texts, batch_bytes))
             words = parts["word"].combine_chunks().dictionary_encode()
             counts = np.bincount(words.indices, parts["count"]).astype(np.int64)
-            yield pa.record_batch({"word": _byte_arrays(words.dictionary), "count": counts})
+            listed = pa.record_batch({"word": _byte_arrays(words.dictionary), "count": counts})
+            yield listed.filter(pc.invert(pc.is_in(words.dictionary, tokens)))
 
     by_batch = docs.select("text").mapInArrow(count_words, "word array<tinyint>, count bigint")
     counted = store(by_batch.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1"))
@@ -175,14 +177,13 @@ def _common_words(docs: DataFrame, ranks: Mapping[bytes, int], batch_bytes: int)
 
 
 def _known_words(ranks: Mapping[bytes, int], folded: pa.Table) -> pa.Table:
-    """The ``ids`` of each ``word`` that needs no folding: those given, and all tokens."""
-    tokens = pa.array(ranks, pa.large_binary())
+    """The ``ids`` of each ``word`` that needs no folding. The ``folded`` ones are not copied."""
     own_ids = lists(np.arange(len(ranks) + 1), pa.array(ranks.values(), pa.int32()))
-    byte_arrays = folded["word"].combine_chunks()
-    words = slices(byte_arrays.values.to_numpy().tobytes(), byte_arrays.offsets.to_numpy())
-    others = pa.table({"word": words, "ids": folded["ids"].cast(own_ids.type)})
-    others = others.filter(pc.invert(pc.is_in(words, tokens)))
-    return pa.concat_tables([pa.table({"word": tokens, "ids": own_ids}), others]).combine_chunks()
+    parts = [pa.table({"word": pa.array(ranks, pa.large_binary()), "ids": own_ids})]
+    for batch in folded.to_batches():
+        words = slices(batch["word"].values.to_numpy().data, batch["word"].offsets.to_numpy())
+        parts.append(pa.table({"word": words, "ids": batch["ids"].cast(own_ids.type)}))
+    return pa.concat_tables(parts)
 
 
 def _stretches(docs: pa.RecordBatch, ranks: Mapping[bytes, int], known: pa.Table) -> pa.RecordBatch:
