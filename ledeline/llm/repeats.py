@@ -43,7 +43,9 @@ def remove_repeats(docs: DataFrame, window: int = 20, block_bytes: int = BLOCK_B
     texts = number_copies(docs).select("doc_id", id_order().alias("rank"), "copy", "record.text")
     spans = _repeated_spans(texts.drop("doc_id"), window, block_bytes)
     cut = _cut(F.col("text"), F.col("spans"))
-    return texts.join(spans, _DOCUMENT, "left").select("doc_id", F.inline(F.array(cut)))
+    # The spans grow with the corpus, and their compressed size would understate a broadcast.
+    with_spans = texts.join(spans.hint("merge"), _DOCUMENT, "left")
+    return with_spans.select("doc_id", F.inline(F.array(cut)))
 
 
 def window_lengths(window: int) -> list[int]:
