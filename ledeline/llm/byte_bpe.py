@@ -173,7 +173,8 @@ def _common_words(docs: DataFrame, ranks: Mapping[bytes, int], batch_bytes: int)
     sizes = sizes.sort_by([("tier", "descending")])
     too_rare = sizes["tier"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > COMMON_WORD_BYTES]
     common = counted.where(tier > int(too_rare.max(initial=0))).select("word")
-    return common.repartition(docs.sparkSession.sparkContext.defaultParallelism)
+    # With a shuffle in it, the folding plan would be adaptive and print its rank map at every step.
+    return store(common.repartition(docs.sparkSession.sparkContext.defaultParallelism))
 
 
 def _known_words(ranks: Mapping[bytes, int], folded: pa.Table) -> pa.Table:
