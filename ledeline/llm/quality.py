@@ -47,12 +47,14 @@ _MEASURES = (
 def learn_log_ratios(docs: DataFrame, trusted: DataFrame, n_buckets: int = N_BUCKETS) -> np.ndarray:
     """For each bucket of n-grams, the log of how much likelier it is in ``trusted`` than ``docs``.
 
-    Both are counted in full. The trusted counts are smoothed towards the corpus, so without any
-    trusted text all ratios are 0.
+    Both are counted in full. The trusted counts are smoothed towards the corpus, the more so the
+    more buckets they leave empty: a few texts prove little, however often they are repeated.
+    Without any trusted text all ratios are 0.
     """
     raw, target = _count_ngrams(docs, n_buckets), _count_ngrams(trusted, n_buckets)
     in_raw = (raw + 1) / (raw.sum() + n_buckets)
-    in_target = (target + n_buckets * in_raw) / (target.sum() + n_buckets)
+    smoothing = n_buckets + target.sum() * np.mean(target == 0)
+    in_target = (target + smoothing * in_raw) / (target.sum() + smoothing)
     return np.log(in_target / in_raw)
 
 

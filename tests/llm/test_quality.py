@@ -20,7 +20,8 @@ JUNK = [mark.join(prose(seed, 60, 300)) for seed in range(8) for mark in (" | ",
 
 def assessed(spark, texts: list, log_ratios: np.ndarray) -> list:
     docs = frame(spark, list(enumerate(texts)))
-    return [row[1] for row in sorted(docs.select("doc_id", assess(F.col("text"), log_ratios)).collect())]
+    rows = docs.select("doc_id", assess(F.col("text"), log_ratios)).collect()
+    return [found for _, found in sorted(rows)]
 
 
 def test_base_measures_on_their_boundaries(spark):
@@ -50,12 +51,14 @@ def test_with_ample_buckets_the_ratio_is_that_of_the_ngrams_themselves(spark):
         tokens = [re.findall(r"\w+|[^\w\s]+", text.lower()) for text in texts]
         return [gram for own in tokens for gram in [*own, *pairwise(own)]]
 
-    texts, n_buckets = ["The cat sat. " * 9000, "the dog, the cat " * 5000, "$$ buy! " * 7000], 1 << 16
+    texts = ["The cat sat. " * 9000, "the dog, the cat " * 5000, "$$ buy! " * 7000]
+    n_buckets = 1 << 16
     raw, target = Counter(ngrams(*texts)), Counter(ngrams(*texts[:2]))
 
     def log_ratio(gram) -> float:
         in_raw = (raw[gram] + 1) / (raw.total() + n_buckets)
-        return math.log((target[gram] / in_raw + n_buckets) / (target.total() + n_buckets))
+        smoothing = n_buckets + target.total() * (1 - len(target) / n_buckets)
+        return math.log((target[gram] / in_raw + smoothing) / (target.total() + smoothing))
 
     docs, trusted = frame(spark, numbered(texts)), frame(spark, numbered(texts[:2]))
     found = assessed(spark, texts, learn_log_ratios(docs, trusted, n_buckets))
