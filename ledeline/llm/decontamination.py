@@ -121,7 +121,7 @@ class _Items:
         return structs({"n_words": words.counts(), "matches": by_text})
 
     def _longest_matches(self, shard: SuffixArray, items: np.ndarray) -> np.ndarray:
-        """Three rows: where each match begins in the shard, ascending, and in the items; its length.
+        """Three rows: each match's start in the shard, ascending, in the items, and its length.
 
         A long match is found once for each of its suffixes. Only the two findings that cannot be
         extended, to the left and to the right, are held on to.

@@ -4,7 +4,7 @@ Long outputs, such as texts and token ids, are reported as digests that are easy
 SQL can state a result, a ``*_SQL`` constant beside the query does so for DuckDB.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledeline.llm import byte_bpe, inputs
@@ -57,11 +57,11 @@ def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words each document loses to 20-word passages seen before, and a digest of the rest."""
+    """The words each document loses to 20-word passages seen before, and a digest of the rest."""
     irregular_gap = rf"[\x09-\x0D][{SPACE}]*|\x20[{SPACE}]+"
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), irregular_gap, " "))
     shortened = remove_repeats(read_documents(spark, data_dir), window=20)
-    return shortened.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+    return shortened.withColumn("kept_sha256", F.sha2(kept, 256)).drop("text")
 
 
 def _words_sql(table: str, key: str, text: str = "text", word: str = f"[^{SPACE}]+") -> str:
@@ -74,7 +74,8 @@ def _words_sql(table: str, key: str, text: str = "text", word: str = f"[^{SPACE}
 def _window_sql(length: int, key: str = "doc_id") -> str:
     """The ``length`` words from each one on, or as many as its text still has."""
     return f"""array_to_string(list(word) OVER (
-        PARTITION BY {key} ORDER BY place ROWS BETWEEN CURRENT ROW AND {length - 1} FOLLOWING), ' ')"""
+        PARTITION BY {key} ORDER BY place
+        ROWS BETWEEN CURRENT ROW AND {length - 1} FOLLOWING), ' ')"""
 
 
 _LOWERED_SQL = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
@@ -107,7 +108,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 QUALITY_MEASURES_SQL = rf"""
 WITH words AS {_words_sql("documents", "doc_id")},
 windows AS (SELECT *, {_window_sql(8)} AS passage FROM words QUALIFY place + 7 <= n),
-twice AS (SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, passage) > 1),
+twice AS (
+    SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, passage) > 1),
 covered AS (SELECT DISTINCT doc_id, unnest(range(place, place + 8)) AS place FROM twice),
 lines AS (SELECT doc_id, unnest(string_split(text, chr(10))) AS line FROM documents),
 measures AS (
@@ -134,7 +136,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity and toxic spans. A fifth of the ids is ``held_out`` from learning."""
+    """Each document's toxicity and toxic spans. Learning skips the ``held_out`` fifth."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = read_labels(spark, data_dir).where(~held_out)
@@ -180,7 +182,8 @@ shingles AS (
     SELECT DISTINCT doc_id, {_window_sql(5)} AS shingle FROM words
     QUALIFY place = 1 OR place + 4 <= n),
 sizes AS (
-    SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+    SELECT doc_id, count(shingle) AS n
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
 shared AS (
     SELECT one.doc_id AS a, other.doc_id AS b, count(*) AS n
     FROM shingles one JOIN shingles other USING (shingle) GROUP BY ALL),

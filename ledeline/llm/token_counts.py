@@ -36,7 +36,7 @@ _SPLITTERS = [
 _INVISIBLE = [byte for byte in range(256) if byte <= 32 or 127 <= byte <= 160 or byte == 173]
 _STAND_INS = {byte: 256 + number for number, byte in enumerate(_INVISIBLE)}
 
-_FIRST_COMBINING_MARK = "̀"
+_FIRST_COMBINING_MARK = "\u0300"
 
 
 def count_tokens(text: Column, tokenizer_file: str | Path) -> Column:
@@ -80,7 +80,8 @@ class _Vocabulary:
             raise ValueError("expected a lower-casing byte-level BPE tokenizer with word ends")
         library = Tokenizer.from_str(description)
         self._normaliser, self._splitter = library.normalizer, library.pre_tokenizer
-        self._word = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        split = settings["pre_tokenizer"]["pretokenizers"][0]
+        self._word = regex.compile(split["pattern"]["Regex"])
         self._word_end = settings["model"]["end_of_word_suffix"]
         self._ranks = {
             tuple(pair.split(" ") if isinstance(pair, str) else pair): rank

@@ -57,9 +57,8 @@ def find_cues(examples: DataFrame) -> pa.Array:
     distinct_words = text_udf(_distinct_words, "array<string>")("text")
     uses = examples.select("toxic", F.explode(distinct_words).alias("word"))
     toxic, word = F.col("toxic"), F.col("word")
-    by_word = store(
-        uses.groupBy("word").agg(F.count_if(toxic).alias("toxic"), F.count_if(~toxic).alias("clean"))
-    )
+    counts = F.count_if(toxic).alias("toxic"), F.count_if(~toxic).alias("clean")
+    by_word = store(uses.groupBy("word").agg(*counts))
     sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
     all_toxic, all_clean = (total or 1 for total in by_word.agg(*sums).first())
 

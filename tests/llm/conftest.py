@@ -31,7 +31,7 @@ def _write(folder: Path, **tables: list[tuple]) -> str:
 def _odd_tables() -> dict[str, list[tuple]]:
     documents = numbered([*ODD_TEXTS * 2, *(edited(prose(1, 90), n, n) for n in range(8))])
     values = (1, 0, None)
-    labels = [(doc_id, values[n % 3], values[n // 3 % 3]) for n, (doc_id, _) in enumerate(documents)]
+    labels = [(id_, values[n % 3], values[n // 3 % 3]) for n, (id_, _) in enumerate(documents)]
     quoted = " ".join(prose(1, 15))
     benchmark = [(9, quoted), (10, quoted), (10, quoted), (None, "WORD"), (3, None), (4, "la la")]
     return {"documents": documents, "labels": labels, "benchmark": benchmark}

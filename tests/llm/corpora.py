@@ -17,8 +17,8 @@ ODD_TEXTS = [
     "word",
     "Word",
     "  two\twords\n",
-    "a\x00b \x00 \x1c\x1f c d e\u0085f",
-    "Ünïcödé ÜNÏCÖDÉ 日本語のテキスト 🙂🙂 İstanbul ΟΔΟΣ é",
+    "a\x00b \x00 \x1c\x1f c\u00a0d\u2003e\u0085f",
+    "Ünïcödé ÜNÏCÖDÉ 日本語のテキスト 🙂🙂 İstanbul ΟΔΟΣ e\u0301",
     "la " * 70,
     "x" * 3000 + " " + "x" * 2999 + "y",
     "line one\nline one\n\n \n \nline one\r\nline two\nline one",

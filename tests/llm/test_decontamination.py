@@ -48,7 +48,8 @@ def test_suffixes_are_sorted_and_patterns_found(alphabet):
     assert SuffixArray(symbols, 601).order.tolist() == sorted(range(601), key=lambda at: text[at:])
 
     shallow, starts, lengths = SuffixArray(symbols, 6), np.arange(190), np.arange(190) % 6 + 1
-    for start, length, first, count in zip(starts, lengths, *shallow.find(patterns, starts, lengths)):
+    found = shallow.find(patterns, starts, lengths)
+    for start, length, first, count in zip(starts, lengths, *found):
         wanted = patterns[start : start + length].tolist()
         expected = [at for at in range(601) if text[at : at + length] == wanted]
         assert sorted(shallow.order[first : first + count]) == expected
@@ -56,12 +57,12 @@ def test_suffixes_are_sorted_and_patterns_found(alphabet):
 
 @pytest.mark.parametrize("min_words, benchmark_bytes", [(10, 10**6), (7, 400)])
 def test_all_longest_matches_are_located(spark, min_words, benchmark_bytes):
-    texts = [ITEM, ITEM[5:25], "Two, words!", "la " * 12, prose(2, 40, vocabulary=2), "?!", "", None]
+    texts = [ITEM, ITEM[5:25], "Two, words!", "la " * 12, prose(2, 40, 2), "?!", "", None]
     items = numbered(texts) + [(77, "日本語のテキスト")] * 2 + [(77, "line two"), (None, "word")]
     rows = numbered(
         [
             *ODD_TEXTS,
-            *(prose(size, size % 4) + ITEM[3 : 3 + size] + prose(9, size % 3) for size in range(5, 13)),
+            *(prose(n, n % 4) + ITEM[3 : 3 + n] + prose(9, n % 3) for n in range(5, 13)),
             *(prose(seed, 500, vocabulary=2) for seed in range(3, 6)),
             "\n--".join(ITEM).upper(),
             ITEM[:12] + ["other"] + ITEM[12:] + ITEM,

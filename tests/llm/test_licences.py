@@ -48,7 +48,7 @@ def test_the_result_is_that_of_comparing_with_every_template(spark, min_dice):
     bodies = [prose(size, size, vocabulary=60) for size in (2, 3, 5, 9, 11, 20, 41, 90)]
     templates = {f"L{n:02}": body for n, body in enumerate([*bodies, bodies[3], bodies[5][:16]])}
     texts = [edited(draw.choice(bodies[2:]), seed, seed % 5) for seed in range(300)]
-    texts += [body[:cut] + prose(cut, extra) for body in bodies for cut in (3, 7, 30) for extra in (0, 4)]
+    texts += [body[:n] + prose(n, more) for body in bodies for n in (3, 7, 30) for more in (0, 4)]
 
     def closest(words: list[str]) -> list[tuple]:
         own = set(pairwise(words))
@@ -58,4 +58,5 @@ def test_the_result_is_that_of_comparing_with_every_template(spark, min_dice):
         return [(best, dice[best])] if dice[best] >= min_dice else []
 
     written = [(name, " ".join(body)) for name, body in templates.items()]
-    assert scanned(spark, list(map(" ".join, texts)), written, min_dice) == list(map(closest, texts))
+    found = scanned(spark, list(map(" ".join, texts)), written, min_dice)
+    assert found == list(map(closest, texts))

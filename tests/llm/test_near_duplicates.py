@@ -82,7 +82,8 @@ def test_both_texts_of_every_link_survive_and_find_each_other(length, threshold)
 def test_probes_go_to_the_cheapest_segments():
     segments = Segments(hashed_sets(pa.array([" ".join(prose(1, 20))]), 1), Fraction(4, 5))
     assert (segments.n_segments.tolist(), segments.probes_needed.tolist()) == ([10], [6])
-    first, second = np.array([0, 900, 1, 900, 900, 2, 900, 5, 900, 900]), np.array([0, 0, 3] + [50] * 7)
+    first = np.array([0, 900, 1, 900, 900, 2, 900, 5, 900, 900])
+    second = np.array([0, 0, 3] + [50] * 7)
     assert segments.allocate(first, second).tolist() == [2, 0, 2, 0, 0, 1, 0, 1, 0, 0]
 
 

@@ -1,4 +1,4 @@
-"""Pseudonyms keep formats, validity and equality. All personal data here is made up for the tests."""
+"""Pseudonyms keep formats, validity and equality. The personal data is made up for the tests."""
 
 import ipaddress
 import re
@@ -59,8 +59,8 @@ ADJACENT = ["+1 (274) 555-9629", "4111111111111111", "+44 20 7946 0958", "192.0.
 
 @pytest.fixture(scope="module")
 def changed(spark) -> dict:
-    sentences = [" ".join(ADJACENT), "Ünï (192.0.2.44), at 1980-03-05T09:30.\njo.81@mail7.example.com."]
-    texts = [*KINDS, *DATES_OF_ANY_WIDTH, *NOT_PERSONAL, *sentences]
+    sentence = "Ünï (192.0.2.44), at 1980-03-05T09:30.\njo.81@mail7.example.com."
+    texts = [*KINDS, *DATES_OF_ANY_WIDTH, *NOT_PERSONAL, " ".join(ADJACENT), sentence]
     rows = pseudonymise(frame(spark, list(enumerate(texts))), "test key").collect()
     return {texts[row.doc_id]: row for row in rows}
 

@@ -14,9 +14,10 @@ from ledeline.llm.merging import merge_pairs
 from tests.llm.corpora import ODD_TEXTS, bag, frame, numbered, with_bad_ids, with_clashing_columns
 
 FRAGMENTS = [
-    *"aaeeinnostTHΣσİıßéÉ́̈日本語한글🙂٣²0127.,!?-<|>'’\x00\x1c\x1f﻿​",
-    *"    \n\n\t\r\v\f\u0085  ᠎  　",
-    *["'s", "'ll", "'RE", " the", "ing", " Привет", " €", " ひら", "<|endoftext|>", "<|startoftext|>"],
+    *"aaeeinnostTHΣσİıßéÉ\u0301\u0308日本語한글🙂٣²0127.,!?-<|>'’\x00\x1c\x1f\ufeff\u200b",
+    *"    \n\n\t\r\v\f\u0085\u00a0\u1680\u180e\u2003\u2028\u3000",
+    *["'s", "'ll", "'RE", " the", "ing", " Привет", " €", " ひら"],
+    *["<|endoftext|>", "<|startoftext|>"],
 ]
 
 
@@ -61,7 +62,8 @@ def test_texts_without_bytes_and_ids_without_tokens(spark):
     assert_round_trip(spark, [(1, None), (2, "")], ranks)
     ids = spark.createDataFrame([([255, 0],), (None,), ([256],)], "ids array<int>")
     decoded = byte_bpe.decode(F.col("ids"), ranks)
-    assert bag(ids.where("ids IS NULL OR size(ids) = 2").select(decoded)) == bag([[b"\xff\0"], [None]])
+    known = ids.where("ids IS NULL OR size(ids) = 2")
+    assert bag(known.select(decoded)) == bag([[b"\xff\0"], [None]])
     with pytest.raises(SparkRuntimeException, match="unknown token id"):
         ids.select(decoded).collect()
 

@@ -57,10 +57,11 @@ def test_portions_cover_everything_and_stay_small(sizes):
     ],
 )
 def test_words_are_those_of_the_pattern(classes, pattern):
-    words = split_words(pa.array([*ODD_TEXTS, "it's 5%, -ok?!"]), classes)
+    texts = [*ODD_TEXTS, "it's 5%, -ok?!"]
+    words = split_words(pa.array(texts), classes)
     numbers, vocabulary = words.numbered()
     found = [vocabulary.take(part).to_pylist() for part in np.split(numbers, words.bounds[1:-1])]
-    assert found == [re.findall(pattern, (t or "").encode()) for t in [*ODD_TEXTS, "it's 5%, -ok?!"]]
+    assert found == [re.findall(pattern, (t or "").encode()) for t in texts]
 
 
 def test_word_hashes_differ_with_any_byte_or_the_length():
