@@ -35,7 +35,7 @@ def test_repaired_entries_land_whole_and_all_counts_agree(spark, tmp_path):
 
 
 def test_encodings_are_told_from_the_bytes_and_broken_ones_fail_nothing(spark, tmp_path):
-    text = "﻿" + rss("é🙂")
+    text = "\ufeff" + rss("é🙂")
     contents = [
         text.encode("utf-8"),
         text.encode("utf-16-be"),
