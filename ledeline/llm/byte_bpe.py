@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledeline.llm.arrays import bounds_of, lists
@@ -60,11 +60,14 @@ def encode(
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for every byte")
-    rank_maps = _rank_maps(ranks)
-    common = _common_words(docs, ranks, batch_bytes).withColumn(
-        "ids", let(rank_maps, lambda maps: _fold(F.col("word"), ranks, maps))
+    spark = docs.sparkSession
+    rank_maps, in_row = _rank_maps(spark, ranks), F.col("rank_maps")
+    common = (
+        _common_words(docs, ranks, batch_bytes)
+        .withColumn("rank_maps", rank_maps)
+        .select("word", let(in_row, lambda maps: _fold(F.col("word"), ranks, maps)).alias("ids"))
     )
-    known = docs.sparkSession.sparkContext.broadcast(_known_words(ranks, common.toArrow()))
+    known = spark.sparkContext.broadcast(_known_words(ranks, common.toArrow()))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,7 +82,8 @@ def encode(
         )
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(look_up, _STRETCHES)
-    return texts.select("doc_id", F.flatten(let(rank_maps, complete)).alias("ids"))
+    ids = F.flatten(let(in_row, complete))
+    return texts.withColumn("rank_maps", rank_maps).select("doc_id", ids.alias("ids"))
 
 
 def decode(ids: Column, ranks: Mapping[bytes, int]) -> Column:
@@ -96,15 +100,20 @@ def _no_rank(ranks: Mapping[bytes, int]) -> int:
     return max(ranks.values()) + 1
 
 
-def _rank_maps(ranks: Mapping[bytes, int]) -> Column:
-    """The rank of every two tokens that together are a token, by the key that ``_fold`` uses."""
+def _rank_maps(spark: SparkSession, ranks: Mapping[bytes, int]) -> Column:
+    """The rank of every two tokens that together are a token, by the key that ``_fold`` uses.
+
+    The literal is the one value of a local table. Written into the expression itself, its
+    megabytes would be printed and kept with every description of the plan.
+    """
     none, maps = _no_rank(ranks), [{} for _ in range(_RANK_MAPS)]
     for token, rank in ranks.items():
         for cut in range(1, len(token)):
             if token[:cut] in ranks and token[cut:] in ranks:
                 key = ((ranks[token[:cut]] + none) << 32) + ranks[token[cut:]] + none
                 maps[key % _RANK_MAPS][key] = rank
-    return constant(maps, "array<map<string, int>>").cast("array<map<bigint, int>>")
+    literal = pa.array([maps], pa.list_(pa.map_(pa.int64(), pa.int32())))
+    return spark.createDataFrame(pa.table({"maps": literal})).scalar()
 
 
 def _chain(*arrays: Column) -> Column:
@@ -173,8 +182,7 @@ def _common_words(docs: DataFrame, ranks: Mapping[bytes, int], batch_bytes: int)
     sizes = sizes.sort_by([("tier", "descending")])
     too_rare = sizes["tier"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > COMMON_WORD_BYTES]
     common = counted.where(tier > int(too_rare.max(initial=0))).select("word")
-    # With a shuffle in it, the folding plan would be adaptive and print its rank map at every step.
-    return store(common.repartition(docs.sparkSession.sparkContext.defaultParallelism))
+    return common.repartition(docs.sparkSession.sparkContext.defaultParallelism)
 
 
 def _known_words(ranks: Mapping[bytes, int], folded: pa.Table) -> pa.Table:
