@@ -1,5 +1,6 @@
 """The tables of a corpus folder, and the settings of the ready-made jobs on it."""
 
+import logging
 import os
 from pathlib import Path
 
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledeline.llm.rows import keep_keys
 from ledeline.sources.inputs import input_path
 
+logger = logging.getLogger(__name__)
+
 BYTE_BPE_FILE = "byte_bpe_multi_50k.tiktoken"
 WORD_BPE_FILE = "word_bpe_49k.json"
 
@@ -46,5 +49,8 @@ def tokenizer_file(name: str) -> Path:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The key for pseudonyms, from the session's settings."""
-    return spark.conf.get(PSEUDONYM_KEY_SETTING, _PUBLIC_KEY)
+    """The key for pseudonyms from the session's settings, or with a warning the public one."""
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, _PUBLIC_KEY)
+    if key == _PUBLIC_KEY:
+        logger.warning("anyone can undo these pseudonyms; set %s", PSEUDONYM_KEY_SETTING)
+    return key

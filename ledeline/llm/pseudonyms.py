@@ -25,21 +25,45 @@ _FIRST_DAY, _ERAS, _DAYS_PER_ERA = date(1900, 1, 1), 17, 4297
 _YEAR = r"(?:19|20)\d\d"
 _MONTHS = "January February March April May June July August September October November December"
 _MONTH = f"(?:{'|'.join(_MONTHS.split())})"
+_SHORT_MONTH = f"(?:{'|'.join(month[:3] for month in _MONTHS.split())})"
 
-# The ways to write a date. One with slashes is read month first if it can be.
+# The ways to write a date. In doubt, slashes put the month first and dashes the day.
 _DATE_LAYOUTS = {
     "yyyy-MM-dd": rf"{_YEAR}-\d\d-\d\d",
     "yyyy/MM/dd": rf"{_YEAR}/\d\d/\d\d",
     "dd.MM.yyyy": rf"\d\d\.\d\d\.{_YEAR}",
     "d.M.yyyy": rf"\d\d?\.\d\d?\.{_YEAR}",
+    "dd-MM-yyyy": rf"\d\d-(?:0\d|1[0-2])-{_YEAR}",
+    "MM-dd-yyyy": rf"\d\d-\d\d-{_YEAR}",
     "MM/dd/yyyy": rf"(?:0\d|1[0-2])/\d\d/{_YEAR}",
     "dd/MM/yyyy": rf"\d\d/\d\d/{_YEAR}",
     "M/d/yyyy": rf"(?:0?\d|1[0-2])/\d\d?/{_YEAR}",
     "d/M/yyyy": rf"\d\d/\d/{_YEAR}",
     "d MMMM yyyy": rf"\d\d? {_MONTH} {_YEAR}",
     "MMMM d, yyyy": rf"{_MONTH} \d\d?, {_YEAR}",
+    "d MMM yyyy": rf"\d\d? {_SHORT_MONTH} {_YEAR}",
+    "MMM d, yyyy": rf"{_SHORT_MONTH} \d\d?, {_YEAR}",
 }
 
+# The countries whose IBANs end on a full group of four, by their number of groups after the first.
+# Only the length tells such an account from a capital word or a number that follows it.
+_IBAN_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    7: "LC",
+}
+_GROUP = "(?: ?[0-9A-Z]{4})"
+_FULL_IBANS = "|".join(rf"(?:{codes})\d\d{_GROUP}{{{n}}}" for n, codes in _IBAN_GROUPS.items())
+_IBAN = rf"(?=[A-Z]{{2}}\d\d)(?:{_FULL_IBANS}|\w{{4}}{_GROUP}{{2,7}}(?: ?[0-9A-Z]{{1,3}})?)"
+
+# A year in front of four groups of four is not the first group of a card.
+_CARD = (
+    r"(?!20\d\d(?:[ -]\d{4}){4})"
+    r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
+)
+
 # A value is no part of a longer word or of a dotted number, but a time may follow a date.
 _BEFORE = r"(?<![0-9A-Za-z])(?<!\d\.)"
 _AFTER = r"(?:(?=T\d)|(?![0-9A-Za-z]|\.\d))"
@@ -215,8 +239,8 @@ def _email(value: Column, key: Column) -> Column:
 # A candidate belongs to the first format whose pattern it matches.
 _FORMATS = (
     _Format("email", r"[\w.%+-]{1,64}+@(?:[0-9A-Za-z-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    _Format("iban", r"[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?", _iban),
-    _Format("card", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
+    _Format("iban", _IBAN, _iban),
+    _Format("card", _CARD, _card),
     _Format("social_security", r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _social_security),
     _Format(
         "phone",

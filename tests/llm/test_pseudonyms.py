@@ -136,3 +136,29 @@ def test_odd_rows_and_other_columns_pass_unchanged(spark):
     result = pseudonymise(docs, "test key")
     assert sorted(result.columns) == sorted(docs.columns)
     assert bag(result.select("doc_id", "text", "record")) == bag((*row, "record") for row in rows)
+
+
+def test_neighbouring_words_and_numbers_do_not_hide_a_value(spark):
+    settings = [
+        ("", "AT61 1904 3002 3457 3201", " BIC"),
+        ("IBAN ", "AT611904300234573201", " 1500 EUR"),
+        ("", "BE68 5390 0754 7034", " 25"),
+        ("", "ES91 2100 0418 4502 0005 1332", " ONLY"),
+        ("since 2024 ", "4111 1111 1111 1111", ""),
+        ("", "4111 1111 1111 1111", " 2030"),
+    ]
+    texts = [text for parts in settings for text in (parts[1], "".join(parts))]
+    rows = pseudonymise(frame(spark, list(enumerate(texts))), "test key").collect()
+    new = {texts[row.doc_id]: row.text for row in rows}
+    for before, value, after in settings:
+        assert new[value] != value
+        assert new[before + value + after] == before + new[value] + after
+
+
+def test_short_months_and_dashes_give_the_same_day_as_other_layouts(spark):
+    layouts = ["%Y-%m-%d", "%d-%m-%Y", "%m-%d-%Y", "%d %b %Y", "%b %d, %Y"]
+    day = datetime(1999, 12, 25)
+    docs = frame(spark, list(enumerate(map(day.strftime, layouts))))
+    rows = pseudonymise(docs, "test key").collect()
+    days = {datetime.strptime(row.text, layouts[row.doc_id]) for row in rows}
+    assert len(days) == 1 and day not in days
