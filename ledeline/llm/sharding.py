@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 from ledeline.llm.expressions import let
 from ledeline.llm.rows import id_order, number_copies, store, text_size
 from ledeline.primitives.ordered import Ordering, sum_before
+from ledeline.session import SHUFFLE_PARTITIONS
 
 BUCKET_BYTES = 8 << 20
 
 # What a record is taken to weigh in memory besides its text.
 _RECORD_BYTES = 256
 
+# A task of its own for every bucket would give a large corpus too many shuffle partitions.
+_BUCKETS_PER_TASK = 8
+
 _BUCKETS_PER_SLICE = 4096
 
 
@@ -44,13 +48,15 @@ def shuffle_into_shards(
         raise ValueError("there must be at least one shard")
     n_rows, size = docs.agg(F.count("*"), F.sum(text_size() + _RECORD_BYTES)).first()
     n_buckets = max(n_shards, math.ceil((size or 0) / bucket_bytes))
+    usual_tasks = int(docs.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    n_tasks = max(min(n_buckets, usual_tasks), math.ceil(n_buckets / _BUCKETS_PER_TASK))
     scattered = number_copies(docs).select(
         F.pmod(F.xxhash64(F.lit(seed), id_order(), "copy"), F.lit(n_buckets)).alias("bucket"),
         F.struct(id_order().alias("rank"), "copy", "record").alias("member"),
     )
     buckets = (
-        scattered.repartition(n_buckets, "bucket")
-        .join(_bucket_starts(scattered).repartition(n_buckets, "bucket").hint("merge"), "bucket")
+        scattered.repartition(n_tasks, "bucket")
+        .join(_bucket_starts(scattered).repartition(n_tasks, "bucket").hint("merge"), "bucket")
         .groupBy("bucket", "start")
         .agg(F.collect_list("member").alias("members"))
     )
