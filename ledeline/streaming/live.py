@@ -1,9 +1,8 @@
 """The live job: source, minute and word counts over one landing folder."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from datetime import timedelta
-from threading import Lock
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +14,8 @@ from ledeline.sources.landing import stream_landing
 from ledeline.streaming import totals, windows
 from ledeline.streaming.runner import Run, await_all
 
+TABLES = ("by_source", "by_window", "top_words")
+
 
 class LiveCounts:
     """The tables ``by_source``, ``by_window`` and ``top_words`` under one output folder.
@@ -24,7 +25,6 @@ class LiveCounts:
 
     def __init__(self, spark: SparkSession, output: str):
         self._spark = spark
-        self._viewing = Lock()
         self.by_source = totals.source_count_table(spark, f"{output}/by_source")
         self.by_window = windows.window_count_table(spark, f"{output}/by_window")
         self.top_words = totals.word_count_table(spark, f"{output}/top_words")
@@ -42,29 +42,30 @@ class LiveCounts:
 
         In this session, SQL finds the latest totals under the tables' names meanwhile.
         """
-        headlines, then = stream_landing(self._spark, landing, max_files), run.after_batch
-
-        def refresh_views() -> None:
-            self.create_views()
-            if then:
-                then()
-
+        headlines = stream_landing(self._spark, landing, max_files)
+        of_totals = self._refreshing(run.part("totals"), "by_source", "top_words")
+        of_windows = self._refreshing(run.part("by_window"), "by_window")
         self.create_views()
-        run = replace(run, after_batch=refresh_views)
 
         def queries() -> Iterator[StreamingQuery]:
-            yield totals.start_source_and_word_counts(
-                headlines, run.part("totals"), self.by_source, self.top_words, stop
-            )
             yield windows.start_window_counts(
-                headlines, run.part("by_window"), self.by_window, width, lateness
+                headlines, of_windows, self.by_window, width, lateness
+            )
+            yield totals.start_source_and_word_counts(
+                headlines, of_totals, self.by_source, self.top_words, stop
             )
 
         await_all(queries())
 
-    def create_views(self) -> None:
-        """Make the three tables, as they are now, available to SQL under their names."""
-        with self._viewing:
-            self.by_source.read().createOrReplaceTempView("by_source")
-            self.by_window.read().createOrReplaceTempView("by_window")
-            self.top_words.read().createOrReplaceTempView("top_words")
+    def create_views(self, tables: Sequence[str] = TABLES) -> None:
+        """Make the tables, as they are now, available to SQL under their names."""
+        for name in tables:
+            getattr(self, name).read().createOrReplaceTempView(name)
+
+    def _refreshing(self, run: Run, *tables: str) -> Run:
+        def refresh_views() -> None:
+            self.create_views(tables)
+            if run.after_batch:
+                run.after_batch()
+
+        return replace(run, after_batch=refresh_views)
