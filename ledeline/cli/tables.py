@@ -107,7 +107,7 @@ def publish(spark: SparkSession, *, data: str, output: str) -> None:
 
 
 def track(spark: SparkSession, *, data: str, output: str) -> None:
-    """Follow the storylines through the finished landing days not tracked yet."""
+    """Assign new titles to storylines, and follow these through the finished landing days."""
     tracker = StorylineTracker(spark, output)
     _tell(tracker.advance(read_headlines(spark, data), read_stop_list(spark, data)))
 

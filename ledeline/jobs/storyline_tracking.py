@@ -1,8 +1,9 @@
 """Following storylines from period to period, and assigning arriving titles to them.
 
-Within a period, a storyline is a group of words that keep occurring together. A title joins
-the storyline whose vocabulary of this period and the last it uses most, so two titles can belong
-together without sharing a word. Across periods, groups are matched by their common words, as in
+Within a period, a storyline is a group of words that keep occurring together. A title joins the
+storyline whose vocabulary it uses most, so two titles can belong together without sharing a word.
+It is assigned twice: on arrival, by the vocabularies of the period before, and for good when its
+own period closes, by those of both. Across periods, groups are matched by their common words, as in
 "Tracking the Evolution of Communities in Dynamic Social Networks" (Greene, Doyle and
 Cunningham, 2010):
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledeline.functions.digests import DIGEST_KEYWORDS, leading_words
 from ledeline.functions.text import tokens
-from ledeline.functions.times import DAY, floor_time, iso_text, shift
+from ledeline.functions.times import DAY, floor_time, iso_text, micros, shift
 from ledeline.operators.keywords import keyword_lists
 from ledeline.operators.storylines import keyword_groups
 from ledeline.operators.word_graph import word_sets
@@ -40,7 +41,7 @@ MIN_COMMON_WORDS = 2
 
 
 class StorylineTracker:
-    """Three tables: each period's storyline ``words``, their ``events``, and title ``assignments``.
+    """Four tables: storyline ``words`` and ``events``, and title ``arrivals`` and ``assignments``.
 
     A storyline's id is the period in which it began and its commonest word then.
     """
@@ -65,47 +66,55 @@ class StorylineTracker:
             f"{story}, event string, related_id string, keywords string",
             key=[_PERIOD, "storyline_id"],
         )
-        self.assignments = Table(
-            spark, f"{path}/assignments", f"title string, first_at timestamp, {story}"
-        )
+        titled = f"title string, first_at timestamp, {story}"
+        self.arrivals = Table(spark, f"{path}/arrivals", titled)
+        self.assignments = Table(spark, f"{path}/assignments", titled)
 
     def advance(self, headlines: DataFrame, stop: StopList, close_last: bool = False) -> bool:
-        """Track the landing periods not tracked yet. False if there were none.
+        """Assign the new titles and close the finished periods. False if there were neither.
 
-        The newest period may still be filling up, so it waits unless ``close_last`` is set.
+        ``headlines`` holds all that has landed since the last closed period; older rows are not
+        read. The newest period may still be filling up, so it stays open unless ``close_last``.
         """
-        period = F.col(_PERIOD)
-        landed = headlines.withColumn(_PERIOD, floor_time("landed_at", self._period))
-        newest = F.max(period) if close_last else shift(F.max(period), -self._period)
-        last = landed.agg(F.unix_micros(newest)).head()[0]
-        tracked = self.words.loads().get(_LAST_PERIOD)
-        if last is None or (tracked is not None and last <= tracked):
-            return False
-        is_due = period <= _instant(last)
+        period, tracked = F.col(_PERIOD), self.words.loads().get(_LAST_PERIOD)
         if tracked is not None:
-            is_due &= period > _instant(tracked)
+            opened = _instant(tracked + micros(self._period))
+            headlines = headlines.where(F.col("landed_at") >= opened)
         with scratch_scope(self._spark):
-            titles = materialize(
-                landed.where(is_due & F.col("title").isNotNull())
+            landed = materialize(
+                headlines.withColumn(_PERIOD, floor_time("landed_at", self._period))
                 .groupBy(_PERIOD, "title")
                 .agg(F.min("landed_at").alias("first_at"))
             )
-            if titles.isEmpty():
+            newest = landed.agg(F.unix_micros(F.max(period))).head()[0]
+            if newest is None:
                 return False
+            last = newest if close_last else newest - micros(self._period)
+            is_due = (period <= _instant(last)) & ~period.eqNullSafe(_instant(tracked))
+            titles = landed.where(F.col("title").isNotNull())
             carried = self.words.read().where(period == _instant(tracked))
-            groups = materialize(self._groups(titles, stop).union(carried))
+            if titles.where(is_due).isEmpty():
+                return self._admit(titles, carried)
+
+            groups = materialize(self._groups(titles.where(is_due), stop).union(carried))
             matches = materialize(self._matches(groups))
             ids = materialize(_storyline_ids(groups, matches))
             words = materialize(groups.join(ids, "group"))
             # The words come last: until they are stored, a new run does these periods again.
-            self.assignments.add(self._assign(titles, words))
+            self._admit(titles, words)
+            self._settle(titles.where(is_due), words)
             self.events.add(self._events(groups, matches, ids).where(is_due))
             return self.words.add(words.where(is_due), Load(_LAST_PERIOD, last))
 
     def report(self) -> DataFrame:
-        """Each title with its storyline, if any, and that storyline's event in the same period."""
-        titles = look_up(self.assignments.read(), self.events.read(), self.events.key, "left")
-        return titles.select("title", "first_at", "storyline_id", "event", "related_id", "keywords")
+        """Each title with the storyline that it joined ``on_arrival``, if any.
+
+        Once its period has closed, it also has its final storyline and that one's event then.
+        """
+        settled = look_up(self.assignments.read(), self.events.read(), self.events.key, "left")
+        outcomes = settled.select("title", "storyline_id", "event", "related_id", "keywords")
+        arrivals = self.arrivals.read().withColumnRenamed("storyline_id", "on_arrival")
+        return arrivals.drop(_PERIOD).join(outcomes, "title", "left")
 
     def _groups(self, titles: DataFrame, stop: StopList) -> DataFrame:
         sets = word_sets(titles, stop, [_PERIOD])
@@ -153,27 +162,40 @@ class StorylineTracker:
             endings.withColumn(_PERIOD, shift(_PERIOD, self._period))
         )
 
-    def _assign(self, titles: DataFrame, words: DataFrame) -> DataFrame:
-        arrivals = materialize(
-            titles.groupBy("title")
-            .agg(F.min(_PERIOD).alias(_PERIOD), F.min("first_at").alias("first_at"))
-            .join(self.assignments.read(), "title", "left_anti")
-        )
+    def _admit(self, titles: DataFrame, words: DataFrame) -> bool:
+        """Assign new titles by what was known before their period began. False if there is none."""
+        new = _first_landings(titles, self.arrivals)
+        known = words.withColumn(_PERIOD, shift(_PERIOD, self._period))
+        return not new.isEmpty() and self.arrivals.add(_assign(new, known))
+
+    def _settle(self, titles: DataFrame, words: DataFrame) -> None:
         echoes = words.withColumns({_PERIOD: shift(_PERIOD, self._period), "count": F.lit(0)})
         vocabulary = (
             words.unionByName(echoes)
             .groupBy(_PERIOD, "storyline_id", "word")
             .agg(F.max("count").alias("count"))
         )
-        votes = (
-            arrivals.withColumn("word", F.explode(F.array_distinct(tokens("title"))))
-            .join(vocabulary, [_PERIOD, "word"])
-            .groupBy("title", "storyline_id")
-            .agg(F.count("*").alias("shared"), F.sum("count").alias("weight"))
-            .where(F.col("shared") >= MIN_COMMON_WORDS)
-        )
-        winners = top_k(votes, 1, [F.desc("shared"), F.desc("weight"), "storyline_id"], ["title"])
-        return arrivals.join(winners, "title", "left")
+        self.assignments.add(_assign(_first_landings(titles, self.assignments), vocabulary))
+
+
+def _first_landings(titles: DataFrame, seen: Table) -> DataFrame:
+    return materialize(
+        titles.groupBy("title")
+        .agg(F.min(_PERIOD).alias(_PERIOD), F.min("first_at").alias("first_at"))
+        .join(seen.read(), "title", "left_anti")
+    )
+
+
+def _assign(titles: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    uses = titles.withColumn("word", F.explode(F.array_distinct(tokens("title"))))
+    votes = (
+        look_up(uses, vocabulary, [_PERIOD, "word"])
+        .groupBy("title", "storyline_id")
+        .agg(F.count("*").alias("shared"), F.sum("count").alias("weight"))
+        .where(F.col("shared") >= MIN_COMMON_WORDS)
+    )
+    winners = top_k(votes, 1, [F.desc("shared"), F.desc("weight"), "storyline_id"], ["title"])
+    return titles.join(winners, "title", "left")
 
 
 def _instant(epoch_micros: int | None) -> Column:

@@ -65,10 +65,10 @@ def test_planted_storylines_are_followed_however_the_input_is_cut(spark, tmp_pat
     headlines = frame(spark, [*rows, *rows, headline(None)])
     tracker = StorylineTracker(spark, str(tmp_path))
     if in_steps:
-        with crash_at_commit(3):
+        with crash_at_commit(4):
             tracker.advance(headlines, StopList())
         assert tracker.advance(headlines, StopList())
-        assert max(row[1] for row in rows_of(tracker.report())) == at(days=1)
+        assert max(row[1] for row in rows_of(tracker.assignments.read())) == at(days=1)
     assert tracker.advance(headlines, StopList(), close_last=True)
     assert not tracker.advance(headlines, StopList(), close_last=True)
 
@@ -90,12 +90,32 @@ def test_drifting_stories_in_noise_reach_a_pairwise_f1_of_90_percent(spark, tmp_
         rows.append(headline(title, landed_at=at(days=day)))
     tracker = StorylineTracker(spark, str(tmp_path))
     tracker.advance(frame(spark, rows), StopList(), close_last=True)
-    assigned = rows_of(tracker.report().select("title", "storyline_id"))
-    labels = [(story_of[title], found or title) for title, found in assigned]
-    both, planted, found = (
-        sum(n * (n - 1) for n in Counter(keys).values()) for keys in (labels, *zip(*labels))
-    )
-    assert 2 * both / (planted + found) >= 0.9
+    for column, since in ("storyline_id", at()), ("on_arrival", at(days=1)):
+        assigned = rows_of(tracker.report().select("title", "first_at", column))
+        labels = [(story_of[title], to or title) for title, time, to in assigned if time >= since]
+        both, planted, found = (
+            sum(n * (n - 1) for n in Counter(keys).values()) for keys in (labels, *zip(*labels))
+        )
+        assert 2 * both / (planted + found) >= 0.9
+
+
+def test_a_title_is_assigned_on_arrival_by_what_had_landed_before(spark, tmp_path):
+    rows = [headline(f"coast flood storm {n}", landed_at=at()) for n in range(3)]
+    tracker, coast = StorylineTracker(spark, str(tmp_path)), storyline_id("coast")
+
+    def land(*titles: str, close_last: bool = False) -> dict:
+        rows.extend(headline(title, landed_at=at(days=1)) for title in titles)
+        assert tracker.advance(frame(spark, rows), StopList(), close_last)
+        report = rows_of(tracker.report().select("title", "on_arrival", "storyline_id"))
+        return {title: tuple(storylines) for title, *storylines in report}
+
+    assert land("storm hits coast")["storm hits coast"] == (coast, None)
+    at_the_same_instant = land("flood after storm", "cup final 1")
+    assert at_the_same_instant["flood after storm"] == (coast, None)
+    assert not tracker.advance(frame(spark, rows), StopList())
+    closed = land("cup final 2", "cup final 3", close_last=True)
+    assert closed["storm hits coast"] == (coast, coast)
+    assert closed["cup final 1"] == (None, f"{at(days=1).isoformat()}/cup")
 
 
 def word_groups(word_sets: list[set[str]]) -> list[Counter]:
@@ -149,6 +169,7 @@ def test_tracking_agrees_with_a_plain_day_by_day_version(result_of, folders, que
         groups = word_groups([words for _, words in titles.values()])
         today = storylines[day] = named_groups(day, groups, before)
         for title, (first_at, words) in titles.items():
-            expected.setdefault(title, (title, first_at, best_storyline(words, today, before)))
-    result = result_of(query, data).select(["title", "first_at", "storyline_id"])
+            joined = best_storyline(words, before, {}), best_storyline(words, today, before)
+            expected.setdefault(title, (title, first_at, *joined))
+    result = result_of(query, data).select(["title", "first_at", "on_arrival", "storyline_id"])
     assert_rows(result, expected.values())
