@@ -13,7 +13,7 @@ from ledeline.plans.common import (
     read_stop_list,
     strip_sql,
 )
-from ledeline.primitives.partitioning import fitting_partitions, spread
+from ledeline.primitives.partitioning import spread
 from ledeline.sources.inputs import read_input
 from ledeline.sources.landing import read_landing
 from ledeline.sources.scratch import scratch_path
@@ -86,7 +86,7 @@ def feeds_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     polls, feeds = (read_input(spark, data_dir, name) for name in ("feed_polls", "feeds"))
     stop, home = read_stop_list(spark, data_dir), scratch_path(spark, "feed-report")
-    return run_feed_report(polls, feeds, stop, home, fitting_partitions(polls))
+    return run_feed_report(polls, feeds, stop, home)
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:

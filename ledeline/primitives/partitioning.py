@@ -9,9 +9,6 @@ from ledeline.session import SHUFFLE_PARTITIONS
 
 SCAN_TASKS = "spark.ledeline.scanTasks"
 
-# Less compressed input than this is not worth a task of its own.
-_BYTES_PER_TASK = 256 * 1024
-
 # Spark does not cut files into splits smaller than this.
 _SMALLEST_SPLIT = 4 * 1024 * 1024
 
@@ -31,11 +28,6 @@ def busy_partitions(rows: DataFrame) -> int:
     return min(wanted, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
-def fitting_partitions(rows: DataFrame) -> int:
-    """Partitions for the state of a stream over these rows: no more than they can fill."""
-    return min(busy_partitions(rows), _estimated_bytes(rows) // _BYTES_PER_TASK + 1)
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to as many tasks as the session's ``SCAN_TASKS`` asks for, if it is set.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledeline.functions.times import utc_date
-from ledeline.primitives.partitioning import fitting_partitions
+from ledeline.primitives.partitioning import spread
 from ledeline.sources.files import SharedPath
 from ledeline.sources.loads import stage_loads, time_part
 from ledeline.sources.scratch import scratch_scope
@@ -20,11 +20,8 @@ from ledeline.streaming.runner import Run
 
 StartJob = Callable[[DataFrame, Run], StreamingQuery]
 
-_MIN_ROWS_PER_FILE = 40_000
-_FILES_PER_CORE = 8
 
-
-def replay(rows: DataFrame, number: Column, start: StartJob, rows_per_file: int = 0) -> None:
+def replay(rows: DataFrame, number: Column, start: StartJob) -> None:
     """Run a job with one micro-batch per ``number``, ascending, with no empty ones between.
 
     Half-way through, the job is stopped and resumed from its checkpoint, so a replay also
@@ -36,7 +33,7 @@ def replay(rows: DataFrame, number: Column, start: StartJob, rows_per_file: int
         inbox.make_folder()
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         stream = reader.parquet(str(inbox))
-        run = Run(f"{folder}/checkpoint", timedelta(0), state_partitions=fitting_partitions(rows))
+        run = Run(f"{folder}/checkpoint", timedelta(0))
 
         def feed(waiting: list[tuple[int, SharedPath]], flush: bool) -> None:
             # Files move only while the job is not listing the inbox, so no load is seen in part.
@@ -52,29 +49,22 @@ def replay(rows: DataFrame, number: Column, start: StartJob, rows_per_file: int
             finally:
                 query.stop()
 
-        loads = stage_loads(rows, number, rows_per_file)
+        loads = stage_loads(rows, number)
         half = len(loads) // 2
         feed(loads[:half], flush=False)
         feed(loads[half:], flush=True)
 
 
-def file_rows(headlines: DataFrame) -> int:
-    """The rows per file that give every core work in each micro-batch; 0 for no limit.
-
-    Stored rows are mostly in landing order, so a micro-batch would get the files of only a few
-    tasks. That is enough unless the job works on titles.
-    """
-    if "title" not in headlines.columns:
-        return 0
-    files = _FILES_PER_CORE * headlines.sparkSession.sparkContext.defaultParallelism
-    return max(headlines.count() // files, _MIN_ROWS_PER_FILE)
+def _spread_titles(headlines: DataFrame) -> DataFrame:
+    """``spread`` rows that have titles to work on, so that each micro-batch has several files."""
+    return spread(headlines) if "title" in headlines.columns else headlines
 
 
 def replay_by_day(headlines: DataFrame, start: StartJob) -> None:
     """Run a job with one micro-batch per UTC landing date."""
-    replay(headlines, F.unix_date(utc_date("landed_at")), start, file_rows(headlines))
+    replay(_spread_titles(headlines), F.unix_date(utc_date("landed_at")), start)
 
 
 def replay_in_parts(headlines: DataFrame, start: StartJob, parts: int = 3) -> None:
     """Run a job in landing order, with micro-batches of equal spans of landing time."""
-    replay(headlines, time_part(headlines, "landed_at", parts), start, file_rows(headlines))
+    replay(_spread_titles(headlines), time_part(headlines, "landed_at", parts), start)

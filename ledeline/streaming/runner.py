@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledeline.functions.times import micros
-from ledeline.session import SHUFFLE_PARTITIONS, session_settings
+from ledeline.session import SHUFFLE_PARTITIONS, is_local, session_settings
 from ledeline.sources.files import SharedPath
 from ledeline.sources.scratch import scratch_scope
 from ledeline.sources.table import Load, Table
 
+STATE_PARTITIONS = "spark.ledeline.statePartitions"
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # Used unless the session says otherwise. State lives off the heap and only its changes are
@@ -37,9 +39,9 @@ class Run:
     """How a streaming job runs.
 
     Without an ``interval`` it processes what is there and stops; with one it keeps watching.
-    ``state_partitions`` is fixed by a checkpoint's first run and defaults to the session's
-    shuffle partitions. ``flush`` lets a micro-batch without data close the windows that the
-    watermark has passed. ``after_batch`` is called once a micro-batch's tables are written.
+    ``state_partitions`` is fixed by a checkpoint's first run; see ``partitions`` for its default.
+    ``flush`` lets a micro-batch without data close the windows that the watermark has passed.
+    ``after_batch`` is called once a micro-batch's tables are written.
     """
 
     checkpoint: str
@@ -52,10 +54,19 @@ class Run:
         """The same settings for one of a job's several queries."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
+    def partitions(self, spark: SparkSession) -> int:
+        """``state_partitions``, or else the session's ``STATE_PARTITIONS``.
+
+        Without either they are its shuffle partitions, but on one machine at most one per core.
+        """
+        usual = int(spark.conf.get(SHUFFLE_PARTITIONS))
+        if is_local(spark):
+            usual = min(usual, spark.sparkContext.defaultParallelism)
+        return self.state_partitions or int(spark.conf.get(STATE_PARTITIONS, str(usual)))
+
     def for_few_keys(self, spark: SparkSession) -> Run:
         """The same settings with a quarter of the partitions, as each costs files per batch."""
-        partitions = self.state_partitions or int(spark.conf.get(SHUFFLE_PARTITIONS))
-        return replace(self, state_partitions=math.ceil(partitions / 4))
+        return replace(self, state_partitions=math.ceil(self.partitions(spark) / 4))
 
 
 def interval_text(duration: timedelta) -> str:
@@ -72,8 +83,7 @@ def _settings(spark: SparkSession, run: Run) -> Mapping[str, str]:
         )
     settings = {name: spark.conf.get(name, value) for name, value in defaults.items()}
     settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(run.flush).lower()
-    if run.state_partitions is not None:
-        settings[SHUFFLE_PARTITIONS] = str(run.state_partitions)
+    settings[SHUFFLE_PARTITIONS] = str(run.partitions(spark))
     return settings
 
 

@@ -17,6 +17,7 @@ from tests.tables import write_tables
 _SETTINGS = {
     "spark.driver.memory": "6g",
     "spark.sql.shuffle.partitions": "8",
+    "spark.ledeline.statePartitions": "2",
     "spark.ui.showConsoleProgress": "false",
     # A zone with a half-hour offset and a clock change in the data shows any reliance on UTC.
     "spark.sql.session.timeZone": "America/St_Johns",
