@@ -118,6 +118,7 @@ TEMPLATES = (
     ("ISC", _ISC),
     ("ISC", _grant(_ISC)),
     ("BSD-2-Clause", _BSD.format(third_clause="")),
+    ("BSD-2-Clause", _grant(_BSD)),
     ("BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
     ("BSD-3-Clause", _BSD_THIRD_CLAUSE),
     ("Apache-2.0", _APACHE_HEADER),
@@ -130,4 +131,8 @@ TEMPLATES = (
         for id_, (name, version) in _GNU_LICENCES.items()
     ),
     *((id_, f"{opening} {name}.") for id_, name in _NAMES for opening in _OPENINGS),
+    *((id_, f"SPDX-License-Identifier: {id_}") for id_ in [*dict(_NAMES), "Unlicense"]),
 )
+
+# Licences whose whole text is part of a stricter one, with the name of that one.
+PART_OF = {"BSD-2-Clause": "BSD-3-Clause"}

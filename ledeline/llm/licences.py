@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledeline.functions.english import LONG_STOP_WORDS
 from ledeline.llm.expressions import constant, let, neighbours
-from ledeline.llm.licence_texts import TEMPLATES
+from ledeline.llm.licence_texts import PART_OF, TEMPLATES
 
 MIN_DICE = 0.8
 
@@ -49,7 +49,8 @@ def find_licences(
     ``templates`` are pairs of a licence's name and a text. The whole text is compared with them,
     and so is each of its paragraphs, lines and sentences. Case, punctuation, comment marks, variant
     spellings and copyright lines do not count. A passage stands for its closest template if that
-    reaches ``min_dice``. Ties go by name, and a null or empty text gives an empty array.
+    reaches ``min_dice``. A licence is left out beside a stricter one that it is ``PART_OF``.
+    Ties go by name, and a null or empty text gives an empty array.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("the least Dice coefficient must be above 0 and at most 1")
@@ -121,4 +122,8 @@ def _best_of_each(matches: Column) -> Column:
         first = F.filter(matches, lambda match: match["licence"] == licence)[0]
         return F.struct(licence.alias("licence"), (-first["order"]).alias("dice"))
 
-    return F.transform(F.array_distinct(matches["licence"]), best)
+    def stands_alone(licence: Column) -> Column:
+        stricter = constant(PART_OF, "map<string, string>")[licence]
+        return stricter.isNull() | ~F.array_contains(matches["licence"], stricter)
+
+    return F.transform(F.filter(F.array_distinct(matches["licence"]), stands_alone), best)

@@ -42,6 +42,20 @@ def test_notices_are_found_among_other_text(spark):
     assert [[licence for licence, _ in matches] for matches in found] == list(expected.values())
 
 
+def test_headers_of_source_files_are_told_apart(spark):
+    code, whole_texts = " ".join(prose(2, 900)), dict(reversed(TEMPLATES))
+    headers = {
+        "SPDX-License-Identifier: MIT": ["MIT"],
+        "SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0"],
+        "SPDX-License-Identifier: LGPL-3.0-or-later": ["LGPL-3.0"],
+        "SPDX-License-Identifier: EPL-2.0": [],
+        whole_texts["BSD-2-Clause"]: ["BSD-2-Clause"],
+        whole_texts["BSD-3-Clause"]: ["BSD-3-Clause"],
+    }
+    found = scanned(spark, [f"{re.sub('(?m)^', '// ', header)}\n{code}" for header in headers])
+    assert [[licence for licence, _ in matches] for matches in found] == list(headers.values())
+
+
 @pytest.mark.parametrize("min_dice", [0.5, 0.8, 1.0])
 def test_the_result_is_that_of_comparing_with_every_template(spark, min_dice):
     draw = random.Random(0)
