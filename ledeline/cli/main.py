@@ -45,6 +45,7 @@ _OPTIONS = {
     "day": {"type": date.fromisoformat, "help": "a finished UTC date, like 2025-03-05"},
     "every": {"type": duration, "help": "keep running at this interval, instead of stopping"},
     "keep": {"type": duration, "help": "how long files stay in the landing folder"},
+    "period": {"type": duration, "help": "the span of landing time that is grouped at once"},
     "window": {"type": duration, "help": "width of an event-time window"},
     "lateness": {"type": duration, "help": "how far behind the newest event a row may be"},
     "max_files": {"type": int, "help": "most files in one micro-batch"},

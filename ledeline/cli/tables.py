@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
-from ledeline.functions.times import DAY, MINUTE
+from ledeline.functions.times import DAY, HOUR, MINUTE
 from ledeline.jobs import merges
 from ledeline.jobs.backfill import repair_windows
 from ledeline.jobs.compaction import CompactedLanding
@@ -106,9 +106,9 @@ def publish(spark: SparkSession, *, data: str, output: str) -> None:
     PublishedSummaries(spark, output).publish(read_input(spark, data, "summary_calls"))
 
 
-def track(spark: SparkSession, *, data: str, output: str) -> None:
-    """Assign new titles to storylines, and follow these through the finished landing days."""
-    tracker = StorylineTracker(spark, output)
+def track(spark: SparkSession, *, data: str, output: str, period: timedelta = HOUR) -> None:
+    """Assign new titles to storylines, and follow these through the finished landing periods."""
+    tracker = StorylineTracker(spark, output, period)
     _tell(tracker.advance(read_headlines(spark, data), read_stop_list(spark, data)))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledeline.functions.digests import DIGEST_KEYWORDS, leading_words
 from ledeline.functions.text import tokens
-from ledeline.functions.times import DAY, floor_time, iso_text, micros, shift
+from ledeline.functions.times import HOUR, floor_time, iso_text, micros, shift
 from ledeline.operators.keywords import keyword_lists
 from ledeline.operators.storylines import keyword_groups
 from ledeline.operators.word_graph import word_sets
@@ -43,14 +43,15 @@ MIN_COMMON_WORDS = 2
 class StorylineTracker:
     """Four tables: storyline ``words`` and ``events``, and title ``arrivals`` and ``assignments``.
 
-    A storyline's id is the period in which it began and its commonest word then.
+    A storyline's id is the period in which it began and its commonest word then. A shorter
+    ``period`` knows new stories sooner, a longer one finds slower ones. Keep it once it is chosen.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        period: timedelta = DAY,
+        period: timedelta = HOUR,
         min_titles: int = 3,
         min_overlap: Fraction = Fraction(1, 4),
     ):

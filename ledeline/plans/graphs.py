@@ -131,11 +131,11 @@ FROM word_groups QUALIFY rank <= 3
 
 
 def storyline_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each title with the storyline that it joined on arrival, and the one it had at day's end.
+    """Each title with the storyline that it joined on arrival, and its final one, if any.
 
-    ``on_arrival`` goes only by earlier days, and ``storyline_id`` by the title's own day too. A
-    storyline keeps its id from day to day while its vocabulary drifts. ``event`` tells whether it
-    was born, continued or split off on the title's day; merges and fades are stored too. The
+    ``on_arrival`` goes only by earlier landing hours, and ``storyline_id`` by the title's own too.
+    A storyline keeps its id from hour to hour while its vocabulary drifts. ``event`` tells whether
+    it was born, continued or split off in the title's hour; merges and fades are stored too. The
     tracker runs half-way through the history and at its end, which gives what any other loads do.
     """
     tracker = StorylineTracker(spark, scratch_path(spark, "storylines"))

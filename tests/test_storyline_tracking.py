@@ -1,12 +1,13 @@
 """Storylines keep their identity as they drift, split, merge and fade. The titles are made up."""
 
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import datetime
 from itertools import combinations, count, product
 from random import Random
 
 import pytest
 
+from ledeline.functions.times import DAY, HOUR
 from ledeline.jobs.storyline_tracking import StorylineTracker
 from ledeline.operators.words import StopList
 from tests.compare import assert_rows, rows_of
@@ -63,7 +64,7 @@ def test_planted_storylines_are_followed_however_the_input_is_cut(spark, tmp_pat
     ]
     rows = [headline(title, landed_at=time) for title, time, _ in titles]
     headlines = frame(spark, [*rows, *rows, headline(None)])
-    tracker = StorylineTracker(spark, str(tmp_path))
+    tracker = StorylineTracker(spark, str(tmp_path), DAY)
     if in_steps:
         with crash_at_commit(4):
             tracker.advance(headlines, StopList())
@@ -88,7 +89,7 @@ def test_drifting_stories_in_noise_reach_a_pairwise_f1_of_90_percent(spark, tmp_
         title = " ".join(draw.sample(own, 4) + draw.sample(vocabulary, 3))
         story_of[title] = story
         rows.append(headline(title, landed_at=at(days=day)))
-    tracker = StorylineTracker(spark, str(tmp_path))
+    tracker = StorylineTracker(spark, str(tmp_path), DAY)
     tracker.advance(frame(spark, rows), StopList(), close_last=True)
     for column, since in ("storyline_id", at()), ("on_arrival", at(days=1)):
         assigned = rows_of(tracker.report().select("title", "first_at", column))
@@ -101,7 +102,7 @@ def test_drifting_stories_in_noise_reach_a_pairwise_f1_of_90_percent(spark, tmp_
 
 def test_a_title_is_assigned_on_arrival_by_what_had_landed_before(spark, tmp_path):
     rows = [headline(f"coast flood storm {n}", landed_at=at()) for n in range(3)]
-    tracker, coast = StorylineTracker(spark, str(tmp_path)), storyline_id("coast")
+    tracker, coast = StorylineTracker(spark, str(tmp_path), DAY), storyline_id("coast")
 
     def land(*titles: str, close_last: bool = False) -> dict:
         rows.extend(headline(title, landed_at=at(days=1)) for title in titles)
@@ -135,9 +136,9 @@ def best_match(group: Counter, others: dict[str, Counter]) -> str | None:
     return min(common, key=lambda name: (-common[name].total(), min(common[name])), default=None)
 
 
-def named_groups(day: datetime, groups: list[Counter], before: dict) -> dict[str, Counter]:
-    """The groups by storyline id, given those of the day before."""
-    new = {f"{day.isoformat()}/{max(sorted(group), key=group.get)}": group for group in groups}
+def named_groups(hour: datetime, groups: list[Counter], before: dict) -> dict[str, Counter]:
+    """The groups by storyline id, given those of the hour before."""
+    new = {f"{hour.isoformat()}/{max(sorted(group), key=group.get)}": group for group in groups}
     heirs = {}
     for old, group in before.items():
         if (name := best_match(group, new)) and best_match(new[name], before) == old:
@@ -145,10 +146,10 @@ def named_groups(day: datetime, groups: list[Counter], before: dict) -> dict[str
     return {heirs.get(name, name): group for name, group in new.items()}
 
 
-def best_storyline(words: set[str], today: dict, before: dict) -> str | None:
+def best_storyline(words: set[str], now: dict, before: dict) -> str | None:
     bids = []
-    for name in today.keys() | before.keys():
-        current = today.get(name, Counter())
+    for name in now.keys() | before.keys():
+        current = now.get(name, Counter())
         shared = words & {*current, *before.get(name, ())}
         if len(shared) >= 2:
             bids.append((-len(shared), -sum(current[word] for word in shared), name))
@@ -157,19 +158,19 @@ def best_storyline(words: set[str], today: dict, before: dict) -> str | None:
 
 @pytest.mark.parametrize("query", ["storyline_tracking"])
 @pytest.mark.parametrize("data", ["odd", "sample", "empty"])
-def test_tracking_agrees_with_a_plain_day_by_day_version(result_of, folders, query, data):
-    stop, days = stop_words(folders[data]), defaultdict(dict)
+def test_tracking_agrees_with_a_plain_hour_by_hour_version(result_of, folders, query, data):
+    stop, hours = stop_words(folders[data]), defaultdict(dict)
     for row in sorted(read_table(folders[data], "headlines"), key=lambda row: row.landed_at):
         if row.title is not None:
-            day = row.landed_at.replace(hour=0, minute=0, second=0, microsecond=0)
-            days[day].setdefault(row.title, (row.landed_at, set(words_of(row.title, stop))))
+            hour = row.landed_at.replace(minute=0, second=0, microsecond=0)
+            hours[hour].setdefault(row.title, (row.landed_at, set(words_of(row.title, stop))))
     storylines, expected = defaultdict(dict), {}
-    for day, titles in days.items():
-        before = storylines[day - timedelta(days=1)]
+    for hour, titles in hours.items():
+        before = storylines[hour - HOUR]
         groups = word_groups([words for _, words in titles.values()])
-        today = storylines[day] = named_groups(day, groups, before)
+        now = storylines[hour] = named_groups(hour, groups, before)
         for title, (first_at, words) in titles.items():
-            joined = best_storyline(words, before, {}), best_storyline(words, today, before)
+            joined = best_storyline(words, before, {}), best_storyline(words, now, before)
             expected.setdefault(title, (title, first_at, *joined))
     result = result_of(query, data).select(["title", "first_at", "on_arrival", "storyline_id"])
     assert_rows(result, expected.values())
