@@ -6,10 +6,11 @@ from datetime import timedelta
 from pyspark.sql import SparkSession
 
 from ledeline.cli.common import repeat
-from ledeline.jobs.ingest import ingest_polls
-from ledeline.sources.inputs import append_input, read_input
+from ledeline.jobs.ingest import ingest_polls, start_ingest
+from ledeline.sources.inputs import append_input, read_input, stream_input
 from ledeline.sources.landing import land_headlines
 from ledeline.sources.polls import poll_feeds, read_feed_files
+from ledeline.streaming.runner import Run, await_all
 
 logger = logging.getLogger(__name__)
 
@@ -31,9 +32,15 @@ def poll(spark: SparkSession, *, data: str, landing: str, every: timedelta | Non
     repeat(spark, every, fetch_and_land)
 
 
-def ingest(spark: SparkSession, *, data: str, landing: str) -> None:
-    """Land the entries of the recorded polls that have not been landed yet."""
-    logger.info("landed %d polls", ingest_polls(read_input(spark, data, "feed_polls"), landing))
+def ingest(spark: SparkSession, *, data: str, landing: str, checkpoint: str | None = None) -> None:
+    """Land the entries of the recorded polls that have not been landed yet.
+
+    With --checkpoint, only the files added to feed_polls since the last run are read.
+    """
+    if checkpoint:
+        await_all([start_ingest(stream_input(spark, data, "feed_polls"), Run(checkpoint), landing)])
+    else:
+        logger.info("landed %d polls", ingest_polls(read_input(spark, data, "feed_polls"), landing))
 
 
 def ingest_files(spark: SparkSession, *, files: str, landing: str) -> None:

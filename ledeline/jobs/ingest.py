@@ -5,6 +5,7 @@ import time
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ledeline.functions.json_lines import headline_line
 from ledeline.operators.entries import clean_entries, poll_outcomes, unpack_polls
@@ -14,6 +15,7 @@ from ledeline.sources.landing import Delivery
 from ledeline.sources.loads import unhandled
 from ledeline.sources.scratch import materialize, scratch_scope
 from ledeline.sources.table import Load, Table
+from ledeline.streaming.runner import Run, for_each_batch
 
 logger = logging.getLogger(__name__)
 
@@ -56,6 +58,11 @@ def ingest_polls(polls: DataFrame, landing: str) -> int:
     return outcome.get["polls"]
 
 
+def start_ingest(polls: DataFrame, run: Run, landing: str) -> StreamingQuery:
+    """``ingest_polls`` for a stream, whose checkpoint spares reading the earlier polls again."""
+    return for_each_batch(polls, lambda batch, _: ingest_polls(batch, landing), run)
+
+
 def _log_entries(entries: DataFrame) -> DataFrame:
     polls = poll_outcomes(entries, ["poll_id", "round_id", "source", "fetched_at", "failure"])
     return polls.withColumn("problem", F.coalesce("failure", "problem"))

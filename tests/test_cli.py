@@ -13,7 +13,7 @@ from ledeline.plans.catalog import QUERIES
 from ledeline.sources.landing import read_landing
 from ledeline.sources.table import Table
 from tests.compare import assert_rows
-from tests.tables import arrow_table, at, rss
+from tests.tables import arrow_table, at, poll, rss
 
 
 @pytest.fixture(scope="module")
@@ -162,3 +162,16 @@ def test_a_repeating_command_outlives_single_failures_but_not_a_series(spark):
     with pytest.raises(OSError):
         common.repeat(spark, timedelta(0), step)
     assert outcomes == [True]
+
+
+def test_ingest_with_a_checkpoint_never_reads_earlier_polls_again(spark, command, home):
+    polls = home / "polled/feed_polls.parquet"
+    polls.mkdir(parents=True)
+    for number, title in enumerate(["storm", "flood"], 1):
+        file = polls / f"{number}.parquet"
+        pq.write_table(arrow_table([poll(number, title)], "feed_polls"), file)
+        command("ingest --data ~/polled --landing ~/ingested --checkpoint ~/polled/checkpoint")
+        # This damage is made up for the test: it would fail a run that read the file again.
+        file.write_text("unreadable")
+    landed = read_landing(spark, str(home / "ingested"))
+    assert_rows(landed.select("title"), [("storm",), ("flood",)])
