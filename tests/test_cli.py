@@ -9,6 +9,7 @@ import pytest
 
 from ledeline.cli import common
 from ledeline.cli.main import COMMANDS, duration, main
+from ledeline.jobs.storyline_tracking import StorylineTracker
 from ledeline.plans.catalog import QUERIES
 from ledeline.sources.landing import read_landing
 from ledeline.sources.table import Table
@@ -93,10 +94,13 @@ def test_daily_jobs_take_the_rows_of_their_day(command, table):
     assert_rows(table("titles", "version_no", "title"), [(1, "The storm")])
 
 
-def test_open_minutes_and_unfinished_days_are_left_alone(command, caplog):
+def test_open_minutes_and_unfinished_days_are_left_alone(spark, home, command, caplog):
     command("backfill ~/minutes --data ~/data")
     command("track --data ~/data --output ~/storylines")
-    assert caplog.messages == ["repaired 0 windows", "there was nothing new"]
+    assert caplog.messages == ["repaired 0 windows", "the table is updated"]
+    tracker = StorylineTracker(spark, str(home / "storylines"))
+    assert tracker.arrivals.read().count() == 3
+    assert tracker.assignments.read().isEmpty() and not tracker.words.loads()
 
 
 def test_models_and_sketches_are_saved_for_later_use(spark, command, table, home):
