@@ -25,7 +25,7 @@ from ledeline.llm.words import as_bytes, chunks, slices
 # The split pattern of GPT-2 and the vocabularies that follow it.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 # The most frequent words, up to so many bytes of them, are sent to all tasks with their ids.
 COMMON_WORD_BYTES = 10 << 20
