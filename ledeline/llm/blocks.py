@@ -12,11 +12,11 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledeline.llm.arrays import Groups, group_by, lists, ranges, run_heads
+from ledeline.llm.parcels import Columns, deliver, pack, unpack
 from ledeline.llm.rows import text_size
 
 BLOCK_BYTES = 4 << 20
@@ -27,7 +27,8 @@ CROWD = 4096
 # What a row weighs in a block besides its text.
 _ROW_BYTES = 64
 
-Columns = dict[str, np.ndarray]
+# Parcels go through relays once they would stand for less text than this, about 16 hashes.
+_TEXT_PER_PARCEL = 100
 
 
 class Block(Protocol):
@@ -77,24 +78,25 @@ def compare_blocks(
     """
     size = rows.agg(F.sum(text_size() + _ROW_BYTES)).first()[0] or 0
     count = max(math.ceil(size / block_bytes), rows.sparkSession.sparkContext.defaultParallelism)
-    capacity = block_bytes // 2
+    capacity, max_fan_out = block_bytes // 2, block_bytes // _TEXT_PER_PARCEL
 
-    def ask(table: pa.Table) -> pa.Table:
-        return _parcels(table["block"][0].as_py(), open_block(table), count)
+    def ask(block: int, texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _parcels(block, open_block(pa.Table.from_batches(texts)), count)
 
-    def answer(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from answer_bucket(parcels, question, capacity)
+    def answer(_: int, parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return answer_bucket(parcels, question, capacity)
 
     def conclude(table: pa.Table, replies: pa.Table) -> pa.Table:
-        return open_block(table).conclude(_flatten(replies, ["slot", *question.answers]))
+        return open_block(table).conclude(unpack(replies, without="block"))
 
     dealt = rows.withColumn("block", F.pmod(F.xxhash64(*key), F.lit(count)))
     blocks = dealt.repartition("block").groupBy("block")
     told = _array_fields({"tag": "int", **question.facts})
-    parcels = blocks.applyInArrow(ask, f"bucket bigint, block bigint, first_slot bigint, {told}")
-    answered = _array_fields({"slot": "int", **question.answers})
-    replies = parcels.groupBy("bucket").applyInArrow(answer, f"block bigint, {answered}")
-    return blocks.cogroup(replies.groupBy("block")).applyInArrow(conclude, schema)
+    parcel = f"bucket bigint, block bigint, first_slot int, {told}"
+    reply = f"block bigint, {_array_fields({'slot': 'int', **question.answers})}"
+    buckets = deliver(blocks, ask, parcel, count, max_fan_out)
+    replies = deliver(buckets, answer, reply, count, max_fan_out)
+    return blocks.cogroup(replies).applyInArrow(conclude, schema)
 
 
 def answer_bucket(
@@ -103,7 +105,7 @@ def answer_bucket(
     """Reply to a bucket's parcels, thinning out crowded hashes after every ``capacity`` entries."""
     held, arrived = [], 0
     for batch in parcels:
-        held.append(_entries(batch, question))
+        held.append(unpack(batch, without="bucket"))
         arrived += len(held[-1]["slot"])
         if arrived > capacity:
             entries, holders, answered, answers = _decide(held, question)
@@ -118,25 +120,13 @@ def _array_fields(types: Mapping[str, str]) -> str:
     return ", ".join(f"{name} array<{element}>" for name, element in types.items())
 
 
-def _flatten(rows: pa.Table | pa.RecordBatch, names: Sequence[str]) -> Columns:
-    return {name: pc.list_flatten(rows[name]).to_numpy() for name in names}
-
-
-def _parcels(number: int, block: Block, n_buckets: int) -> pa.Table:
+def _parcels(number: int, block: Block, n_buckets: int) -> pa.RecordBatch:
     buckets = (((block.hashes >> 32) * n_buckets) >> 32).view(np.int64)
-    heads = run_heads(buckets)
+    heads = run_heads(buckets).astype(np.int32)
     bounds = np.append(heads, len(buckets))
     told = {"tag": block.hashes.astype(np.int32), **block.facts}
     address = {"bucket": buckets[heads], "block": np.full(len(heads), number), "first_slot": heads}
-    return pa.table(address | {name: lists(bounds, values) for name, values in told.items()})
-
-
-def _entries(parcels: pa.RecordBatch, question: Question) -> Columns:
-    sizes = parcels["tag"].value_lengths().to_numpy()
-    return _flatten(parcels, ["tag", *question.facts]) | {
-        "block": np.repeat(parcels["block"].to_numpy(), sizes),
-        "slot": ranges(parcels["first_slot"].to_numpy(), sizes).astype(np.int32),
-    }
+    return pa.record_batch(address | {name: lists(bounds, values) for name, values in told.items()})
 
 
 def _decide(held: list[Columns], question: Question) -> tuple[Columns, Groups, np.ndarray, Columns]:
@@ -147,11 +137,5 @@ def _decide(held: list[Columns], question: Question) -> tuple[Columns, Groups, n
 
 
 def _replies(entries: Columns, answered: np.ndarray, answers: Columns) -> pa.RecordBatch:
-    chosen = np.flatnonzero(answered)
-    by_block = group_by(entries["block"][chosen])
-    chosen, bounds = chosen[by_block.order], np.append(by_block.heads, len(chosen))
-    replies = {"slot": entries["slot"], **answers}
-    return pa.record_batch(
-        {"block": entries["block"][chosen[by_block.heads]]}
-        | {name: lists(bounds, values[chosen]) for name, values in replies.items()}
-    )
+    replies = {"block": entries["block"], "slot": entries["slot"], **answers}
+    return pack({name: values[answered] for name, values in replies.items()}, "block")

@@ -61,3 +61,9 @@ def test_later_occurrences_go(spark, window):
 def test_without_any_repeat_nothing_changes(spark):
     rows = numbered(prose(seed, 50) for seed in range(5))
     assert bag(remove_repeats(frame(spark, rows))) == bag((*row, 50, 0) for row in rows)
+
+
+def test_the_same_words_go_when_blocks_are_so_many_that_relays_are_used(spark):
+    texts = (edited(prose(seed % 40, 60), seed, seed % 3) for seed in range(120))
+    rows = with_bad_ids(numbered([*texts, *ODD_TEXTS]))
+    assert bag(remove_repeats(frame(spark, rows), block_bytes=1000)) == bag(brute_force(rows, 20))
