@@ -1,35 +1,34 @@
 """Grouping near duplicates by an exact Jaccard join of word shingles.
 
-1. Screen: count all texts' segments (see ``segments``). Most texts have so many of their own that
-   they can have no partner, and drop out. Equal texts among the others are folded into one.
-2. Index: list the segments and their one-deletion neighbours, and let each text choose its probes.
-3. Verify: the lists that have the same first prober form a circle. A task compares the texts of a
-   circle exactly and returns only enough links to connect those that belong together.
+The pigeonhole index leaves ``circles`` of texts that may be similar. A task compares the texts
+of a circle exactly and returns only enough links to connect those that belong together.
 
 No step lists pairs. A circle too large for one task is cut into parts. These are verified on their
 own first, and then against each other only where texts are not yet known to be connected. So a
 large group of near copies takes linear time, and only texts that nearly join it cost more.
 """
 
-from fractions import Fraction
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledeline.llm.blocks import BLOCK_BYTES, HELD_ELSEWHERE, compare_blocks
-from ledeline.llm.rows import drop_keys, id_order, number_copies, store, text_size
-from ledeline.llm.segments import LIST_LENGTHS, IndexedBlock, ScreenedBlock
-from ledeline.llm.shingles import Similarity, are_linked, exact_sets
+from ledeline.llm.blocks import BLOCK_BYTES
+from ledeline.llm.circles import (
+    all_of,
+    count_parts,
+    find_candidates,
+    lay_tiles,
+    one_of,
+    sides,
+    texts_by_tile,
+)
+from ledeline.llm.rows import drop_keys, id_order, number_copies, store
+from ledeline.llm.shingles import Similarity, exact_sets, overlaps
 from ledeline.primitives.components import connected_components
 from ledeline.primitives.partitioning import look_up
 from ledeline.sources.scratch import scratch_path, scratch_scope
 
-# A part of a circle has about so many texts at most, however short they are.
-_TEXTS_PER_PART = 1024
-
 
 def group_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_bytes: int = BLOCK_BYTES
@@ -45,26 +44,12 @@ def group_near_duplicates(
     ``n_shingles``, the group's least id as ``component_id``, and ``is_first``, which is true for
     one row with that id.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
-    similarity = Similarity(shingle_words, Fraction(threshold).limit_denominator(10**6))
-    spark = docs.sparkSession
+    similarity, spark = Similarity.of(shingle_words, threshold), docs.sparkSession
     result = scratch_path(spark, "groups")
     with scratch_scope(spark):
-        screened = _screen(docs, similarity, block_bytes)
-        distinct = screened.select("text").dropna().distinct()
-        texts = store(
-            distinct.select(
-                F.monotonically_increasing_id().alias("id"),
-                _digest(),
-                text_size().alias("size"),
-                "text",
-            )
-        )
-        # With its deletions, a text has about three times as many signatures.
-        circles = _circles(texts, similarity, max(block_bytes // 3, 1))
+        rows, texts, circles = find_candidates(docs, similarity, block_bytes)
         components = _connect(circles, texts, similarity, max(block_bytes // 2, 1))
-        return store(_name_groups(screened, texts, components), result)
+        return store(_name_groups(rows, texts, components), result)
 
 
 def drop_near_duplicates(
@@ -76,42 +61,13 @@ def drop_near_duplicates(
     return drop_keys(number_copies(docs), others).select("record.*")
 
 
-def _digest() -> Column:
-    return F.unhex(F.sha2("text", 256)).alias("digest")
-
-
-def _screen(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
-    rows, key = number_copies(docs).select("doc_id", "copy", "record.text"), ["doc_id", "copy"]
-    schema = "doc_id bigint, copy bigint, n_shingles bigint, text string"
-    block = partial(ScreenedBlock, similarity)
-    return store(compare_blocks(rows, key, block, HELD_ELSEWHERE, schema, block_bytes))
-
-
-def _circles(texts: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
-    """The members of each ``circle``, their ``size``, and whether each ``probes`` a list of it."""
-    rows, block = texts.select("id", "text"), partial(IndexedBlock, similarity)
-    schema = "list bigint, id bigint, probes boolean"
-    index = store(compare_blocks(rows, ["id"], block, LIST_LENGTHS, schema, block_bytes))
-    first_probers = index.where("probes").groupBy("list").agg(F.min("id").alias("circle"))
-    small = store(_members(look_up(index, first_probers, ["list"])))
-    # Near copies form many circles with almost the same members. So each circle moves into the
-    # first one that its own first prober is in, and those texts are compared only once.
-    hosts = small.groupBy("id").agg(F.min("circle").alias("host")).withColumnRenamed("id", "circle")
-    moved = look_up(small, hosts, ["circle"]).withColumn("circle", F.col("host"))
-    return store(_members(moved).join(texts["id", "size"], "id"))
-
-
-def _members(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("circle", "id").agg(F.max("probes").alias("probes"))
-
-
 def _connect(
     circles: DataFrame, texts: DataFrame, similarity: Similarity, part_bytes: int
 ) -> DataFrame:
     """The ``component`` of each ``id`` that has a link."""
-    parts = store(_count_parts(circles, ["circle"], part_bytes))
+    parts = store(count_parts(circles, ["circle"], part_bytes))
     # The text that a circle is named after joins all its parts, to connect them with each other.
-    part = F.when(F.col("id") == F.col("circle"), _all_of("parts")).otherwise(_one_of("parts"))
+    part = F.when(F.col("id") == F.col("circle"), all_of("parts")).otherwise(one_of("parts"))
     tiles = circles.join(parts, "circle").withColumn("part", F.explode(part))
     sided = tiles.withColumns({"is_left": F.col("probes"), "is_right": F.lit(True)})
     components = connected_components(_links(sided, ["circle", "part"], texts, similarity))
@@ -132,38 +88,10 @@ def _crossing_tiles(members: DataFrame, part_bytes: int) -> DataFrame:
     in_main = F.col("component") == F.col("main.component")
     placed = store(look_up(members, main, ["circle"]).withColumn("in_main", in_main))
 
-    key = ["circle", "from_main"]
     left = placed.where("probes").withColumn("from_main", F.col("in_main"))
     probed_from = F.when(F.col("in_main"), F.lit([False])).otherwise(F.lit([False, True]))
     right = placed.withColumn("from_main", F.explode(probed_from))
-    lefts = _count_parts(left, key, part_bytes).withColumnRenamed("parts", "lefts")
-    rights = _count_parts(right, key, part_bytes).withColumnRenamed("parts", "rights")
-    grid = store(lefts.join(rights, key))
-
-    def side(rows: DataFrame, left_parts: Column, right_parts: Column, is_left: bool) -> DataFrame:
-        return (
-            rows.join(grid, key)
-            .withColumn("left_part", F.explode(left_parts))
-            .withColumn("right_part", F.explode(right_parts))
-            .withColumns({"is_left": F.lit(is_left), "is_right": F.lit(not is_left)})
-        )
-
-    probers = side(left, _one_of("lefts"), _all_of("rights"), is_left=True)
-    return probers.unionByName(side(right, _all_of("lefts"), _one_of("rights"), is_left=False))
-
-
-def _count_parts(members: DataFrame, key: list[str], part_bytes: int) -> DataFrame:
-    weight = F.greatest("size", F.lit(part_bytes // _TEXTS_PER_PART))
-    parts = F.least(F.ceil(F.sum(weight) / part_bytes), F.count("*"))
-    return members.groupBy(key).agg(parts.alias("parts"))
-
-
-def _one_of(parts: str) -> Column:
-    return F.array(F.pmod(F.xxhash64("circle", "id"), F.col(parts)))
-
-
-def _all_of(parts: str) -> Column:
-    return F.sequence(F.lit(0), F.col(parts) - 1)
+    return lay_tiles(left, right, ["circle", "from_main"], part_bytes)
 
 
 def _links(
@@ -172,18 +100,17 @@ def _links(
     """Verify each tile's left texts against its right ones: fewer links than texts come out."""
 
     def spanning_links(members: pa.Table) -> pa.Table:
-        left, right = (np.flatnonzero(members[side].to_numpy()) for side in ("is_left", "is_right"))
+        left, right = sides(members)
         leaders, ids = np.arange(members.num_rows), members["id"].to_numpy()
         sets = exact_sets(members["text"], similarity.shingle_words)
-        for text, partners in zip(left, are_linked(sets, left, right, similarity.threshold)):
+        for text, partners in zip(left, similarity.holds(*overlaps(sets, left, right))):
             joins = np.zeros(len(leaders), bool)
             joins[leaders[right[partners]]] = True
             leaders[joins[leaders]] = leaders[text]
         follows = ids != ids[leaders]
         return pa.table({"a": ids[follows], "b": ids[leaders][follows]})
 
-    members = tiles.select(*tile, "id", "is_left", "is_right").join(texts["id", "text"], "id")
-    return members.groupBy(tile).applyInArrow(spanning_links, "a bigint, b bigint")
+    return texts_by_tile(tiles, tile, texts).applyInArrow(spanning_links, "a bigint, b bigint")
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -191,14 +118,13 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "id"))
 
 
-def _name_groups(screened: DataFrame, texts: DataFrame, components: DataFrame) -> DataFrame:
+def _name_groups(rows: DataFrame, texts: DataFrame, components: DataFrame) -> DataFrame:
     own = ["doc_id", "copy", "n_shingles"]
-    alone = screened.where(F.col("text").isNull()).select(
+    alone = rows.where(F.col("digest").isNull()).select(
         *own, F.col("doc_id").alias("component_id"), F.lit(True).alias("is_first")
     )
-    candidates = screened.where(F.col("text").isNotNull()).select(*own, _digest())
     labels = _with_components(texts["id", "digest"], components)
-    members = store(candidates.join(labels, "digest").select(*own, "component"))
+    members = store(rows.join(labels, "digest").select(*own, "component"))
     order = F.struct(id_order().alias("rank"), "copy", "doc_id")
     firsts = members.groupBy("component").agg(F.min(order).alias("first"))
     named = look_up(members, firsts, ["component"])

@@ -19,6 +19,17 @@ class Similarity(NamedTuple):
     shingle_words: int
     threshold: Fraction
 
+    @classmethod
+    def of(cls, shingle_words: int, threshold: float) -> "Similarity":
+        """Check both numbers, and read the threshold as the decimal that it was written as."""
+        if shingle_words < 1 or not 0 < threshold <= 1:
+            raise ValueError("shingles need a word, and a threshold above 0 and at most 1")
+        return cls(shingle_words, Fraction(threshold).limit_denominator(10**6))
+
+    def holds(self, shared: np.ndarray, union: np.ndarray) -> np.ndarray:
+        """Whether sets with intersections and unions of these sizes link."""
+        return shared * self.threshold.denominator >= union * self.threshold.numerator
+
 
 class ShingleSets(NamedTuple):
     """The distinct ``shingles`` of each text, one text after the other, and how many each has."""
@@ -44,24 +55,23 @@ def exact_sets(texts: pa.Array, length: int) -> ShingleSets:
     return _distinct(numbers.to_numpy().copy(), counts)
 
 
-def are_linked(
-    sets: ShingleSets, left: np.ndarray, right: np.ndarray, threshold: Fraction
-) -> np.ndarray:
-    """Whether each of the ``left`` sets reaches the threshold with each other ``right`` one."""
+def overlaps(
+    sets: ShingleSets, left: np.ndarray, right: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sizes of the intersection and the union of each ``left`` set with each ``right`` one."""
     holders = group_by(sets.shingles)
     is_shared = holders.sizes > 1
     texts = owners_of(sets.sizes)[holders.order[np.repeat(is_shared, holders.sizes)]]
     columns, n_columns = owners_of(holders.sizes[is_shared]), np.count_nonzero(is_shared)
 
-    overlaps = np.zeros((len(left), len(right)), np.int64)
+    shared = np.zeros((len(left), len(right)), np.int64)
     width = _MATRIX_CELLS // len(sets.sizes) + 1
     for first in range(0, n_columns, width):
         part = slice(*np.searchsorted(columns, [first, first + width]))
         holds = np.zeros((len(sets.sizes), min(width, n_columns - first)), np.float32)
         holds[texts[part], columns[part] - first] = 1
-        overlaps += (holds[left] @ holds[right].T).astype(np.int64)
-    unions = sets.sizes[left, None] + sets.sizes[right] - overlaps
-    return overlaps * threshold.denominator >= unions * threshold.numerator
+        shared += (holds[left] @ holds[right].T).astype(np.int64)
+    return shared, sets.sizes[left, None] + sets.sizes[right] - shared
 
 
 def _lay_out(

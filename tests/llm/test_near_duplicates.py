@@ -1,5 +1,6 @@
 """The Jaccard join gives the groups that comparing all pairs gives."""
 
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -10,6 +11,7 @@ import pytest
 from ledeline.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from ledeline.llm.segments import IndexedBlock, ScreenedBlock, Segments
 from ledeline.llm.shingles import Similarity, hashed_sets
+from ledeline.llm.similar_pairs import join_similar
 from tests.llm.corpora import (
     ODD_TEXTS,
     bag,
@@ -119,3 +121,34 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert bag(kept["doc_id", "text", "copy"]) == bag((*row, "copy") for row in stay)
+
+
+def test_the_join_lists_each_link_between_different_texts_once(spark):
+    crowd = [edited(prose(2, 150), seed, seed % 7) for seed in range(90)]
+    rows = with_bad_ids(numbered([*ODD_TEXTS * 2, *borderline_texts(), *crowd, *crowd[:20]]))
+    rows.append((None, " ".join([*crowd[0], "more"])))
+    found = join_similar(with_clashing_columns(frame(spark, rows)), block_bytes=40_000)
+
+    rows.sort(key=lambda row: (row[0] is None, row[0]))
+    ids, texts = zip(*rows)
+    sets, links = [shingle_set(text, 5) for text in texts], all_links(texts, 5, Fraction(4, 5))
+    firsts = [texts.index(text) if sets[n] else n for n, text in enumerate(texts)]
+    assert bag(found.pairs["a.doc_id", "b.doc_id", "n_shared", "n_union"]) == bag(
+        (ids[a], ids[b], len(sets[a] & sets[b]), len(sets[a] | sets[b]))
+        for a, b in links
+        if (firsts[a], firsts[b]) == (a, b)
+    )
+    n_links = Counter(end for link in links for end in link)
+    expected = [(ids[n], ids[first], n_links[n]) for n, first in enumerate(firsts)]
+    assert bag(found.members["doc_id", "representative.doc_id", "n_links"]) == bag(expected)
+
+
+def test_the_join_of_no_rows_is_empty(spark):
+    assert [part.count() for part in join_similar(frame(spark, []))] == [0, 0]
+
+
+def test_groups_are_the_same_when_blocks_are_so_many_that_relays_are_used(spark):
+    rows = numbered(edited(prose(seed % 40, 60), seed, seed % 3) for seed in range(120))
+    groups = group_near_duplicates(frame(spark, rows), block_bytes=1500)
+    expected = brute_force(rows, 5, Fraction(4, 5))
+    assert bag(groups["doc_id", "n_shingles", "component_id"]) == bag(expected)
