@@ -19,31 +19,33 @@ def place(value: Column, *ranges: tuple[int, int]) -> Column:
     return F.coalesce(*(within(low, high) for low, high in ranges))
 
 
-def permute(places: Column, key: Column) -> Column:
+def permute(places: Column, key: Column, backwards: bool = False) -> Column:
     """Send an array of ``place`` through a Feistel network and return the new numbers.
 
     The even and the odd places are the two halves. Each pass adds to one half, place by place and
-    modulo its range, a SHA-384 digest of the key and the other half. That can be undone, so no
-    two inputs give the same output, whatever their length and ranges.
+    modulo its range, a SHA-384 digest of the key and the other half. Running ``backwards`` undoes
+    that, so no two inputs give the same output, whatever their length and ranges.
     """
 
     def network(places: Column) -> Column:
         def advance(digits: Column, turn: Column) -> Column:
             resting = F.filter(digits, lambda _, at: (at + turn) % 2 == 1).cast("array<string>")
             digest = F.sha2(F.concat_ws(",", key, F.size(digits), turn, resting), 384)
-            return let(digest, lambda digest: _add(digits, places, turn, digest))
+            return let(digest, lambda digest: _add(digits, places, turn, digest, backwards))
 
-        turns = F.sequence(F.lit(0), F.lit(ROUNDS - 1))
+        first, last = F.lit(0), F.lit(ROUNDS - 1)
+        turns = F.sequence(last, first) if backwards else F.sequence(first, last)
         digits = F.aggregate(turns, places["digit"].cast("array<bigint>"), advance)
         return F.zip_with(digits, places["low"], lambda digit, low: digit + low)
 
     return let(places, network)
 
 
-def _add(digits: Column, places: Column, turn: Column, digest: Column) -> Column:
+def _add(digits: Column, places: Column, turn: Column, digest: Column, negated: bool) -> Column:
     def shifted(digit: Column, at: Column) -> Column:
         radix = places[at]["radix"]
         shift = F.pmod(F.xxhash64(digest, at), radix)
-        return F.when((at + turn) % 2 == 0, (digit + shift) % radix).otherwise(digit)
+        moved = F.pmod(digit - shift if negated else digit + shift, radix)
+        return F.when((at + turn) % 2 == 0, moved).otherwise(digit)
 
     return F.transform(digits, shifted)

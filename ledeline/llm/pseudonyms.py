@@ -8,6 +8,7 @@ different, and no table of the two is ever built.
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,10 @@ _ALPHABETS = [(ord(low), ord(high)) for low, high in ("09", "AZ", "az")]
 
 # Dates are permuted among the 73,049 = 17 x 4,297 days of the years 1900 to 2099.
 _FIRST_DAY, _ERAS, _DAYS_PER_ERA = date(1900, 1, 1), 17, 4297
+
+# Six in ten draws at most are unfit for a date, so all days find a fit one long before so many.
+_MAX_DRAWS = 128
+
 _YEAR = r"(?:19|20)\d\d"
 _MONTHS = "January February March April May June July August September October November December"
 _MONTH = f"(?:{'|'.join(_MONTHS.split())})"
@@ -68,13 +73,16 @@ _CARD = (
 _BEFORE = r"(?<![0-9A-Za-z])(?<!\d\.)"
 _AFTER = r"(?:(?=T\d)|(?![0-9A-Za-z]|\.\d))"
 
+# Takes an array of ``place`` to the numbers that stand in for them.
+_Cipher = Callable[[Column], Column]
+
 
 class _Format(NamedTuple):
-    """``rewrite`` takes a match of ``pattern`` and a key, and gives null if it is not valid."""
+    """``rewrite`` takes a match of ``pattern`` and a cipher, and gives null if it is not valid."""
 
     kind: str
     pattern: str
-    rewrite: Callable[[Column, Column], Column]
+    rewrite: Callable[[Column, _Cipher], Column]
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
@@ -84,12 +92,25 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     of 1900 to 2099 and e-mail addresses. The list has the ``kind`` and the new ``value`` of each,
     in text order. Everything else stays as it is, null texts too, and rows are treated one by one.
 
-    Whoever knows ``key`` can undo the work. It is part of the query plan, so guard event logs as
-    you guard the key.
+    Whoever knows ``key`` can ``reveal`` the values. It is part of the query plan, so guard event
+    logs as you guard the key.
+    """
+    return _rewrite_rows(docs, key, backwards=False)
+
+
+def reveal(docs: DataFrame, key: str) -> DataFrame:
+    """Undo ``pseudonymise``, as when a person asks what the corpus holds about them.
+
+    ``pseudonyms`` then lists the restored values. A date comes back as the same day, but padded
+    with zeros or with its month in full if its pseudonym did not show that it was not.
     """
+    return _rewrite_rows(docs, key, backwards=True)
+
+
+def _rewrite_rows(docs: DataFrame, key: str, backwards: bool) -> DataFrame:
     if not key:
         raise ValueError("pseudonyms need a key")
-    outcome = _rewrite_text(F.col("text"), key)
+    outcome = _rewrite_text(F.col("text"), key, backwards)
     rewritten = docs.select(F.struct("*").alias("record"), F.inline(F.array(outcome)))
     own = [
         F.col("text") if name.lower() == "text" else F.col("record")[name].alias(name)
@@ -98,12 +119,13 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     return rewritten.select(*own, "pseudonyms")
 
 
-def _rewrite_text(text: Column, key: str) -> Column:
+def _rewrite_text(text: Column, key: str, backwards: bool) -> Column:
     candidate = f"{_BEFORE}(?:{'|'.join(form.pattern for form in _FORMATS)}){_AFTER}"
 
     def pseudonym(value: Column) -> Column:
         def attempt(form: _Format) -> Column:
-            new = form.rewrite(value, F.lit(f"{key},{form.kind}"))
+            cipher = partial(permute, key=F.lit(f"{key},{form.kind}"), backwards=backwards)
+            new = form.rewrite(value, cipher)
             named = F.struct(F.lit(form.kind).alias("kind"), new.alias("value"))
             return F.when(_is(value, form.pattern), named)
 
@@ -139,10 +161,10 @@ def _refill(text: Column, pattern: str, values: Column) -> Column:
     return F.array_join(F.zip_with(gaps, values, lambda gap, new: F.concat_ws("", gap, new)), "")
 
 
-def _scramble(text: Column, key: Column) -> Column:
+def _scramble(text: Column, cipher: _Cipher) -> Column:
     """Permute the text's ASCII letters and digits together. Each keeps its class and case."""
     places = F.transform(_find(text, _SYMBOL), lambda symbol: place(F.ascii(symbol), *_ALPHABETS))
-    return _refill(text, _SYMBOL, F.transform(permute(places, key), lambda code: F.char(code)))
+    return _refill(text, _SYMBOL, F.transform(cipher(places), lambda code: F.char(code)))
 
 
 def _with_luhn_digit(digits: Column) -> Column:
@@ -155,19 +177,19 @@ def _with_luhn_digit(digits: Column) -> Column:
     return F.array_append(digits, F.pmod(-total, F.lit(10)))
 
 
-def _card(value: Column, key: Column) -> Column:
+def _card(value: Column, cipher: _Cipher) -> Column:
     """The first digit, which names the network, stays. The check digit is worked out anew."""
 
     def rewrite(digits: Column) -> Column:
         account = F.transform(F.slice(digits, 2, F.size(digits) - 2), lambda d: place(d, (0, 9)))
-        new = let(F.concat(F.slice(digits, 1, 1), permute(account, key)), _with_luhn_digit)
+        new = let(F.concat(F.slice(digits, 1, 1), cipher(account)), _with_luhn_digit)
         is_valid = _with_luhn_digit(F.slice(digits, 1, F.size(digits) - 1)) == digits
         return F.when(is_valid, _refill(value, _DIGIT, new))
 
     return let(_numbers(value, _DIGIT), rewrite)
 
 
-def _iban(value: Column, key: Column) -> Column:
+def _iban(value: Column, cipher: _Cipher) -> Column:
     """The country stays. The check digits (ISO 7064, modulo 97) are worked out anew."""
     country, account = F.left(value, F.lit(2)), F.substr(value, F.lit(5))
 
@@ -181,59 +203,72 @@ def _iban(value: Column, key: Column) -> Column:
         return F.format_string("%s%02d%s", country, 98 - remainder, account)
 
     is_valid = with_check_digits(account) == value
-    return F.when(is_valid, let(_scramble(account, key), with_check_digits))
+    return F.when(is_valid, let(_scramble(account, cipher), with_check_digits))
 
 
-def _social_security(value: Column, key: Column) -> Column:
+def _social_security(value: Column, cipher: _Cipher) -> Column:
     area, group, serial = (_numbers(value, _NUMBER)[part] for part in range(3))
     places = [place(area, (1, 665), (667, 899)), place(group, (1, 99)), place(serial, (1, 9999))]
-    permuted = permute(F.array(*places), key)
+    permuted = cipher(F.array(*places))
     return let(permuted, lambda new: F.format_string("%03d-%02d-%04d", new[0], new[1], new[2]))
 
 
-def _north_american_phone(value: Column, key: Column) -> Column:
+def _north_american_phone(value: Column, cipher: _Cipher) -> Column:
     """The country code stays. Area code and exchange never begin with 0 or 1."""
 
     def dialled(digit: Column, at: Column) -> Column:
         return F.when(at.isin(0, 3), place(digit, (2, 9))).otherwise(place(digit, (0, 9)))
 
     last_ten = r"\d(?=(?:\D*\d){0,9}$)"
-    return _refill(value, last_ten, permute(F.transform(_numbers(value, last_ten), dialled), key))
+    return _refill(value, last_ten, cipher(F.transform(_numbers(value, last_ten), dialled)))
 
 
-def _international_phone(value: Column, key: Column) -> Column:
+def _international_phone(value: Column, cipher: _Cipher) -> Column:
     """The plus sign and the two characters after it, which tell the region, stay."""
-    return F.concat(F.left(value, F.lit(3)), _scramble(F.substr(value, F.lit(4)), key))
+    return F.concat(F.left(value, F.lit(3)), _scramble(F.substr(value, F.lit(4)), cipher))
 
 
-def _ip_address(value: Column, key: Column) -> Column:
+def _ip_address(value: Column, cipher: _Cipher) -> Column:
     """Each of the four numbers keeps its length."""
     by_length = (0, 9), (10, 99), (100, 255)
     places = F.transform(_numbers(value, _NUMBER), lambda number: place(number, *by_length))
-    return _refill(value, _NUMBER, permute(places, key))
+    return _refill(value, _NUMBER, cipher(places))
+
 
+def _date(value: Column, cipher: _Cipher) -> Column:
+    """A day gets the same pseudonym in every layout.
 
-def _date(value: Column, key: Column) -> Column:
-    """A day gets the same pseudonym in every layout."""
+    Days after the 12th stay among themselves, by permuting again until one comes up. Otherwise
+    25/03/2020 could become 04/07/1950, which reads as a day in April.
+    """
+
+    def drawn(day: Column) -> Column:
+        number = F.datediff(day, F.lit(_FIRST_DAY))
+        era = place(F.floor(number / _DAYS_PER_ERA), (0, _ERAS - 1))
+        places = F.array(era, place(number % _DAYS_PER_ERA, (0, _DAYS_PER_ERA - 1)))
+        new_number = let(cipher(places), lambda new: new[0] * _DAYS_PER_ERA + new[1])
+        return F.date_add(F.lit(_FIRST_DAY), new_number.cast("int"))
 
     def moved(day: Column) -> Column:
-        era = place(F.floor(day / _DAYS_PER_ERA), (0, _ERAS - 1))
-        places = F.array(era, place(day % _DAYS_PER_ERA, (0, _DAYS_PER_ERA - 1)))
-        new_day = let(permute(places, key), lambda new: new[0] * _DAYS_PER_ERA + new[1])
-        return F.when(day.isNotNull(), F.date_add(F.lit(_FIRST_DAY), new_day.cast("int")))
+        def walk(last: Column, _: Column) -> Column:
+            fits = (F.dayofmonth(last) > 12) == (F.dayofmonth(day) > 12)
+            return F.when(fits, last).otherwise(drawn(F.coalesce(last, day)))
+
+        draws = F.array_repeat(F.lit(0), _MAX_DRAWS)
+        return F.when(day.isNotNull(), F.aggregate(draws, F.lit(None).cast("date"), walk))
 
     def rewrite(layout: Column) -> Column:
-        day = F.datediff(F.try_to_timestamp(value, layout), F.lit(_FIRST_DAY))
+        day = F.try_to_timestamp(value, layout).cast("date")
         return F.call_function("date_format", let(day, moved), layout)
 
     layouts = [F.when(_is(value, pattern), layout) for layout, pattern in _DATE_LAYOUTS.items()]
     return let(F.coalesce(*layouts), rewrite)
 
 
-def _email(value: Column, key: Column) -> Column:
+def _email(value: Column, cipher: _Cipher) -> Column:
     """The top-level domain stays."""
     ending = F.substring_index(value, ".", -1)
-    return F.concat(_scramble(F.left(value, F.length(value) - F.length(ending)), key), ending)
+    return F.concat(_scramble(F.left(value, F.length(value) - F.length(ending)), cipher), ending)
 
 
 # A candidate belongs to the first format whose pattern it matches.

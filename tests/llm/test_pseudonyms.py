@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledeline.llm.feistel import permute, place
-from ledeline.llm.pseudonyms import pseudonymise
+from ledeline.llm.pseudonyms import pseudonymise, reveal
 from tests.llm.corpora import (
     ODD_TEXTS,
     bag,
@@ -162,3 +162,19 @@ def test_short_months_and_dashes_give_the_same_day_as_other_layouts(spark):
     rows = pseudonymise(docs, "test key").collect()
     days = {datetime.strptime(row.text, layouts[row.doc_id]) for row in rows}
     assert len(days) == 1 and day not in days
+
+
+def test_the_key_reveals_every_value_and_another_key_none(spark, changed):
+    texts = [text for text in changed if text not in DATES_OF_ANY_WIDTH]
+    hidden = frame(spark, [*enumerate(changed[text].text for text in texts), (None, None)])
+    shown = reveal(hidden, "test key")
+    assert bag(shown["doc_id", "text"]) == bag([*enumerate(texts), (None, None)])
+    assert not KINDS.keys() & {row.text for row in reveal(hidden, "another key").collect()}
+
+
+def test_a_pseudonym_reads_in_the_same_order_of_day_and_month_as_its_date(spark):
+    days = [date(1900, 1, 1) + timedelta(days=n) for n in range(0, 73049, 97)]
+    layouts = ["%d/%m/%Y", "%m/%d/%Y", "%d-%m-%Y", "%m-%d-%Y"]
+    rows = list(enumerate(day.strftime(layout) for day in days for layout in layouts))
+    hidden = pseudonymise(frame(spark, rows), "test key")
+    assert bag(reveal(hidden, "test key")["doc_id", "text"]) == bag(rows)
