@@ -52,8 +52,8 @@ class Tokens:
         return numbers.reshape(len(features), len(self.vocabulary))
 
 
-def find_cues(examples: DataFrame) -> pa.Array:
-    """The ``MAX_CUES`` strongest cues, counted over all ``text`` with a boolean ``toxic``."""
+def find_cues(examples: DataFrame, max_cues: int = MAX_CUES) -> pa.Array:
+    """The ``max_cues`` strongest cues, counted over all ``text`` with a boolean ``toxic``."""
     distinct_words = text_udf(_distinct_words, "array<string>")("text")
     uses = examples.select("toxic", F.explode(distinct_words).alias("word"))
     toxic, word = F.col("toxic"), F.col("word")
@@ -73,7 +73,7 @@ def find_cues(examples: DataFrame) -> pa.Array:
 
     evidence = surprise(toxic, share) + surprise(clean, 1 - share)
     stands_out = (evidence >= _MIN_EVIDENCE) & (toxic / all_toxic >= _MIN_LIFT * clean / all_clean)
-    strongest = by_cue.where(stands_out).orderBy(evidence.desc(), F.desc("cue")).limit(MAX_CUES)
+    strongest = by_cue.where(stands_out).orderBy(evidence.desc(), F.desc("cue")).limit(max_cues)
     return strongest.select("cue").toArrow()["cue"].combine_chunks()
 
 

@@ -5,13 +5,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledeline.llm.arrays import bounds_of, lists, run_heads, structs
 from ledeline.llm.crf import Crf, fit_crf
 from ledeline.llm.rows import store, text_size
-from ledeline.llm.toxic_cues import Tokens, find_cues, tag_tokens
+from ledeline.llm.toxic_cues import MAX_CUES, Tokens, find_cues, tag_tokens
 from ledeline.llm.words import Words, chunks, text_udf
 from ledeline.primitives.ordered import Ordering, sum_before
 from ledeline.sources.scratch import scratch_scope
@@ -21,6 +21,8 @@ SAMPLE_BYTES = 8 << 20
 # Training skips tokens that are further than this from any with a feature: they teach nothing new.
 _CONTEXT = 3
 
+_SPAN_BYTES = 16
+
 _ASSESSMENT = "score double, spans array<struct<start: bigint, end: bigint, probability: double>>"
 
 
@@ -42,25 +44,63 @@ class ToxicityModel(NamedTuple):
     tagger: SpanTagger
     scale: np.ndarray
 
-
-def learn_toxicity(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> ToxicityModel:
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, as a Parquet table of one row."""
+        crf = self.tagger.crf
+        arrays = {"weights": crf.weights, "transitions": crf.transitions, "scale": self.scale}
+        row = {name: [values.ravel()] for name, values in arrays.items()}
+        features = pa.array([self.tagger.features.to_pylist()], pa.list_(pa.string()))
+        spark.createDataFrame(pa.table(row | {"features": features})).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """The model that ``save`` wrote."""
+        row = spark.read.parquet(path).first()
+        crf = Crf(np.array(row.weights), np.reshape(row.transitions, (-1, 2)))
+        return cls(SpanTagger(pa.array(row.features, pa.string()), crf), np.array(row.scale))
+
+
+def learn_toxicity(
+    labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES, max_cues: int = MAX_CUES
+) -> ToxicityModel:
     """Learn from rows of ``text`` and ``toxic`` (0 or 1); those with a null in either are ignored.
 
-    Equal rows count once. Token labels come from cues that are counted over all rows. The field is
-    then fitted to a sample of at most ``sample_bytes`` of whole texts, half of it for each label,
-    which depends on the texts alone. Without toxic rows, no text scores as toxic.
+    Equal rows count once. Token labels come from the ``max_cues`` strongest cues, counted over all
+    rows. The field is then fitted to a sample of at most ``sample_bytes`` of whole texts, half of
+    it for each label, which depends on the texts alone. Without toxic rows, nothing is toxic.
     """
     text, toxic = F.make_valid_utf8("text").alias("text"), F.col("toxic").cast("boolean")
     with scratch_scope(labelled.sparkSession):
         examples = store(labelled.select(text, toxic).dropna().distinct())
-        cues = find_cues(examples)
-        sample = _sample(examples, sample_bytes // 2)
-    texts, is_toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
-    tokens = Tokens(texts)
-    tagger = learn_tagger(tokens, tag_tokens(tokens, is_toxic, cues))
-    parts = (Tokens(texts[part]) for part in chunks(texts))
-    evidence = [_evidence(part.words, tagger.marginals(part)) for part in parts]
-    return ToxicityModel(tagger, _fit_scale(np.vstack([np.empty((0, 3)), *evidence]), is_toxic))
+        cues = find_cues(examples, max_cues)
+        sample = _sample(examples, F.xxhash64("text"), text_size() + 1, sample_bytes // 2)
+    tokens = Tokens(sample["text"].combine_chunks())
+    return _fit(sample, tokens, tag_tokens(tokens, sample["toxic"].to_numpy(), cues))
+
+
+def learn_from_spans(annotated: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> ToxicityModel:
+    """Learn from rows of ``text`` and its toxic ``spans``, sampled as by ``learn_toxicity``.
+
+    Spans have a ``start`` and an ``end`` like those of ``assess_toxicity``, and a word is toxic if
+    one touches it. They may overlap, and those that cover nothing of the text are passed over. A
+    text without spans is clean. Rows with a null in either column are ignored.
+    """
+
+    def extent(span: Column) -> Column:
+        return F.struct(*(span[edge].cast("bigint").alias(edge) for edge in ("start", "end")))
+
+    def covers_text(span: Column) -> Column:
+        start, end = span["start"], span["end"]
+        return (start < end) & (start < F.length("text")) & (end > 0)
+
+    spans = F.transform(F.filter("spans", covers_text), extent).alias("spans")
+    marked = annotated.select(F.make_valid_utf8("text").alias("text"), spans).dropna().distinct()
+    size = text_size() + 1 + _SPAN_BYTES * F.size("spans")
+    with scratch_scope(annotated.sparkSession):
+        examples = store(marked.withColumn("toxic", F.size("spans") > 0))
+        sample = _sample(examples, F.xxhash64("text", "spans"), size, sample_bytes // 2)
+    tokens = Tokens(sample["text"].combine_chunks())
+    return _fit(sample, tokens, _touched(tokens.words, sample["spans"].combine_chunks()))
 
 
 def learn_tagger(tokens: Tokens, tags: np.ndarray) -> SpanTagger:
@@ -95,9 +135,16 @@ def assess_toxicity(text: Column, model: ToxicityModel) -> Column:
     return text_udf(assess, _ASSESSMENT)(F.make_valid_utf8(text))
 
 
-def _sample(examples: DataFrame, bytes_per_label: int) -> pa.Table:
-    """Of each label, the texts with the least hashes that fit into the bytes."""
-    size, draw = text_size() + 1, F.xxhash64("text")
+def _fit(sample: pa.Table, tokens: Tokens, tags: np.ndarray) -> ToxicityModel:
+    texts, is_toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
+    tagger = learn_tagger(tokens, tags)
+    parts = (Tokens(texts[part]) for part in chunks(texts))
+    evidence = [_evidence(part.words, tagger.marginals(part)) for part in parts]
+    return ToxicityModel(tagger, _fit_scale(np.vstack([np.empty((0, 3)), *evidence]), is_toxic))
+
+
+def _sample(examples: DataFrame, draw: Column, size: Column, bytes_per_label: int) -> pa.Table:
+    """Of each label, the rows with the least hashes ``draw`` whose sizes fit into the bytes."""
     drawn = examples.where(size <= bytes_per_label).withColumn("draw", draw)
     by_draw = Ordering(["toxic"], ["draw"], slices=F.shiftright("draw", 52))
     sizes = drawn.groupBy("toxic", "draw").agg(F.sum(size).alias("size"))
@@ -140,13 +187,30 @@ def _fit_scale(evidence: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
     return scale
 
 
+def _characters_before(words: Words) -> np.ndarray:
+    """For each byte of the texts, the code points that begin before it."""
+    return bounds_of(np.frombuffer(words.data, np.uint8) >> 6 != 0b10)
+
+
+def _touched(words: Words, spans: pa.ListArray) -> np.ndarray:
+    """Which words share a code point with one of the spans of their text."""
+    before, owners = _characters_before(words), pc.list_parent_indices(spans).to_numpy()
+    origin, limit = before[words.offsets[owners]], before[words.offsets[owners + 1]]
+    changes = np.zeros(before[-1], np.int64)
+    for edge, change in (("start", 1), ("end", -1)):
+        within = np.clip(spans.flatten().field(edge).to_numpy(), 0, limit - origin)
+        np.add.at(changes, origin + within, change)
+    covered_before = bounds_of(np.cumsum(changes) > 0)
+    return covered_before[before[words.ends]] > covered_before[before[words.starts]]
+
+
 def _spans(words: Words, marginals: np.ndarray) -> pa.Array:
     toxic = np.flatnonzero(marginals > 0.5)
     owners = words.owners()[toxic]
     heads = run_heads(toxic - np.arange(len(toxic)), owners)
     first, owners = toxic[heads], owners[heads]
     last = first + np.diff(heads, append=len(toxic)) - 1
-    characters_before = bounds_of(np.frombuffer(words.data, np.uint8) >> 6 != 0b10)
+    characters_before = _characters_before(words)
     origin = characters_before[words.offsets[owners]]
     spans = {
         "start": characters_before[words.starts[first]] - origin,

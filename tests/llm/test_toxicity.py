@@ -1,6 +1,7 @@
 """The field equals a sum over all taggings, and the model finds insults in unseen texts."""
 
 import random
+import re
 from itertools import product
 
 import numpy as np
@@ -8,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledeline.llm.crf import Crf, fit_crf
-from ledeline.llm.toxicity import assess_toxicity, learn_toxicity
+from ledeline.llm.toxicity import ToxicityModel, assess_toxicity, learn_from_spans, learn_toxicity
 from tests.llm.corpora import ODD_TEXTS, frame, prose, with_clashing_columns
 
 # Insults made up for the tests.
 INSULTS = ["grubnik", "snarfle", "zorbling", "zorblet", "zorblax", "zorbleur"]
 
+ANNOTATED = "text string, spans array<struct<start: int, end: int>>"
+
 
 def enumerated(crf: Crf, emissions: np.ndarray) -> np.ndarray:
     taggings = np.array(list(product([0, 1], repeat=len(emissions))))
@@ -106,3 +109,27 @@ def test_the_model_does_not_depend_on_the_order_of_rows(spark, model):
 def test_without_toxic_examples_nothing_is_toxic(spark):
     model = learn_toxicity(labelled(spark, [(0, "all fine"), (1, None)]))
     assert [found.score < 0.5 for found in assessed(spark, ["grubnik", None], model)] == [True] * 2
+
+
+def test_marked_spans_teach_the_spans_of_unseen_texts(spark):
+    def marked(seed: int) -> tuple:
+        text = f"🙂 é {text_of(seed, seed % 3 == 0)}"
+        insult = f"(?:{'|'.join(INSULTS)})"
+        return text, [match.span() for match in re.finditer(f"{insult}(?: {insult})*", text)]
+
+    odd = [(None, []), ("grubnik", None), ("", [(0, 4)]), ("snarfle", [(-3, 2), (1, 99), None])]
+    odd += [("w1x w2x", [(5, 5), (None, 2), (7, 9)])] * 2
+    model = learn_from_spans(spark.createDataFrame([*map(marked, range(200)), *odd], ANNOTATED))
+    texts, spans = zip(*map(marked, range(2000, 2100)))
+    found = assessed(spark, texts, model)
+    assert tuple([span[:2] for span in one.spans] for one in found) == spans
+    assert [one.score >= 0.5 for one in found] == [bool(own) for own in spans]
+
+
+def test_a_saved_model_scores_alike_even_if_it_learnt_nothing(spark, model, tmp_path):
+    texts = [text_of(seed, seed % 2) for seed in range(6)]
+    untaught = learn_from_spans(spark.createDataFrame([], ANNOTATED))
+    for name, learnt in {"taught": model, "untaught": untaught}.items():
+        learnt.save(spark, str(tmp_path / name))
+        loaded = ToxicityModel.load(spark, str(tmp_path / name))
+        assert assessed(spark, texts, loaded) == assessed(spark, texts, learnt)
