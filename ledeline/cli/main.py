@@ -1,18 +1,16 @@
-"""Parsing the command line. A command is a function, and its keyword arguments are its options."""
+"""The command line for headlines."""
 
 import argparse
-import inspect
-import logging
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
 from ledeline.cli import collect, models, reports, streams, tables
+from ledeline.cli.parsing import Program
 from ledeline.operators.words import STOP_LISTS
 from ledeline.plans.catalog import QUERIES
-from ledeline.session import build_session
 
 COMMANDS = [
     command for group in (collect, streams, reports, tables, models) for command in group.COMMANDS
@@ -54,29 +52,6 @@ _OPTIONS = {
 }
 
 
-def _add_command(parsers: argparse.Action, command: Callable) -> None:
-    about = inspect.getdoc(command)
-    title = command.__name__.replace("_", "-")
-    parser = parsers.add_parser(title, help=about.splitlines()[0], description=about)
-    parser.set_defaults(command=command)
-    for name, parameter in inspect.signature(command).parameters.items():
-        if parameter.kind is parameter.KEYWORD_ONLY:
-            need = {"required": parameter.default is parameter.empty, "default": parameter.default}
-            parser.add_argument(f"--{name.replace('_', '-')}", **need, **_OPTIONS[name])
-        elif name != "spark":
-            parser.add_argument(name, **_OPTIONS[name])
-
-
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in the given session or in the one that spark-submit describes."""
-    parser = argparse.ArgumentParser("ledeline", description="Analytics for news headlines.")
-    parsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in COMMANDS:
-        _add_command(parsers, command)
-    options = vars(parser.parse_args(arguments))
-    command = options.pop("command")
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("ledeline").setLevel(logging.INFO)
-    if "spark" in inspect.signature(command).parameters:
-        options["spark"] = spark or build_session(f"ledeline {command.__name__}")
-    command(**options)
+    Program("ledeline", "Analytics for news headlines.", COMMANDS, _OPTIONS).run(arguments, spark)
