@@ -97,10 +97,15 @@ def merge_daily_words(table: Table, counts: DataFrame, load: Load) -> bool:
 
 
 def title_history_table(spark: SparkSession, path: str) -> Table:
-    """Each article's titles as dated versions; the current one has no ``valid_to``."""
+    """Each article's titles as dated versions; the one that ``is_current`` has no ``valid_to``.
+
+    Current versions lie apart, one row per article, and are all that a later load reads. Closed
+    versions are only ever appended.
+    """
     schema = """source string, url string, version_no int, title string,
-                valid_from timestamp, valid_to timestamp"""
-    return Table(spark, path, schema, key=[*ARTICLE_KEY, "version_no"])
+                valid_from timestamp, valid_to timestamp, is_current boolean"""
+    key = [*ARTICLE_KEY, "is_current", "valid_to"]
+    return Table(spark, path, schema, key, partition_by=["is_current"])
 
 
 def extend_title_history(table: Table, headlines: DataFrame) -> bool:
@@ -121,7 +126,7 @@ def extend_title_history(table: Table, headlines: DataFrame) -> bool:
         return False
     current = (
         table.matching(titles, ARTICLE_KEY)
-        .where(F.col("valid_to").isNull())
+        .where("is_current")
         .select(*ARTICLE_KEY, F.col("valid_from").alias("landed_at"), "title", "version_no")
     )
     starts = title_changes(titles.unionByName(current, allowMissingColumns=True))
@@ -132,6 +137,7 @@ def extend_title_history(table: Table, headlines: DataFrame) -> bool:
         .accumulate(starts, earlier=sum_before(weight), valid_to=min_after(landed))
         .where(F.col("version_no").isNull() | F.col("valid_to").isNotNull())
         .withColumns({"version_no": F.coalesce("earlier", F.lit(0)) + weight, "valid_from": landed})
+        .withColumn("is_current", F.col("valid_to").isNull())
     )
     return table.add(versions, Load(_LANDED_UNTIL, newest))
 

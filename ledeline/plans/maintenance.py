@@ -52,7 +52,7 @@ def title_history(spark: SparkSession, data_dir: str) -> DataFrame:
     table = merges.title_history_table(spark, scratch_path(spark, "title-history"))
     for rows in split_by_time(read_headlines(spark, data_dir), "landed_at", 2):
         merges.extend_title_history(table, rows)
-    return table.read()
+    return table.read().drop("is_current")
 
 
 TITLE_CHANGES_SQL = f"""{ARTICLE_ROWS_SQL},

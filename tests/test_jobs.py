@@ -66,9 +66,9 @@ def test_overlapping_loads_close_and_add_title_versions(spark, tmp_path):
     extended = [merges.extend_title_history(table, frame(spark, rows[:n])) for n in (3, 4, 4, 5)]
     assert extended == [True, True, False, True]
     expected = [
-        (1, "a", at(), at(minutes=80)),
-        (2, "b", at(minutes=80), at(minutes=160)),
-        (3, "a", at(minutes=160), None),
+        (1, "a", at(), at(minutes=80), False),
+        (2, "b", at(minutes=80), at(minutes=160), False),
+        (3, "a", at(minutes=160), None, True),
     ]
     assert_rows(table.read().drop("source", "url"), expected)
     for missed in (headline(url="new", landed_at=at(minutes=160)), headline("b")):
@@ -76,6 +76,18 @@ def test_overlapping_loads_close_and_add_title_versions(spark, tmp_path):
             merges.extend_title_history(table, frame(spark, [missed]))
 
 
+def test_a_later_load_does_not_read_closed_title_versions(spark, tmp_path):
+    rows = [headline(title, landed_at=at(hours=n)) for n, title in enumerate("abcde")]
+    table = merges.title_history_table(spark, str(tmp_path))
+    for load in (rows[:2], rows[2:4]):
+        merges.extend_title_history(table, frame(spark, load))
+    closed = list(tmp_path.glob("*/is_current=false/*.parquet"))
+    for file in closed:
+        file.write_bytes(b"damage made up for the test")
+    assert len(closed) == 2 and merges.extend_title_history(table, frame(spark, rows[4:]))
+    assert_rows(table.read().where("is_current").select("version_no", "title"), [(5, "e")])
+
+
 def test_compaction_gives_one_file_a_day_and_takes_no_input_twice(spark, tmp_path):
     files = [(n, "a", f"batch_{n % 9}.json", at(hours=n), json_line(str(n))) for n in range(48)]
     archive = frame(spark, files, "landing_files")
