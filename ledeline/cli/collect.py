@@ -35,12 +35,11 @@ def poll(spark: SparkSession, *, data: str, landing: str, every: timedelta | Non
 def ingest(spark: SparkSession, *, data: str, landing: str, checkpoint: str | None = None) -> None:
     """Land the entries of the recorded polls that have not been landed yet.
 
-    With --checkpoint, only the files added to feed_polls since the last run are read.
+    Only the files added to feed_polls since the last run are read. That progress is kept in the
+    landing folder; a second data folder that feeds it needs a --checkpoint of its own.
     """
-    if checkpoint:
-        await_all([start_ingest(stream_input(spark, data, "feed_polls"), Run(checkpoint), landing)])
-    else:
-        logger.info("landed %d polls", ingest_polls(read_input(spark, data, "feed_polls"), landing))
+    run = Run(checkpoint or f"{landing}/_polls_read")
+    await_all([start_ingest(stream_input(spark, data, "feed_polls"), run, landing)])
 
 
 def ingest_files(spark: SparkSession, *, files: str, landing: str) -> None:

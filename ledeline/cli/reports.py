@@ -10,7 +10,7 @@ from ledeline.cli.common import PRINTED_ROWS, repeat, stop_words
 from ledeline.jobs import reporting
 from ledeline.jobs.summaries import PublishedSummaries, request_summary, summarise_hours
 from ledeline.plans.catalog import QUERIES
-from ledeline.sources.inputs import append_input, read_input
+from ledeline.sources.inputs import append_input, read_input, stream_input
 from ledeline.sources.loads import on_day
 from ledeline.sources.table import Table
 from ledeline.sources.text_service import Ask, call_service, configured_service
@@ -93,7 +93,7 @@ def themes(
 
 def report(spark: SparkSession, *, data: str, output: str, stop_list: str = "long") -> None:
     """Land new polls, count them and publish the source and keyword report."""
-    polls, feeds = (read_input(spark, data, name) for name in ("feed_polls", "feeds"))
+    polls, feeds = stream_input(spark, data, "feed_polls"), read_input(spark, data, "feeds")
     reporting.run_feed_report(polls, feeds, stop_words(spark, data, stop_list), output)
 
 

@@ -15,7 +15,7 @@ from ledeline.sources.table import Table
 from ledeline.sources.text_service import Ask
 from ledeline.streaming import totals
 from ledeline.streaming.live import LiveCounts
-from ledeline.streaming.runner import Run, await_all
+from ledeline.streaming.runner import Run, await_all, for_each_batch
 
 logger = logging.getLogger(__name__)
 
@@ -71,18 +71,27 @@ def report_table(spark: SparkSession, path: str) -> Table:
 def run_feed_report(polls: DataFrame, feeds: DataFrame, stop: StopList, home: str) -> DataFrame:
     """Land new polls, stream the new files into the running counts, and publish the report.
 
-    Everything is kept under ``home``, so a later run handles only what is new.
+    Everything is kept under ``home``, so a later run handles only what is new. If ``polls`` is a
+    stream, it does not even read the ids of earlier ones.
     """
     spark = polls.sparkSession
     landing, run = f"{home}/landing", Run(f"{home}/checkpoints")
+    polled = Table(spark, f"{home}/polled_sources", "source string")
     by_source = totals.source_count_table(spark, f"{home}/by_source")
     by_word = totals.word_count_table(spark, f"{home}/by_word")
     report = report_table(spark, f"{home}/report")
 
-    ingest_polls(polls, landing)
+    def land(new_polls: DataFrame) -> None:
+        polled.replace(new_polls.select("source").union(polled.read()).distinct())
+        ingest_polls(new_polls, landing)
+
+    if polls.isStreaming:
+        await_all([for_each_batch(polls, lambda batch, _: land(batch), Run(f"{home}/polls_read"))])
+    else:
+        land(polls)
     headlines = stream_landing(spark, landing)
     await_all([totals.start_source_and_word_counts(headlines, run, by_source, by_word, stop)])
-    sources = feeds.select("source").union(polls.select("source"))
+    sources = feeds.select("source").union(polled.read())
     with scratch_scope(spark):
         report.replace(feed_report(sources, by_source.read(), by_word.read()))
     return report.read()

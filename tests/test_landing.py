@@ -13,6 +13,7 @@ from ledeline.jobs.ingest import ingest_polls, poll_log
 from ledeline.jobs.reporting import check_landing, panel_table, refresh_dashboard, run_feed_report
 from ledeline.operators.landing_archive import stream_dashboard_gap
 from ledeline.operators.words import StopList
+from ledeline.sources.inputs import append_input, stream_input
 from ledeline.sources.landing import (
     land_headlines,
     read_landing,
@@ -164,3 +165,16 @@ def test_a_second_report_adds_only_the_new_polls(spark, tmp_path):
         ("digest", "Leading keywords: flood, storm.", None, None),
     ]
     assert_rows(report, expected)
+
+
+def test_a_report_on_a_stream_of_polls_never_opens_earlier_ones(spark, tmp_path):
+    data, home = str(tmp_path / "data"), str(tmp_path / "home")
+    payload = "<rss><channel><item><title>Storm</title></item></channel></rss>"
+    for poll in [(1, 1, "dead", at(), "dns", None), (2, 2, "alpha", at(hours=1), None, payload)]:
+        for earlier in tmp_path.glob("data/*/*.parquet"):
+            earlier.write_bytes(b"damage made up for the test")
+        append_input(frame(spark, [poll], "feed_polls"), data, "feed_polls")
+        polls = stream_input(spark, data, "feed_polls")
+        report = run_feed_report(polls, frame(spark, [], "feeds"), StopList(), home)
+    counted = report.where("section != 'digest'").select("label", "count")
+    assert_rows(counted, [("dead", 0), ("alpha", 1), ("storm", 1)])
