@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from ledeline.sources.scratch import materialize, scratch_path, scratch_scope
 
+# A hub passes its leaves to the one with the least hash, and they follow only if that hash is still
+# the least in the next pass. Fresh hashes now and then keep the logarithmic bound.
+_PASSES_PER_SEED = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of ``edges`` (bigint ``a``, ``b``): one row of ``id``, ``component`` each.
@@ -20,7 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         graph = materialize(edges.select("a", "b"))
         merges = []
         while not merges or not graph.isEmpty():
-            merges.append(materialize(_pick_neighbours(graph, seed=len(merges))))
+            seed = len(merges) // _PASSES_PER_SEED
+            merges.append(materialize(_pick_neighbours(graph, seed)))
             graph = materialize(_contract(graph, merges[-1]))
         labels = merges.pop()
         for merge in reversed(merges):

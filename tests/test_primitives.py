@@ -9,6 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from ledeline.primitives import components as contraction
 from ledeline.primitives.components import connected_components
 from ledeline.primitives.ordered import Ordering, max_before, min_after, sum_before, with_position
 from ledeline.primitives.partitioning import SCAN_TASKS, salted_join, spread
@@ -152,3 +153,16 @@ def test_rows_are_spread_only_if_the_session_asks_for_it(spark):
     assert spread(rows) is rows
     session.conf.set(SCAN_TASKS, "3")
     assert_rows(spread(rows).select(F.spark_partition_id()).distinct(), zip(range(3)))
+
+
+def test_large_stars_are_joined_in_two_passes(spark, monkeypatch):
+    contract, passes = contraction._contract, []
+
+    def counted(graph, merge):
+        passes.append(merge)
+        return contract(graph, merge)
+
+    monkeypatch.setattr(contraction, "_contract", counted)
+    labels = connected_components(spark.range(3, 30_000).selectExpr("id AS a", "id % 3 AS b"))
+    assert [row["count"] for row in labels.groupBy("component").count().collect()] == [10_000] * 3
+    assert len(passes) == 2
