@@ -16,8 +16,6 @@ from ledeline.llm.words import ALPHANUMERIC, Words, split_words, text_udf
 # A word's features are its first so many characters, and the whole word followed by a space.
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 
-MAX_CUES = 5000
-
 # The log-likelihood ratio against chance, and the ratio of the two rates, that a cue must reach.
 _MIN_EVIDENCE = 8.0
 _MIN_LIFT = 20.0
@@ -52,8 +50,11 @@ class Tokens:
         return numbers.reshape(len(features), len(self.vocabulary))
 
 
-def find_cues(examples: DataFrame, max_cues: int = MAX_CUES) -> pa.Array:
-    """The ``max_cues`` strongest cues, counted over all ``text`` with a boolean ``toxic``."""
+def find_cues(examples: DataFrame, tokens: Tokens) -> pa.Array:
+    """All cues that occur in ``tokens``, strongest first. No other could tag one of them.
+
+    Cues are counted over all ``examples``, which have a ``text`` and a boolean ``toxic``.
+    """
     distinct_words = text_udf(_distinct_words, "array<string>")("text")
     uses = examples.select("toxic", F.explode(distinct_words).alias("word"))
     toxic, word = F.col("toxic"), F.col("word")
@@ -73,8 +74,12 @@ def find_cues(examples: DataFrame, max_cues: int = MAX_CUES) -> pa.Array:
 
     evidence = surprise(toxic, share) + surprise(clean, 1 - share)
     stands_out = (evidence >= _MIN_EVIDENCE) & (toxic / all_toxic >= _MIN_LIFT * clean / all_clean)
-    strongest = by_cue.where(stands_out).orderBy(evidence.desc(), F.desc("cue")).limit(max_cues)
-    return strongest.select("cue").toArrow()["cue"].combine_chunks()
+    present = pc.unique(pa.concat_arrays(tokens.features())).drop_null()
+    wanted = examples.sparkSession.createDataFrame(pa.table({"cue": present}))
+    cues = by_cue.where(stands_out).join(wanted, "cue", "left_semi")
+    found = cues.select("cue", evidence.alias("evidence")).toArrow()
+    ranked = found.sort_by([("evidence", "descending"), ("cue", "descending")])
+    return ranked["cue"].combine_chunks()
 
 
 def tag_tokens(tokens: Tokens, is_toxic: np.ndarray, cues: pa.Array) -> np.ndarray:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from ledeline.llm.arrays import bounds_of, lists, run_heads, structs
 from ledeline.llm.crf import Crf, fit_crf
+from ledeline.llm.near_copies import fold_near_copies
 from ledeline.llm.rows import store, text_size
-from ledeline.llm.toxic_cues import MAX_CUES, Tokens, find_cues, tag_tokens
+from ledeline.llm.toxic_cues import Tokens, find_cues, tag_tokens
 from ledeline.llm.words import Words, chunks, text_udf
 from ledeline.primitives.ordered import Ordering, sum_before
 from ledeline.sources.scratch import scratch_scope
@@ -60,21 +61,20 @@ class ToxicityModel(NamedTuple):
         return cls(SpanTagger(pa.array(row.features, pa.string()), crf), np.array(row.scale))
 
 
-def learn_toxicity(
-    labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES, max_cues: int = MAX_CUES
-) -> ToxicityModel:
+def learn_toxicity(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> ToxicityModel:
     """Learn from rows of ``text`` and ``toxic`` (0 or 1); those with a null in either are ignored.
 
-    Equal rows count once. Token labels come from the ``max_cues`` strongest cues, counted over all
+    Copies and near copies with one label count once. Token labels come from cues counted over all
     rows. The field is then fitted to a sample of at most ``sample_bytes`` of whole texts, half of
     it for each label, which depends on the texts alone. Without toxic rows, nothing is toxic.
     """
     text, toxic = F.make_valid_utf8("text").alias("text"), F.col("toxic").cast("boolean")
     with scratch_scope(labelled.sparkSession):
-        examples = store(labelled.select(text, toxic).dropna().distinct())
-        cues = find_cues(examples, max_cues)
+        distinct = store(labelled.select(text, toxic).dropna().distinct())
+        examples = fold_near_copies(distinct, "toxic")
         sample = _sample(examples, F.xxhash64("text"), text_size() + 1, sample_bytes // 2)
-    tokens = Tokens(sample["text"].combine_chunks())
+        tokens = Tokens(sample["text"].combine_chunks())
+        cues = find_cues(examples, tokens)
     return _fit(sample, tokens, tag_tokens(tokens, sample["toxic"].to_numpy(), cues))
 
 

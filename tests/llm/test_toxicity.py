@@ -3,14 +3,18 @@
 import random
 import re
 from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ledeline.llm.crf import Crf, fit_crf
+from ledeline.llm.near_copies import fold_near_copies
+from ledeline.llm.toxic_cues import Tokens, find_cues
 from ledeline.llm.toxicity import ToxicityModel, assess_toxicity, learn_from_spans, learn_toxicity
-from tests.llm.corpora import ODD_TEXTS, frame, prose, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, edited, frame, prose, with_clashing_columns
 
 # Insults made up for the tests.
 INSULTS = ["grubnik", "snarfle", "zorbling", "zorblet", "zorblax", "zorbleur"]
@@ -32,6 +36,11 @@ def text_of(seed: int, toxic: bool) -> str:
     return " ".join(words)
 
 
+def rare_words(seed: int, count: int) -> list[str]:
+    draw = random.Random(seed)
+    return ["".join(draw.choices(ascii_lowercase, k=9)) for _ in range(count)]
+
+
 def labelled(spark, rows: list):
     docs = with_clashing_columns(frame(spark, rows, key="label"))
     return docs.withColumn("toxic", F.col("label"))
@@ -106,6 +115,33 @@ def test_the_model_does_not_depend_on_the_order_of_rows(spark, model):
     assert again.scale.tolist() == model.scale.tolist()
 
 
+def test_a_large_group_of_toxic_near_copies_hides_no_insult(spark):
+    words = [*rare_words(0, 1500), "grubnik"]
+    copies = [(1, " ".join([*words[:n], f"edit{n}", *words[n + 1 :]])) for n in range(300)]
+    model = learn_toxicity(labelled(spark, EXAMPLES + copies), sample_bytes=150_000)
+    truth = [seed % 3 == 0 for seed in range(2000, 2300)]
+    texts = [text_of(seed, toxic) for seed, toxic in enumerate(truth, 2000)]
+    assert [found.score >= 0.5 for found in assessed(spark, texts, model)] == truth
+
+
+def test_near_copies_fold_within_a_label_and_other_texts_stay(spark):
+    words = rare_words(0, 200)
+    copies = [(n % 2, " ".join(edited(words, n, 3))) for n in range(200)]
+    others = [(1, " ".join(words[:100] + rare_words(n, 100))) for n in range(1, 30)] + [(0, "")]
+    examples = spark.createDataFrame(copies + others, "toxic int, text string").distinct()
+    kept = set(map(tuple, fold_near_copies(examples, "toxic").collect()))
+    assert kept >= set(others)
+    assert sorted(toxic for toxic, _ in kept - set(others)) == [0, 1]
+
+
+def test_every_cue_of_the_tokens_is_found_however_many_there_are(spark):
+    toxic, clean = rare_words(0, 7000), prose(1, 7000, vocabulary=100_000)
+    rows = [(True, " ".join(toxic)), (False, " ".join(clean))] * 60
+    examples = spark.createDataFrame(rows, "toxic boolean, text string")
+    cues = find_cues(examples, Tokens(pa.array(toxic[:6000] + clean))).to_pylist()
+    assert {cue[:-1] for cue in cues if cue.endswith(" ")} == set(toxic[:6000])
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark):
     model = learn_toxicity(labelled(spark, [(0, "all fine"), (1, None)]))
     assert [found.score < 0.5 for found in assessed(spark, ["grubnik", None], model)] == [True] * 2
