@@ -35,10 +35,13 @@ _VARIANTS = {
 # A line that gives the year and the holder differs from copy to copy, up to its first full stop.
 _COPYRIGHT = r"(?m)^[^\p{L}\p{N}\n]*+(?:copyright|c\)|(?<=©)|(?<=© ))[ (c)©]*+\d{4}[^.\n]*+"
 
-# What separates paragraphs, lines and sentences.
-_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?]\s|\n")
+_BLANK_LINE = r"\n[^\p{L}\p{N}\n]*+\n"
+_ANY_BREAK = r"[.!?]\s|\n"
 
-_TEMPLATE = "struct<licence: string, fewest: int, most: int, bigrams: array<string>>"
+# What separates paragraphs, lines, sentences within a line, and sentences that run over lines.
+_BREAKS = (_BLANK_LINE, r"\n", _ANY_BREAK, rf"[.!?]\s|{_BLANK_LINE}")
+
+_TEMPLATE = "struct<licence: string, fewest: int, most: int, length: int, bigrams: array<string>>"
 
 
 def find_licences(
@@ -47,7 +50,8 @@ def find_licences(
     """An array of each ``licence`` that a text declares, with its best ``dice``, best first.
 
     ``templates`` are pairs of a licence's name and a text. The whole text is compared with them,
-    and so is each of its paragraphs, lines and sentences. Case, punctuation, comment marks, variant
+    and so is each of its paragraphs, lines and sentences, and each run of as many words as a
+    template has that spans several lines or sentences. Case, punctuation, comment marks, variant
     spellings and copyright lines do not count. A passage stands for its closest template if that
     reaches ``min_dice``. A licence is left out beside a stricter one that it is ``PART_OF``.
     Ties go by name, and a null or empty text gives an empty array.
@@ -59,23 +63,24 @@ def find_licences(
     known = constant(described, f"array<{_TEMPLATE}>")
     anchors = {word for one in described for word in _anchors(one["bigrams"], one["fewest"])}
     anchors |= {variant for variant, usual in _VARIANTS.items() if usual in anchors}
+    in_use = sorted({bigram for one in described for bigram in one["bigrams"]})
 
     def has_anchor(passage: Column) -> Column:
         return F.arrays_overlap(_words(passage), constant(sorted(anchors), "array<string>"))
 
     def closest(bigrams: Column) -> Column:
-        def compare(template: Column) -> Column:
-            shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
-            dice = 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
-            return F.struct((-dice).alias("order"), template["licence"].alias("licence"))
-
         in_reach = F.filter(known, lambda one: F.size(bigrams).between(one["fewest"], one["most"]))
-        return F.array_min(F.transform(in_reach, compare))
+        return F.array_min(F.transform(in_reach, lambda template: _compare(bigrams, template)))
+
+    def matches(body: Column) -> Column:
+        suspects = F.filter(_passages(body), has_anchor)
+        whole = F.transform(suspects, lambda one: let(F.array_distinct(_bigrams(one)), closest))
+        windows = _windows(body, known, constant(in_use, "array<string>"), min_dice)
+        return F.concat(whole, let(windows, lambda found: _across_breaks(body, found)))
 
     def scan(lowered: Column) -> Column:
-        passages = let(F.regexp_replace(lowered, _COPYRIGHT, ""), _passages)
-        suspects = F.when(has_anchor(lowered), F.filter(passages, has_anchor)).otherwise(F.array())
-        best = F.transform(suspects, lambda passage: let(_bigrams(passage), closest))
+        body = F.regexp_replace(lowered, _COPYRIGHT, "")
+        best = F.when(has_anchor(lowered), let(body, matches)).otherwise(F.array())
         return F.sort_array(F.filter(best, lambda match: -match["order"] >= min_dice))
 
     return let(let(F.lower(text), scan), _best_of_each)
@@ -89,7 +94,8 @@ def _describe(licence: str, text: str, least_share: Fraction) -> dict:
     if not bigrams:
         raise ValueError(f"a template of {licence} has fewer than two words")
     fewest, most = math.ceil(len(bigrams) * least_share), math.floor(len(bigrams) / least_share)
-    return {"licence": licence, "fewest": fewest, "most": most, "bigrams": bigrams}
+    sizes = {"fewest": fewest, "most": most, "length": len(words) - 1}
+    return {"licence": licence, **sizes, "bigrams": bigrams}
 
 
 def _anchors(bigrams: list[str], fewest_shared: int) -> list[str]:
@@ -113,8 +119,84 @@ def _passages(text: Column) -> Column:
 def _bigrams(passage: Column) -> Column:
     usual = constant(_VARIANTS, "map<string, string>")
     words = F.transform(_words(passage), lambda word: F.coalesce(usual[word], word))
-    pairs = let(words, lambda words: neighbours(words, lambda a, b: F.concat_ws(" ", a, b)))
-    return F.array_distinct(pairs)
+    return let(words, lambda words: neighbours(words, lambda a, b: F.concat_ws(" ", a, b)))
+
+
+def _compare(bigrams: Column, template: Column) -> Column:
+    shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
+    dice = 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
+    return F.struct((-dice).alias("order"), template["licence"].alias("licence"))
+
+
+def _windows(text: Column, templates: Column, in_use: Column, min_dice: float) -> Column:
+    """The runs of a template's length that begin with one of its bigrams and reach ``min_dice``.
+
+    They come in the order of the text, each with the ``first`` and the ``last`` word that it
+    shares with the template, and its ``match``. ``in_use`` has the bigrams of all templates.
+    """
+
+    def slide(bigrams: Column, places: Column, template: Column) -> Column:
+        def is_shared(place: Column) -> Column:
+            return F.array_contains(template["bigrams"], F.get(bigrams, place))
+
+        def match_at(first: Column) -> Column:
+            run = F.array_distinct(F.slice(bigrams, first + 1, template["length"]))
+            return let(run, lambda run: _compare(run, template))
+
+        def window(first: Column) -> Column:
+            shared = F.filter(F.sequence(first, first + template["length"] - 1), is_shared)
+            last = (F.array_max(shared) + 1).alias("last")
+            return F.struct(first.alias("first"), last, match_at(first).alias("match"))
+
+        close = F.filter(places, lambda at: is_shared(at) & (-match_at(at)["order"] >= min_dice))
+        return F.transform(close, window)
+
+    def search(bigrams: Column, present: Column) -> Column:
+        def in_reach(template: Column) -> Column:
+            shared = F.size(F.array_intersect(template["bigrams"], present))
+            return (F.size(present) >= template["fewest"]) & (shared >= template["fewest"])
+
+        def of_all_templates(places: Column) -> Column:
+            reachable = F.filter(templates, in_reach)
+            return F.flatten(F.transform(reachable, lambda one: slide(bigrams, places, one)))
+
+        marked = F.transform(bigrams, lambda one, at: F.when(F.array_contains(present, one), at))
+        return let(F.filter(marked, lambda place: place.isNotNull()), of_all_templates)
+
+    def of_bigrams(bigrams: Column) -> Column:
+        return let(F.array_intersect(bigrams, in_use), lambda present: search(bigrams, present))
+
+    return F.sort_array(let(_bigrams(text), of_bigrams))
+
+
+def _across_breaks(text: Column, windows: Column) -> Column:
+    """The matches of the windows that span lines or sentences; the others are left to those.
+
+    Of overlapping windows only the best counts: a shifted one may lack the very words that tell
+    two licences apart.
+    """
+
+    def rank(window: Column) -> Column:
+        match, shortness = window["match"], window["first"] - window["last"]
+        keys = {"order": match["order"], "shortness": shortness, "licence": match["licence"]}
+        return F.struct(*(key.alias(name) for name, key in keys.items()))
+
+    def compete(kept: Column, window: Column) -> Column:
+        rival, earlier = F.element_at(kept, -1), F.slice(kept, 1, F.size(kept) - 1)
+        return (
+            F.when(window["first"] > rival["last"], F.concat(kept, F.array(window)))
+            .when(rank(window) < rank(rival), F.concat(earlier, F.array(window)))
+            .otherwise(kept)
+        )
+
+    def spanning(piece_of: Column) -> Column:
+        best = F.aggregate(windows, F.slice(windows, 1, 1), compete)
+        return F.filter(best, lambda one: piece_of[one["first"]] != piece_of[one["last"]])
+
+    pieces = F.split(text, _ANY_BREAK)
+    numbers = F.transform(pieces, lambda piece, n: F.array_repeat(n, F.size(_words(piece))))
+    found = F.when(F.size(windows) > 0, let(F.flatten(numbers), spanning)).otherwise(windows)
+    return found["match"]
 
 
 def _best_of_each(matches: Column) -> Column:

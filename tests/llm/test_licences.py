@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 from itertools import pairwise
 
 import pytest
@@ -42,6 +43,28 @@ def test_notices_are_found_among_other_text(spark):
     assert [[licence for licence, _ in matches] for matches in found] == list(expected.values())
 
 
+@pytest.mark.parametrize("width, joint", [(72, "\n"), (60, ". "), (40, " ")])
+def test_wrapped_notices_need_no_blank_line_around_them(spark, width, joint):
+    filler = " ".join(prose(1, 400))
+    notices = [(licence, text) for licence, text in TEMPLATES if len(text) > 120]
+    wrapped = [textwrap.fill(text, width, break_long_words=False) for _, text in notices]
+    found = scanned(spark, [joint.join([filler, notice, filler]) for notice in wrapped])
+    assert found == [[(licence, 1.0)] for licence, _ in notices]
+
+
+def test_adjoining_edited_and_unwrapped_notices_are_told_apart(spark):
+    filler, whole_texts = " ".join(prose(1, 400)), dict(reversed(TEMPLATES))
+    gpl, mpl = whole_texts["GPL-3.0"], whole_texts["MPL-2.0"]
+    expected = {
+        f"{gpl} {mpl} {gpl}": ["GPL-3.0", "MPL-2.0"],
+        gpl.replace("This program", "The library").replace("modify", "change"): ["GPL-3.0"],
+        mpl.replace("\n", " "): ["MPL-2.0"],
+        gpl[:110]: [],
+    }
+    found = scanned(spark, [f"{filler} {notice} {filler}" for notice in expected])
+    assert [[licence for licence, _ in matches] for matches in found] == list(expected.values())
+
+
 def test_headers_of_source_files_are_told_apart(spark):
     code, whole_texts = " ".join(prose(2, 900)), dict(reversed(TEMPLATES))
     headers = {
