@@ -47,6 +47,10 @@ class SharedPath:
         """Whether the path lies on this machine's own file system."""
         return self._fs.getUri().getScheme() == "file"
 
+    def qualified(self) -> str:
+        """The absolute location with its scheme, and no character escaped."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder at the path."""
         return self._fs.exists(self._path)
@@ -67,6 +71,10 @@ class SharedPath:
             for path in [one.getPath()]
         ]
 
+    def modified(self) -> int:
+        """The file's modification time in milliseconds."""
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
     def set_modified(self, millis: int) -> None:
         """Change the file's modification time."""
         self._fs.setTimes(self._path, millis, -1)
