@@ -3,11 +3,12 @@
 MLlib's k-means starts from single titles, which share no word with most others, so one cluster
 takes nearly everything. Here each topic starts from one of the commonest words and spreads through
 the titles that share words with it. The centres are a table over the whole vocabulary, and titles
-are assigned by a join with it.
+are assigned by a join with it. Titles stay in their blocks meanwhile; only words' weights move.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,11 @@ from ledeline.functions.digests import DIGEST_KEYWORDS, leading_words
 from ledeline.operators.keywords import keyword_lists
 from ledeline.operators.word_graph import count_set_words
 from ledeline.operators.words import StopList, leading
+from ledeline.primitives.blocks import BLOCK, Blocks
 from ledeline.sources.scratch import materialize
 
 TOPICS = 12
+TITLES_PER_BLOCK = 250_000
 
 # Weights are whole numbers of this many to the unit, so that no sum depends on its order.
 _UNIT = 10**6
@@ -47,16 +50,30 @@ class TopicModel:
         """
         seeds = leading(count_set_words(titles), topics)
         seeded = seeds.select((F.col("rank") - 1).alias("topic"), "word", F.lit(1).alias("weight"))
-        assigned, best = materialize(cls(materialize(seeded)).assign(titles)), 0.0
-        for _ in range(iterations):
-            centres, cohesion = _centres(assigned.dropna(subset="topic"))
-            assigned = materialize(cls(centres).assign(titles))
-            if cohesion <= best * (1 + tolerance):
-                break
-            best = cohesion
-        sizes = assigned.dropna(subset="topic").groupBy("topic").count()
-        smallest = sizes.agg(F.min(F.struct("count", "topic"))["topic"]).head()[0] or 0
-        return cls(_centres(assigned.fillna({"topic": smallest}))[0])
+        blocks = Blocks.sized(titles.sparkSession, titles.count(), TITLES_PER_BLOCK)
+        labelled = blocks.label(titles, "title").select(BLOCK, "words")
+        needs, placed = materialize(_needed_words(labelled)), blocks.place(labelled)
+
+        def regroup(centres: DataFrame) -> DataFrame:
+            return _word_sums(_nearest(blocks, placed, needs, centres, range(topics)))
+
+        try:
+            # The planner relies on a cache's partitions only once it is filled.
+            placed.persist().count()
+            sums, best = regroup(materialize(seeded)), 0.0
+            for _ in range(iterations):
+                centres, cohesion = _centres(sums.dropna(subset="topic"))
+                sums = regroup(centres)
+                if cohesion <= best * (1 + tolerance):
+                    break
+                best = cohesion
+        finally:
+            placed.unpersist()
+        totals = [F.sum(name).alias(name) for name in ("mass", "titles")]
+        sizes = sums.dropna(subset="topic").groupBy("topic").agg(*totals)
+        smallest = sizes.agg(F.min(F.struct("titles", "topic"))["topic"]).head()[0] or 0
+        filled = sums.fillna({"topic": smallest}).groupBy("topic", "word").agg(*totals)
+        return cls(_centres(materialize(filled))[0])
 
     def save(self, path: str) -> None:
         """Write the model to the new folder ``path``."""
@@ -69,28 +86,63 @@ class TopicModel:
 
     def assign(self, titles: DataFrame) -> DataFrame:
         """Add the nearest ``topic`` to ``title_word_sets``; null if the model knows no word."""
-        nearest = (
-            titles.select("title", F.explode("words").alias("word"))
-            .join(self.centres, "word")
-            .groupBy("title", "topic")
-            .agg((-F.sum("weight")).alias("distance"))
-            .groupBy("title")
-            .agg(F.min(F.struct("distance", "topic"))["topic"].alias("topic"))
+        topics = sorted(row.topic for row in self.centres.select("topic").distinct().collect())
+        blocks = Blocks.sized(titles.sparkSession, titles.count(), TITLES_PER_BLOCK)
+        labelled = blocks.label(titles, "title")
+        placed, needs = blocks.place(labelled), _needed_words(labelled)
+        return materialize(_nearest(blocks, placed, needs, self.centres, topics or [0]))
+
+
+def _needed_words(labelled: DataFrame) -> DataFrame:
+    return labelled.select(BLOCK, F.explode("words").alias("word")).distinct()
+
+
+def _nearest(
+    blocks: Blocks, placed: DataFrame, needs: DataFrame, centres: DataFrame, topics: Sequence[int]
+) -> DataFrame:
+    """Add each placed title's ``topic``. A word brings its weights for all topics in one row."""
+    columns = {f"_weight_{topic}": topic for topic in topics}
+    weights = centres.groupBy("word").agg(
+        *[
+            F.sum(F.when(F.col("topic") == topic, F.col("weight"))).alias(name)
+            for name, topic in columns.items()
+        ]
+    )
+    numbered = placed.withColumn("_row", F.monotonically_increasing_id())
+    uses = numbered.withColumn("word", F.explode_outer("words"))
+    distances = [
+        F.when(
+            F.col(name).isNotNull(),
+            F.struct((-F.col(name)).alias("distance"), F.lit(topic).alias("topic")),
         )
-        return titles.join(nearest, "title", "left")
+        for name, topic in columns.items()
+    ]
+    # A broadcast would gather the vocabulary on one machine anew in every iteration.
+    sent = needs.join(weights.hint("merge"), "word")
+    return (
+        blocks.join(uses, sent, "word", how="left")
+        .groupBy(*numbered.columns)
+        .agg(*[F.sum(name).alias(name) for name in columns])
+        .withColumn("topic", F.array_min(F.array(*distances))["topic"])
+        .drop(BLOCK, "_row", *columns)
+    )
 
 
-def _centres(assigned: DataFrame) -> tuple[DataFrame, float]:
-    """Unit vectors, less a handicap for crowded topics, and the sum of their former lengths."""
-    n_words, mass = F.size("words"), F.col("mass").cast("double")
-    sums = materialize(
-        assigned.withColumn("word", F.explode("words"))
-        .groupBy("topic", "word")
+def _word_sums(assigned: DataFrame) -> DataFrame:
+    """Each word's ``mass`` in each topic, and the ``titles`` whose first word it is."""
+    return materialize(
+        assigned.select("topic", F.size("words").alias("n_words"), F.posexplode("words"))
+        .groupBy("topic", F.col("col").alias("word"))
         .agg(
-            F.sum(F.ceil(_UNIT / F.sqrt(n_words))).alias("mass"),
-            F.count_if(F.col("word") == F.get("words", 0)).alias("titles"),
+            F.sum(F.ceil(_UNIT / F.sqrt("n_words"))).alias("mass"),
+            F.count_if(F.col("pos") == 0).alias("titles"),
         )
     )
+
+
+def _centres(sums: DataFrame) -> tuple[DataFrame, float]:
+    """Unit vectors, less a handicap for crowded topics, and the sum of their former lengths."""
+    mass = F.col("mass").cast("double")
     totals = sums.groupBy("topic").agg(F.sqrt(F.sum(mass * mass)), F.sum("titles"))
     topics = totals.toDF("topic", "length", "titles").toPandas()
     scales = (1 - (topics.titles / topics.titles.sum()) ** 2) / topics.length
