@@ -10,7 +10,7 @@ from ledeline.cli.common import stop_words
 from ledeline.functions.times import MINUTE
 from ledeline.operators.lateness import ALLOWED_LATENESS
 from ledeline.sources.inputs import input_path, read_input, stream_input
-from ledeline.sources.landing import stream_landing
+from ledeline.sources.landing import many_small_files, stream_landing
 from ledeline.sources.text_service import call_service, configured_service
 from ledeline.streaming import alerts, arrivals, heavy_words, topic, totals, windows
 from ledeline.streaming.dashboard import LiveDashboard
@@ -51,7 +51,8 @@ def live(
 ) -> None:
     """Keep the tables by_source, by_window and top_words up to date with the landing folder."""
     stop, run = stop_words(spark, data, stop_list), Run(checkpoint, every)
-    LiveCounts(spark, output).run(landing, run, stop, window, lateness, max_files)
+    with many_small_files(spark, landing):
+        LiveCounts(spark, output).run(landing, run, stop, window, lateness, max_files)
 
 
 def store(
@@ -65,7 +66,8 @@ def store(
 ) -> None:
     """Stream the landed files into the headlines table, each file exactly once."""
     landed = stream_landing(spark, landing, max_files)
-    await_all([into_files(landed, input_path(data, "headlines"), Run(checkpoint, every))])
+    with many_small_files(spark, landing):
+        await_all([into_files(landed, input_path(data, "headlines"), Run(checkpoint, every))])
 
 
 def stream(
@@ -107,7 +109,8 @@ def serve(
     """Count the landing folder, and publish panels and a summary after every micro-batch."""
     ask = partial(call_service, service=configured_service(spark), parallel_calls=1)
     job, stop = LiveDashboard(spark, output), stop_words(spark, data, stop_list)
-    await_all([job.start(stream_landing(spark, landing), Run(checkpoint, every), stop, ask)])
+    with many_small_files(spark, landing):
+        await_all([job.start(stream_landing(spark, landing), Run(checkpoint, every), stop, ask)])
 
 
 def consume(
