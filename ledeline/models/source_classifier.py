@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 from ledeline.functions.times import DAY, floor_time
 from ledeline.operators.sightings import distinct_headlines
 from ledeline.operators.words import StopList, each_word
+from ledeline.primitives.blocks import BLOCK, Blocks
 from ledeline.primitives.ranking import top_k
 from ledeline.sources.scratch import materialize, with_ids
 
+# One task scores about this many pairs of a title and a source at most.
+SCORES_PER_BLOCK = 2_000_000
+
 
 @dataclass(frozen=True)
 class SourceClassifier:
@@ -65,11 +69,9 @@ class SourceClassifier:
             .withColumn("length", F.count("*").over(Window.partitionBy("id")))
         )
         unboosted = F.col("prior") + F.col("length") * F.col("unseen")
-        sharing = (
-            known.join(self.words, "word")
-            .groupBy("id", "source")
-            .agg((F.max(unboosted) + F.sum("boost")).alias("score"))
-        )
+        boosted = self._boosts(known, numbered.count())
+        scored = boosted.withColumn("score", unboosted + F.col("boost"))
+        sharing = _best(scored, "id", BLOCK).select("id", "source", "score")
         lengths = known.agg(F.array_append(F.collect_set("length"), F.lit(0).cast("long"))).scalar()
         by_length = self.sources.withColumn("length", F.explode(lengths))
         defaults = materialize(_best(by_length.withColumn("score", unboosted), "length"))
@@ -82,10 +84,29 @@ class SourceClassifier:
         winners = materialize(best.select("id", F.col("source").alias("predicted_source")))
         return numbered.join(winners, "id", "left").drop("id")
 
+    def _boosts(self, known: DataFrame, n_titles: int) -> DataFrame:
+        """Each title's summed ``boost`` per source. All rows of a title arise in one block."""
+        sources = with_ids(self.sources).withColumnRenamed("id", "source_id")
+        by_word = (
+            self.words.join(F.broadcast(sources.select("source", "source_id")), "source")
+            .groupBy("word")
+            .agg(F.collect_list(F.struct("source_id", "boost")).alias("users"))
+            .select("word", "users.source_id", "users.boost")
+            .toDF("word", "source_ids", "boosts")
+        )
+        blocks = Blocks.sized(known.sparkSession, n_titles * sources.count(), SCORES_PER_BLOCK)
+        return (
+            blocks.look_up(known, "id", by_word, "word")
+            .select("*", F.posexplode("source_ids").alias("pos", "source_id"))
+            .groupBy(BLOCK, "id", "length", "source_id")
+            .agg(F.sum(F.get("boosts", "pos")).alias("boost"))
+            .join(F.broadcast(sources), "source_id")
+        )
+
 
-def _best(scores: DataFrame, per: str) -> DataFrame:
+def _best(scores: DataFrame, *per: str) -> DataFrame:
     # Nine decimals hide the order of summation, so that ties break alike in every run.
-    return top_k(scores, 1, [F.rint(F.col("score") * 1e9).desc(), "source"], [per])
+    return top_k(scores, 1, [F.rint(F.col("score") * 1e9).desc(), "source"], per)
 
 
 def attribute_sources(headlines: DataFrame, stop: StopList, output: str) -> DataFrame:
