@@ -5,15 +5,18 @@ measures similarity about as well as skip-gram vectors do (Levy, Goldberg and Da
 The vectors are a sparse table made by counting, so training is distributed and repeatable.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledeline.operators.sightings import distinct_titles
 from ledeline.operators.word_graph import neighbour_counts
 from ledeline.operators.words import StopList, each_distinct_word, leading
-from ledeline.primitives.partitioning import busy_partitions, spread
+from ledeline.primitives.blocks import BLOCK, Blocks
+from ledeline.primitives.partitioning import small_scans, spread
 from ledeline.primitives.ranking import top_k
-from ledeline.sources.scratch import materialize
+from ledeline.sources.scratch import materialize, with_ids
+
+ENTRIES_PER_BLOCK = 4_000_000
 
 # Flattens the context frequencies, which keeps rare contexts from dominating.
 _CONTEXT_SMOOTHING = 0.75
@@ -26,34 +29,48 @@ def word_vectors(titles: DataFrame, stop: StopList, reach: int = 5) -> DataFrame
     chance, so the information of ``n`` meetings is damped by ``n / (n + 1)``.
     """
     near = neighbour_counts(titles, stop, reach)
-    counts = materialize(near.withColumnRenamed("neighbour", "context"))
+    with small_scans(titles.sparkSession):
+        counts = materialize(near.withColumnRenamed("neighbour", "context"))
     totals = materialize(counts.groupBy("word").agg(F.sum("weight").alias("total")))
     smoothed = F.pow("total", _CONTEXT_SMOOTHING)
     chances = totals.select("word", smoothed / totals.agg(F.sum(smoothed)).scalar())
-    value = F.col("value")
-    entries = (
-        counts.join(totals, "word")
-        .join(chances.toDF("context", "chance"), "context")
+    blocks = Blocks.sized(titles.sparkSession, counts.count(), ENTRIES_PER_BLOCK)
+    value, vector = F.col("value"), Window.partitionBy("word", BLOCK)
+    return (
+        blocks.look_up(counts, "word", chances.toDF("context", "chance"), "context")
+        .withColumn("total", F.sum("weight").over(vector))
         .withColumn("value", F.log(F.col("weight") / F.col("total") / F.col("chance")))
         .where(value > 0)
         .withColumn("value", value * F.col("weight") / (F.col("weight") + 1))
+        .withColumn("value", value / F.sqrt(F.sum(value * value).over(vector)))
+        .select("word", "context", "value")
     )
-    lengths = materialize(entries.groupBy("word").agg(F.sqrt(F.sum(value * value)).alias("length")))
-    unit = (value / F.col("length")).alias("value")
-    return entries.join(lengths, "word").select("word", "context", unit)
 
 
 def nearest_words(vectors: DataFrame, keywords: DataFrame, k: int) -> DataFrame:
-    """The ``k`` words with the greatest exact cosine to each of a few keywords."""
-    queries = vectors.join(keywords, "word", "left_semi").toDF("keyword", "context", "query")
+    """The ``k`` words with the greatest exact cosine to each of a few keywords.
+
+    A word's cosines are added up and ranked in its block, so only the best of them are shuffled.
+    """
+    names = F.broadcast(with_ids(keywords.select("word").distinct()))
+    queries = (
+        vectors.join(names, "word")
+        .groupBy("context")
+        .agg(F.collect_list(F.struct("id", "value")).alias("entries"))
+        .select("context", "entries.id", "entries.value")
+        .toDF("context", "ids", "queries")
+    )
+    blocks = Blocks.sized(vectors.sparkSession, vectors.count(), ENTRIES_PER_BLOCK)
     # Nine decimals hide the order of summation, so that ties break alike in every run.
-    cosine = F.rint(F.sum(F.col("value") * F.col("query")) * 1e9) / 1e9
+    cosine = F.rint(F.sum(F.col("value") * F.get("queries", "pos")) * 1e9) / 1e9
     cosines = (
-        vectors.repartition(busy_partitions(vectors), "word")
-        .join(materialize(queries), "context")
-        .where(F.col("word") != F.col("keyword"))
-        .groupBy("keyword", "word")
+        blocks.look_up(vectors, "word", materialize(queries), "context")
+        .select("*", F.posexplode("ids").alias("pos", "id"))
+        .groupBy(BLOCK, "word", "id")
         .agg(cosine.alias("similarity"))
+        .join(names.withColumnRenamed("word", "keyword"), "id")
+        .where(F.col("word") != F.col("keyword"))
+        .select("keyword", "word", "similarity")
     )
     return top_k(cosines, k, [F.desc("similarity"), "word"], ["keyword"])
 

@@ -1,17 +1,20 @@
 """Keeping all cores busy and joins balanced."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledeline.session import SHUFFLE_PARTITIONS
+from ledeline.session import SHUFFLE_PARTITIONS, session_settings
 
 SCAN_TASKS = "spark.ledeline.scanTasks"
 
 # Spark does not cut files into splits smaller than this.
 _SMALLEST_SPLIT = 4 * 1024 * 1024
 
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+
 
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -28,6 +31,17 @@ def busy_partitions(rows: DataFrame) -> int:
     return min(wanted, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
+def small_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, a task reads at most 8 MB of files, or one row group if that is larger.
+
+    That is for tasks that sort or multiply their rows. Repeated headlines compress so well that
+    one of Spark's usual splits would take gigabytes. A stream needs the block while it runs.
+    """
+    sizes = spark._jvm.org.apache.spark.network.util.JavaUtils
+    usual = sizes.byteStringAsBytes(spark.conf.get(_SPLIT_BYTES))
+    return session_settings(spark, {_SPLIT_BYTES: str(min(usual, 2 * _SMALLEST_SPLIT))})
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to as many tasks as the session's ``SCAN_TASKS`` asks for, if it is set.
 
