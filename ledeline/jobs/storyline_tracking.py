@@ -27,6 +27,7 @@ from ledeline.operators.keywords import keyword_lists
 from ledeline.operators.storylines import keyword_groups
 from ledeline.operators.word_graph import word_sets
 from ledeline.operators.words import StopList, leading
+from ledeline.primitives.blocks import BLOCK, Blocks
 from ledeline.primitives.components import connected_components
 from ledeline.primitives.partitioning import look_up
 from ledeline.primitives.ranking import top_k
@@ -39,6 +40,8 @@ _LAST_PERIOD = "last_period_micros"
 # Unrelated stories often share one word, so it takes this many to join or to continue a storyline.
 MIN_COMMON_WORDS = 2
 
+TITLES_PER_PART = 100_000
+
 
 class StorylineTracker:
     """Four tables: storyline ``words`` and ``events``, and title ``arrivals`` and ``assignments``.
@@ -165,7 +168,7 @@ class StorylineTracker:
 
     def _admit(self, titles: DataFrame, words: DataFrame) -> bool:
         """Assign new titles by what was known before their period began. False if there is none."""
-        new = _first_landings(titles, self.arrivals)
+        new = materialize(_first_landings(titles, self.arrivals))
         known = words.withColumn(_PERIOD, shift(_PERIOD, self._period))
         return not new.isEmpty() and self.arrivals.add(_assign(new, known))
 
@@ -176,11 +179,12 @@ class StorylineTracker:
             .groupBy(_PERIOD, "storyline_id", "word")
             .agg(F.max("count").alias("count"))
         )
-        self.assignments.add(_assign(_first_landings(titles, self.assignments), vocabulary))
+        new = materialize(_first_landings(titles, self.assignments))
+        self.assignments.add(_assign(new, vocabulary))
 
 
 def _first_landings(titles: DataFrame, seen: Table) -> DataFrame:
-    return materialize(
+    return (
         titles.groupBy("title")
         .agg(F.min(_PERIOD).alias(_PERIOD), F.min("first_at").alias("first_at"))
         .join(seen.read(), "title", "left_anti")
@@ -188,15 +192,28 @@ def _first_landings(titles: DataFrame, seen: Table) -> DataFrame:
 
 
 def _assign(titles: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    uses = titles.withColumn("word", F.explode(F.array_distinct(tokens("title"))))
+    """Add each title's ``storyline_id``, without shuffling its words or their votes.
+
+    A period's titles are cut into parts, and each part gets a copy of that period's vocabulary.
+    """
+    n_parts = F.ceil(F.count("*") / TITLES_PER_PART).alias("parts")
+    sizes, parts = F.broadcast(titles.groupBy(_PERIOD).agg(n_parts)), F.col("parts")
+    blocks = Blocks.sized(titles.sparkSession, titles.count(), TITLES_PER_PART)
+
+    def labelled(rows: DataFrame, part: Column) -> DataFrame:
+        return blocks.label(rows.join(sizes, _PERIOD).withColumn("part", part), _PERIOD, "part")
+
+    placed = blocks.place(labelled(titles, F.pmod(F.xxhash64("title"), parts)))
+    uses = placed.withColumn("word", F.explode_outer(F.array_distinct(tokens("title"))))
+    copies = labelled(vocabulary, F.explode(F.sequence(F.lit(0), parts - 1)))
     votes = (
-        look_up(uses, vocabulary, [_PERIOD, "word"])
-        .groupBy("title", "storyline_id")
-        .agg(F.count("*").alias("shared"), F.sum("count").alias("weight"))
-        .where(F.col("shared") >= MIN_COMMON_WORDS)
+        blocks.join(uses, copies, _PERIOD, "part", "word", how="left")
+        .groupBy(BLOCK, *titles.columns, "storyline_id")
+        .agg(F.count("storyline_id").alias("shared"), F.sum("count").alias("weight"))
     )
-    winners = top_k(votes, 1, [F.desc("shared"), F.desc("weight"), "storyline_id"], ["title"])
-    return titles.join(winners, "title", "left")
+    order = [F.desc("shared"), F.desc("weight"), "storyline_id"]
+    joined = F.when(F.col("shared") >= MIN_COMMON_WORDS, F.col("storyline_id"))
+    return top_k(votes, 1, order, ["title", BLOCK]).withColumn("storyline_id", joined)
 
 
 def _instant(epoch_micros: int | None) -> Column:

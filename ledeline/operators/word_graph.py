@@ -2,18 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledeline.operators.sightings import distinct_titles
 from ledeline.operators.words import StopList
+from ledeline.primitives.blocks import BLOCK, Blocks
 from ledeline.primitives.page_rank import page_rank
-from ledeline.primitives.partitioning import salted_join, spread
 from ledeline.sources.scratch import materialize, with_ids
 
-# A title of up to this many different words is paired up in place, giving at most 496 rows.
+# A title of up to this many different words is paired up as it is, giving at most 496 rows.
 SHORT_TITLE_WORDS = 32
 
+PAIRS_PER_PART = 2_000_000
+
 
 def word_sets(titled: DataFrame, stop: StopList, per: Sequence[str] = ()) -> DataFrame:
     """Per row with any word: an ``id``, the ``per`` columns and its sorted distinct ``words``."""
@@ -32,37 +34,72 @@ def frequent_pairs(
     min_count: int,
     per: Sequence[str] = (),
     short_title_words: int = SHORT_TITLE_WORDS,
+    pairs_per_part: int = PAIRS_PER_PART,
 ) -> DataFrame:
     """The pairs ``word_a`` < ``word_b`` held by ``min_count`` or more sets, with ``pair_count``.
 
-    Ordinary titles feed their few pairs straight into a partial count. Longer ones first lose
-    the words too rare to be in a frequent pair, and what is left is split over many tasks.
+    Most pairs are rare, so sets are shuffled instead of pairs. Each group's pairs are cut into
+    parts by ``word_a``, and a set goes to the parts of its words, which count to the end. A word
+    common enough to overfill its part is counted where its sets lie. Long titles first lose the
+    words too rare to be in a frequent pair.
     """
-    is_short = F.size("words") <= short_title_words
-    later_words = F.slice("words", F.col("pos") + 2, short_title_words)
-    short_pairs = (
-        spread(sets.where(is_short))
-        .select(*per, "words", F.posexplode("words").alias("pos", "word_a"))
-        .select(*per, "word_a", F.explode(later_words).alias("word_b"))
-    )
-    long_words = materialize(
+    is_short, n_words = F.size("words") <= short_title_words, F.size("words").cast("long")
+    shortened = materialize(
         sets.where(~is_short)
-        .withColumn("length", F.size("words"))
-        .select("id", "length", *per, F.explode("words").alias("word"))
+        .select("id", *per, F.explode("words").alias("word"))
         .join(word_counts.where(F.col("count") >= min_count), [*per, "word"], "left_semi")
+        .groupBy("id", *per)
+        .agg(F.sort_array(F.collect_list("word")).alias("words"))
+        .drop("id")
     )
-    long_pairs = salted_join(
-        long_words.withColumnRenamed("word", "word_a"),
-        long_words.select("id", "length", F.col("word").alias("word_b")),
-        ["id"],
-        size="length",
-    ).where(F.col("word_a") < F.col("word_b"))
-    return (
-        short_pairs.unionByName(long_pairs.drop("id"))
-        .groupBy(*per, "word_a", "word_b")
-        .agg(F.count("*").alias("pair_count"))
-        .where(F.col("pair_count") >= min_count)
+    group = F.xxhash64(F.lit(0), *per).alias("_group")
+    all_sets = sets.where(is_short).select(*per, "words").union(shortened).select("*", group)
+    common = (
+        word_counts.where(F.col("count") * short_title_words > pairs_per_part)
+        .groupBy(group)
+        .agg(F.collect_list("word").alias("common"))
+    )
+    groups = materialize(
+        all_sets.groupBy("_group")
+        .agg(F.sum(n_words * (n_words - 1) / 2).cast("long").alias("pairs"))
+        .where(F.col("pairs") > 0)
+        .join(common, "_group", "left")
+        .withColumn("common", F.coalesce("common", F.array()))
+        .withColumn("parts", F.ceil(F.col("pairs") / pairs_per_part))
+        .withColumn("earlier", F.sum("pairs").over(Window.orderBy("_group")) - F.col("pairs"))
+    )
+    n_pairs = groups.agg(F.sum("pairs")).head()[0] or 1
+    blocks = Blocks.sized(sets.sparkSession, n_pairs, pairs_per_part)
+
+    def part_of(word: Column) -> Column:
+        return F.when(~F.array_contains("common", word), F.pmod(F.xxhash64(word), F.col("parts")))
+
+    def count_pairs(rows: DataFrame, is_own: Column, keys: Sequence[str]) -> DataFrame:
+        later_words = F.slice("words", F.col("pos") + 2, F.size("words"))
+        return (
+            rows.select("*", F.posexplode("words").alias("pos", "word_a"))
+            .where(is_own)
+            .select(*keys, "word_a", F.explode(later_words).alias("word_b"))
+            .groupBy(*keys, "word_a", "word_b")
+            .agg(F.count("*").alias("pair_count"))
+            .where(F.col("pair_count") >= min_count)
+        )
+
+    sized, part = all_sets.join(F.broadcast(groups), "_group"), F.col("part")
+    first_own = F.array_position("homes", part).cast("int")
+    # Parts are laid end to end and cut into equal blocks; a hash would pile some of them up.
+    start = (F.col("earlier") + part / F.col("parts") * F.col("pairs")) / n_pairs
+    dealt = blocks.place(
+        sized.withColumn("homes", F.transform("words", part_of))
+        .withColumn("part", F.explode_outer(F.array_distinct("homes")))
+        .withColumn("words", F.slice("words", first_own, F.size("words")))
+        .where(F.size("words") > 1)
+        .withColumn(BLOCK, F.floor(start * blocks.count).cast("int"))
     )
+    home = part_of(F.col("word_a"))
+    in_parts = count_pairs(dealt, home == part, [*per, BLOCK]).drop(BLOCK)
+    in_place = count_pairs(sized.where(F.size("common") > 0), home.isNull(), per)
+    return in_parts.union(in_place)
 
 
 def word_pairs(headlines: DataFrame, stop: StopList, min_titles: int = 5) -> DataFrame:
