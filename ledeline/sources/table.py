@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledeline.session import session_settings
 from ledeline.sources.files import SharedPath
 
 # ``compact`` folds the newest folders once so many of them are smaller than so many bytes.
@@ -30,6 +31,8 @@ SMALL_FOLDER_BYTES = 32 << 20
 
 _COMMITS_KEPT = 100
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 # What this process has written, by table path. It removes nothing else.
 _own_versions: defaultdict[str, set[int]] = defaultdict(set)
 _own_commits: defaultdict[str, list[int]] = defaultdict(list)
@@ -63,6 +66,17 @@ def _last_commit(folder: SharedPath) -> _Commit | None:
     return _Commit(int(number), state["layout"], state["versions"], state["loads"])
 
 
+def write_partitioned(rows: DataFrame, path: str, by: Sequence[str], **options: int) -> None:
+    """Write Parquet into a new folder, with a subfolder for each value of the columns ``by``.
+
+    By default a task sorts all its rows by folder first. Here it keeps a file open in each, up to
+    16 unless the session says otherwise, and sorts only if there are more.
+    """
+    spark = rows.sparkSession
+    with session_settings(spark, {_OPEN_FILES: spark.conf.get(_OPEN_FILES, "16")} if by else {}):
+        rows.write.options(**options).partitionBy(list(by)).parquet(path)
+
+
 class Table:
     """A stored table with a declared schema.
 
@@ -202,7 +216,7 @@ class Table:
         # An interrupted write leaves a folder that no commit names; it is stepped over.
         while self._version(number).exists():
             number += 1
-        self._typed(rows).write.partitionBy(self._partition_by).parquet(str(self._version(number)))
+        write_partitioned(self._typed(rows), str(self._version(number)), self._partition_by)
         state = {
             "layout": self._layout,
             "versions": [*last.versions[:keep], number],
