@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from ledeline.cli.common import stop_words
 from ledeline.functions.times import MINUTE
 from ledeline.operators.lateness import ALLOWED_LATENESS
+from ledeline.primitives.partitioning import small_scans
 from ledeline.sources.inputs import input_path, read_input, stream_input
 from ledeline.sources.landing import many_small_files, stream_landing
 from ledeline.sources.text_service import call_service, configured_service
@@ -92,8 +93,9 @@ def stream(
         settings["stop"] = stop_words(spark, data, stop_list)
     if "feeds" in accepted:
         settings["feeds"] = read_input(spark, data, "feeds")
-    headlines = stream_input(spark, data, "headlines")
-    await_all([start(headlines, Run(checkpoint, every), open_table(spark, output), **settings)])
+    headlines, table = stream_input(spark, data, "headlines"), open_table(spark, output)
+    with small_scans(spark):
+        await_all([start(headlines, Run(checkpoint, every), table, **settings)])
 
 
 def serve(

@@ -16,7 +16,7 @@ from ledeline.plans.common import (
     read_stop_list,
 )
 from ledeline.plans.maintenance import TITLE_CHANGES_SQL, horizons_sql
-from ledeline.primitives.partitioning import spread
+from ledeline.primitives.partitioning import small_scans, spread
 from ledeline.sources.inputs import read_input, stream_input
 from ledeline.sources.scratch import scratch_path, scratch_scope
 from ledeline.streaming import alerts, arrivals, heavy_words, totals, windows
@@ -31,7 +31,7 @@ def _landings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 def _catch_up_at_once(spark: SparkSession, data_dir: str, start: StartJob) -> None:
     """Stream the table straight from its files in one micro-batch, so that no row is late."""
     stream = stream_input(spark, data_dir, "headlines", ["batch_id", "title", "ts"])
-    with scratch_scope(spark) as folder:
+    with scratch_scope(spark) as folder, small_scans(spark):
         await_all([start(spread(stream), Run(f"{folder}/checkpoint"))])
 
 
