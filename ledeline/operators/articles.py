@@ -1,15 +1,18 @@
 """Following articles through edits of their titles and moves of their addresses."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledeline.functions.times import HOUR, floor_time, utc_date
 from ledeline.operators.sightings import ARTICLE_KEY, article_rows
+from ledeline.primitives.blocks import Blocks
 from ledeline.primitives.components import connected_components
 from ledeline.primitives.ordered import Ordering
-from ledeline.primitives.partitioning import look_up
+from ledeline.primitives.partitioning import look_up, small_scans
 from ledeline.sources.scratch import materialize, with_ids
 
+LANDINGS_PER_TASK = 500_000
+
 
 def by_landing() -> Ordering:
     """Each article's landings in order. No task gets more than an hour of them."""
@@ -27,6 +30,46 @@ def title_changes(landings: DataFrame) -> DataFrame:
     return by_landing().changes(landings, "title", previous="old_title")
 
 
+def count_landings(landings: DataFrame) -> DataFrame:
+    """The ``count`` of each article's ``article_rows``."""
+    return materialize(landings.groupBy(*ARTICLE_KEY).count())
+
+
+def changed_titles(
+    landings: DataFrame, counts: DataFrame, per_task: int = LANDINGS_PER_TASK
+) -> DataFrame:
+    """The ``article_rows`` whose title differs from the ``old_title``, null for an article's first.
+
+    Of rows that differ only in their title, the greatest counts. Rows are shuffled once, with an
+    article's repeats side by side, where they compress well. An article that has more than
+    ``per_task`` rows by the ``counts`` of ``count_landings`` is cut into hours instead.
+    """
+    spark, key = landings.sparkSession, list(ARTICLE_KEY)
+    moment = ["landed_at", *landings.drop(*key, "landed_at", "title").columns]
+    total, most = (figure or 0 for figure in counts.agg(F.sum("count"), F.max("count")).head())
+    crowded = F.broadcast(counts.where(F.col("count") > per_task).select(*key))
+    landing = F.struct(*moment)
+    # Addresses begin alike, so a hash in front makes their sort quicker.
+    in_order = Window.partitionBy("_hash", *key).orderBy(*moment, F.desc("title"))
+    changes = (
+        landings.join(crowded, key, "left_anti")
+        .sortWithinPartitions(F.xxhash64(*key))
+        .repartition(Blocks.sized(spark, total, per_task).count, *key)
+        .withColumn("_hash", F.xxhash64(*key))
+        .withColumn("_is_repeat", landing.eqNullSafe(F.lag(landing).over(in_order)))
+        .where(~F.col("_is_repeat"))
+        .withColumn("old_title", F.lag("title").over(in_order))
+        .where(~F.col("title").eqNullSafe(F.col("old_title")))
+        .select(*landings.columns, "old_title")
+    )
+    if most > per_task:
+        moments = landings.join(crowded, key, "left_semi").groupBy(*moment, *key)
+        titles = moments.agg(F.max("title").alias("title"))
+        changes = changes.unionByName(title_changes(titles))
+    with small_scans(spark):
+        return materialize(changes)
+
+
 def article_identity(headlines: DataFrame) -> DataFrame:
     """Join a source's addresses into one article when they carried one title on one day."""
     sightings = materialize(

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledeline.functions.times import HOUR, floor_time, shift
-from ledeline.operators.articles import landed_titles, title_changes
-from ledeline.operators.sightings import ARTICLE_KEY
-from ledeline.sources.scratch import materialize
+from ledeline.operators.articles import changed_titles, count_landings
+from ledeline.operators.sightings import ARTICLE_KEY, article_rows
 from ledeline.sources.table import Load, Table
 from ledeline.streaming.runner import Run, for_each_batch
 
@@ -36,9 +35,10 @@ def start_title_edits(headlines: DataFrame, run: Run, table: Table) -> Streaming
     def handle(batch: DataFrame, load: Load) -> None:
         if current.has(load):
             return
-        landed = materialize(landed_titles(batch)).withColumn("is_new", F.lit(True))
-        known = current.matching(landed).withColumn("is_new", F.lit(False))
-        changes = materialize(title_changes(landed.unionByName(known)).where("is_new"))
+        landed = article_rows(batch).select(*current.schema.names, F.lit(True).alias("is_new"))
+        counts = count_landings(landed)
+        known = current.matching(counts).withColumn("is_new", F.lit(False))
+        changes = changed_titles(landed.unionByName(known), counts).where("is_new")
         edits = changes.where(F.col("old_title").isNotNull())
         table.add(edits.withColumnsRenamed({"landed_at": "changed_at", "title": "new_title"}), load)
         latest = F.max(F.struct("landed_at", "title")).alias("latest")
