@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledeline.functions.times import utc_date
-from ledeline.operators.articles import by_landing, landed_titles, title_changes
+from ledeline.operators.articles import by_landing, changed_titles, count_landings, landed_titles
 from ledeline.operators.sightings import ARTICLE_KEY, article_rows
 from ledeline.operators.words import StopList, count_words
 from ledeline.primitives.ordered import min_after, sum_before
@@ -115,21 +115,23 @@ def extend_title_history(table: Table, headlines: DataFrame) -> bool:
     must agree with the stored versions, or else the load is refused. False if there was no later
     row.
     """
-    landed, titles = F.col("landed_at"), materialize(landed_titles(headlines))
+    landed = F.col("landed_at")
+    titles = article_rows(headlines).select(*ARTICLE_KEY, "landed_at", "title")
     seen_until = table.loads().get(_LANDED_UNTIL)
     if seen_until is not None:
         is_later = landed > F.timestamp_micros(F.lit(seen_until))
-        _require_known(table, titles.where(~is_later))
+        _require_known(table, materialize(landed_titles(titles.where(~is_later))))
         titles = titles.where(is_later)
     newest = titles.agg(F.unix_micros(F.max(landed))).head()[0]
     if newest is None:
         return False
+    counts = count_landings(titles)
     current = (
-        table.matching(titles, ARTICLE_KEY)
+        table.matching(counts, ARTICLE_KEY)
         .where("is_current")
         .select(*ARTICLE_KEY, F.col("valid_from").alias("landed_at"), "title", "version_no")
     )
-    starts = title_changes(titles.unionByName(current, allowMissingColumns=True))
+    starts = changed_titles(titles.unionByName(current, allowMissingColumns=True), counts)
     # A stored version stands for itself and all before it; a new one counts as one.
     weight = F.coalesce("version_no", F.lit(1))
     versions = (
