@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from ledeline.primitives.partitioning import busy_partitions
 from ledeline.sources.scratch import materialize, scratch_path, scratch_scope, with_ids
 
-# The scores of up to this many nodes (16 bytes each) are broadcast.
+# Every broadcast is gathered on one machine first. So the scores of at most this many nodes
+# (16 bytes each) are broadcast, counted over all iterations together.
 BROADCAST_NODES = 2_000_000
 EDGES_PER_PART = 100_000
 
@@ -37,7 +38,7 @@ def page_rank(
     with scratch_scope(spark):
         nodes = with_ids(edges.groupBy("node").agg(F.sum("weight").alias("strength"), parts))
         size = max(nodes.count(), 1)
-        fits = size <= broadcast_nodes
+        fits = size * iterations <= broadcast_nodes
         links = materialize(_links(edges, nodes))
         home = ["id"] if fits else ["giver", "part"]
         links = links.repartition(busy_partitions(links), *home).sortWithinPartitions(*home)
