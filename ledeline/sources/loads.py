@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from ledeline.functions.times import DAY
 from ledeline.sources.files import SharedPath
 from ledeline.sources.scratch import materialize, scratch_path
-from ledeline.sources.table import Load
+from ledeline.sources.table import Load, write_partitioned
+
+# A task reads at least a row group, so those of staged loads are kept small in rows and in bytes.
+_SMALL_ROW_GROUPS = {"maxRecordsPerFile": 250_000, "parquet.block.size": 8 << 20}
 
 
 def _borders(rows: DataFrame, time: str, parts: int) -> list[Column]:
@@ -66,7 +69,7 @@ def unhandled(rows: DataFrame, handled: DataFrame, key: str, time: str) -> DataF
 def stage_loads(rows: DataFrame, number: Column) -> list[tuple[int, SharedPath]]:
     """Write rows to one scratch folder per load ``number``, in one pass without a shuffle."""
     staged = SharedPath(rows.sparkSession, scratch_path(rows.sparkSession, "loads"))
-    rows.withColumn("load", number).write.partitionBy("load").parquet(str(staged))
+    write_partitioned(rows.withColumn("load", number), str(staged), ["load"], **_SMALL_ROW_GROUPS)
     numbers = [int(name.removeprefix("load=")) for name in staged.names() if "load=" in name]
     return [(load, staged / f"load={load}") for load in sorted(numbers)]
 
