stream_last_hour_keywords: shuffle a count once, not per window

Symptom: The job shuffled three times the size of its input and spent most of its CPU in a second state store.
Evidence: On 3.4 million headlines, each quarter hour's word counts were copied to four windows before the shuffle: 6,170,043 rows, 106 of 144 MB.
Fix: Shuffle closed quarter hours once, by word, and sum their windows in that task. Those that open windows still need wait in a table in the checkpoint. Existing recent-keywords streams need a new checkpoint and output.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1115 -> 726 s, shuffle 1.27 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.53 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 151 -> 111 MB; at 6 GB of input CPU 3692 -> 2340 s, shuffle 5.10 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 2.72 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 193 -> 143 MB; with hot keys, at 1 GB of input CPU 1144 -> 730 s, shuffle 1.27 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.53 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 151 -> 111 MB.

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from contextlib import ExitStack
+from contextlib import AbstractContextManager, ExitStack, nullcontext
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from threading import Lock
@@ -134,6 +135,17 @@ def for_each_batch(
     return _start(rows.sparkSession, writer, run)
 
 
+def batch_watermark(spark: SparkSession, run: Run, batch_id: int) -> int:
+    """The time up to which a micro-batch closes windows, in microseconds; 0 before the first.
+
+    Spark does not tell a sink, but logs it in the checkpoint before the micro-batch starts.
+    """
+    if batch_id < 0:
+        return 0
+    entry = SharedPath(spark, f"{run.checkpoint}/offsets/{batch_id}").read_text()
+    return json.loads(entry.splitlines()[1])["batchWatermarkMs"] * 1000
+
+
 def drain(batch: DataFrame) -> None:
     """Read a repeated micro-batch to its end, so that its state is stored, and write nothing."""
     batch.write.format("noop").mode("append").save()
@@ -145,12 +157,18 @@ def into_table(
     run: Run,
     mode: str = "append",
     finish: Callable[[DataFrame], DataFrame] | None = None,
+    carry: Callable[[DataFrame, Load], AbstractContextManager[DataFrame]] | None = None,
 ) -> StreamingQuery:
-    """Add each micro-batch to a table exactly once, after an optional batch step ``finish``."""
+    """Add each micro-batch to a table exactly once, after an optional batch step ``finish``.
+
+    A job that holds rows over for later micro-batches does so in ``carry``. Its block gives the
+    rows that are ready, and ends once they are stored.
+    """
 
     def add(batch: DataFrame, load: Load) -> None:
-        if not table.add(finish(batch) if finish else batch, load):
-            drain(batch)
+        with carry(batch, load) if carry else nullcontext(batch) as ready:
+            if not table.add(finish(ready) if finish else ready, load):
+                drain(batch)
 
     return for_each_batch(rows, add, run, mode, [table])
 

@@ -1,19 +1,22 @@
 """Event-time windows under a watermark: a closed window is appended once, and its state freed."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledeline.functions.digests import TOP_KEYWORDS
-from ledeline.functions.times import HOUR, MINUTE, micros, shift
+from ledeline.functions.times import HOUR, MINUTE, floor_time, micros, shift
 from ledeline.operators.lateness import ALLOWED_LATENESS
 from ledeline.operators.words import StopList, each_word, leading
-from ledeline.sources.table import Table
-from ledeline.streaming.runner import Run, interval_text, into_table
+from ledeline.sources.table import Load, Table
+from ledeline.streaming.runner import Run, batch_watermark, interval_text, into_table
 
 # Spark's watermark starts at 1970, so anything dated earlier would be late from the outset.
 # Inside these queries, and so in their progress reports, event time runs 2,000 years ahead.
@@ -29,17 +32,12 @@ def _true_time(time: Column | str) -> Column:
     return shift(time, -_HEAD_START)
 
 
-def _window(time: str, width: timedelta, slide: timedelta) -> Column:
-    return F.window(time, *map(interval_text, [width, slide, _HEAD_START % slide]))
+def _window(time: str, width: timedelta) -> Column:
+    return F.window(time, *map(interval_text, [width, width, _HEAD_START % width]))
 
 
-def _count_per_window(rows: DataFrame, width: timedelta, slide: timedelta, *keys: str) -> DataFrame:
-    """Windows that overlap are added up from panes that do not, so no row is counted twice."""
-    pane = timedelta(microseconds=math.gcd(micros(width), micros(slide)))
-    counts = rows.groupBy(_window("ts", pane, pane), *keys).count()
-    if slide != width:
-        windows = counts.groupBy(_window("window", width, slide), *keys)
-        counts = windows.agg(F.sum("count").alias("count"))
+def _count_per_window(rows: DataFrame, width: timedelta, *keys: str) -> DataFrame:
+    counts = rows.groupBy(_window("ts", width), *keys).count()
     return counts.select(
         _true_time("window.start").alias("window_start"),
         _true_time("window.end").alias("window_end"),
@@ -62,7 +60,7 @@ def start_window_counts(
     lateness: timedelta = ALLOWED_LATENESS,
 ) -> StreamingQuery:
     """Count rows per window, dropping those whose window has closed."""
-    counts = _count_per_window(_watermarked(headlines, lateness), width, width)
+    counts = _count_per_window(_watermarked(headlines, lateness), width)
     return into_table(counts, table, run.for_few_keys(table.spark))
 
 
@@ -82,7 +80,62 @@ def start_window_words(
 ) -> StreamingQuery:
     """Count words per window. The state holds only the words of the open windows."""
     words = each_word(_watermarked(headlines, lateness), stop)
-    return into_table(_count_per_window(words, width, width, "word"), table, run)
+    return into_table(_count_per_window(words, width, "word"), table, run)
+
+
+class _SlidingWords:
+    """Adds up word counts of windows that overlap, from those of panes that do not.
+
+    The stream gives each pane once, as it closes. A table in the checkpoint then holds it until
+    the last window that covers it has closed too.
+    """
+
+    def __init__(self, spark: SparkSession, run: Run, width: timedelta, slide: timedelta):
+        if not timedelta(0) < slide <= width:
+            raise ValueError(f"windows of {width} cannot slide by {slide}")
+        self.pane = timedelta(microseconds=math.gcd(micros(width), micros(slide)))
+        self._spark, self._run, self._width, self._slide = spark, run, width, slide
+        self._held = window_word_table(spark, f"{run.checkpoint}/panes")
+
+    @contextmanager
+    def closing(self, batch: DataFrame, load: Load) -> Iterator[DataFrame]:
+        """The counts of the windows that close with a micro-batch of panes."""
+        before, now = self._closed_until(load.number - 1), self._closed_until(load.number)
+        if before == now or self.pane == self._width:
+            # No pane has closed, or each is a whole window.
+            yield batch
+            return
+        # The panes go to two tables, and the stream's state must be worked through only once.
+        batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            panes = batch.unionByName(self._held.read())
+            end = F.unix_micros("window_end")
+            yield self._add_up(panes).where((end > before) & (end <= now))
+            last_end = shift(floor_time("window_start", self._slide), self._width)
+            self._held.replace(panes.where(F.unix_micros(last_end) > now), load)
+        finally:
+            batch.unpersist()
+
+    def _closed_until(self, batch_id: int) -> int:
+        """The end of the last pane that is closed after a micro-batch, in microseconds."""
+        watermark = batch_watermark(self._spark, self._run, batch_id) - micros(_HEAD_START)
+        return watermark - watermark % micros(self.pane)
+
+    def _add_up(self, panes: DataFrame) -> DataFrame:
+        """Shuffle each count once, by word, and only then copy it to the windows that cover it.
+
+        However frequent a word is, it has one count a pane.
+        """
+        first = floor_time(shift("window_start", self._slide - self._width), self._slide)
+        step = F.lit(micros(self._slide))
+        starts = F.sequence(F.unix_micros(first), F.unix_micros("window_start"), step)
+        return (
+            panes.repartition(self._run.partitions(self._spark), "word")
+            .select(F.explode(starts).alias("start"), "word", "count")
+            .groupBy(F.timestamp_micros("start").alias("window_start"), "word")
+            .agg(F.sum("count").alias("count"))
+            .withColumn("window_end", shift("window_start", self._width))
+        )
 
 
 def recent_keyword_table(spark: SparkSession, path: str) -> Table:
@@ -106,8 +159,10 @@ def start_recent_keywords(
     All words of a window close in the same micro-batch, so ranking each batch is exact.
     """
     words = each_word(_watermarked(headlines, lateness), stop)
-    counts = _count_per_window(words, width, slide, "word")
-    return into_table(counts, table, run, finish=partial(leading, k=k, per=["window_start"]))
+    sliding = _SlidingWords(table.spark, run, width, slide)
+    panes = _count_per_window(words, sliding.pane, "word")
+    rank = partial(leading, k=k, per=["window_start"])
+    return into_table(panes, table, run, finish=rank, carry=sliding.closing)
 
 
 def word_burst_table(spark: SparkSession, path: str) -> Table:
