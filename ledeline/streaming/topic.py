@@ -45,6 +45,23 @@ def headline_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, HEADLINE_SCHEMA)
 
 
+def _reached(messages: DataFrame, done: DataFrame) -> DataFrame:
+    """Per partition: its highest offset before and after the messages, and if one came twice.
+
+    Offsets follow each other closely, so a task sends on a few bitmaps instead of every offset.
+    """
+    distinct = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("offset")))
+    blocks = messages.groupBy(F.bitmap_bucket_number("offset").alias("block"), "partition").agg(
+        F.max("offset").alias("offset"), (F.count("offset") > distinct).alias("repeats")
+    )
+    marks = blocks.unionByName(done, allowMissingColumns=True)
+    return marks.groupBy("partition").agg(
+        F.max("done_offset").alias("done_offset"),
+        F.max(F.coalesce("offset", "done_offset")).alias("last_offset"),
+        (F.count_if("repeats") > 0).alias("has_repeats"),
+    )
+
+
 def start_topic_ingest(messages: DataFrame, run: Run, table: Table) -> StreamingQuery:
     """Append each message's headline once, even if the message is delivered again.
 
@@ -55,13 +72,7 @@ def start_topic_ingest(messages: DataFrame, run: Run, table: Table) -> Streaming
 
     def handle(batch: DataFrame, load: Load) -> None:
         done = progress.read().select("partition", F.col("last_offset").alias("done_offset"))
-        offsets = batch.select("partition", "offset").unionByName(done, allowMissingColumns=True)
-        reached = offsets.groupBy("partition").agg(
-            F.max("done_offset").alias("done_offset"),
-            F.max(F.coalesce("offset", "done_offset")).alias("last_offset"),
-            (F.count("offset") > F.count_distinct("offset")).alias("has_repeats"),
-        )
-        progress.replace(reached, load)
+        progress.replace(_reached(batch, done), load)
 
         # There is one mark for each partition of the topic, whatever the traffic.
         marks = progress.read()
