@@ -3,12 +3,14 @@
 import json
 import logging
 import os
+import re
 import shutil
 import time
 from pathlib import Path
 
 import pytest
 
+from ledeline.functions.text import WHITE_SPACE
 from ledeline.jobs.ingest import ingest_polls, poll_log
 from ledeline.jobs.reporting import check_landing, panel_table, refresh_dashboard, run_feed_report
 from ledeline.operators.landing_archive import stream_dashboard_gap
@@ -67,6 +69,21 @@ def test_all_readers_take_an_object_with_more_text_after_it_as_undecodable(spark
     assert_rows(gap.select("source", "stream_count"), expected)
 
 
+def test_a_line_is_stripped_only_once(spark, landing):
+    plan = read_landing(spark, str(landing))._jdf.queryExecution().optimizedPlan()
+    assert len(re.findall(r"\btrim\(", plan.toString())) == 1
+
+
+def test_any_white_space_is_ignored_around_a_record_and_kept_within_it(spark, tmp_path):
+    spaces, title = WHITE_SPACE.replace("\n", ""), "\u3000storm "
+    record = json_line(title)
+    lines = ["", *spaces, spaces, *[spaces + record + spaces] * 2, f"{spaces}[{record}]{spaces}"]
+    odd = [b"{}", f"{spaces}x{spaces}".encode(), "\u200b".encode(), b" \xff "]
+    (tmp_path / "batch_0.json").write_bytes(b"\n".join([*map(str.encode, lines), *odd]))
+    expected = [("alpha", title, "", at())] * 3 + [NULLS] * len(odd)
+    assert_rows(read_landing(spark, str(tmp_path)), expected)
+
+
 def test_the_tolerant_reader_skips_a_file_that_fails_its_checksum(spark, landing):
     land_headlines(frame(spark, [headline("sound")]), str(landing))
     ((path, text),) = landed_files(landing).items()
